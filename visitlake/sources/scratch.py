@@ -1,0 +1,41 @@
+"""Working space on storage that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under the cluster's shared checkpoint folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/visitlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, and return that table.
+
+    This cuts the lineage and survives lost executors. Unlike checkpoint(), it also lets later
+    steps read only the columns they need, and tells the optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Tell whether the session is local, with its tasks running inside this JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitlake-"))
+    return context.getCheckpointDir()
