@@ -13,17 +13,15 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """List a line's fields, still in their quotes; null if a quoted field is not closed properly.
+    """List a line's fields without their quoting; null if a quoted field is not closed properly.
 
     A quote only counts as one where it opens a field. Anywhere else it is plain text.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), quoted_fields
-    )
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_WELL_QUOTED), F.transform(as_written, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """Take the enclosing quotes off one of `split_fields` and undouble those inside."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -57,34 +57,36 @@ def is_datetime(text: Column) -> Column:
 
 
 def datetime_parts(text: Column) -> Column:
-    """Cut a text into the parts that `assemble_datetime` takes; unreadable text gets year 0."""
+    """Cut a text into the parts that `datetime_numbers` takes; unreadable text gets year 0."""
     marked = F.regexp_replace(text, rf"{_DATETIME}|\A(?s:.*)", ",".join(_PARTS.values()))
     return F.split(marked, ",")
 
 
-def assemble_datetime(parts: Column, *, repair_days: bool = True) -> Column:
-    """Build the wall-clock time of `datetime_parts`, or null if the text was unreadable.
+def datetime_numbers(parts: Column) -> Column:
+    """Turn `datetime_parts` into a struct of year, month, day, 24-hour hour, minute and second."""
+    text = {name: F.get(parts, position) for position, name in enumerate(_PARTS)}
+    half_day = text.pop("half_day")
+    numbers = {name: digits.cast("int") for name, digits in text.items()}
+    named_month = F.find_in_set(F.lower(text["month"].substr(1, 3)), F.lit(",".join(_SHORT_MONTHS)))
+    is_named = F.octet_length(text["month"]) > 2
+    numbers["month"] = F.when(is_named, named_month).when(text["month"] != "", numbers["month"])
+    from_12_hours = numbers["hour"] % 12 + F.when(half_day.isin("p", "P"), 12).otherwise(0)
+    numbers["hour"] = F.when(half_day == "", numbers["hour"]).otherwise(from_12_hours)
+    return F.struct(*(number.alias(name) for name, number in numbers.items()))
+
+
+def assemble_datetime(numbers: Column, *, repair_days: bool = True) -> Column:
+    """Build the wall-clock time of `datetime_numbers`, or null if the text was unreadable.
 
     A day beyond its month becomes 28 in February and 30 elsewhere, or null without `repair_days`.
-    `parts` is used many times over, so pass a computed column rather than the expression itself.
     """
-    text = {name: parts[position] for position, name in enumerate(_PARTS)}
-    year, day, hour, minute, second = (
-        text[name].cast("int") for name in ("year", "day", "hour", "minute", "second")
-    )
-    month = F.when(F.octet_length(text["month"]) <= 2, text["month"].cast("int")).otherwise(
-        F.find_in_set(F.lower(text["month"].substr(1, 3)), F.lit(",".join(_SHORT_MONTHS)))
-    )
+    year, month, day = numbers["year"], numbers["month"], numbers["day"]
     in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
     day = F.when(in_month, day)
     if repair_days:
         day = day.when(month == 2, 28).otherwise(30)
-    hour = (
-        F.when(text["half_day"] == "", hour)
-        .when(text["half_day"].isin("a", "A"), hour % 12)
-        .otherwise(hour % 12 + 12)
-    )
-    return F.when(year > 0, F.make_timestamp_ntz(year, month, day, hour, minute, second))
+    clock = (numbers["hour"], numbers["minute"], numbers["second"])
+    return F.when(year > 0, F.make_timestamp_ntz(year, month, day, *clock))
 
 
 def leading_numbers(text: Column) -> Column:

@@ -52,12 +52,13 @@ def parse_mixed_datetimes(
         records = records.replace(dict(corrections), subset=list(columns))
     if swap_year_first:
         records = records.withColumns({c: date_text.swap_year_first(F.col(c)) for c in columns})
-    parts = {f"_{name}_parts": date_text.datetime_parts(F.col(name)) for name in columns}
-    moments = {
-        name: date_text.assemble_datetime(F.col(parts_name), repair_days=repair_days)
-        for name, parts_name in zip(columns, parts)
-    }
-    return computed_once(records, **parts).withColumns(moments).drop(*parts)
+    # Each step reads its input many times. As one expression, the generated code would repeat the
+    # pattern match and outgrow the size of method that the JVM is willing to compile.
+    for step in (date_text.datetime_parts, date_text.datetime_numbers):
+        records = computed_once(records, **{name: step(F.col(name)) for name in columns})
+    return records.withColumns(
+        {c: date_text.assemble_datetime(F.col(c), repair_days=repair_days) for c in columns}
+    )
 
 
 def standardize_fields(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import first_per_key, one_row_each, union_all
-from visitlake.operators.skew import lookup
+from visitlake.operators.skew import absent_from, lookup
 from visitlake.schema import APPOINTMENTS, Star, TableSpec
 from visitlake.sources.scratch import materialize
 
@@ -101,16 +101,11 @@ def violation_summary(star: Star) -> DataFrame:
     return union_all(summarize(spec, rows) for spec, rows in star.tables())
 
 
-def one_row_per_patient(patients: DataFrame) -> DataFrame:
+def one_row_per_patient(patients: DataFrame, **totals: Column) -> DataFrame:
     """Of the rows that share a key, keep the first by gender, name and birth date, nulls last."""
-    preference = F.struct(
-        *(
-            part
-            for name in ("gender", "patient_name", "date_of_birth")
-            for part in (F.col(name).isNull(), F.col(name))
-        )
-    )
-    return first_per_key(patients, ["patient_id"], preference)
+    order = map(F.col, ("gender", "patient_name", "date_of_birth"))
+    nulls_last = F.struct(*(part for value in order for part in (value.isNull(), value)))
+    return first_per_key(patients, ["patient_id"], nulls_last, **totals)
 
 
 def screen(star: Star) -> Screened:
@@ -124,10 +119,7 @@ def screen(star: Star) -> Screened:
         rows.select(spec.columns).withColumn("problem", F.when(_too_long(spec), "too_long"))
         for spec, rows in star.tables()
     )
-    fitting = _passing(patients)
-    unique = materialize(one_row_per_patient(fitting))
-    surplus = fitting.exceptAll(unique).withColumn("problem", F.lit("repeated_key"))
-
+    unique, surplus = _split_repeated_keys(_passing(patients))
     parents = Star(unique, _passing(doctors), appointments)
     orphaned = (
         F.when(F.col(_orphan_flag(key)), f"unknown_{key}") for key in APPOINTMENTS.foreign_keys
@@ -135,10 +127,21 @@ def screen(star: Star) -> Screened:
     visits = _mark_orphans(appointments, APPOINTMENTS, parents).select(
         *APPOINTMENTS.columns, F.coalesce("problem", *orphaned).alias("problem")
     )
+    unfit = _failing(patients).unionByName(surplus.withColumn("problem", F.lit("repeated_key")))
     return Screened(
         kept=parents._replace(appointments=_passing(visits)),
-        set_aside=Star(_failing(patients).unionByName(surplus), _failing(doctors), _failing(visits)),
+        set_aside=Star(unfit, _failing(doctors), _failing(visits)),
+    )
+
+
+def _split_repeated_keys(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give `one_row_per_patient` and the rest, which is only looked for among repeated keys."""
+    firsts = materialize(one_row_per_patient(patients, copies=F.count("*")))
+    winners = firsts.where(F.col("copies") > 1).drop("copies")
+    rivals = lookup(
+        patients, winners.select("patient_id"), "patient_id", "left_semi", spread_by="patient_name"
     )
+    return firsts.drop("copies"), rivals.exceptAll(winners)
 
 
 def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
@@ -149,10 +152,9 @@ def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
     """
     marked = rows
     for key, parent in spec.foreign_keys.items():
-        used = rows.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
-        known = getattr(parents, parent).select(key, F.lit(True).alias("known")).distinct()
-        missing = used.join(known, key, "left").where(F.col("known").isNull())
-        flags = materialize(missing.select(key, F.lit(True).alias(_orphan_flag(key))))
+        used = rows.select(key).dropna().distinct()
+        missing = absent_from(used, getattr(parents, parent), [key])
+        flags = materialize(missing.withColumn(_orphan_flag(key), F.lit(True)))
         marked = lookup(marked, flags, key, spread_by=spec.primary_key)
     return marked
 

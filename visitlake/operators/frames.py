@@ -28,13 +28,14 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns such that each is evaluated once per row.
+    """Add or replace costly columns such that each is evaluated once per row.
 
     With plain withColumns(), the optimizer copies an expression into every filter that mentions
     it. It does not look through a generator, and a one-element generator costs next to nothing.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    generated = rows.withColumn("_once", F.explode(F.array(values)))
+    return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
 
 
 def one_row_each(label: str, measures: Mapping[str, Mapping[str, Column]]) -> Column:

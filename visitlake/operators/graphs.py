@@ -6,39 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import union_all
-from visitlake.operators.skew import lookup
+from visitlake.operators.skew import hot_key_shards, lookup, salted_join
 from visitlake.sources.scratch import materialize
 
+_ITERATIONS_PER_CHECKPOINT = 7
+
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score each `node` by weighted PageRank over (source, target, weight) edges between nodes.
 
-    A node without outgoing edges passes its score to all nodes alike, so scores add up to 1.
-    Returns node, weight_in, weight_out and score.
+    A dead end passes its score to all nodes alike, so the scores add up to 1. Returns node,
+    weight_in, weight_out and score.
     """
     edges = materialize(edges)
-    ends = (
-        edges.select(F.col(end).alias("node"), F.col("weight").alias(total))
-        for end, total in (("target", "weight_in"), ("source", "weight_out"))
-    )
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")]
-    degrees = materialize(union_all([nodes, *ends]).groupBy("node").agg(*totals))
-    node_count = max(degrees.count(), 1)
-
-    scores = degrees.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        stranded = scores.where("weight_out = 0").agg(F.zeroifnull(F.sum("score"))).scalar()
-        outflow = scores.select(
-            F.col("node").alias("source"), F.try_divide("score", "weight_out").alias("per_weight")
-        )
-        flows = lookup(edges, outflow, "source", "inner", spread_by="target").select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("flow")
+    totals = {"weight_in": "target", "weight_out": "source"}
+    ends = (edges.select(end, "weight").toDF("node", total) for total, end in totals.items())
+    sums = (F.zeroifnull(F.sum(total)).alias(total) for total in totals)
+    degrees = materialize(union_all([nodes, *ends]).groupBy("node").agg(*sums))
+
+    links = materialize(_links_with_hub(edges, degrees))
+    shards = hot_key_shards(links, ["source"])
+    from_hub = F.col("source").isNull()
+    sent = damping * F.col("score") + F.when(from_hub, 1 - damping).otherwise(0)
+    scores = links.where(from_hub).select("target", "share").toDF("source", "score")
+    for iteration in range(1, iterations + 1):
+        flows = salted_join(
+            links, scores, ["source"], "inner", shards, spread_by="target", nulls_match=True
         )
-        received = union_all([degrees, flows]).groupBy("node").agg(*totals, F.zeroifnull(F.sum("flow")).alias("score"))
-        scores = materialize(received.withColumn("score", (1 - damping) / node_count + damping * (F.col("score") + stranded / node_count)))
-    return scores
+        scores = flows.groupBy("target").agg(F.sum(F.col("share") * sent)).toDF("source", "score")
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return degrees.join(scores.withColumnRenamed("source", "node"), "node")
+
+
+def _links_with_hub(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Give each edge its `share` of the source's score, and add a hub, which is the null node.
+
+    The hub links evenly to every node, and gets a copy of all that flows into dead ends. Its score
+    is thus always their total, and an iteration needs one join and no separate global sum.
+    """
+    outgoing = degrees.select(F.col("node").alias("source"), "weight_out")
+    shares = lookup(edges, outgoing, "source", spread_by="target").select(
+        "source", "target", (F.col("weight") / F.col("weight_out")).alias("share")
+    )
+    even_share = F.try_divide(F.lit(1), degrees.agg(F.count("*")).scalar())
+    spokes = degrees.select(F.col("node").alias("target"), even_share.alias("share"))
+    links = union_all([shares, spokes])
+
+    stuck = degrees.select(F.col("node").alias("target"), (F.col("weight_out") == 0).alias("stuck"))
+    into_hub = (
+        lookup(links, stuck, "target", spread_by="source")
+        .groupBy("source")
+        .agg(F.sum(F.when(F.col("stuck"), F.col("share")).otherwise(0)).alias("share"))
+    )
+    return union_all([links, into_hub])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -119,23 +119,33 @@ def _similar(spellings: DataFrame) -> DataFrame:
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     """Pair the spellings that agree outside one gap, which holds one character or none.
 
-    Each name is filed under every way to cut such a gap into it. Two names under the same cut are
+    Each name is filed under the ways to cut such a gap into it. Two names under the same cut are
     one edit apart, so nothing is compared in vain, even on a placeholder birth date that millions
     share. Cuts are hashed to keep the shuffle narrow; the caller weeds out the rare collision.
+
+    A gap leaves one half of a name untouched. A half is therefore only cut up if somebody else
+    with that birth date shares the other half, which spares most names most of their cuts.
     """
-    name, at, width = F.col("name"), F.col("at"), F.col("width")
-    length = F.length(name)
-    outside_gap = (name.substr(F.lit(1), at), name.substr(at + width + 1, length))
-    cuts = (
-        spellings.withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), length - width)))
-        .select(F.xxhash64("born", at, *outside_gap).alias("cut"), "spelling")
+    name, at, in_front = F.col("name"), F.col("at"), F.col("gap_in_front")
+    outside = F.length(name) - F.col("gap_width")
+    middle = F.floor(outside / 2).cast("int")
+    untouched = F.when(in_front, F.right(name, outside - middle)).otherwise(F.left(name, middle + 1))
+    halves = (
+        spellings.withColumn("gap_width", F.explode(F.lit([0, 1])))
+        .withColumn("gap_in_front", F.explode(F.lit([True, False])))
+        .where(in_front | (outside > middle))
+        .withColumn("half", F.xxhash64("born", outside, in_front, untouched))
     )
-    return (
-        cuts.withColumnRenamed("spelling", "a")
-        .join(cuts.withColumnRenamed("spelling", "b").hint("merge"), "cut")
-        .where(F.col("a") < F.col("b"))
+    shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    places = F.when(in_front, F.sequence(F.lit(0), middle)).otherwise(F.sequence(middle + 1, outside))
+    cut = F.xxhash64("born", at, F.left(name, at), F.right(name, outside - at))
+    cuts = (
+        lookup(halves, shared, "half", "left_semi", spread_by="spelling")
+        .withColumn("at", F.explode(places))
+        .select(cut.alias("cut"), "spelling")
     )
+    # Spark's size estimate overlooks the explosion, and could pick a broadcast that does not fit.
+    return cuts.toDF("cut", "a").join(cuts.toDF("cut", "b").hint("merge"), "cut").where("a < b")
 
 
 def _digest(born: Column) -> Column:

@@ -6,11 +6,11 @@ bad line cannot damage its neighbours and nothing here shuffles the lines.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlake.functions import wall_clock
-from visitlake.functions.csv_fields import split_fields, unquote
+from visitlake.functions.csv_fields import split_fields
 from visitlake.functions.date_text import is_datetime
 from visitlake.operators.cleaning import normalize_null_tokens
 from visitlake.operators.frames import computed_once
@@ -32,38 +32,41 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's raw `fields` and its `status`: header, blank, or one of KEPT or MALFORMED.
 
     A line with one field too many is repaired if the surplus comes from an unquoted comma inside
-    the appointment date, as in `June 21, 2024 10:30`.
+    the appointment date, as in `June 21, 2024 10:30`. Such a line also gets a `rejoined_date`.
     """
     size = F.size("fields")
-    head, tail = _field(_DATE_AT), _field(_DATE_AT + 1)
-    split_date = is_datetime(_rejoined_date()) & ~is_datetime(head) & ~is_datetime(tail)
+    head, tail = F.get("fields", _DATE_AT), F.get("fields", _DATE_AT + 1)
+    whole = F.concat(head, F.lit(" "), tail)
+    was_split = is_datetime(whole) & ~is_datetime(head) & ~is_datetime(tail)
     status = (
         F.when(F.col("line_no") == 1, "header")
         .when(F.col("fields").isNull(), "broken_quote")
         .when(size == _FIELD_COUNT, "complete")
         .when(F.col("line_text").rlike(r"\A[ \t]*+\z"), "blank")
         .when(size < _FIELD_COUNT, "padded")
-        .when((size == _FIELD_COUNT + 1) & split_date, "repaired")
+        .when(F.col("rejoined_date").isNotNull(), "repaired")
         .otherwise("too_many_fields")
     )
     split = computed_once(lines, fields=split_fields(F.col("line_text")))
-    return computed_once(split, status=status)
+    rejoined = F.when((size == _FIELD_COUNT + 1) & was_split, whole)
+    return computed_once(split, rejoined_date=rejoined).withColumn("status", status)
 
 
 def feed_records(lines: DataFrame) -> DataFrame:
     """Give the ten fields of every usable line: unquoted, untrimmed, missing values as null."""
-    repaired = F.col("status") == "repaired"
-
-    def value(position: int) -> Column:
-        if position < _DATE_AT:
-            return _field(position)
-        if position == _DATE_AT:
-            return F.when(repaired, _rejoined_date()).otherwise(_field(position))
-        return _field(repaired.cast("int") + position)
-
-    fields = (value(position).alias(name) for position, name in enumerate(RECORD_FIELDS))
-    kept = classify_lines(lines).where(F.col("status").isin(*KEPT))
-    return normalize_null_tokens(kept.select("source_file", "line_no", *fields), RECORD_FIELDS)
+    surplus = F.col("rejoined_date").isNotNull().cast("int")
+    raw = {
+        name: F.get("fields", surplus + position if position > _DATE_AT else position)
+        for position, name in enumerate(RECORD_FIELDS)
+    }
+    records = (
+        classify_lines(lines)
+        .where(F.col("status").isin(*KEPT))
+        .withColumns(raw)
+        .withColumn("appointment_datetime", F.coalesce("rejoined_date", "appointment_datetime"))
+        .select("source_file", "line_no", *RECORD_FIELDS)
+    )
+    return normalize_null_tokens(records, RECORD_FIELDS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
     return (
         classify_lines(lines)
         .where(F.col("status") == "repaired")
-        .select("source_file", "line_no", "line_text", _rejoined_date().alias("rejoined_date"))
+        .select("source_file", "line_no", "line_text", "rejoined_date")
     )
 
 
@@ -128,11 +131,3 @@ def add_row_order(records: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("row_order", F.col("_lines_before") + F.col("line_no"))
         .drop("_lines_before")
     )
-
-
-def _field(position: Column | int) -> Column:
-    return unquote(F.get("fields", position))
-
-
-def _rejoined_date() -> Column:
-    return F.concat(_field(_DATE_AT), F.lit(" "), _field(_DATE_AT + 1))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from visitlake.operators.constraints import one_row_per_patient
 from visitlake.operators.frames import first_per_key, one_row_each
-from visitlake.operators.ordering import number_rows
-from visitlake.operators.skew import join_on, lookup
+from visitlake.operators.ordering import number_members
+from visitlake.operators.skew import absent_from, is_small, join_on, lookup
 from visitlake.operators.star import attach_patient_key, doctor_sightings, join_doctors
 from visitlake.schema import DOCTOR_FIELDS, DOCTORS, VISIT_DETAILS, VISIT_KEY
 from visitlake.sources.scratch import materialize
@@ -60,10 +60,9 @@ def merge_patients(stored: DataFrame, silver: DataFrame) -> DataFrame:
 
 def new_doctors(stored: DataFrame, silver: DataFrame) -> DataFrame:
     """List the delivered doctors that are not stored yet, numbered on from the stored ones."""
-    unseen = join_on(doctor_sightings(silver), doctor_ids(stored), DOCTOR_FIELDS, nulls_match=True)
-    unseen = materialize(unseen.where(F.col("doctor_id").isNull()).drop("doctor_id"))
-    numbered = number_rows(unseen, "row_order", "doctor_id", after=highest_id(stored, "doctor_id"))
-    return numbered.select(DOCTORS.columns)
+    unseen = absent_from(doctor_sightings(silver), stored, DOCTOR_FIELDS)
+    last_id = highest_id(stored, "doctor_id")
+    return number_members(unseen, "row_order", "doctor_id", after=last_id).select(DOCTORS.columns)
 
 
 def merge_doctors(stored: DataFrame, silver: DataFrame) -> DataFrame:
@@ -79,14 +78,12 @@ def doctor_ids(doctors: DataFrame) -> DataFrame:
 
 
 def unseen_visits(visits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of `visits`, which has one row per VISIT_KEY, keep those not in `stored`. Null times match.
-
-    This is an outer join and a filter, because the optimizer would move an anti join below the
-    aggregate that made `visits`, where the copies of one visit all meet in a single task.
-    """
-    known = stored.select(*VISIT_KEY).distinct().withColumn("_known", F.lit(True))
-    matched = join_on(visits, known, VISIT_KEY, nulls_match=True)
-    return matched.where(F.col("_known").isNull()).drop("_known")
+    """Of `visits`, one row per VISIT_KEY, keep those that are not `stored`. Null times match."""
+    delivered = visits.select(*VISIT_KEY)
+    if is_small(delivered):
+        # A day's delivery against years of history: sift the history where it lies, unshuffled.
+        stored = join_on(stored, delivered, VISIT_KEY, "left_semi", nulls_match=True)
+    return absent_from(visits, stored, VISIT_KEY)
 
 
 def new_visit_records(silver: DataFrame, appointments: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ def number_rows(rows: DataFrame, order: str, name: str, *, after: int = 0) -> Da
     return earlier.withColumn(name, F.zeroifnull(name) + (after + 1)).drop(*blocks)
 
 
+def number_members(members: DataFrame, order: str, name: str, *, after: int = 0) -> DataFrame:
+    """Do `number_rows` for a dimension: in one window if it passes the size check, as is usual."""
+    if not is_small(members):
+        members = materialize(members)
+    if not is_small(members):
+        return number_rows(members, order, name, after=after)
+    position = F.row_number().over(Window.orderBy(order)).cast("bigint")
+    return members.withColumn(name, position + after)
+
+
 def with_rank(report: DataFrame, measure: str, *, no_larger_than: DataFrame) -> DataFrame:
     """Add `position`: 1 plus the number of rows with a greater `measure`, null being lowest.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions import wall_clock
-from visitlake.operators.ordering import number_rows
+from visitlake.operators.ordering import number_members
 from visitlake.operators.reports import distribution
 from visitlake.operators.star import join_doctors
 
@@ -16,7 +16,7 @@ HOURS = range(24)
 def doctor_names(doctors: DataFrame) -> DataFrame:
     """List the choices of the doctor filter, numbered in the order they were first seen."""
     names = doctors.groupBy("doctor_name").agg(F.min("doctor_id").alias("first_id"))
-    return number_rows(names, "first_id", "position").drop("first_id")
+    return number_members(names, "first_id", "position").drop("first_id")
 
 
 def first_doctor_name(doctors: DataFrame) -> Column:

@@ -62,21 +62,47 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to a `table` that has few rows per key, whatever their sizes and skew.
 
-    A table that passes the size check is left for Spark to broadcast. Otherwise the rows of each
-    hot key are dealt over several tasks by a hash of `spread_by`, a column that tells them apart,
-    and only that key's table rows are copied. The hash is the same when a task is retried.
-
-    `how` is inner, left, left_semi or left_anti. The key columns appear once in the result.
+    A table that passes the size check is left for Spark to broadcast. Any other is joined by
+    `salted_join`. `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     shards = None if is_small(table) else hot_key_shards(rows, keys)
+    return salted_join(rows, table, keys, how, shards, spread_by=spread_by, nulls_match=nulls_match)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    shards: Column | None,
+    *,
+    spread_by: str,
+    nulls_match: bool,
+) -> DataFrame:
+    """Join with the rows of each hot key dealt over the `hot_key_shards` that were found for them.
+
+    Rows are dealt by a hash of `spread_by`, a column that tells them apart, so a retried task deals
+    them the same way. Only the table rows of hot keys are copied.
+    """
     if shards is None:
         return join_on(rows, table, keys, how, nulls_match=nulls_match)
-    dealt = rows.withColumn("_shard", F.pmod(F.hash(spread_by), shards))
+    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards).cast("int"))
     copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return join_on(dealt, copied, [*keys, "_shard"], how, nulls_match=nulls_match).drop("_shard")
 
 
+def absent_from(unique: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a table with one row per key, keep the rows whose key is not in `other`. Nulls match.
+
+    This is an outer join and a filter, because the optimizer would move an anti join below the
+    aggregate that made the keys unique, where all rows of a hot key meet in one task.
+    """
+    known = other.select(*keys).distinct().withColumn("_known", F.lit(True))
+    matched = join_on(unique, known, keys, nulls_match=True)
+    return matched.where(F.col("_known").isNull()).drop("_known")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitlake.functions.keys import MISSING_NAME, patient_key
 from visitlake.operators.frames import side_by_side
-from visitlake.operators.ordering import number_rows
+from visitlake.operators.ordering import number_members, number_rows
 from visitlake.operators.skew import lookup
 from visitlake.schema import APPOINTMENTS, DOCTOR_FIELDS, DOCTORS, PATIENT_FIELDS, PATIENTS, Star
 from visitlake.sources.scratch import materialize
@@ -34,7 +34,8 @@ def doctor_sightings(silver: DataFrame) -> DataFrame:
 
 def doctor_dimension(silver: DataFrame) -> DataFrame:
     """List the distinct names and specialties, numbered from 1 in order of first appearance."""
-    return number_rows(doctor_sightings(silver), "row_order", "doctor_id").select(DOCTORS.columns)
+    numbered = number_members(doctor_sightings(silver), "row_order", "doctor_id")
+    return numbered.select(DOCTORS.columns)
 
 
 def appointment_facts(silver: DataFrame, doctors: DataFrame, *, after: int = 0) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables for use outside the lake: silver as CSV, pseudonymous visits and the person map."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def export_pseudonymous_visits(star: Star, secret: str, path: str) -> DataFrame:
         raise ValueError("Tokens made without a secret could be recomputed by anyone")
     spark = star.appointments.sparkSession
     # As a literal, the secret would be printed in query plans and event logs. As data, it is not.
-    hidden = spark.createDataFrame([(secret,)], "secret string").agg(F.max("secret")).scalar()
+    hidden = spark.createDataFrame(pa.table({"secret": [secret]})).agg(F.max("secret")).scalar()
     return save(pseudonymous_visits(star, hidden), path)
 
 

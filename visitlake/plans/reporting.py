@@ -93,15 +93,20 @@ def refresh_dashboard(
         "age": panels.age_histogram(patients, today),
         "gender": panels.gender_distribution(patients),
         "specialty": reports.specialty_distribution(doctors),
-        "heatmap": panels.heatmap_cells(view),
-        "workload": panels.doctor_workload(view),
-        "weekly": panels.weekly_appointments(view),
         "timeline": panels.appointment_timeline(view, minutes),
         "rejected": rejected,
         "doctor_names": panels.doctor_names(doctors),
         "date_bounds": panels.appointment_date_bounds(appointments),
     }
-    return _save_all(datasets, output, file_format)
+    saved = _save_all(datasets, output, file_format)
+    # The saved timeline holds exactly the filtered visits, so the fact table is not read again.
+    visits = saved["timeline"].withColumnRenamed("start_time", "appointment_datetime")
+    filtered = {
+        "heatmap": panels.heatmap_cells(visits),
+        "workload": panels.doctor_workload(visits),
+        "weekly": panels.weekly_appointments(visits),
+    }
+    return saved | _save_all(filtered, output, file_format)
 
 
 def refresh_filter_cube(
