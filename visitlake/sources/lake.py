@@ -53,6 +53,12 @@ class Lake:
         if self.file_format not in FORMATS:
             raise ValueError(f"file_format must be one of {FORMATS}, not {self.file_format!r}")
 
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "Lake | None":
+        """Open a lake in the format that it was written in, or None if no layer is complete."""
+        lakes = (cls(spark, root, file_format) for file_format in FORMATS)
+        return next((lake for lake in lakes if any(map(lake.report, LAYER_TABLES))), None)
+
     def table(self, layer: str, name: str = "records") -> Table:
         """Describe one table. Reading it fails unless its layer is complete."""
         path, declared = f"{self.root}/{layer}/{name}", LAYER_TABLES[layer][name]
@@ -64,11 +70,11 @@ class Lake:
 
     def report(self, layer: str) -> dict | None:
         """Give what was noted when a layer was completed, or None if it is not there whole."""
-        noted = storage.read_marker(self.spark, self._marker(layer))
+        report = json.loads(storage.read_marker(self.spark, self._marker(layer)) or "{}")
+        if report.get("format") != self.file_format:
+            return None
         paths = (self.table(layer, name).path for name in LAYER_TABLES[layer])
-        if noted and all(storage.exists(self.spark, path) for path in paths):
-            return json.loads(noted)
-        return None
+        return report if all(storage.exists(self.spark, path) for path in paths) else None
 
     @contextmanager
     def rebuilding(self, layer: str) -> Iterator[dict]:
@@ -78,7 +84,7 @@ class Lake:
         the block ends without an error.
         """
         self._invalidate(layer)
-        report: dict = {}
+        report: dict = {"format": self.file_format}
         yield report
         storage.write_marker(self.spark, self._marker(layer), json.dumps(report))
         log.info("Completed %s: %s", layer, report)

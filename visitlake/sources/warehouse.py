@@ -24,6 +24,9 @@ from visitlake.sources import storage
 from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import Releases, Table
 
+# Spark reads a VARCHAR(n) column as a string, and keeps its declared type under this key.
+_VARCHAR_TAG = "__CHAR_VARCHAR_TYPE_STRING"
+
 _LISTING = schema_of(
     table_name=TEXT, position=INT, column_name=TEXT, data_type=TEXT, is_nullable=FLAG, key_kind=TEXT
 )
@@ -51,30 +54,30 @@ class Warehouse:
         return self._releases.latest() > 0
 
     def create_tables(self) -> None:
-        """Create the tables that are absent, over the current release, then `verify` all three.
+        """Create the absent tables, verify the others, and point all at the current release.
 
-        This is also how a session without a lasting catalog attaches an existing warehouse.
+        This is also how a session without a lasting catalog attaches an existing warehouse. It
+        raises if a table has other columns than declared, or keeps its files outside `root`.
         """
+        root = storage.qualified(self.spark, self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {_location(root)}")
         folder = self._releases.folder(self._releases.latest())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {self._location(self.root)}")
-        for spec in STAR_TABLES:
-            path = f"{folder}/{spec.name}"
-            storage.make_folder(self.spark, path)
-            columns = ", ".join(f"{name} {kind}" for name, kind in _declared_columns(spec))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._table(spec)} ({columns}) "
-                f"USING parquet {self._location(path)}"
-            )
-        self.verify()
-
-    def verify(self) -> None:
-        """Raise unless the three tables exist with exactly their declared columns."""
         for spec in STAR_TABLES:
-            actual, declared = self._actual_columns(spec), _declared_columns(spec)
+            table, path = self._table(spec), f"{folder}/{spec.name}"
+            declared = _declared_columns(spec)
+            if not self.spark.catalog.tableExists(table):
+                storage.make_folder(self.spark, path)
+                columns = ", ".join(f"{name} {kind}" for name, kind in declared)
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {_location(path)}")
+                continue
+            actual, location = self._actual_columns(spec), self._actual_location(spec)
             if actual != declared:
-                raise SchemaMismatchError(
-                    f"{self._table(spec)} has the columns {actual}, but {declared} are declared"
-                )
+                raise SchemaMismatchError(f"{table} has {actual}, but {declared} is declared")
+            if not location.startswith(f"{root}/"):
+                raise ValueError(f"{table} keeps its files in {location}, outside {root}")
+            if location != path:
+                self.spark.sql(f"ALTER TABLE {table} SET {_location(path)}")
+            self.spark.catalog.refreshTable(table)
 
     def describe(self) -> DataFrame:
         """List the columns that the catalog holds, with the keys that loads enforce on them."""
@@ -97,9 +100,7 @@ class Warehouse:
                 for spec, rows in star.tables()
             }
             written = run_together(self.spark, writes)
-        for spec in STAR_TABLES:
-            location = self._location(f"{folder}/{spec.name}")
-            self.spark.sql(f"ALTER TABLE {self._table(spec)} SET {location}")
+        self.create_tables()
         return {name: counts["rows"] for name, counts in written.items()}
 
     def star(self) -> Star:
@@ -113,18 +114,25 @@ class Warehouse:
 
     @property
     def _releases(self) -> Releases:
-        return Releases(self.spark, self.root)
+        return Releases(self.spark, storage.qualified(self.spark, self.root))
 
     def _table(self, spec: TableSpec) -> str:
         return f"`{self.name}`.{spec.name}"
 
-    def _location(self, path: str) -> str:
-        escaped = storage.qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        return f"LOCATION '{escaped}'"
-
     def _actual_columns(self, spec: TableSpec) -> list[tuple[str, str]]:
-        described = self.spark.sql(f"DESCRIBE TABLE {self._table(spec)}")
-        return [(row.col_name, row.data_type) for row in described.collect()]
+        return [
+            (column.name, column.metadata.get(_VARCHAR_TAG, column.dataType.simpleString()))
+            for column in self.spark.table(self._table(spec)).schema
+        ]
+
+    def _actual_location(self, spec: TableSpec) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._table(spec)}").collect()
+        return {row.col_name: row.data_type for row in described}.get("Location", "")
+
+
+def _location(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def _declared_columns(spec: TableSpec) -> list[tuple[str, str]]:
