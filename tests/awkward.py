@@ -38,6 +38,8 @@ BIRTHS = [
     at("1990-04-03"),
     at("1990-03-04 10:15:00.25"),
     at("1900-01-01"),
+    at("1000-02-01"),
+    at("1582-10-10"),
     at("2024-03-10 02:30"),
     None,
 ]

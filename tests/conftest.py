@@ -14,10 +14,11 @@ from visitlake.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session, in a zone with daylight saving so that any use of the zone shows."""
+    """One local session. It and its JVM have daylight saving, so any use of a zone shows."""
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/Chicago",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

@@ -85,7 +85,11 @@ def test_the_star_loses_no_row_to_nulls_and_doubles_none_for_two_genders(spark):
         ],
     )
     built = star.build_star(silver)
-    assert rows_of(built.doctors) == [(1, "Dr. Ume", "Skin"), (2, None, None), (3, "Dr. Ume", "Eyes")]
+    assert rows_of(built.doctors) == [
+        (1, "Dr. Ume", "Skin"),
+        (2, None, None),
+        (3, "Dr. Ume", "Eyes"),
+    ]
     keys = rows_of(built.appointments, "appointment_id", "doctor_id")
     assert keys == [(1, 1), (2, 2), (3, 3), (4, 2)]
     assert rows_of(star.summary_stats(built)) == [

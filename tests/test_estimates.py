@@ -5,14 +5,15 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import write_dataset
 from tests.support import at, rows_of, run_sql, star_of
 from visitlake.operators import sketches
 from visitlake.queries import estimates, estimates_sql
 
 
-@pytest.fixture
-def folder(data_root):
-    return f"{data_root}/sf0.1"
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request, data_root, tmp_path):
+    return f"{data_root}/sf0.1" if request.param == "sample" else write_dataset(tmp_path)
 
 
 def is_near(estimate, exact):
@@ -64,8 +65,8 @@ def test_frequent_reasons(spark, folder):
 def test_frequent_reasons_among_more_values_than_the_sketch_can_track(spark):
     number = F.col("id")
     common = "fi\N{LATIN SMALL LETTER E WITH GRAVE}vre \N{FACE WITH THERMOMETER}"
-    reason = F.when(number % 200 == 0, common).when(number % 400 == 1, "rare").otherwise(F.hex("id"))
-    visits = spark.range(200_000).select(reason.alias("reason"))
+    reason = F.when(number % 200 == 0, common).when(number % 400 == 1, "rare")
+    visits = spark.range(200_000).select(reason.otherwise(F.hex("id")).alias("reason"))
     ((found, estimate, total),) = rows_of(sketches.frequent_reasons(visits))
     assert (found, total) == (common, 200_000)
     assert abs(estimate - 1_000) <= 200

@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, records, rows_of, star_of
 from visitlake.plans import exports
 from visitlake.schema import BRONZE, FEED_HEADERS, SILVER, SchemaMismatchError
-from visitlake.sources.tables import Table
+from visitlake.sources.tables import Table, save
 
 HARD_TEXTS = [
     " padded\t",
@@ -23,6 +23,8 @@ HARD_TEXTS = [
     "\n",
     "NULL",
     "#hash",
+    "\0null\0byte",
+    ' "spaced quote" ',
     "\N{ZERO WIDTH NO-BREAK SPACE}mark",
     "long " * 100_000,
 ]
@@ -70,6 +72,16 @@ def test_verifying_catches_a_column_that_parquet_would_fill_with_nulls(spark, tm
         Table(spark, path, SILVER).read(verify=True)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_somebody_elses_files_are_never_replaced(spark, tmp_path, file_format):
+    letter = tmp_path / "letter.txt"
+    letter.write_text("keep me")
+    for path in (tmp_path, letter):
+        with pytest.raises(FileExistsError):
+            save(spark.range(1), str(path), file_format)
+    assert letter.read_text() == "keep me"
+
+
 def test_the_secret_stays_out_of_query_plans(spark, monkeypatch):
     monkeypatch.setattr(exports, "save", lambda rows, path: rows)
     star = star_of(spark, appointments=[(1, "a1"), (2, "a1"), (3, None)])

@@ -62,8 +62,8 @@ def test_a_delivery_is_added_once(store, delivery):
 
 def test_a_half_written_append_is_invisible_and_is_redone(store, delivery, monkeypatch):
     def write_without_commit(table, rows, number):
-        writer = rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(table.batch(number).path)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        rows.limit(1).write.options(**unmarked).parquet(table.batch(number).path)
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -100,7 +100,11 @@ def test_the_monthly_report_counts_a_delivery_once(spark, store, delivery, tmp_p
 
     for _ in range(2):
         report.update(delivery, stored)
-        assert rows_of(report.read()) == [(None, 0, 1, 1), ("2020-02", 0, 1, 1), ("2024-01", 1, 0, 1)]
+        assert rows_of(report.read()) == [
+            (None, 0, 1, 1),
+            ("2020-02", 0, 1, 1),
+            ("2024-01", 1, 0, 1),
+        ]
     store.load(delivery)
     recount = monthly_counts(store.appointments.read())
     assert rows_of(report.read(), "month", "count_after") == rows_of(recount)

@@ -63,7 +63,8 @@ def test_a_load_accounts_for_every_line(spark, feed, lake, warehouse, file_forma
 
     assert reports["bronze"]["rows"] == {"records": 5, "malformed_lines": 1}
     assert reports["bronze"]["missing_values"]["notes"] == 5
-    assert (reports["silver"]["duplicates_removed"], reports["silver"]["unreadable_dates"]) == (1, 1)
+    assert reports["silver"]["duplicates_removed"] == 1
+    assert reports["silver"]["unreadable_dates"] == 1
     assert reports["rejected"]["rows"] == {"records": 1}
     assert reports["warehouse"]["set_aside"] == {"patients": 0, "doctors": 0, "appointments": 1}
     assert loaded(warehouse.star()) == LOADED

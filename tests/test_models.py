@@ -47,7 +47,8 @@ def test_follow_up_scores_beat_the_specialty_rates(spark, folder, tmp_path):
     visits["outcome"] = visits.follow_up.astype(float)
     is_past = visits.appointment_datetime < FUTURE
     past, later = visits[is_past], visits[~is_past]
-    rates = later.specialty.map(past.groupby("specialty").outcome.mean()).fillna(past.outcome.mean())
+    past_rates = past.groupby("specialty").outcome.mean()
+    rates = later.specialty.map(past_rates).fillna(past.outcome.mean())
 
     assert scores.count() == len(later) and set(probability.index) == set(later.index)
     assert probability.between(0, 1).all()
@@ -131,7 +132,18 @@ def test_steady_demand_is_forecast_to_stay_whatever_really_follows(spark):
     )
     star = star_of(spark, doctors=DOCTORS, appointments=appointments)
     forecast = demand.weekly_demand_forecast(star.appointments, star.doctors, monday.date(), 2)
-    assert rows_of(forecast) == [(None, date(2024, 1, 1), 3.0, 0), (None, date(2024, 1, 8), 3.0, 40)]
+    assert rows_of(forecast) == [
+        (None, date(2024, 1, 1), 3.0, 0),
+        (None, date(2024, 1, 8), 3.0, 40),
+    ]
+
+
+def test_a_bulk_load_a_year_ago_is_not_taken_for_a_season(spark):
+    monday = at("2024-01-01")
+    times = [monday - timedelta(weeks=back) for back in [*range(1, 130), *[52] * 5_000]]
+    star = star_of(spark, doctors=DOCTORS, appointments=[(0, None, 1, time) for time in times])
+    forecast = demand.weekly_demand_forecast(star.appointments, star.doctors, monday.date(), 1)
+    assert forecast.first().forecast == pytest.approx(1, abs=0.05)
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])

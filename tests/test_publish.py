@@ -58,6 +58,12 @@ def test_null_and_repeated_keys_are_reported(spark):
     ]
 
 
+def test_a_repeated_id_stops_even_a_lenient_refresh(spark, warehouse):
+    with pytest.raises(ValueError, match="appointments"):
+        refresh_warehouse(star_of(spark, appointments=[(7,), (7,)]), warehouse)
+    assert not warehouse.is_published()
+
+
 def test_each_refresh_replaces_everything_and_answers_sql(spark, warehouse):
     refresh_warehouse(star_of(spark, *FLAWED), warehouse)
     for _ in range(2):

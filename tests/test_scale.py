@@ -12,8 +12,8 @@ from tests.support import rows_of, table
 from visitlake.operators import graphs, ordering, skew
 from visitlake.queries import catalog
 from visitlake.schema import BIGINT, schema_of
+from visitlake.scratch import scratch_folder
 from visitlake.session import run_together
-from visitlake.sources.scratch import scratch_folder
 
 EDGES = schema_of(a=BIGINT, b=BIGINT)
 

@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except (FileNotFoundError, ConnectionError, ValueError) as error:
+    except (OSError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -56,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(options: argparse.Namespace) -> None:
     """Run the whole load, from CSV files to the warehouse."""
-    spark = build_session(options.master)
+    spark = _session(options)
     load.run_load(
         options.feed,
         Lake(spark, options.output, options.format),
@@ -68,14 +68,14 @@ def _load(options: argparse.Namespace) -> None:
 
 def _stage(options: argparse.Namespace) -> None:
     """Rebuild one layer from the saved layer before it."""
-    spark = build_session(options.master)
+    spark = _session(options)
     lake = Lake.find(spark, options.output) or Lake(spark, options.output)
     load.run_stage(options.layer, lake, _warehouse(spark, options.output, options.catalog))
 
 
 def _report(options: argparse.Namespace) -> None:
     """Save the standing reports, and print the top of each."""
-    star = _open_star(build_session(options.master), options.star, options.catalog)
+    star = _open_star(_session(options), options.star, options.catalog)
     for name, report in reporting.run_reports(star, options.output, options.format).items():
         print(name)
         report.show(truncate=False)
@@ -83,7 +83,7 @@ def _report(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Save the datasets of the dashboard."""
-    spark = build_session(options.master)
+    spark = _session(options)
     if lake := Lake.find(spark, options.source):
         star, rejected = lake.star(), lake.table("rejected").read()
     else:
@@ -105,7 +105,7 @@ def _dashboard(options: argparse.Namespace) -> None:
 
 def _merge(options: argparse.Namespace) -> None:
     """Add a delivery of silver records to a stored star and to its monthly report."""
-    spark = build_session(options.master)
+    spark = _session(options)
     silver = Table(spark, options.silver, SILVER).read(verify=True)
     store = StarStore(spark, options.store)
     if options.start_from:
@@ -116,7 +116,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a layer or a report current from the files that land in a folder."""
-    spark = build_session(options.master)
+    spark = _session(options)
     if options.job != "follow-up":
         job = STREAMS[options.job](spark, options.output)
     elif options.doctors:
@@ -132,13 +132,13 @@ def _export(options: argparse.Namespace) -> None:
     secret = os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"Set {SECRET_VARIABLE} to the secret that keys the patient tokens")
-    star = _open_star(build_session(options.master), options.star, options.catalog)
+    star = _open_star(_session(options), options.star, options.catalog)
     exports.export_pseudonymous_visits(star, secret, f"{options.output}/visits")
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query, and save its result or print the top of it."""
-    result = catalog()[options.name](build_session(options.master), options.data_dir)
+    result = catalog()[options.name](_session(options), options.data_dir)
     if options.output:
         save(result, f"{options.output}/{options.name}", options.format)
     else:
@@ -151,6 +151,12 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:<28}{query.__doc__.splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
+    return spark
+
+
 def _open_star(spark: SparkSession, source: str, catalog_name: str) -> Star:
     if source.startswith("jdbc:"):
         return _database(spark, source).star()
@@ -183,13 +189,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("visitlake", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--catalog", default="visitlake", help="catalog database of the warehouse")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
     def command(name: str, run: Callable, *, formats: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if formats:
-            added.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="of the output")
+            added.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
         return added
 
     add = command("load", _load, formats=True).add_argument

@@ -6,17 +6,19 @@ are too noisy to show a season, so the factors are learnt from the whole network
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlake.operators.skew import join_on
 from visitlake.operators.trends import weekly_counts
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 RECENT_WEEKS = 12
 WEEKS_PER_YEAR = 52
 # Imagined weekly visits without any season, which pull the factors of a thin history towards 1.
 SEASON_PRIOR_VISITS = 50
+# The weekly volume at which a specialty's recent mean is trusted as much as its yearly one.
+CREDIBLE_VISITS = 20
 
 
 def weekly_demand_forecast(
@@ -30,7 +32,7 @@ def weekly_demand_forecast(
     origin = F.lit(first_monday.isoformat()).cast("date")
     week = (F.datediff("week_start", origin) / 7).cast("int")
     counts = materialize(weekly_counts(appointments, doctors).withColumn("week", week))
-    history = counts.where(F.col("week") < 0)
+    history = _without_spikes(counts.where(F.col("week") < 0))
 
     forecasts = (
         _levels(history)
@@ -45,12 +47,20 @@ def weekly_demand_forecast(
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Level a week far above a specialty's other busy ones: that is a bulk load, not demand."""
+    busy_week = F.percentile("appointment_count", 0.97).over(Window.partitionBy("specialty"))
+    return history.withColumn("appointment_count", F.least("appointment_count", 1.5 * busy_week))
+
+
 def _levels(history: DataFrame) -> DataFrame:
-    """Average a specialty's recent mean with its steadier yearly mean, scaled to today's volume."""
+    """Blend a specialty's recent mean with its steadier yearly mean, scaled to today's volume."""
     recent, yearly = _mean_of(-RECENT_WEEKS, -1), _mean_of(-WEEKS_PER_YEAR, -1)
     growth = history.agg(F.zeroifnull(F.try_divide(recent, yearly))).scalar()
     means = history.groupBy("specialty").agg(recent.alias("recent"), yearly.alias("yearly"))
-    return means.withColumn("level", (F.col("recent") + F.col("yearly") * growth) / 2)
+    steady = F.col("yearly") * growth
+    trust = F.col("recent") / (F.col("recent") + CREDIBLE_VISITS)
+    return means.withColumn("level", steady + trust * (F.col("recent") - steady))
 
 
 def _seasonal_factors(history: DataFrame, weeks: int) -> Column:

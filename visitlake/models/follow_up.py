@@ -19,7 +19,7 @@ from visitlake.functions.text import words
 from visitlake.operators.skew import join_on
 from visitlake.operators.star import join_doctors, join_patients, patient_profiles
 from visitlake.schema import Star
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def describe_visits(star: Star) -> DataFrame:
 
 
 def train(visits: DataFrame, model_path: str) -> PipelineModel:
-    """Fit the model to the `describe_visits` rows that have a flag, and save it.
+    """Fit the model to the `describe_visits` rows that have a flag, and save it in a new folder.
 
     Returns the saved model. Unlike the fitted one, it does not drag its training data along.
     """
@@ -71,7 +71,7 @@ def train(visits: DataFrame, model_path: str) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="count", regParam=1 / size, standardization=False, maxIter=60, tol=1e-4
     )
-    Pipeline(stages=[encoder, regression]).fit(cases).write().overwrite().save(model_path)
+    Pipeline(stages=[encoder, regression]).fit(cases).save(model_path)
     return PipelineModel.load(model_path)
 
 
@@ -84,12 +84,13 @@ def score(model: PipelineModel, visits: DataFrame) -> DataFrame:
 def evaluate(scored: DataFrame, history: DataFrame) -> dict:
     """Give the mean squared error of the model and of each specialty's rate in `history`."""
     outcome = F.col("follow_up").cast("int")
+    miss = F.col("probability") - outcome
     rates = history.groupBy("specialty").agg(F.avg(outcome).alias("rate"))
     rate = F.coalesce("rate", history.agg(F.avg(outcome)).scalar())
     groups = (
         scored.dropna(subset="follow_up")
         .groupBy("specialty", "follow_up")
-        .agg(F.count("*").alias("rows"), F.sum((F.col("probability") - outcome) ** 2).alias("model"))
+        .agg(F.count("*").alias("rows"), F.sum(miss**2).alias("model"))
     )
     errors = (
         join_on(groups, rates, ["specialty"], nulls_match=True)

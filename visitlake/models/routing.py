@@ -17,7 +17,7 @@ from visitlake.functions.text import words
 from visitlake.operators.skew import lookup
 from visitlake.operators.star import join_doctors
 from visitlake.schema import TEXT, schema_of
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 from visitlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,7 @@ def predict(model: DataFrame, reasons: DataFrame) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame, training: DataFrame, held_out: DataFrame) -> dict:
-    """Give the accuracy on `held_out` counts, beside that of each exact reason's usual specialty."""
+    """Give the accuracy on `held_out` counts, and that of each exact reason's usual specialty."""
     usual = training.groupBy("reason").agg(_winner("usual"))
     overall = training.groupBy("specialty").agg(F.sum("count").alias("count")).agg(_winner("usual"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from visitlake.models.clustering import best_kmeans
 from visitlake.operators.panels import patient_age
 from visitlake.operators.star import patient_profiles
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 _TRAITS = ("age", "visit_count", "follow_up_share")
 

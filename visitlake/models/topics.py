@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visitlake.functions.text import fold, words
 from visitlake.models.clustering import best_kmeans
 from visitlake.operators.skew import lookup
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 MAX_WORDS = 2_000
 LABEL_WORDS = 3

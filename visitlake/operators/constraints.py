@@ -4,16 +4,18 @@ Catalog tables enforce no keys, and a database only finds a violation in the mid
 """
 
 import operator
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import first_per_key, one_row_each, union_all
-from visitlake.operators.skew import absent_from, lookup
+from visitlake.operators.skew import absent_from, lookup, measured
 from visitlake.schema import APPOINTMENTS, Star, TableSpec
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
+from visitlake.session import run_together
 
 
 class Screened(NamedTuple):
@@ -23,7 +25,7 @@ class Screened(NamedTuple):
     set_aside: Star
 
 
-def primary_key_violations(star: Star) -> DataFrame:
+def primary_key_violations(star: Star, tables: Sequence[str] = Star._fields) -> DataFrame:
     """List the primary keys that are repeated or null, with the number of rows holding each."""
     return union_all(
         rows.groupBy(spec.primary_key)
@@ -35,6 +37,7 @@ def primary_key_violations(star: Star) -> DataFrame:
             F.col("count").alias("row_count"),
         )
         for spec, rows in star.tables()
+        if spec.name in tables
     )
 
 
@@ -112,8 +115,8 @@ def screen(star: Star) -> Screened:
     """Split a gold star into the rows that can be loaded and the rest. Nothing is cut or altered.
 
     Over-long rows go first, then the surplus rows of a repeated patient key, then appointments
-    left without their patient or doctor. Gold numbers doctors and appointments itself, so those
-    two keys are taken to be unique.
+    left without their patient or doctor. The keys of doctors and appointments are not looked at:
+    gold numbers those itself.
     """
     patients, doctors, appointments = (
         rows.select(spec.columns).withColumn("problem", F.when(_too_long(spec), "too_long"))
@@ -138,9 +141,8 @@ def _split_repeated_keys(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give `one_row_per_patient` and the rest, which is only looked for among repeated keys."""
     firsts = materialize(one_row_per_patient(patients, copies=F.count("*")))
     winners = firsts.where(F.col("copies") > 1).drop("copies")
-    rivals = lookup(
-        patients, winners.select("patient_id"), "patient_id", "left_semi", spread_by="patient_name"
-    )
+    repeated = measured(winners.select("patient_id"))
+    rivals = lookup(patients, repeated, "patient_id", "left_semi", spread_by="patient_name")
     return firsts.drop("copies"), rivals.exceptAll(winners)
 
 
@@ -150,11 +152,15 @@ def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
     The missing keys are found from the key column alone. They are normally few, so marking the
     wide rows is a broadcast join, where joining them to their parents would shuffle them all.
     """
-    marked = rows
-    for key, parent in spec.foreign_keys.items():
+
+    def missing_keys(key: str, parent: str) -> DataFrame:
         used = rows.select(key).dropna().distinct()
         missing = absent_from(used, getattr(parents, parent), [key])
-        flags = materialize(missing.withColumn(_orphan_flag(key), F.lit(True)))
+        return materialize(missing.withColumn(_orphan_flag(key), F.lit(True)))
+
+    searches = {key: partial(missing_keys, key, table) for key, table in spec.foreign_keys.items()}
+    marked = rows
+    for key, flags in run_together(rows.sparkSession, searches).items():
         marked = lookup(marked, flags, key, spread_by=spec.primary_key)
     return marked
 
@@ -167,7 +173,7 @@ def _too_long(spec: TableSpec) -> Column:
     return _any(F.length(name) > limit for name, limit in spec.limits.items())
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 

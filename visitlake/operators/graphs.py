@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlake.operators.frames import union_all
 from visitlake.operators.skew import hot_key_shards, lookup, salted_join
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 7
 

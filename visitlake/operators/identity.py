@@ -9,10 +9,10 @@ from visitlake.functions.text import normalize_name
 from visitlake.operators import cleaning
 from visitlake.operators.frames import union_all
 from visitlake.operators.graphs import connected_components
-from visitlake.operators.skew import lookup
+from visitlake.operators.skew import lookup, measured
 from visitlake.operators.star import join_doctors, join_patients, patient_profiles
 from visitlake.schema import Star
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 # The ways in which two patients can match, from the strongest to the weakest.
 MATCH_KINDS = ("same_name", "one_edit", "swapped_date")
@@ -37,10 +37,10 @@ def patient_match_candidates(patients: DataFrame) -> DataFrame:
     shared = spellings.where(F.col("keys") > 1).select(
         F.col("spelling").alias("a"), F.col("spelling").alias("b"), _kind("same_name")
     )
-    pairs = _similar(spellings).select("a", "b", "kind").unionByName(shared)
-    for side in "ab":
-        holders = entries.select(F.col("spelling").alias(side), F.col("patient_id").alias(f"id_{side}"))
-        pairs = pairs.join(holders, side)
+    matching = materialize(_similar(spellings).select("a", "b", "kind").unionByName(shared))
+    holders = entries.select("spelling", "patient_id")
+    pairs = lookup(holders.toDF("a", "id_a"), matching, "a", "inner", spread_by="id_a")
+    pairs = lookup(pairs, holders.toDF("b", "id_b"), "b", "inner", spread_by="id_a")
     return (
         pairs.where(F.col("id_a") != F.col("id_b"))
         .groupBy(
@@ -59,7 +59,7 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """
     entries = _entries(patients)
     spellings = _spellings(entries)
-    shared = spellings.where(F.col("keys") > 1).select("spelling", "first_id")
+    shared = measured(spellings.where(F.col("keys") > 1).select("spelling", "first_id"))
     within = lookup(entries, shared, "spelling", "inner", spread_by="patient_id")
     links = within.select("patient_id", "first_id").union(
         _similar(spellings).select("first_id_a", "first_id_b")
@@ -129,7 +129,8 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     name, at, in_front = F.col("name"), F.col("at"), F.col("gap_in_front")
     outside = F.length(name) - F.col("gap_width")
     middle = F.floor(outside / 2).cast("int")
-    untouched = F.when(in_front, F.right(name, outside - middle)).otherwise(F.left(name, middle + 1))
+    front, back = F.left(name, middle + 1), F.right(name, outside - middle)
+    untouched = F.when(in_front, back).otherwise(front)
     halves = (
         spellings.withColumn("gap_width", F.explode(F.lit([0, 1])))
         .withColumn("gap_in_front", F.explode(F.lit([True, False])))
@@ -137,7 +138,8 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         .withColumn("half", F.xxhash64("born", outside, in_front, untouched))
     )
     shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
-    places = F.when(in_front, F.sequence(F.lit(0), middle)).otherwise(F.sequence(middle + 1, outside))
+    front_places, back_places = F.sequence(F.lit(0), middle), F.sequence(middle + 1, outside)
+    places = F.when(in_front, front_places).otherwise(back_places)
     cut = F.xxhash64("born", at, F.left(name, at), F.right(name, outside - at))
     cuts = (
         lookup(halves, shared, "half", "left_semi", spread_by="spelling")
@@ -163,7 +165,7 @@ def rejected_record_recovery(rejected: DataFrame, star: Star) -> DataFrame:
     """
     clue = ["date_of_birth", "doctor_name"]
     named = star.patients.where(F.col("patient_name").isNotNull())
-    asked_for = rejected.select("date_of_birth").distinct()
+    asked_for = measured(rejected.select("date_of_birth").distinct())
     people = lookup(named, asked_for, "date_of_birth", "left_semi", spread_by="patient_id")
     people = materialize(people.select("patient_id", "date_of_birth").distinct())
 

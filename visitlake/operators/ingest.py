@@ -1,6 +1,6 @@
 """From the lines of delivered CSV files to bronze records.
 
-The input is a table of (source_file, line_no, line_text). Every line is judged on its own, so a
+The input is a table of (source_file, line_no, line_text). Every line is read on its own, so a
 bad line cannot damage its neighbours and nothing here shuffles the lines.
 """
 
@@ -14,9 +14,8 @@ from visitlake.functions.csv_fields import split_fields
 from visitlake.functions.date_text import is_datetime
 from visitlake.operators.cleaning import normalize_null_tokens
 from visitlake.operators.frames import computed_once
-from visitlake.operators.skew import lookup
+from visitlake.operators.skew import lookup, measured
 from visitlake.schema import FEED_HEADERS, RECORD_FIELDS
-from visitlake.sources.scratch import materialize
 
 KEPT = ("complete", "padded", "repaired")
 MALFORMED = ("broken_quote", "too_many_fields")
@@ -127,7 +126,7 @@ def add_row_order(records: DataFrame, lines: DataFrame) -> DataFrame:
         .select("source_file", (through_file - F.col("length")).alias("_lines_before"))
     )
     return (
-        lookup(records, materialize(offsets), "source_file", spread_by="line_no")
+        lookup(records, measured(offsets), "source_file", spread_by="line_no")
         .withColumn("row_order", F.col("_lines_before") + F.col("line_no"))
         .drop("_lines_before")
     )

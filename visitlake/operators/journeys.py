@@ -16,7 +16,7 @@ from visitlake.schema import VISIT_KEY
 
 
 def patient_visit_history(appointments: DataFrame) -> DataFrame:
-    """Summarise each patient: visits, usual doctor, longest gap, and whether a follow-up is open."""
+    """Summarise each patient: visits, usual doctor, longest gap, and any open follow-up."""
     visits = appointments.where(F.col("patient_id").isNotNull())
     doctor = F.col("doctor_id")
     most_seen_first = F.when(doctor.isNotNull(), F.struct(-F.col("count"), doctor))
@@ -62,7 +62,7 @@ def patient_visit_history(appointments: DataFrame) -> DataFrame:
 def patient_cohort_retention(appointments: DataFrame) -> DataFrame:
     """Count how many of the patients first seen in a month visit again in each later month."""
     month = wall_clock.month_start(F.col("appointment_datetime"))
-    months_since = wall_clock.month_number(F.col("month")) - wall_clock.month_number(F.col("cohort"))
+    active_in, joined_in = (wall_clock.month_number(F.col(name)) for name in ("month", "cohort"))
     # Every patient is active in their first month, so no later month of a cohort counts more.
     cohort_size = F.max("active_patients").over(Window.partitionBy("cohort"))
     return (
@@ -70,7 +70,7 @@ def patient_cohort_retention(appointments: DataFrame) -> DataFrame:
         .groupBy("patient_id")
         .agg(F.collect_set(month).alias("months"))
         .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
-        .groupBy("cohort", months_since.alias("months_since"))
+        .groupBy("cohort", (active_in - joined_in).alias("months_since"))
         .agg(F.count("*").alias("active_patients"))
         .select(
             wall_clock.month_label(F.col("cohort")).alias("cohort_month"),

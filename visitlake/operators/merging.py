@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from visitlake.operators.constraints import one_row_per_patient
 from visitlake.operators.frames import first_per_key, one_row_each
 from visitlake.operators.ordering import number_members
-from visitlake.operators.skew import absent_from, is_small, join_on, lookup
+from visitlake.operators.skew import absent_from, is_small, join_on, lookup, measured
 from visitlake.operators.star import attach_patient_key, doctor_sightings, join_doctors
 from visitlake.schema import DOCTOR_FIELDS, DOCTORS, VISIT_DETAILS, VISIT_KEY
-from visitlake.sources.scratch import materialize
 
 
 def highest_id(table: DataFrame, key: str) -> int:
@@ -115,7 +114,7 @@ def resent_visit_changes(
         for name in compared
     }
     return (
-        lookup(incoming, materialize(stored), VISIT_KEY, "inner", spread_by="row_order")
+        lookup(incoming, measured(stored), VISIT_KEY, "inner", spread_by="row_order")
         .select("row_order", "appointment_id", one_row_each("column_name", values))
         .where(~F.col("stored_value").eqNullSafe(F.col("incoming_value")))
     )

@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlake.operators.skew import hot_key_shards, is_small, join_on, lookup
-from visitlake.sources.scratch import materialize
+from visitlake.operators.skew import hot_key_shards, is_small, join_on, lookup, measured
+from visitlake.scratch import materialize
 
-# Low bits dropped from a unique 64-bit number to name its block, from coarse to fine. However the
-# numbers are spread, no window then holds more than 2**16 rows or 2**24 block totals.
-_BLOCK_BITS = (40, 16)
+# Rows are numbered in blocks of 2**12 possible values, and block totals in blocks of 2**18.
+_ROW_BITS = 12
+_TOTAL_BITS = 18
 
 
 class _Fold(NamedTuple):
@@ -30,8 +30,14 @@ _LEAST = _Fold(F.min, F.least)
 
 
 def number_rows(rows: DataFrame, order: str, name: str, *, after: int = 0) -> DataFrame:
-    """Number rows `after` + 1, `after` + 2, ... without gaps, by a unique whole-number column."""
-    blocks = {f"_block_{bits}": F.shiftright(order, bits) for bits in _BLOCK_BITS}
+    """Number rows `after` + 1, `after` + 2, ... without gaps, by a unique whole-number column.
+
+    A block is named by the column's leading bits, with as many levels as its range calls for. That
+    bounds every window however the values are spread, and the rows are shuffled only once.
+    """
+    low, high = rows.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
+    shifts = range(_ROW_BITS, max((high - low).bit_length(), _ROW_BITS + 1), _TOTAL_BITS)
+    blocks = {f"_block_{bits}": F.shiftright(F.zeroifnull(order), bits) for bits in shifts[::-1]}
     ones = rows.withColumns({**blocks, name: F.lit(1).cast("bigint")})
     earlier = _fold_in_blocks(ones, [], list(blocks), [order], [name], _TOTAL)
     return earlier.withColumn(name, F.zeroifnull(name) + (after + 1)).drop(*blocks)
@@ -39,8 +45,7 @@ def number_rows(rows: DataFrame, order: str, name: str, *, after: int = 0) -> Da
 
 def number_members(members: DataFrame, order: str, name: str, *, after: int = 0) -> DataFrame:
     """Do `number_rows` for a dimension: in one window if it passes the size check, as is usual."""
-    if not is_small(members):
-        members = materialize(members)
+    members = measured(members)
     if not is_small(members):
         return number_rows(members, order, name, after=after)
     position = F.row_number().over(Window.orderBy(order)).cast("bigint")

@@ -172,8 +172,9 @@ def doctor_workload(view: DataFrame) -> DataFrame:
 def weekly_appointments(appointments: DataFrame, *, by_year: bool = False) -> DataFrame:
     """Count the dated appointments per ISO week number. Years merge, unless `by_year` is set."""
     weeks = calendar_parts(filter_by_date_range(appointments))
-    years = [wall_clock.iso_year(F.col("appointment_datetime")).alias("iso_year")] if by_year else []
-    return weeks.groupBy(*years, "week").agg(F.count("*").alias("appointments"))
+    year = wall_clock.iso_year(F.col("appointment_datetime")).alias("iso_year")
+    keys = [year, "week"] if by_year else ["week"]
+    return weeks.groupBy(*keys).agg(F.count("*").alias("appointments"))
 
 
 def filter_cube(appointments: DataFrame, doctors: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from visitlake.functions.codes import standardize_boolean, standardize_gender
 from visitlake.functions.text import null_if_token
 from visitlake.operators import cleaning
 from visitlake.operators.frames import computed_once, first_per_key, one_row_each
-from visitlake.operators.skew import lookup
+from visitlake.operators.skew import lookup, measured
 from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, RECORD_KEY, TEXT_FIELDS
-from visitlake.sources.scratch import materialize
 
 # The quality checks for absent values, and the cleaned field that each looks at.
 COMPLETENESS_CHECKS = {
@@ -137,7 +136,7 @@ def duplicate_audit(bronze: DataFrame) -> DataFrame:
         .select(*RECORD_KEY, F.struct("row_order", "source_file", *compared).alias("kept"))
     )
     pairs = lookup(
-        records, materialize(kept), RECORD_KEY, "inner", spread_by="row_order", nulls_match=True
+        records, measured(kept), RECORD_KEY, "inner", spread_by="row_order", nulls_match=True
     )
     differing = (F.when(~F.col(name).eqNullSafe(F.col(f"kept.{name}")), name) for name in compared)
     return pairs.where(F.col("row_order") != F.col("kept.row_order")).select(

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.scratch import materialize
+
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.visitlake.hotKey.minRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
@@ -28,6 +30,15 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Materialize a table that fails the size check, so that its true size counts from now on.
+
+    Spark takes a filtered or aggregated table to be about as large as its input. It would shuffle
+    the other side of a join before finding out that there were only a few rows to look up.
+    """
+    return table if is_small(table) else materialize(table)
+
+
 def hot_key_shards(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Find the keys that hold more than one task's fair share of `rows`.
 

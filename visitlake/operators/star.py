@@ -1,4 +1,4 @@
-"""From silver records to the star of patients, doctors and appointments, and the joins across it."""
+"""From silver records to the star of patients, doctors and appointments, and joins across it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from visitlake.operators.frames import side_by_side
 from visitlake.operators.ordering import number_members, number_rows
 from visitlake.operators.skew import lookup
 from visitlake.schema import APPOINTMENTS, DOCTOR_FIELDS, DOCTORS, PATIENT_FIELDS, PATIENTS, Star
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 
 def attach_patient_key(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from visitlake.operators.reports import FOLLOW_UP_COUNTS, follow_up_counts
 from visitlake.operators.skew import join_on
 from visitlake.operators.star import join_doctors, join_patients, patient_profiles
 from visitlake.schema import Star
-from visitlake.sources.scratch import materialize
+from visitlake.scratch import materialize
 
 
 def weekly_counts(appointments: DataFrame, doctors: DataFrame) -> DataFrame:

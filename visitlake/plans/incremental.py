@@ -23,8 +23,8 @@ from visitlake.schema import (
     extended,
     schema_of,
 )
+from visitlake.scratch import materialize
 from visitlake.session import run_together
-from visitlake.sources.scratch import materialize
 from visitlake.sources.tables import BatchTable, SnapshotTable
 
 log = logging.getLogger(__name__)

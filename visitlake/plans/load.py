@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visitlake.operators.frames import union_all
 from visitlake.plans import stages
 from visitlake.plans.publish import refresh_warehouse
+from visitlake.sources import storage
 from visitlake.sources.database import Database
 from visitlake.sources.lake import Lake
 from visitlake.sources.warehouse import Warehouse
@@ -48,7 +49,7 @@ def run_load(
     layers = ["bronze", "silver", "rejected", "gold", "warehouse"]
     if resume:
         bronze = lake.report("bronze")
-        if bronze and bronze["feed"] != feed:
+        if bronze and bronze["feed"] != storage.qualified(lake.spark, feed):
             raise ValueError(f"The load under {lake.root} was started from {bronze['feed']}")
         if not bronze and lake.report("silver"):
             # Bronze has been archived away since, and nothing that is left to do needs it.

@@ -14,12 +14,15 @@ from visitlake.operators.profiling import is_unreadable
 from visitlake.operators.star import build_star, summary_stats
 from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, Star
 from visitlake.session import run_together
+from visitlake.sources import storage
 from visitlake.sources.feed import read_feed
 from visitlake.sources.lake import Lake
 from visitlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_TIME_ORDER = ("appointment_datetime", "appointment_id")
+
 
 def write_bronze(feed: str, lake: Lake, ingested_at: datetime | None = None) -> dict:
     """Ingest a feed, quarantine its malformed lines, and report the missing values per column."""
@@ -34,7 +37,7 @@ def write_bronze(feed: str, lake: Lake, ingested_at: datetime | None = None) ->
     }
     with lake.rebuilding("bronze") as report:
         written = run_together(lake.spark, writes)
-        report["feed"] = feed
+        report["feed"] = storage.qualified(lake.spark, feed)
         report["rows"] = {name: counts["rows"] for name, counts in written.items()}
         report["missing_values"] = {name: written["records"][name] for name in missing}
     return report
@@ -76,6 +79,8 @@ def write_gold(silver: Table, lake: Lake, *, drop_rejects: bool = False) -> dict
     """Write the star and its summary. Nameless records are part of it, unless `drop_rejects`."""
     records = silver.read()
     star = build_star(records.dropna(subset=["patient_name"]) if drop_rejects else records)
+    # Files in time order let a date filter skip most of their pages, and cost no further shuffle.
+    star = star._replace(appointments=star.appointments.sortWithinPartitions(*_TIME_ORDER))
     targets = {name: lake.table("gold", name) for name in Star._fields}
     writes = {name: partial(targets[name].replace, rows) for name, rows in star._asdict().items()}
     with lake.rebuilding("gold") as report:

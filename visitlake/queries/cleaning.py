@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlake.operators import cleaning, profiling
 from visitlake.plans.stages import write_silver
 from visitlake.schema import BRONZE, DATE_FIELDS
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
 from visitlake.sources.lake import Lake
-from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import Table
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from visitlake.operators import cleaning, panels
 from visitlake.plans import reporting
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
-from visitlake.sources.scratch import scratch_folder
 
 # The day that ages are given for, and the date filter. Fixed, so that results can be reproduced.
 TODAY = date(2023, 12, 31)
@@ -62,6 +62,11 @@ def appointment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.appointment_timeline(view, F.col("duration_minutes"))
 
 
+def patient_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every patient the age that they reach in the year of TODAY."""
+    return panels.patient_age(Dataset(spark, data_dir).read("patients"), TODAY)
+
+
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients in five-year age bands, as of TODAY."""
     return panels.age_histogram(Dataset(spark, data_dir).read("patients"), TODAY)

@@ -35,6 +35,8 @@ FROM appointments JOIN doctors USING (doctor_id)
 WHERE appointment_datetime IS NOT NULL AND {_FIRST_DOCTOR}
 """
 
+PATIENT_AGE = "SELECT *, (2023 - year(date_of_birth))::INT AS age FROM patients"
+
 AGE_HISTOGRAM = """
 SELECT age_from, age_from + 4 AS age_to, count(*) AS patient_count
 FROM (SELECT (floor((2023 - year(date_of_birth)) / 5) * 5)::INT AS age_from FROM patients)

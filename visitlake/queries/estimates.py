@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators import sketches
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
-from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import save
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlake.operators import star
 from visitlake.plans import exports, stages
 from visitlake.schema import SILVER, Star
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
 from visitlake.sources.lake import Lake
-from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import empty_table
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators import cleaning, identity
 from visitlake.plans import exports
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
-from visitlake.sources.scratch import scratch_folder
 
 # A stand-in that makes the example export reproducible. It protects nothing.
 EXAMPLE_SECRET = "test-only"

@@ -6,7 +6,8 @@ from visitlake.queries.fragments_sql import WHITE_SPACE, patient_key
 # DuckDB's levenshtein() counts bytes, so one edit is found by trying every position instead.
 _MATCHES = f"""
 people AS MATERIALIZED (
-    SELECT patient_id, trim(regexp_replace(lower(patient_name), '{WHITE_SPACE}+', ' ', 'g')) AS name,
+    SELECT patient_id,
+        trim(regexp_replace(lower(patient_name), '{WHITE_SPACE}+', ' ', 'g')) AS name,
         date_of_birth::DATE AS born
     FROM patients WHERE name <> '' AND born IS NOT NULL
 ),

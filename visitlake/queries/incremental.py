@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from visitlake.operators import merging, profiling
 from visitlake.plans.incremental import MonthlyReport, StarStore
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
-from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import BATCH
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from visitlake.operators import cleaning, ingest, reports
 from visitlake.plans.stages import write_bronze
 from visitlake.schema import INGESTED, RECORD_KEY
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
 from visitlake.sources.lake import Lake
-from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import save
 
 # The clock that these queries stamp on records, fixed so that their results can be reproduced.
@@ -41,7 +41,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_up_from_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each specialty's follow-up rate straight from the raw files, saving nothing on the way."""
+    """Give each specialty's follow-up rate straight from the raw files, without saving a layer."""
     records = ingest.feed_records(Dataset(spark, data_dir).read("feed_lines"))
     needed = cleaning.comparable_records(records).select(
         *RECORD_KEY, "specialty", "follow_up", F.struct("source_file", "line_no").alias("row_order")

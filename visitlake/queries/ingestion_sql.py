@@ -14,7 +14,7 @@ _NAMED_FIELDS = ", ".join(
     for position, name in enumerate(RECORD_FIELDS, start=1)
 )
 
-# Defines `judged` (every line with its status), `ingested` and `bronze` (with a row_order). A line
+# Defines `graded` (every line with its status), `ingested` and `bronze` (with a row_order). A line
 # is well quoted if the fields found in it, put together again, leave nothing out.
 INGEST_STEPS = rf"""
 pieces AS (
@@ -31,7 +31,7 @@ split AS MATERIALIZED (
     FROM pieces
 ),
 line_dates AS MATERIALIZED ({readable_dates(_SPLIT_DATE_CANDIDATES)}),
-judged AS MATERIALIZED (
+graded AS MATERIALIZED (
     SELECT *, fields[4] || ' ' || fields[5] AS rejoined_date, CASE
         WHEN line_no = 1 THEN 'header'
         WHEN trim(line_text, ' ' || chr(9)) = '' THEN 'blank'
@@ -47,7 +47,7 @@ judged AS MATERIALIZED (
 ingested AS (
     SELECT source_file, line_no, {_NAMED_FIELDS}, TIMESTAMP '2025-01-01' AS ingestion_date
     FROM (SELECT *, if(status = 'repaired', fields[1:3] || [rejoined_date] || fields[6:], fields)
-        AS healed FROM judged WHERE status IN ('complete', 'padded', 'repaired'))
+        AS healed FROM graded WHERE status IN ('complete', 'padded', 'repaired'))
 ),
 bronze AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY source_file, line_no) AS row_order FROM ingested
@@ -58,12 +58,12 @@ BRONZE_INGEST = f"WITH {INGEST_STEPS} SELECT * FROM ingested"
 MALFORMED_LINES = f"""
 WITH {INGEST_STEPS}
 SELECT source_file, line_no, line_text, status AS problem, len(fields)::INT AS field_count
-FROM judged WHERE status IN ('broken_quote', 'too_many_fields')
+FROM graded WHERE status IN ('broken_quote', 'too_many_fields')
 """
 
 REPAIRED_LINES = f"""
 WITH {INGEST_STEPS}
-SELECT source_file, line_no, line_text, rejoined_date FROM judged WHERE status = 'repaired'
+SELECT source_file, line_no, line_text, rejoined_date FROM graded WHERE status = 'repaired'
 """
 
 FEED_FILE_AUDIT = f"""
@@ -76,7 +76,7 @@ SELECT source_file,
     count(*) FILTER (status = 'padded') AS padded_lines,
     count(*) FILTER (status = 'repaired') AS repaired_lines,
     count(*) FILTER (status IN ('broken_quote', 'too_many_fields')) AS malformed_lines
-FROM judged GROUP BY source_file
+FROM graded GROUP BY source_file
 """
 
 FOLLOW_UP_FROM_RAW_FEED = f"""

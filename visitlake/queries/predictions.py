@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.models import demand, follow_up, routing, segments, topics
 from visitlake.queries.dashboard import TODAY
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
-from visitlake.sources.scratch import scratch_folder
 
 TRAINING_CUTOFF = date(2023, 1, 1)
 FIRST_FORECAST_MONDAY = date(2023, 10, 9)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators import cleaning, reports
 from visitlake.plans import reporting
+from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
-from visitlake.sources.scratch import scratch_folder
 
 
 def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

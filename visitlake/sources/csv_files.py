@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from visitlake.sources import storage
+
 RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -23,6 +25,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a CSV folder. Nulls are empty fields, flags True or False, times ISO with a space."""
+    storage.require_replaceable(rows.sparkSession, path)
     text = rows.select(*(_as_text(column) for column in rows.schema))
     writer = text.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(path, mode="overwrite")

@@ -5,10 +5,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlake.operators.skew import lookup
+from visitlake.operators.skew import lookup, measured
 from visitlake.schema import FEED_LINES
+from visitlake.scratch import materialize
 from visitlake.sources import storage
-from visitlake.sources.scratch import materialize
 from visitlake.sources.tables import Table
 
 
@@ -31,7 +31,7 @@ def is_packed(path: str) -> bool:
 
 
 def locate_lines(text: DataFrame, root: str) -> DataFrame:
-    """Label a text scan with the `source_file`, relative to `root`, and the `split` of each line."""
+    """Label a text scan with each line's `source_file`, relative to `root`, and its `split`."""
     spark = text.sparkSession
     root_path = urlsplit(storage.qualified(spark, root), allow_fragments=False).path.rstrip("/")
     depth = root_path.count("/") - (0 if storage.is_folder(spark, root) else 1)
@@ -57,6 +57,6 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"), F.max("counter").alias("last_counter"))
         .select(*split, (through_split - F.col("last_counter")).alias("shift"))
     )
-    return lookup(counted, materialize(shifts), split, spread_by="counter").select(
+    return lookup(counted, measured(shifts), split, spread_by="counter").select(
         "source_file", (F.col("counter") + F.col("shift")).alias("line_no"), "line_text"
     )

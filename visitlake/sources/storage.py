@@ -33,6 +33,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError unless a path is free or holds a table that Spark has written.
+
+    Overwriting clears a folder, and a mistyped path must not cost anybody their files.
+    """
+    if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    names = [entry.rsplit("/", 1)[1] for entry in glob(spark, f"{path}/*")]
+    if not is_folder(spark, path) or not all(n.startswith(("part-", "_temporary")) for n in names):
+        raise FileExistsError(f"{path} is not a saved table, so it is not replaced")
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Save a short text, such as a note that a stage is complete."""
     file_system, target = _resolve(spark, path)

@@ -60,6 +60,7 @@ class Table:
         if self.file_format == "csv":
             write_csv(rows, self.path)
         else:
+            storage.require_replaceable(self.spark, self.path)
             rows.write.parquet(self.path, mode="overwrite")
         return seen.get
 
@@ -118,7 +119,7 @@ class SnapshotTable(Releases):
     def replace(self, rows: DataFrame) -> None:
         """Publish `rows` as the next release."""
         with self.publishing() as folder:
-            rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
+            Table(self.spark, folder, self.schema).replace(rows)
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,9 @@ from visitlake.schema import (
     extended,
     schema_of,
 )
+from visitlake.scratch import scratch_folder
 from visitlake.session import run_together
 from visitlake.sources import storage
-from visitlake.sources.scratch import scratch_folder
 from visitlake.sources.tables import Releases, Table
 
 # Spark reads a VARCHAR(n) column as a string, and keeps its declared type under this key.

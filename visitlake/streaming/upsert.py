@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitlake.functions import wall_clock
-from visitlake.operators.skew import join_on
+from visitlake.operators.skew import join_on, measured
 from visitlake.schema import BIGINT, INT, extended
 from visitlake.sources.tables import BATCH, BatchTable
 
@@ -35,7 +35,11 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """Read the current rows."""
-        return self._current(self.changes.read_numbered()).select(self._columns)
+        versions = self.changes.read_numbered()
+        replaced = versions.select(*self._keys, F.col(_REPLACES).alias(BATCH)).dropna(subset=BATCH)
+        version = [*self._keys, BATCH]
+        current = join_on(versions, measured(replaced), version, "left_anti", nulls_match=True)
+        return current.select(self._columns)
 
     def upsert(
         self,
@@ -65,11 +69,6 @@ class UpsertTable:
             new.unpersist()
 
     def _changed(self, new: DataFrame, when: Column, update: Mapping[str, Column]) -> DataFrame:
-        months = [row[_MONTH] for row in new.select(_MONTH).distinct().collect()]
-        nearby = self.changes.read_numbered().where(F.col(_MONTH).isin(months))
-        stored = join_on(
-            self._current(nearby), new.select(self._keys), self._keys, "left_semi", nulls_match=True
-        )
         same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self._keys]
         matched = F.col(BATCH).isNotNull()
         values = {name: F.col(f"new.{name}") for name in new.columns}
@@ -77,14 +76,19 @@ class UpsertTable:
             values[name] = F.when(matched, value).otherwise(values[name])
         return (
             new.alias("new")
-            .join(stored.alias("old"), same_key, "left")
+            .join(self._stored_rows(new).alias("old"), same_key, "left")
             .where(~matched | when)
             .select(*(v.alias(name) for name, v in values.items()), F.col(BATCH).alias(_REPLACES))
         )
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        replaced = versions.select(*self._keys, F.col(_REPLACES).alias(BATCH)).dropna(subset=BATCH)
-        return join_on(versions, replaced, [*self._keys, BATCH], "left_anti", nulls_match=True)
+    def _stored_rows(self, new: DataFrame) -> DataFrame:
+        """Find the current rows for the keys of `new`, sifting the table before any shuffle."""
+        months = [row[_MONTH] for row in new.select(_MONTH).distinct().collect()]
+        nearby = self.changes.read_numbered().where(F.col(_MONTH).isin(months))
+        keys = new.select(self._keys)
+        versions = join_on(nearby, keys, self._keys, "left_semi", nulls_match=True)
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH)))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1)
 
     def _write(self, changed: DataFrame, number: int) -> None:
         self.changes.write(changed.sortWithinPartitions(_MONTH), number)
