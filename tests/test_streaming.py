@@ -67,8 +67,10 @@ def test_csv_files_are_ingested_once_as_they_land(spark, root, tmp_path):
     (landing / "a.csv").write_text(f"{HEADER}\nAna\n")
     crash_and_restart(job, str(landing))
 
-    assert rows_of(job.read().dropna(subset="ingestion_date"), *job.read().columns[:3]) == [
-        ("a.csv", 2, "Ana"),
+    stamped = job.read().dropna(subset="ingestion_date")
+    in_arrival_order = rows_of(stamped, "row_order", "source_file", "line_no", "patient_name")
+    assert in_arrival_order[-1][1:] == ("a.csv", 2, "Ana")
+    assert sorted(row[1:] for row in in_arrival_order[:-1]) == [
         ("b.csv", 2, "Bo"),
         ("b.csv", 4, "Bo"),
         ("c.csv", 3, "Cy"),
@@ -76,6 +78,27 @@ def test_csv_files_are_ingested_once_as_they_land(spark, root, tmp_path):
     assert rows_of(job.malformed_lines.read()) == [("b.csv", 3, '"open', "broken_quote", None)]
 
 
+def test_the_streams_chain_from_csv_files_to_the_star(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up visits. The second file sends Ana's again.
+    for name, lines in (("b.csv", "Ana,,,,Dr. Ume"), ("a.csv", "Ana,,,,Dr. Vo\nBo,,,,Dr. Vo")):
+        (landing / name).write_text(f"{HEADER}\n{lines}\n")
+        source = landing
+        for kind in (BronzeStream, SilverStream, StarStream):
+            job = kind(spark, str(tmp_path / kind.__name__))
+            job.catch_up(str(source))
+            source = f"{job.root}/records"
+    assert rows_of(job.read(), "doctor_id", "doctor_name") == [(1, "Dr. Ume"), (2, "Dr. Vo")]
+
+
+def test_records_without_an_order_stop_the_stream(spark, root, data, tmp_path):
+    landing = str(tmp_path / "landing")
+    data.read("bronze_records").drop("row_order").write.parquet(landing)
+    with pytest.raises(StreamingQueryException, match="no row_order"):
+        SilverStream(spark, root).catch_up(landing)
+
+
 def test_silver_and_rejected_equal_the_batch_layers(spark, root, data):
     job, bronze = SilverStream(spark, root), data.read("bronze_records")
     silver = cleaning.build_silver(bronze)

@@ -5,6 +5,7 @@ unit-length vectors of their words. Numbers are ignored, which makes most notes
 others, and the model is fitted to the distinct sets of words.
 """
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ OTHER = "other"
 def note_topics(appointments: DataFrame, topics: int = 12) -> DataFrame:
     """Tag each appointment that has a note with a `topic_id` and a `topic` of its leading words.
 
-    Themes are numbered from 1 in the order of their labels. A note without any recurring word gets
-    topic 0, 'other'.
+    Themes are numbered from 1 in the order of their labels. A note that has none of its nearest
+    theme's leading words gets topic 0, 'other'.
     """
     stop_words = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
     terms = F.array_except(words(F.col("notes")), F.split(F.lit(stop_words), " "))
@@ -40,7 +41,7 @@ def note_topics(appointments: DataFrame, topics: int = 12) -> DataFrame:
 
 
 def _themes(wordings: DataFrame, topics: int) -> DataFrame:
-    """Give a theme to each wording that has a word which occurs in more than one note."""
+    """Cluster the wordings by their recurring words, and list those that fit their theme."""
     wordings = wordings.where(F.col("wording") != "").withColumn("terms", F.split("wording", " "))
     commonest = (
         wordings.select(F.explode("terms").alias("word"), "count")
@@ -67,12 +68,11 @@ def _themes(wordings: DataFrame, topics: int) -> DataFrame:
     labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
     topic = F.get(F.lit(labels), "prediction")
     topic_id = F.array_position(F.lit(sorted(set(labels))), topic).cast("int")
-    return materialize(
-        model.transform(points).select("wording", topic_id.alias("topic_id"), topic.alias("topic"))
-    )
+    fitting = model.transform(points).where(F.arrays_overlap("terms", F.split(topic, ", ")))
+    return materialize(fitting.select("wording", topic_id.alias("topic_id"), topic.alias("topic")))
 
 
-def _label(centre, vocabulary: list[str]) -> str:
+def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
     """Name a theme by its heaviest words, leaving out any with under half the top weight."""
     ranked = sorted(zip(-centre, vocabulary))[:LABEL_WORDS]
     return ", ".join(word for weight, word in ranked if weight <= ranked[0][0] / 2)

@@ -113,8 +113,8 @@ def add_audit_columns(records: DataFrame, ingested_at: datetime | None = None) -
     return records.withColumn("ingestion_date", wall_clock.literal(ingested_at or datetime.now()))
 
 
-def add_row_order(records: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `row_order`, one unique number that rises with (source_file, line_no).
+def add_row_order(records: DataFrame, lines: DataFrame, *, after: int = 0) -> DataFrame:
+    """Add `row_order`, a unique number above `after` that rises with (source_file, line_no).
 
     Each file gets the range of numbers after the previous file's. The running sum sees one row per
     file, no more than Spark lists to plan a scan, and the records themselves are never sorted.
@@ -127,6 +127,6 @@ def add_row_order(records: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         lookup(records, measured(offsets), "source_file", spread_by="line_no")
-        .withColumn("row_order", F.col("_lines_before") + F.col("line_no"))
+        .withColumn("row_order", F.col("_lines_before") + F.col("line_no") + after)
         .drop("_lines_before")
     )

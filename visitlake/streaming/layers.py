@@ -18,16 +18,27 @@ from visitlake.streaming.job import StreamJob, stream_reader
 from visitlake.streaming.upsert import UpsertTable
 
 _CAME_EARLIER = "new.row_order < old.row_order"
+# Each bronze batch numbers its records within a range of this size.
+_LINES_PER_BATCH = 10**12
+
+
+def _require_row_order(stream: DataFrame) -> DataFrame:
+    """Stop at a record without a `row_order`, rather than keep an arbitrary copy of its visit."""
+    absent = F.raise_error("A record has no row_order")
+    return stream.withColumn("row_order", F.coalesce("row_order", absent))
 
 
 class BronzeStream(StreamJob):
-    """Ingests each delivered file once, appending to `records` and to `malformed_lines`."""
+    """Ingests each delivered file once, appending to `records` and to `malformed_lines`.
+
+    `row_order` follows the batch, then the file and the line, so `records` can feed SilverStream.
+    """
 
     input_schema = schema.FEED_LINES
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.records = BatchTable(spark, f"{root}/records", schema.INGESTED)
+        self.records = BatchTable(spark, f"{root}/records", schema.BRONZE_WITH_LINES)
         self.malformed_lines = BatchTable(spark, f"{root}/malformed_lines", schema.MALFORMED_LINES)
 
     def watch(self, folder: str, max_files: int | None = None) -> DataFrame:
@@ -39,6 +50,7 @@ class BronzeStream(StreamJob):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         lines = batch if "line_no" in batch.columns else feed.number_lines(batch)
         records = ingest.add_audit_columns(ingest.feed_records(lines))
+        records = ingest.add_row_order(records, lines, after=number * _LINES_PER_BATCH)
         outputs = ((self.records, records), (self.malformed_lines, ingest.malformed_lines(lines)))
         writes = {
             table.path: partial(table.write, rows, number)
@@ -67,6 +79,9 @@ class SilverStream(StreamJob):
         self._records = UpsertTable(spark, f"{root}/records", *layout)
         self._rejected = UpsertTable(spark, f"{root}/rejected", *layout)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _require_row_order(stream)
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         cleaned = cleaning.build_silver(batch, name_as_entered=F.col("patient_name"))
         self._records.upsert(cleaned, number, update_when=F.expr(_CAME_EARLIER))
@@ -104,6 +119,9 @@ class StarStream(StreamJob):
             spark, f"{root}/appointments", visits, VISIT_KEY, "appointment_datetime"
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _require_row_order(stream)
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         parents = {
             "patients": partial(self._upsert_patients, batch, number),
