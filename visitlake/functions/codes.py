@@ -21,14 +21,15 @@ FLAG_ANSWERS = {"yes": True, "true": True, "no": False, "false": False}
 
 def standardize_gender(code: Column, codes: Mapping[str, str] = GENDER_CODES) -> Column:
     """Translate an exact gender code; any other spelling, padded ones included, is null."""
-    return _translate(code, codes)
+    return translate(code, codes)
 
 
 def standardize_boolean(answer: Column, answers: Mapping[str, bool] = FLAG_ANSWERS) -> Column:
     """Read an answer in any case. Stricter than a cast, which also takes 'y', '1' and padding."""
-    return _translate(F.lower(answer), answers)
+    return translate(F.lower(answer), answers)
 
 
-def _translate(value: Column, meanings: Mapping[str, object]) -> Column:
+def translate(value: Column, meanings: Mapping) -> Column:
+    """Look a value up in a small constant table; null if it is not there."""
     table = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
     return F.try_element_at(table, value)

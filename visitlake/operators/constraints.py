@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlake.operators.frames import first_per_key, one_row_each, union_all
 from visitlake.operators.skew import absent_from, lookup, measured
-from visitlake.schema import APPOINTMENTS, Star, TableSpec
+from visitlake.schema import APPOINTMENTS, PATIENT_FIELDS, Star, TableSpec
 from visitlake.scratch import materialize
 from visitlake.session import run_together
 
@@ -142,7 +142,8 @@ def _split_repeated_keys(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = materialize(one_row_per_patient(patients, copies=F.count("*")))
     winners = firsts.where(F.col("copies") > 1).drop("copies")
     repeated = measured(winners.select("patient_id"))
-    rivals = lookup(patients, repeated, "patient_id", "left_semi", spread_by="patient_name")
+    whole_row = F.struct(*PATIENT_FIELDS)
+    rivals = lookup(patients, repeated, "patient_id", "left_semi", spread_by=whole_row)
     return firsts.drop("copies"), rivals.exceptAll(winners)
 
 

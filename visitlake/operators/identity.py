@@ -101,12 +101,10 @@ def _spellings(entries: DataFrame) -> DataFrame:
 
 def _similar(spellings: DataFrame) -> DataFrame:
     """Pair the different spellings that match: columns a, b, kind, first_id_a and first_id_b."""
-    born = F.col("born")
-    swapped = F.make_date(F.year(born), F.dayofmonth(born), F.month(born))
-    exchanged = spellings.where(F.dayofmonth(born) < F.month(born)).select(
-        F.col("spelling").alias("a"),
-        _digest(F.when(F.dayofmonth(born) <= 12, swapped)).alias("b"),
-        _kind("swapped_date"),
+    year, month, day = F.year("born"), F.month("born"), F.dayofmonth("born")
+    swapped = F.when(day < month, F.make_date(year, day, month))
+    exchanged = spellings.where(day < month).select(
+        F.col("spelling").alias("a"), _digest(swapped).alias("b"), _kind("swapped_date")
     )
     pairs = union_all([exchanged, _one_edit_apart(spellings).select("a", "b", _kind("one_edit"))])
     for side in "ab":

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-A walk-in service, the nameless patient or a file that was sent a million times can each own a
+A walk-in service, the nameless patient or a visit that was sent a million times can each own a
 third of a table. Adaptive execution only splits a skewed join whose two sides both come straight
 from a shuffle, which a freshly aggregated side does not, so hot keys are handled here.
 """
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.functions.codes import translate
 from visitlake.scratch import materialize
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
@@ -53,13 +54,12 @@ def hot_key_shards(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) / tasks
-    shards = [1] * (tasks * _BUCKETS_PER_TASK)
-    for index, size in sizes.items():
-        if size > max(fair_share, min_rows):
-            shards[index] = math.ceil(size / fair_share * _SHARDS_PER_FAIR_SHARE)
-    if max(shards) == 1:
-        return None
-    return F.get(F.from_json(F.lit(str(shards)), "array<int>"), bucket)
+    hot = {
+        index: math.ceil(size / fair_share * _SHARDS_PER_FAIR_SHARE)
+        for index, size in sizes.items()
+        if size > max(fair_share, min_rows)
+    }
+    return F.coalesce(translate(bucket, hot), F.lit(1)) if hot else None
 
 
 def lookup(
@@ -68,7 +68,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join many `rows` to a `table` that has few rows per key, whatever their sizes and skew.
@@ -88,7 +88,7 @@ def salted_join(
     how: str,
     shards: Column | None,
     *,
-    spread_by: str,
+    spread_by: Column | str,
     nulls_match: bool,
 ) -> DataFrame:
     """Join with the rows of each hot key dealt over the `hot_key_shards` that were found for them.

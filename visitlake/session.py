@@ -17,9 +17,11 @@ TUNING = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without `master`, whatever spark-submit was given applies."""
-    builder = SparkSession.builder.appName("visitlake").config(map={**TUNING, **settings})
+    builder = SparkSession.builder.appName("visitlake").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -15,6 +15,9 @@ from visitlake.sources.csv_files import read_csv, write_csv
 
 BATCH = "batch"
 
+# Readers go by Spark's _SUCCESS file, so it is asked for even where a cluster has turned it off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Make a table that the optimizer knows to have no rows, so that joins with it fall away."""
@@ -61,7 +64,7 @@ class Table:
             write_csv(rows, self.path)
         else:
             storage.require_replaceable(self.spark, self.path)
-            rows.write.parquet(self.path, mode="overwrite")
+            rows.write.options(**_MARK_SUCCESS).parquet(self.path, mode="overwrite")
         return seen.get
 
 

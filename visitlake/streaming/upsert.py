@@ -47,7 +47,7 @@ class UpsertTable:
         number: int,
         *,
         update_when: Column,
-        update: Mapping[str, Column] = {},
+        update: Mapping[str, Column] | None = None,
     ) -> None:
         """Insert `rows`, one per key, or update the stored row where `update_when` holds.
 
@@ -64,7 +64,7 @@ class UpsertTable:
             return
         new.persist()
         try:
-            self._write(self._changed(new, update_when, update), number)
+            self._write(self._changed(new, update_when, update or {}), number)
         finally:
             new.unpersist()
 
