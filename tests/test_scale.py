@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
 from visitlake.operators import graphs, ordering, skew
 from visitlake.queries import catalog
 from visitlake.schema import BIGINT, schema_of
@@ -17,6 +17,9 @@ from visitlake.session import run_together
 
 EDGES = schema_of(a=BIGINT, b=BIGINT)
 
+# HotSpot only interprets a method with more bytes than this, at about half the speed.
+JVM_METHOD_LIMIT = 8_000
+
 
 @pytest.fixture
 def skewed(spark):
@@ -125,6 +128,14 @@ def test_raw_text_is_cleaned_in_one_scan_without_python(spark, data_root):
     assert not re.search("Python|SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["follow_up_from_raw_feed", "duplicate_audit"])
+def test_cleaning_generates_methods_that_the_jvm_will_compile(spark, data_root, capsys, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        catalog()[name](spark, f"{data_root}/sf0.001").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JVM_METHOD_LIMIT
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     def cluster(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

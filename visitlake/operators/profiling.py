@@ -37,15 +37,20 @@ def null_profile(bronze: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> D
     )
 
 
+def is_given(column: str) -> Column:
+    """Tell whether a raw field holds a value, rather than one of the ways to say 'missing'."""
+    raw = F.col(column)
+    given = null_if_token(raw).isNotNull()
+    return given & ~raw.rlike(r"(?i)\Aunknown\z") if column in DATE_FIELDS else given
+
+
 def is_unreadable(column: str) -> Column:
-    """Tell whether cleaning would lose a raw date or code that is not a way to say 'missing'."""
+    """Tell whether a date or code `is_given`, but would be lost in cleaning."""
     raw = F.col(column)
     if column in DATE_FIELDS:
-        lost = ~date_text.is_datetime(raw) & ~raw.rlike(r"(?i)\Aunknown\z")
-    else:
-        standardize = {"gender": standardize_gender, "follow_up": standardize_boolean}[column]
-        lost = standardize(raw).isNull()
-    return null_if_token(raw).isNotNull() & lost
+        return is_given(column) & ~date_text.is_datetime(raw)
+    standardize = {"gender": standardize_gender, "follow_up": standardize_boolean}[column]
+    return is_given(column) & standardize(raw).isNull()
 
 
 def unreadable_values(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from visitlake.operators import cleaning, ingest
-from visitlake.operators.profiling import is_unreadable
+from visitlake.operators.profiling import is_given
 from visitlake.operators.star import build_star, summary_stats
 from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, Star
 from visitlake.session import run_together
@@ -45,17 +45,18 @@ def write_bronze(feed: str, lake: Lake, ingested_at: datetime | None = None) ->
 
 def write_silver(bronze: Table, lake: Lake) -> dict:
     """Clean the bronze records, and report the unreadable dates and the duplicates removed."""
-    unreadable = sum(is_unreadable(name).cast("int") for name in DATE_FIELDS)
+    # All copies of a visit have the same parsed dates, so those given but not parsed are counted
+    # without reading any text twice.
+    given = sum(is_given(name).cast("int") for name in DATE_FIELDS)
+    parsed = sum(F.col(name).isNotNull().cast("int") for name in DATE_FIELDS)
     silver = cleaning.build_silver(
-        bronze.read().withColumn("_unreadable", unreadable),
-        copies=F.count("*"),
-        unreadable=F.sum("_unreadable"),
+        bronze.read().withColumn("given", given), copies=F.count("*"), dates_given=F.sum("given")
     )
     with lake.rebuilding("silver") as report:
         written = lake.table("silver").replace(
             silver,
             duplicates_removed=F.sum(F.col("copies") - 1),
-            unreadable_dates=F.sum("unreadable"),
+            unreadable_dates=F.sum(F.col("dates_given") - parsed * F.col("copies")),
         )
         report.update(written, rows={"records": written["rows"]})
     return report

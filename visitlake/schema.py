@@ -54,8 +54,8 @@ PATIENT_FIELDS = ("patient_name", "date_of_birth", "gender")
 DOCTOR_FIELDS = ("doctor_name", "specialty")
 VISIT_DETAILS = ("location", "reason", "notes", "follow_up")
 
-# What identifies a visit: in silver by who came and when, in the star by the patient's key.
-RECORD_KEY = ("patient_name", "date_of_birth", "appointment_datetime")
+# What identifies a visit in silver and in the star. A leading time sorts faster than a name.
+RECORD_KEY = ("appointment_datetime", "date_of_birth", "patient_name")
 VISIT_KEY = ("patient_id", "appointment_datetime")
 
 _RAW = dict.fromkeys(RECORD_FIELDS, TEXT)

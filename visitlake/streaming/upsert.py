@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from visitlake.functions import wall_clock
 from visitlake.operators.skew import join_on, measured
 from visitlake.schema import BIGINT, INT, extended
-from visitlake.sources.tables import BATCH, BatchTable
+from visitlake.sources.tables import BATCH, BatchTable, Table
 
 _MONTH = "key_month"
 _REPLACES = "replaces_batch"
@@ -27,8 +27,9 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], time_key: str
     ) -> None:
-        stored = extended(schema, **{_MONTH: INT, _REPLACES: BIGINT})
-        self.changes = BatchTable(spark, path, stored)
+        monthly = extended(schema, **{_MONTH: INT})
+        self.changes = BatchTable(spark, path, extended(monthly, **{_REPLACES: BIGINT}))
+        self._incoming = Table(spark, f"{path}.incoming", monthly)
         self._columns = schema.names
         self._keys = list(keys)
         self._time_key = time_key
@@ -59,14 +60,13 @@ class UpsertTable:
             return
         month = F.zeroifnull(wall_clock.month_number(F.col(self._time_key)))
         new = rows.select(*self._columns, month.alias(_MONTH))
-        if not committed:
-            self._write(new.withColumn(_REPLACES, F.lit(None).cast("bigint")), number)
-            return
-        new.persist()
-        try:
-            self._write(self._changed(new, update_when, update or {}), number)
-        finally:
-            new.unpersist()
+        if committed:
+            # The rows are read three times, and their size decides how they are joined.
+            self._incoming.replace(new)
+            changed = self._changed(self._incoming.scan(), update_when, update or {})
+        else:
+            changed = new.withColumn(_REPLACES, F.lit(None).cast("bigint"))
+        self.changes.write(changed.sortWithinPartitions(_MONTH), number)
 
     def _changed(self, new: DataFrame, when: Column, update: Mapping[str, Column]) -> DataFrame:
         same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self._keys]
@@ -89,6 +89,3 @@ class UpsertTable:
         versions = join_on(nearby, keys, self._keys, "left_semi", nulls_match=True)
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1)
-
-    def _write(self, changed: DataFrame, number: int) -> None:
-        self.changes.write(changed.sortWithinPartitions(_MONTH), number)
