@@ -99,6 +99,13 @@ def test_records_without_an_order_stop_the_stream(spark, root, data, tmp_path):
         SilverStream(spark, root).catch_up(landing)
 
 
+def test_stored_batches_without_their_checkpoint_stop_the_stream(spark, root, data):
+    job = HourlyLoadStream(spark, root)
+    job.apply_batch(data.read("silver_records"), 0)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        job.catch_up(data.folder)
+
+
 def test_silver_and_rejected_equal_the_batch_layers(spark, root, data):
     job, bronze = SilverStream(spark, root), data.read("bronze_records")
     silver = cleaning.build_silver(bronze)

@@ -38,7 +38,7 @@ STREAMS = {
     "rejects": monitors.RejectMonitorStream,
 }
 
-_STAR_HELP = "output folder of a load or of merges, folder of Parquet tables, or JDBC address"
+_STAR_HELP = "output of load, merge or stream star; folder of Parquet tables; or JDBC address"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -165,8 +165,11 @@ def _open_star(spark: SparkSession, source: str, catalog_name: str) -> Star:
         warehouse.create_tables()
         return warehouse.star()
     store = StarStore(spark, source)
-    if store.appointments.batches():
+    if store.doctors.latest():
         return store.star()
+    stream = layers.StarStream(spark, source)
+    if stream.doctors.batches():
+        return stream.star()
     return Dataset(spark, source).star(verify=True)
 
 

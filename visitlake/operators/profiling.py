@@ -11,9 +11,10 @@ from visitlake.functions import date_text, wall_clock
 from visitlake.functions.codes import standardize_boolean, standardize_gender
 from visitlake.functions.text import null_if_token
 from visitlake.operators import cleaning
-from visitlake.operators.frames import computed_once, first_per_key, one_row_each
+from visitlake.operators.frames import computed_once, one_row_each
 from visitlake.operators.skew import lookup, measured
 from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, RECORD_KEY, TEXT_FIELDS
+from visitlake.scratch import materialize
 
 # The quality checks for absent values, and the cleaned field that each looks at.
 COMPLETENESS_CHECKS = {
@@ -130,24 +131,31 @@ def layer_row_counts(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(bronze: DataFrame) -> DataFrame:
-    """Trace each dropped copy of a visit to the kept record, naming the fields that differ."""
+    """Trace each dropped copy of a visit to the kept record, naming the fields that differ.
+
+    The repeated visits are found from the keys alone, and only their records are compared.
+    """
     compared = [name for name in RECORD_FIELDS if name not in RECORD_KEY]
     records = cleaning.normalize_null_tokens(
         cleaning.comparable_records(bronze), [name for name in compared if name in TEXT_FIELDS]
-    ).drop("ingestion_date")
-    kept = (
-        first_per_key(records, RECORD_KEY, "row_order", copies=F.count("*"))
+    )
+    repeated = (
+        records.groupBy(*RECORD_KEY)
+        .agg(F.min("row_order").alias("kept_row_order"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*RECORD_KEY, F.struct("row_order", "source_file", *compared).alias("kept"))
     )
-    pairs = lookup(
-        records, measured(kept), RECORD_KEY, "inner", spread_by="row_order", nulls_match=True
+    copies = lookup(
+        records, measured(repeated), RECORD_KEY, "inner", spread_by="row_order", nulls_match=True
     )
+    copies = materialize(copies.select("row_order", "source_file", "kept_row_order", *compared))
+
+    is_kept = F.col("row_order") == F.col("kept_row_order")
+    kept = copies.where(is_kept).select("kept_row_order", F.struct("*").alias("kept"))
     differing = (F.when(~F.col(name).eqNullSafe(F.col(f"kept.{name}")), name) for name in compared)
-    return pairs.where(F.col("row_order") != F.col("kept.row_order")).select(
+    return lookup(copies.where(~is_kept), kept, "kept_row_order", spread_by="row_order").select(
         "row_order",
         "source_file",
-        F.col("kept.row_order").alias("kept_row_order"),
+        "kept_row_order",
         F.col("kept.source_file").alias("kept_source_file"),
         F.concat_ws(",", *differing).alias("differing_columns"),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from visitlake.sources import storage
+
 
 def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """Prepare to watch a folder and its subfolders, taking up to `max_files` files per batch."""
@@ -41,11 +43,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` so often, such as '5 minutes', or else only on what has landed."""
+        checkpoint = f"{self.root}/checkpoint"
+        is_first_start = not storage.exists(self.spark, checkpoint)
+        if is_first_start and storage.glob(self.spark, f"{self.root}/*"):
+            # Batches would be numbered from 0 again, and be taken for ones that are already stored.
+            raise FileExistsError(f"{self.root} is not empty, but has no checkpoint to go on from")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
             .start()

@@ -10,7 +10,7 @@ from visitlake.operators import cleaning, ingest, merging
 from visitlake.operators.frames import first_per_key
 from visitlake.operators.skew import lookup
 from visitlake.operators.star import attach_doctor_key, attach_patient_key
-from visitlake.schema import BIGINT, DATE_FIELDS, TEXT, VISIT_KEY, extended
+from visitlake.schema import BIGINT, DATE_FIELDS, TEXT, VISIT_KEY, Star, extended
 from visitlake.session import run_together
 from visitlake.sources import feed
 from visitlake.sources.tables import BatchTable
@@ -139,6 +139,12 @@ class StarStream(StreamJob):
             *VISIT_KEY, "row_order", *schema.DOCTORS.columns, *schema.VISIT_DETAILS
         )
 
+    def star(self) -> Star:
+        """Read the three tables for the batch reports, with `row_order` as `appointment_id`."""
+        visits = self.appointments.read().withColumnRenamed("row_order", "appointment_id")
+        people = self.patients.read().select(schema.PATIENTS.columns)
+        return Star(people, self.doctors.read(), visits.select(schema.APPOINTMENTS.columns))
+
     def _upsert_patients(self, batch: DataFrame, number: int) -> None:
         new, old = F.col("new.gender_order"), F.col("old.gender_order")
         later_gender = new.isNotNull() & (old.isNull() | (new > old))
