@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings, table
 from visitlake.operators import graphs, ordering, skew
+from visitlake.operators.panels import filter_by_date_range
+from visitlake.plans.stages import write_gold
 from visitlake.queries import catalog
 from visitlake.schema import BIGINT, schema_of
 from visitlake.scratch import scratch_folder
 from visitlake.session import run_together
+from visitlake.sources.dataset import Dataset
 
 EDGES = schema_of(a=BIGINT, b=BIGINT)
 
@@ -121,6 +125,17 @@ def test_the_date_filter_reaches_the_scan(spark, data_root):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(appointment_datetime", plan)
 
 
+def test_a_date_filter_skips_most_of_the_gold_appointments(spark, data_root, lake):
+    small_pages = {"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, small_pages):
+        gold = write_gold(Dataset(spark, f"{data_root}/sf0.01").table("silver_records"), lake)
+        may = filter_by_date_range(lake.star().appointments, date(2024, 5, 1), date(2024, 5, 31))
+        found = len(may.collect())
+    scan = may._jdf.queryExecution().executedPlan().collectLeaves().head()
+    scanned = scan.metrics().apply("numOutputRows").value()
+    assert 0 < found <= scanned < gold["rows"]["appointments"] / 3
+
+
 def test_raw_text_is_cleaned_in_one_scan_without_python(spark, data_root):
     plan = plan_of(catalog()["follow_up_from_raw_feed"](spark, f"{data_root}/sf0.001"))
     assert plan.count("FileScan") == 1

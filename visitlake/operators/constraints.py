@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import first_per_key, one_row_each, union_all
-from visitlake.operators.skew import absent_from, lookup, measured
+from visitlake.operators.skew import lookup, measured
 from visitlake.schema import APPOINTMENTS, PATIENT_FIELDS, Star, TableSpec
 from visitlake.scratch import materialize
 from visitlake.session import run_together
@@ -156,7 +156,7 @@ def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
 
     def missing_keys(key: str, parent: str) -> DataFrame:
         used = rows.select(key).dropna().distinct()
-        missing = absent_from(used, getattr(parents, parent), [key])
+        missing = used.join(getattr(parents, parent).select(key).distinct(), key, "left_anti")
         return materialize(missing.withColumn(_orphan_flag(key), F.lit(True)))
 
     searches = {key: partial(missing_keys, key, table) for key, table in spec.foreign_keys.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitlake.operators.constraints import one_row_per_patient
 from visitlake.operators.frames import first_per_key, one_row_each
 from visitlake.operators.ordering import number_members
-from visitlake.operators.skew import absent_from, is_small, join_on, lookup, measured
+from visitlake.operators.skew import is_small, join_on, lookup, measured
 from visitlake.operators.star import attach_patient_key, doctor_sightings, join_doctors
 from visitlake.schema import DOCTOR_FIELDS, DOCTORS, VISIT_DETAILS, VISIT_KEY
 
@@ -59,7 +59,8 @@ def merge_patients(stored: DataFrame, silver: DataFrame) -> DataFrame:
 
 def new_doctors(stored: DataFrame, silver: DataFrame) -> DataFrame:
     """List the delivered doctors that are not stored yet, numbered on from the stored ones."""
-    unseen = absent_from(doctor_sightings(silver), stored, DOCTOR_FIELDS)
+    seen, known = doctor_sightings(silver), doctor_ids(stored)
+    unseen = join_on(seen, known, DOCTOR_FIELDS, "left_anti", nulls_match=True)
     last_id = highest_id(stored, "doctor_id")
     return number_members(unseen, "row_order", "doctor_id", after=last_id).select(DOCTORS.columns)
 
@@ -76,19 +77,19 @@ def doctor_ids(doctors: DataFrame) -> DataFrame:
     return doctors.groupBy(*DOCTOR_FIELDS).agg(F.min("doctor_id").alias("doctor_id"))
 
 
-def unseen_visits(visits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of `visits`, one row per VISIT_KEY, keep those that are not `stored`. Null times match."""
-    delivered = visits.select(*VISIT_KEY)
-    if is_small(delivered):
-        # A day's delivery against years of history: sift the history where it lies, unshuffled.
-        stored = join_on(stored, delivered, VISIT_KEY, "left_semi", nulls_match=True)
-    return absent_from(visits, stored, VISIT_KEY)
-
-
 def new_visit_records(silver: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Pick the first record of every delivered visit that is not stored yet."""
-    firsts = first_per_key(attach_patient_key(silver), VISIT_KEY, "row_order")
-    return unseen_visits(firsts, appointments)
+    """Pick the first record of every delivered visit that is not stored yet, with `patient_id`."""
+    # Undated visits match through an empty time. A null-safe join would match them too, but could
+    # not reuse the aggregates' partitioning, and would shuffle both sides a second time.
+    when = F.coalesce(F.col("appointment_datetime").cast("string"), F.lit(""))
+    visit = F.concat("patient_id", F.lit("|"), when).alias("visit")
+    delivered = attach_patient_key(silver).select("*", visit)
+    stored, wanted = appointments.select(visit), delivered.select("visit").distinct()
+    if is_small(wanted):
+        # A day's delivery against years of history: sift the history where it lies, unshuffled.
+        stored = stored.join(wanted, "visit", "left_semi")
+    firsts = first_per_key(delivered, ["visit"], "row_order")
+    return firsts.join(stored.distinct(), "visit", "left_anti").drop("visit")
 
 
 def resent_visit_changes(

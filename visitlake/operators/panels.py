@@ -1,5 +1,6 @@
 """The filters and datasets of the operations dashboard. Drawing them is left to any BI tool."""
 
+import operator
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -45,15 +46,19 @@ def filter_by_date_range(
 ) -> DataFrame:
     """Keep the dated appointments from `start` to `end`, both included; None is an open end.
 
-    A datetime is taken as that instant. A date stands for its whole day.
+    A datetime is taken as that instant. A date stands for its whole day. If the table stores a
+    `visit_date`, as gold does, that is filtered too, which lets the scan skip the other days.
     """
+    if end is not None and not isinstance(end, datetime):
+        end = datetime.combine(end, time.max)
     moment = F.col("appointment_datetime")
     kept = appointments.where(moment.isNotNull())
-    if start is not None:
-        kept = kept.where(moment >= wall_clock.literal(start))
-    if end is not None:
-        last = end if isinstance(end, datetime) else datetime.combine(end, time.max)
-        kept = kept.where(moment <= wall_clock.literal(last))
+    for bound, within in ((start, operator.ge), (end, operator.le)):
+        if bound is not None:
+            instant = wall_clock.literal(bound)
+            kept = kept.where(within(moment, instant))
+            if "visit_date" in kept.columns:
+                kept = kept.where(within(F.col("visit_date"), instant.cast("date")))
     return kept
 
 
@@ -79,7 +84,7 @@ def reporting_view(
 ) -> DataFrame:
     """Give the appointments that pass both filters, with their doctor and calendar attributes.
 
-    Both filters reach the scans. With no doctor chosen, visits without a known doctor stay.
+    Both filters apply before the join. With no doctor chosen, visits without a known doctor stay.
     """
     in_range = filter_by_date_range(appointments, start, end)
     how = "left" if doctor is None else "inner"

@@ -100,6 +100,6 @@ def visit_age_quartiles(star: Star, accuracy: int = 2_000) -> DataFrame:
 
 
 def _sketch(column: str) -> Column:
-    # The sketch skips empty strings, so it is fed their hashes, which are also quicker to add.
+    # The sketch skips empty strings, so it is fed hashes instead.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return F.hll_sketch_agg(hashed, HLL_PRECISION)

@@ -103,17 +103,6 @@ def salted_join(
     return join_on(dealt, copied, [*keys, "_shard"], how, nulls_match=nulls_match).drop("_shard")
 
 
-def absent_from(unique: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of a table with one row per key, keep the rows whose key is not in `other`. Nulls match.
-
-    This is an outer join and a filter, because the optimizer would move an anti join below the
-    aggregate that made the keys unique, where all rows of a hot key meet in one task.
-    """
-    known = other.select(*keys).distinct().withColumn("_known", F.lit(True))
-    matched = join_on(unique, known, keys, nulls_match=True)
-    return matched.where(F.col("_known").isNull()).drop("_known")
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool
 ) -> DataFrame:

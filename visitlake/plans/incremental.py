@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from visitlake.operators import merging
 from visitlake.operators.frames import union_all
 from visitlake.operators.reports import monthly_counts
-from visitlake.operators.star import appointment_facts, attach_patient_key
+from visitlake.operators.star import appointment_facts
 from visitlake.schema import (
     APPOINTMENTS,
     BIGINT,
     DOCTORS,
     FLAG,
     PATIENTS,
+    RECORD_KEY,
     TEXT,
-    VISIT_KEY,
     WALL_CLOCK,
     Star,
     extended,
@@ -131,8 +131,8 @@ class MonthlyReport:
             self._save(stored.withColumn("added", F.lit(0).cast("bigint")))
         release = self._counts.latest() + 1
         known = union_all([appointments, self._ledger.read_numbered(before=release)])
-        delivered = attach_patient_key(silver).select(*VISIT_KEY).distinct()
-        if self._ledger.write(merging.unseen_visits(delivered, known), release):
+        unseen = merging.new_visit_records(silver.select("row_order", *RECORD_KEY), known)
+        if self._ledger.write(unseen, release):
             before = self.read().select("month", F.col("count_after").alias("count_before"))
             added = monthly_counts(self._ledger.batch(release).read()).toDF("month", "added")
             sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("count_before", "added"))

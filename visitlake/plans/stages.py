@@ -21,8 +21,6 @@ from visitlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_TIME_ORDER = ("appointment_datetime", "appointment_id")
-
 
 def write_bronze(feed: str, lake: Lake, ingested_at: datetime | None = None) -> dict:
     """Ingest a feed, quarantine its malformed lines, and report the missing values per column."""
@@ -80,8 +78,9 @@ def write_gold(silver: Table, lake: Lake, *, drop_rejects: bool = False) -> dict
     """Write the star and its summary. Nameless records are part of it, unless `drop_rejects`."""
     records = silver.read()
     star = build_star(records.dropna(subset=["patient_name"]) if drop_rejects else records)
-    # Files in time order let a date filter skip most of their pages, and cost no further shuffle.
-    star = star._replace(appointments=star.appointments.sortWithinPartitions(*_TIME_ORDER))
+    # Files in order of the day let a date filter skip most of their pages, at no further shuffle.
+    dated = star.appointments.withColumn("visit_date", F.col("appointment_datetime").cast("date"))
+    star = star._replace(appointments=dated.sortWithinPartitions("visit_date"))
     targets = {name: lake.table("gold", name) for name in Star._fields}
     writes = {name: partial(targets[name].replace, rows) for name, rows in star._asdict().items()}
     with lake.rebuilding("gold") as report:

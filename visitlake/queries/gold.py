@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators import star
 from visitlake.plans import exports, stages
-from visitlake.schema import SILVER, Star
+from visitlake.schema import APPOINTMENTS, SILVER, Star
 from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
 from visitlake.sources.lake import Lake
@@ -23,7 +23,7 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold star and its summary, and return its appointments."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     stages.write_gold(Dataset(spark, data_dir).table("silver_records"), lake)
-    return lake.star().appointments
+    return lake.star().appointments.select(APPOINTMENTS.columns)
 
 
 def gold_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -129,6 +130,9 @@ STAR_TABLES = (PATIENTS, DOCTORS, APPOINTMENTS)
 # Booking systems may add the booked length of each visit; the warehouse does not store it.
 BOOKED_APPOINTMENTS = extended(APPOINTMENTS.schema, duration_minutes=INT)
 
+# Gold stores the day beside the time: Spark can skip Parquet pages by a date, not by a wall clock.
+GOLD_APPOINTMENTS = extended(APPOINTMENTS.schema, visit_date=DateType())
+
 
 class Star(NamedTuple):
     """The two dimensions and the fact table."""

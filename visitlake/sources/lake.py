@@ -22,7 +22,9 @@ LAYER_TABLES = {
     "silver": {"records": schema.SILVER},
     "rejected": {"records": schema.SILVER},
     "gold": {
-        **{spec.name: spec.schema for spec in schema.STAR_TABLES},
+        "patients": schema.PATIENTS.schema,
+        "doctors": schema.DOCTORS.schema,
+        "appointments": schema.GOLD_APPOINTMENTS,
         "summary_stats": schema.SUMMARY_STATS,
     },
     # The warehouse keeps its tables in the catalog; the lake only notes that it was loaded.
