@@ -101,6 +101,20 @@ def test_a_restart_keeps_complete_layers_and_never_mixes_two_loads(
     assert saved_row_counts(results, lake, warehouse).count() == 10
 
 
+def test_a_restart_needs_only_silver(feed, lake, warehouse, tmp_path):
+    archive = replace(lake, root=str(tmp_path / "archive"))
+    stages.write_bronze(feed, archive)
+    stages.write_silver(archive.table("bronze"), lake)
+
+    results = run_load(str(tmp_path / "gone.csv"), lake, warehouse, resume=True)
+    assert [result.layer for result in results if not result.reused] == [
+        "rejected",
+        "gold",
+        "warehouse",
+    ]
+    assert loaded(warehouse.star()) == LOADED
+
+
 def test_a_feed_without_records_stops_after_bronze(lake, warehouse, tmp_path):
     results = run_load(write_feed(tmp_path / "empty.csv", [HEADER, ""]), lake, warehouse)
     assert rows_of(saved_row_counts(results, lake, warehouse)) == [("bronze", "records", 0, False)]

@@ -10,6 +10,7 @@ from visitlake.functions.ratios import percentage
 from visitlake.operators import panels, reports
 from visitlake.plans import reporting
 from visitlake.schema import BIGINT, SILVER, SchemaMismatchError, schema_of
+from visitlake.sources.dataset import Dataset
 
 DOCTORS = [(1, "Dr. Ume", "Skin"), (2, "Dr. Ume", "Eyes"), (3, "Dr. Vo", "Feet")]
 
@@ -70,6 +71,16 @@ def test_age_bands_extend_below_zero(spark):
     assert rows_of(bands) == [(-10, -1, 1), (0, 9, 2)]
 
 
+def test_the_filter_cube_adds_up_to_the_panels(spark, data_root):
+    _, doctors, appointments = Dataset(spark, f"{data_root}/sf0.001").star()
+    cube = panels.filter_cube(appointments, doctors)
+    view = panels.reporting_view(appointments, doctors)
+    per_doctor = cube.where("NOT all_doctors").groupBy("doctor_name").sum("appointment_count")
+    per_week = cube.where("all_doctors").groupBy(F.weekofyear("visit_date"))
+    assert rows_of(per_doctor) == rows_of(panels.doctor_workload(view))
+    assert rows_of(per_week.sum("appointment_count")) == rows_of(panels.weekly_appointments(view))
+
+
 def test_reports_are_saved_in_their_order(spark, tmp_path):
     star = visits_at(spark, "2024-03-01", "2023-12-01", None, "2024-01-01", "2024-03-02")
     reporting.run_reports(star, str(tmp_path), "csv")

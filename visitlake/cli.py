@@ -27,8 +27,6 @@ log = logging.getLogger("visitlake")
 CREDENTIAL_VARIABLES = {"user": "VISITLAKE_DB_USER", "password": "VISITLAKE_DB_PASSWORD"}
 SECRET_VARIABLE = "VISITLAKE_EXPORT_SECRET"
 
-ALL_DOCTORS = "All"
-
 STREAMS = {
     "bronze": layers.BronzeStream,
     "silver": layers.SilverStream,
@@ -95,7 +93,7 @@ def _dashboard(options: argparse.Namespace) -> None:
         rejected,
         options.output,
         today=options.today,
-        doctor=None if options.doctor == ALL_DOCTORS else options.doctor,
+        doctor=options.doctor,
         start=options.start,
         end=options.end,
         file_format=options.format,
@@ -219,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("dashboard", _dashboard, formats=True).add_argument
     add("source", help="output folder of a load, or folder of Parquet tables")
     add("output", help="folder for the datasets")
-    add("--doctor", default=ALL_DOCTORS, help="a doctor's name (default: %(default)s)")
+    add("--doctor", default=reporting.ALL_DOCTORS, help="a doctor's name (default: %(default)s)")
     add("--start", type=day_or_instant, help="first day or instant to include")
     add("--end", type=day_or_instant, help="last day or instant to include")
     add("--today", type=date.fromisoformat, default=date.today(), help="the day that ages are for")

@@ -38,6 +38,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Regroup what a selective filter has left, or every task of the scan writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 def one_row_each(label: str, measures: Mapping[str, Mapping[str, Column]]) -> Column:
     """Make a generator of one row per entry of `measures`, with the entry's name under `label`."""
     return F.inline(

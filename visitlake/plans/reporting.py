@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators import panels, reports
-from visitlake.operators.frames import union_all
+from visitlake.operators.frames import in_few_files, union_all
 from visitlake.schema import Star, require_columns
 from visitlake.session import run_together
 from visitlake.sources.tables import save
 
+# The choice of the doctor filter that turns it off.
+ALL_DOCTORS = "All"
+
 # How long a visit is drawn on the timeline when the appointments carry no `duration_minutes`.
 DEFAULT_VISIT_MINUTES = 60
 
@@ -74,7 +77,7 @@ def refresh_dashboard(
     output: str,
     *,
     today: date,
-    doctor: str | Column | None = None,
+    doctor: str | Column = ALL_DOCTORS,
     start: date | datetime | None = None,
     end: date | datetime | None = None,
     file_format: str = "parquet",
@@ -85,7 +88,8 @@ def refresh_dashboard(
     figures, the demographics and the specialties always describe the whole network.
     """
     patients, doctors, appointments = star
-    view = panels.reporting_view(appointments, doctors, doctor, start, end)
+    everyone = isinstance(doctor, str) and doctor == ALL_DOCTORS
+    view = panels.reporting_view(appointments, doctors, None if everyone else doctor, start, end)
     booked = "duration_minutes" in appointments.columns
     minutes = F.col("duration_minutes") if booked else F.lit(DEFAULT_VISIT_MINUTES)
     datasets = {
@@ -94,7 +98,7 @@ def refresh_dashboard(
         "gender": panels.gender_distribution(patients),
         "specialty": reports.specialty_distribution(doctors),
         "timeline": panels.appointment_timeline(view, minutes),
-        "rejected": rejected,
+        "rejected": in_few_files(rejected),
         "doctor_names": panels.doctor_names(doctors),
         "date_bounds": panels.appointment_date_bounds(appointments),
     }

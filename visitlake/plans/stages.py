@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from visitlake.operators import cleaning, ingest
+from visitlake.operators.frames import in_few_files
 from visitlake.operators.profiling import is_given
 from visitlake.operators.star import build_star, summary_stats
 from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, Star
@@ -31,7 +32,7 @@ def write_bronze(feed: str, lake: Lake, ingested_at: datetime | None = None) ->
     quarantine = lake.table("bronze", "malformed_lines")
     writes = {
         "records": partial(lake.table("bronze").replace, records, **missing),
-        "malformed_lines": partial(quarantine.replace, ingest.malformed_lines(lines)),
+        "malformed_lines": partial(quarantine.replace, in_few_files(ingest.malformed_lines(lines))),
     }
     with lake.rebuilding("bronze") as report:
         written = run_together(lake.spark, writes)
@@ -68,9 +69,9 @@ def write_rejected(silver: Table, lake: Lake) -> dict | None:
     if not silver.exists():
         log.warning("There is no silver layer at %s, so no records are rejected", silver.path)
         return None
+    rejected = in_few_files(cleaning.rejected_records(silver.read()))
     with lake.rebuilding("rejected") as report:
-        written = lake.table("rejected").replace(cleaning.rejected_records(silver.read()))
-        report["rows"] = {"records": written["rows"]}
+        report["rows"] = {"records": lake.table("rejected").replace(rejected)["rows"]}
     return report
 
 

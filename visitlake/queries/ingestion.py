@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.operators import cleaning, ingest, reports
+from visitlake.operators.frames import in_few_files
 from visitlake.plans.stages import write_bronze
 from visitlake.schema import INGESTED, RECORD_KEY
 from visitlake.scratch import scratch_folder
@@ -27,7 +28,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines with broken quoting or too many fields, so that senders can fix them."""
     malformed = ingest.malformed_lines(Dataset(spark, data_dir).read("feed_lines"))
-    return save(malformed, scratch_folder(spark, "quarantine"))
+    return save(in_few_files(malformed), scratch_folder(spark, "quarantine"))
 
 
 def repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
