@@ -128,6 +128,15 @@ def test_a_single_file_is_a_feed_too(spark, tmp_path):
     assert rows_of(lines) == [("only.csv", 1, HEADER), ("only.csv", 2, GOOD)]
 
 
+def test_bytes_that_are_not_utf8_do_not_cost_the_record(spark, tmp_path):
+    name = "Ren\N{LATIN SMALL LETTER E WITH ACUTE}"
+    lines = [HEADER, GOOD.replace("Ana Ode", name), GOOD.replace("Ana Ode", f'"{name}"')]
+    (tmp_path / "latin.csv").write_bytes("\n".join(lines).encode("latin-1"))
+    records = ingest.feed_records(read_feed(spark, str(tmp_path)))
+    marked = "Ren\N{REPLACEMENT CHARACTER}"
+    assert rows_of(records, "patient_name", "follow_up") == [(marked, "yes")] * 2
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "absent.parquet"])
 def test_a_missing_feed_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):

@@ -1,5 +1,7 @@
 """Streams give the batch results, whatever the order of arrival and wherever they are stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -78,6 +80,17 @@ def test_csv_files_are_ingested_once_as_they_land(spark, root, tmp_path):
     assert rows_of(job.malformed_lines.read()) == [("b.csv", 3, '"open', "broken_quote", None)]
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_taken(spark, root, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = BronzeStream(spark, root)
+    for name, modified in (("new.csv", at("2024-06-01")), ("old.csv", at("2020-06-01"))):
+        (landing / name).write_text(f"{HEADER}\nAna\n")
+        os.utime(landing / name, (modified.timestamp(),) * 2)
+        job.catch_up(str(landing))
+    assert rows_of(job.read(), "source_file") == [("new.csv",), ("old.csv",)]
+
+
 def test_the_streams_chain_from_csv_files_to_the_star(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -12,7 +12,10 @@ SEEDS = (1, 2, 3)
 
 
 def best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
-    """Cluster `features` of about unit scale, each weighing its `count`; keep the tightest fit."""
+    """Cluster `features` of about unit scale, each weighing its `count`; keep the tightest fit.
+
+    The first centres are drawn by position. Sort the points, so that storage order plays no part.
+    """
     # The block solver fails when there are fewer distinct points than clusters.
     trainer = partial(KMeans, k=clusters, weightCol="count", maxIter=100, tol=0.005, solver="row")
     fits = {f"seed {seed}": partial(trainer(seed=seed).fit, points) for seed in SEEDS}

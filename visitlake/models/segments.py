@@ -39,7 +39,6 @@ def patient_segments(
     scaled = ((axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales))
     features = array_to_vector(F.array(*scaled)).alias("features")
 
-    # The first centres are drawn by position, so the points are sorted to make reruns agree.
     points = materialize(traits.groupBy(*_TRAITS).count().orderBy(*_TRAITS))
     model = best_kmeans(points.select(features, "count"), segments)
 

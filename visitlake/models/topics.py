@@ -32,7 +32,7 @@ def note_topics(appointments: DataFrame, topics: int = 12) -> DataFrame:
     noted = appointments.where(fold(F.col("notes")).isNotNull()).select(
         "appointment_id", F.array_join(F.sort_array(terms), " ").alias("wording")
     )
-    wordings = materialize(noted.groupBy("wording").count())
+    wordings = materialize(noted.groupBy("wording").count().orderBy("wording"))
     return (
         lookup(noted, _themes(wordings, topics), "wording", spread_by="appointment_id")
         .drop("wording")
@@ -74,5 +74,5 @@ def _themes(wordings: DataFrame, topics: int) -> DataFrame:
 
 def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
     """Name a theme by its heaviest words, leaving out any with under half the top weight."""
-    ranked = sorted(zip(-centre, vocabulary))[:LABEL_WORDS]
-    return ", ".join(word for weight, word in ranked if weight <= ranked[0][0] / 2)
+    heaviest = np.argsort(-centre, kind="stable")[:LABEL_WORDS]
+    return ", ".join(vocabulary[at] for at in heaviest if centre[at] >= centre.max() / 2)

@@ -78,4 +78,4 @@ def project_and_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
     """Trim and lower-case every column name, and turn its spaces into underscores."""
-    return rows.toDF(*("_".join(name.strip().lower().split(" ")) for name in rows.columns))
+    return rows.toDF(*(name.strip().lower().replace(" ", "_") for name in rows.columns))

@@ -68,12 +68,10 @@ class StarStore:
         run_together(self.spark, copies)
 
     def star(self) -> Star:
-        """Read the stored star."""
-        return Star(
-            self.patients.read().select(PATIENTS.columns),
-            self.doctors.read().select(DOCTORS.columns),
-            self.appointments.read(),
-        )
+        """Read the stored star: appointments first, so that all their parents are found."""
+        appointments = self.appointments.read()
+        patients = self.patients.read().select(PATIENTS.columns)
+        return Star(patients, self.doctors.read().select(DOCTORS.columns), appointments)
 
     def merge_patients(self, silver: DataFrame) -> None:
         """Upsert the patients of a delivery."""

@@ -11,7 +11,8 @@ from visitlake.sources import storage
 
 def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """Prepare to watch a folder and its subfolders, taking up to `max_files` files per batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default, Spark ignores a file whose timestamp is a week behind the newest that it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 

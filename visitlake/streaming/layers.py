@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlake import schema
 from visitlake.operators import cleaning, ingest, merging
-from visitlake.operators.frames import first_per_key
+from visitlake.operators.frames import first_per_key, in_few_files
 from visitlake.operators.skew import lookup
 from visitlake.operators.star import attach_doctor_key, attach_patient_key
 from visitlake.schema import BIGINT, DATE_FIELDS, TEXT, VISIT_KEY, Star, extended
@@ -51,10 +51,10 @@ class BronzeStream(StreamJob):
         lines = batch if "line_no" in batch.columns else feed.number_lines(batch)
         records = ingest.add_audit_columns(ingest.feed_records(lines))
         records = ingest.add_row_order(records, lines, after=number * _LINES_PER_BATCH)
-        outputs = ((self.records, records), (self.malformed_lines, ingest.malformed_lines(lines)))
+        malformed = in_few_files(ingest.malformed_lines(lines))
         writes = {
             table.path: partial(table.write, rows, number)
-            for table, rows in outputs
+            for table, rows in ((self.records, records), (self.malformed_lines, malformed))
             if number not in table.batches()
         }
         run_together(batch.sparkSession, writes)
@@ -83,12 +83,12 @@ class SilverStream(StreamJob):
         return _require_row_order(stream)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        cleaned = cleaning.build_silver(batch, name_as_entered=F.col("patient_name"))
+        cleaned = cleaning.build_silver(batch, name_as_entered=F.first("patient_name"))
         self._records.upsert(cleaned, number, update_when=F.expr(_CAME_EARLIER))
         # The key decides whether a record is nameless, so the same changes apply to the rejects.
         if number not in self._rejected.changes.batches():
             changes = self._records.changes.batch(number).read()
-            self._rejected.changes.write(cleaning.rejected_records(changes), number)
+            self._rejected.changes.write(in_few_files(cleaning.rejected_records(changes)), number)
 
     def read(self) -> DataFrame:
         return self._records.read().select(schema.SILVER.names)
