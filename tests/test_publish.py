@@ -90,6 +90,15 @@ def test_a_refused_or_failed_load_leaves_the_published_tables(spark, warehouse):
     assert contents(warehouse.star()) == SOUND
 
 
+def test_creating_the_tables_leaves_an_existing_one_intact(spark, warehouse):
+    columns = "doctor_id BIGINT, doctor_name VARCHAR(100), specialty VARCHAR(50)"
+    spark.sql(f"CREATE DATABASE {warehouse.name} LOCATION '{warehouse.root}'")
+    spark.sql(f"CREATE TABLE {warehouse.name}.doctors ({columns}) USING parquet")
+    spark.sql(f"INSERT INTO {warehouse.name}.doctors VALUES (1, 'Dr. Ume', 'Skin')")
+    warehouse.create_tables()
+    assert contents(warehouse.star()) == ([], [(1, "Dr. Ume", "Skin")], [])
+
+
 def test_a_table_with_other_columns_is_an_error(spark, warehouse):
     spark.sql(f"CREATE DATABASE {warehouse.name}")
     spark.sql(f"CREATE TABLE {warehouse.name}.doctors (doctor_id INT) USING parquet")

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from visitlake.operators.cleaning import rejected_records
-from visitlake.plans import exports, load, reporting
+from visitlake.plans import exports, load, publish, reporting
 from visitlake.plans.incremental import MonthlyReport, StarStore
 from visitlake.queries import catalog
 from visitlake.schema import DOCTORS, SILVER, Star
@@ -71,9 +71,20 @@ def _stage(options: argparse.Namespace) -> None:
     load.run_stage(options.layer, lake, _warehouse(spark, options.output, options.catalog))
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Publish a star that was built elsewhere as a warehouse."""
+    spark = _session(options)
+    star = _open_star(spark, options.star)
+    warehouse = _warehouse(spark, options.output, options.catalog)
+    if not options.strict:
+        log.info("Published: %s", publish.refresh_warehouse(star, warehouse))
+    elif not publish.publish_strictly(star, warehouse).published:
+        raise ValueError("Nothing was published")
+
+
 def _report(options: argparse.Namespace) -> None:
     """Save the standing reports, and print the top of each."""
-    star = _open_star(_session(options), options.star, options.catalog)
+    star = _open_star(_session(options), options.star)
     for name, report in reporting.run_reports(star, options.output, options.format).items():
         print(name)
         report.show(truncate=False)
@@ -107,7 +118,7 @@ def _merge(options: argparse.Namespace) -> None:
     silver = Table(spark, options.silver, SILVER).read(verify=True)
     store = StarStore(spark, options.store)
     if options.start_from:
-        store.seed(*_open_star(spark, options.start_from, options.catalog))
+        store.seed(*_open_star(spark, options.start_from))
     MonthlyReport(spark, f"{options.store}/monthly").update(silver, store.appointments.read())
     store.load(silver)
 
@@ -130,7 +141,7 @@ def _export(options: argparse.Namespace) -> None:
     secret = os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"Set {SECRET_VARIABLE} to the secret that keys the patient tokens")
-    star = _open_star(_session(options), options.star, options.catalog)
+    star = _open_star(_session(options), options.star)
     exports.export_pseudonymous_visits(star, secret, f"{options.output}/visits")
 
 
@@ -155,13 +166,12 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return spark
 
 
-def _open_star(spark: SparkSession, source: str, catalog_name: str) -> Star:
+def _open_star(spark: SparkSession, source: str) -> Star:
     if source.startswith("jdbc:"):
         return _database(spark, source).star()
-    warehouse = _warehouse(spark, source, catalog_name)
+    warehouse = _warehouse(spark, source)
     if warehouse.is_published():
-        warehouse.create_tables()
-        return warehouse.star()
+        return warehouse.star_from_files()
     store = StarStore(spark, source)
     if store.doctors.latest():
         return store.star()
@@ -171,7 +181,7 @@ def _open_star(spark: SparkSession, source: str, catalog_name: str) -> Star:
     return Dataset(spark, source).star(verify=True)
 
 
-def _warehouse(spark: SparkSession, output: str, catalog_name: str) -> Warehouse:
+def _warehouse(spark: SparkSession, output: str, catalog_name: str = Warehouse.name) -> Warehouse:
     return Warehouse(spark, f"{output}/warehouse", catalog_name)
 
 
@@ -189,7 +199,7 @@ def day_or_instant(text: str) -> date | datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("visitlake", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--catalog", default="visitlake", help="catalog database of the warehouse")
+    parser.add_argument("--catalog", default=Warehouse.name, help="catalog database to publish to")
     parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
@@ -210,6 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     add("layer", choices=BUILT_FROM)
     add("output", help="output folder of a load")
 
+    add = command("publish", _publish).add_argument
+    add("star", help=_STAR_HELP)
+    add("output", help="folder for the warehouse")
+    add("--strict", action="store_true", help="refuse the load instead of setting rows aside")
+
     add = command("report", _report, formats=True).add_argument
     add("star", help=_STAR_HELP)
     add("output", help="folder for the reports")

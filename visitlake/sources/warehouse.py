@@ -54,14 +54,15 @@ class Warehouse:
         return self._releases.latest() > 0
 
     def create_tables(self) -> None:
-        """Create the absent tables, verify the others, and point all at the current release.
+        """Create the absent tables, verify the others, and point all at the latest release.
 
         This is also how a session without a lasting catalog attaches an existing warehouse. It
         raises if a table has other columns than declared, or keeps its files outside `root`.
         """
         root = storage.qualified(self.spark, self.root)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {_location(root)}")
-        folder = self._releases.folder(self._releases.latest())
+        release = self._releases.latest()
+        folder = self._releases.folder(release)
         for spec in STAR_TABLES:
             table, path = self._table(spec), f"{folder}/{spec.name}"
             declared = _declared_columns(spec)
@@ -75,7 +76,7 @@ class Warehouse:
                 raise SchemaMismatchError(f"{table} has {actual}, but {declared} is declared")
             if not location.startswith(f"{root}/"):
                 raise ValueError(f"{table} keeps its files in {location}, outside {root}")
-            if location != path:
+            if release and location != path:
                 self.spark.sql(f"ALTER TABLE {table} SET {_location(path)}")
             self.spark.catalog.refreshTable(table)
 
@@ -94,9 +95,7 @@ class Warehouse:
         self.create_tables()
         with self._releases.publishing() as folder:
             writes = {
-                spec.name: partial(
-                    Table(self.spark, f"{folder}/{spec.name}", spec.schema).replace, rows
-                )
+                spec.name: partial(self._files(folder, spec).replace, rows)
                 for spec, rows in star.tables()
             }
             written = run_together(self.spark, writes)
@@ -107,6 +106,11 @@ class Warehouse:
         """Read the published tables."""
         return Star(*(self.spark.table(self._table(spec)) for spec in STAR_TABLES))
 
+    def star_from_files(self) -> Star:
+        """Read and verify the published tables without creating anything in the catalog."""
+        folder = self._releases.folder(self._releases.latest())
+        return Star(*(self._files(folder, spec).read(verify=True) for spec in STAR_TABLES))
+
     def set_aside(self, spec: TableSpec) -> Table:
         """Describe the quarantine of one table: the rows last kept out, with their `problem`."""
         path = f"{self.root}/set_aside/{spec.name}"
@@ -116,6 +120,9 @@ class Warehouse:
     def _releases(self) -> Releases:
         return Releases(self.spark, storage.qualified(self.spark, self.root))
 
+    def _files(self, folder: str, spec: TableSpec) -> Table:
+        return Table(self.spark, f"{folder}/{spec.name}", spec.schema)
+
     def _table(self, spec: TableSpec) -> str:
         return f"`{self.name}`.{spec.name}"
 
