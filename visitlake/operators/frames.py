@@ -34,8 +34,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     it. It does not look through a generator, and a one-element generator costs next to nothing.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = rows.withColumn("_once", F.explode(F.array(values)))
-    return generated.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+    unused = "_once".ljust(max(map(len, rows.columns)) + 1, "_")
+    generated = rows.withColumn(unused, F.explode(F.array(values)))
+    return generated.withColumns({name: F.col(unused)[name] for name in columns}).drop(unused)
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
