@@ -23,12 +23,13 @@ from visitlake.llm.lm_scoring import Training, score_documents, train_language_m
 from visitlake.llm.queries import language_model_scores
 
 WIDTH = 4
+SHAPE = gru.Shape(WIDTH, classes=9, members=11)
 
 
 @pytest.fixture
 def network():
-    size = len(gru.initial_weights(np.ones(gru.SYMBOLS), WIDTH, 0))
-    return gru.Network(np.random.default_rng(1).normal(0, 0.7, size), WIDTH)
+    size = len(gru.initial_weights(np.ones(SHAPE.symbols), SHAPE, 0))
+    return gru.Network(np.random.default_rng(1).normal(0, 0.7, size), SHAPE)
 
 
 def test_the_gradient_matches_finite_differences(network):
@@ -38,7 +39,7 @@ def test_the_gradient_matches_finite_differences(network):
     gradient = network.backpropagate(inputs, targets, state)[1]
 
     def loss(index, change):
-        moved = gru.Network(network.weights, WIDTH)
+        moved = gru.Network(network.weights, SHAPE)
         moved.weights[index] += change
         return moved.backpropagate(inputs, targets, state)[0]
 
@@ -54,7 +55,7 @@ def plain_log_likelihoods(layers, sequence):
         recalled = layers.from_state @ state
         update, reset, _ = np.split(1 / (1 + np.exp(-driven - recalled)), 3)
         state = update * state + (1 - update) * np.tanh(driven[-WIDTH:] + reset * recalled[-WIDTH:])
-        group, member = divmod(symbol, gru.MEMBERS)
+        group, member = divmod(symbol, SHAPE.members)
         classes = np.exp(layers.to_class @ state + layers.class_bias[:, 0])
         members = np.exp(layers.to_member[group] @ state + layers.member_bias[group, :, 0])
         yield math.log(classes[group] / classes.sum() * members[member] / members.sum())
@@ -63,7 +64,7 @@ def plain_log_likelihoods(layers, sequence):
 
 def test_the_state_crosses_windows_but_not_documents(network):
     draw = np.random.default_rng(3)
-    sequences = [[*draw.integers(1, gru.SYMBOLS, n), gru.END] for n in (3000, 0, 9, 2500, 700, 1)]
+    sequences = [[*draw.integers(1, SHAPE.symbols, n), gru.END] for n in (3000, 0, 9, 2500, 700, 1)]
     offsets = np.cumsum([0, *map(len, sequences)])
     expected = [score for one in sequences for score in plain_log_likelihoods(network.layers, one)]
     assert network.log_likelihoods(np.concatenate(sequences), offsets) == pytest.approx(expected)

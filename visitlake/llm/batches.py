@@ -126,7 +126,7 @@ def sum_over_tasks(
         yield pa.record_batch({"slot": slots, "value": vector[slots]})
 
     parts = rows.mapInArrow(entries, "slot long, value double")
+    sums = parts.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
-    for slot, value in parts.groupBy("slot").agg(F.sum("value")).collect():
-        total[slot] = value
+    total[sums["slot"].to_numpy()] = sums["value"].to_numpy()
     return total

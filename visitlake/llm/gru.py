@@ -1,8 +1,9 @@
 """The arithmetic of a small gated recurrent network with a class-factored softmax.
 
-The cell is that of Cho et al. (2014). The output first chooses one of CLASSES and then one of its
-MEMBERS (Goodman, 2001), so a prediction costs 64 logits instead of 1,024. Many sequences run side
-by side in lanes, a window of steps at a time, and the state carries over from window to window.
+The cell is that of Cho et al. (2014). The output first chooses a class and then one of its members
+(Goodman, 2001), so a prediction costs classes + members logits instead of their product. Many
+sequences run side by side in lanes, a window of steps at a time, and the state carries over from
+window to window.
 """
 
 import heapq
@@ -14,18 +15,27 @@ import numpy as np
 
 from visitlake.llm.batches import ranges
 
-CLASSES = MEMBERS = 32
-SYMBOLS = CLASSES * MEMBERS
-
 # END closes a sequence. As an input it clears the state, and so opens the next one.
 END = 0
 _PADDING = -1
 
-_SCORED_AT_ONCE = 1 << 12
+_SCORED_AT_ONCE = 1 << 13
 _MAX_GRADIENT_NORM = 1.0
 _MOMENTUM, _SMOOTHING, _EPSILON = 0.9, 0.99, 1e-5
 
 
+class Shape(NamedTuple):
+    """The size of a network. The default can learn from and score a whole corpus on CPUs."""
+
+    hidden_units: int = 8
+    classes: int = 16
+    members: int = 16
+
+    @property
+    def symbols(self) -> int:
+        return self.classes * self.members
+
+
 class _Layers(NamedTuple):
     """Views of one flat vector. The rows of the gates are for update, reset and candidate."""
 
@@ -39,22 +49,24 @@ class _Layers(NamedTuple):
     member_bias: np.ndarray
 
 
-def _shapes(width: int) -> list[tuple[int, ...]]:
-    gates = [(width, SYMBOLS), (3 * width, width), (3 * width, width), (3 * width, 1)]
-    return [*gates, (CLASSES, width), (CLASSES, 1), (CLASSES, MEMBERS, width), (CLASSES, MEMBERS, 1)]
+def _dimensions(shape: Shape) -> list[tuple[int, ...]]:
+    width, classes, members = shape
+    gates = [(width, shape.symbols), (3 * width, width), (3 * width, width), (3 * width, 1)]
+    output = [(classes, width), (classes, 1), (classes, members, width), (classes, members, 1)]
+    return gates + output
 
 
-def _layers(vector: np.ndarray, width: int) -> _Layers:
-    shapes = _shapes(width)
-    parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes]))
-    return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+def _layers(vector: np.ndarray, shape: Shape) -> _Layers:
+    dimensions = _dimensions(shape)
+    parts = np.split(vector, np.cumsum(list(map(math.prod, dimensions))))
+    return _Layers(*map(np.reshape, parts, dimensions))
 
 
-def initial_weights(frequencies: np.ndarray, width: int, seed: int) -> np.ndarray:
+def initial_weights(frequencies: np.ndarray, shape: Shape, seed: int) -> np.ndarray:
     """Make a network that starts out predicting each symbol by its positive frequency."""
-    size = sum(map(math.prod, _shapes(width)))
+    size, width = sum(map(math.prod, _dimensions(shape))), shape.hidden_units
     weights = np.random.default_rng(seed).normal(0, width**-0.5, size).astype(np.float32)
-    layers, by_class = _layers(weights, width), frequencies.reshape(CLASSES, MEMBERS, 1)
+    layers, by_class = _layers(weights, shape), frequencies.reshape(shape.classes, -1, 1)
     layers.gate_bias[:] = layers.to_class[:] = layers.to_member[:] = 0
     layers.gate_bias[:width] = 1
     layers.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
@@ -63,11 +75,11 @@ def initial_weights(frequencies: np.ndarray, width: int, seed: int) -> np.ndarra
 
 
 class Network:
-    """A network with `width` hidden units, over its own copy of the flat `weights`."""
+    """A network over its own copy of the flat `weights`."""
 
-    def __init__(self, weights: np.ndarray, width: int):
-        self.weights, self.width = weights.copy(), width
-        self.layers = _layers(self.weights, width)
+    def __init__(self, weights: np.ndarray, shape: Shape):
+        self.weights, self.shape, self.width = weights.copy(), shape, shape.hidden_units
+        self.layers = _layers(self.weights, shape)
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Give the natural log probability of every symbol, given all before it in its sequence.
@@ -111,7 +123,7 @@ class Network:
         """Give a window's summed loss, its gradient as far back as `state`, and the last state."""
         width, layers = self.width, self.layers
         gradient = np.zeros_like(self.weights)
-        slopes = _layers(gradient, width)
+        slopes = _layers(gradient, self.shape)
         states, (embedded, trace) = self._forward(inputs, state)
         scores, d_states = self._output(states, targets, slopes)
 
@@ -133,8 +145,8 @@ class Network:
         slopes.gate_bias[:, 0] = d_driven.sum(axis=0).sum(axis=1)
         slopes.from_input[:] = (d_driven @ embedded.transpose(0, 2, 1)).sum(axis=0)
         d_embedded, symbols = layers.from_input.T @ d_driven, inputs.ravel().astype(np.intp)
-        for unit in range(width):
-            slopes.embedding[unit] = np.bincount(symbols, d_embedded[:, unit].ravel(), SYMBOLS)
+        for unit, slope in enumerate(slopes.embedding):
+            slope[:] = np.bincount(symbols, d_embedded[:, unit].ravel(), len(slope))
         return -float(scores.sum()), gradient, states[-1]
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -159,39 +171,49 @@ class Network:
         """Score the targets. With `slopes`, fill in the output's, and give those of the states."""
         layers, flat = self.layers, targets.ravel()
         order = np.argsort(flat, kind="stable")[np.count_nonzero(flat == _PADDING) :]
-        classes, members = np.divmod(flat[order], MEMBERS)
-        bounds = classes.searchsorted(np.arange(CLASSES + 1)).tolist()
+        symbols = flat.take(order)
+        classes = symbols // self.shape.members
+        members = symbols - classes * self.shape.members
+        bounds = classes.searchsorted(np.arange(self.shape.classes + 1, dtype=flat.dtype)).tolist()
         groups = list(enumerate(map(slice, bounds, bounds[1:])))
         hidden = states.transpose(0, 2, 1).reshape(-1, self.width).take(order, axis=0)
 
-        by_class = layers.to_class @ hidden.T + layers.class_bias
-        by_member = np.hstack(
-            [layers.to_member[at] @ hidden[rows].T + layers.member_bias[at] for at, rows in groups]
-        )
-        scores = np.zeros(len(flat), states.dtype)
-        scores[order] = _softmax(by_class, classes) + _softmax(by_member, members)
+        by_class = layers.to_class @ hidden.T
+        by_class += layers.class_bias
+        by_member = np.empty((self.shape.members, len(order)), states.dtype)
+        for at, rows in groups:
+            np.add(layers.to_member[at] @ hidden[rows].T, layers.member_bias[at], by_member[:, rows])
+        scores, learning = np.zeros(len(flat), states.dtype), slopes is not None
+        scores[order] = _softmax(by_class, classes, learning) + _softmax(by_member, members, learning)
         if slopes is None:
             return scores.reshape(targets.shape), None
 
         slopes.to_class[:], slopes.class_bias[:, 0] = by_class @ hidden, by_class.sum(axis=1)
-        d_hidden = by_class.T @ layers.to_class
+        # One more row, of zeros, serves the padding.
+        d_hidden = np.zeros((len(order) + 1, self.width), states.dtype)
+        np.matmul(by_class.T, layers.to_class, out=d_hidden[:-1])
         for at, rows in groups:
             errors = by_member[:, rows]
             slopes.to_member[at], slopes.member_bias[at, :, 0] = errors @ hidden[rows], errors.sum(1)
             d_hidden[rows] += errors.T @ layers.to_member[at]
-        d_states = np.zeros((*targets.shape, self.width), states.dtype)
-        d_states.reshape(-1, self.width)[order] = d_hidden
+        origins = np.full(len(flat), len(order))
+        origins[order] = np.arange(len(order))
+        d_states = d_hidden.take(origins.reshape(targets.shape), axis=0)
         return scores.reshape(targets.shape), d_states.transpose(0, 2, 1)
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Give the log probability of each column's choice. The logits become their loss gradient."""
-    cells = chosen, np.arange(len(chosen))
+def _softmax(logits: np.ndarray, chosen: np.ndarray, learning: bool) -> np.ndarray:
+    """Give the log probability of each column's choice.
+
+    The logits are overwritten: when `learning`, with the gradient of the loss.
+    """
+    cells, flat = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen)), logits.reshape(-1)
     logits -= logits.max(axis=0)
-    picked = logits[cells]
+    picked = flat.take(cells)
     total = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / total
-    logits[cells] -= 1
+    if learning:
+        logits *= 1 / total
+        flat[cells] -= 1
     return picked - np.log(total)
 
 

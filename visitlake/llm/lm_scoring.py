@@ -23,14 +23,8 @@ from visitlake.llm import batches, gru
 from visitlake.operators.skew import lookup
 from visitlake.scratch import materialize
 
-# After END come the symbols that words have to themselves, then a prime number of shared ones.
-_SHARED_SYMBOLS = 251
-_OWN_SYMBOLS = gru.SYMBOLS - _SHARED_SYMBOLS - 1
-
-_SLICE_BYTES = 8 << 20
-_SCORED = (
-    "n_tokens long, n_common long, log_counts double, log_weights double, rare array<string>"
-)
+_SLICE_BYTES = 16 << 20
+_SCORED = "n_tokens long, n_common long, log_counts double, log_weights double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -42,31 +36,36 @@ class Training:
     affects speed but no result.
     """
 
-    hidden_units: int = 16
+    shape: gru.Shape = gru.Shape()
     window: int = 16
-    lanes: int = 256
-    learning_rate: float = 0.02
-    phases: int = 3
+    lanes: int = 512
+    learning_rate: float = 0.04
+    phases: int = 2
     common_words: int = 1 << 17
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The most frequent words in falling order, and their counts."""
+    """The most frequent words in falling order, and their counts.
+
+    END and the first words take half of the `symbols`, one each. The other half are shared.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    symbols: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give each word its symbol, and its count if it is listed here, or else 0."""
-        ranks = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
+        ranks = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy() + 1
         data, offsets = batches.utf8_bytes(words)
         padded, ends = np.append(np.zeros(2, np.uint8), data), offsets[1:]
         endings = padded[ends + 1] + 256 * (np.diff(offsets) > 1) * padded[ends].astype(np.int64)
-        shared = _OWN_SYMBOLS + (batches.scramble(endings) % _SHARED_SYMBOLS).astype(np.int64)
-        symbols = 1 + np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, shared)
-        return symbols.astype(np.int16), np.append(self.counts, 0)[ranks]
+        own = self.symbols // 2
+        shared = own + (batches.scramble(endings) % (self.symbols - own)).astype(np.int64)
+        symbols = np.where((ranks > 0) & (ranks < own), ranks, shared)
+        return symbols.astype(np.int16), np.append(0, self.counts)[ranks]
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,7 @@ class LanguageModel:
     lexicon: _Lexicon
     masses: np.ndarray
     weights: np.ndarray
-    hidden_units: int
+    shape: gru.Shape
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -98,10 +97,10 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     words, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     ends = texts.count()
-    lexicon = _most_frequent(vocabulary, max(training.common_words, _OWN_SYMBOLS))
+    lexicon = _most_frequent(vocabulary, training)
     masses = _symbol_masses(vocabulary, lexicon, ends)
 
-    weights = gru.initial_weights(masses, training.hidden_units, training.seed)
+    weights = gru.initial_weights(masses, training.shape, training.seed)
     turn = F.pmod(F.xxhash64("text"), F.lit(training.phases))
     for phase in range(training.phases):
         rate = training.learning_rate / (phase + 1)
@@ -114,7 +113,7 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         lexicon=lexicon,
         masses=masses,
         weights=weights,
-        hidden_units=training.hidden_units,
+        shape=training.shape,
     )
 
 
@@ -127,10 +126,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or blank text is just the end token. Every row is scored by itself, whatever its id.
     Other columns are ignored, and no rows give no rows.
     """
-    lexicon, masses, weights, width = model.lexicon, model.masses, model.weights, model.hidden_units
+    lexicon, masses, weights, shape = model.lexicon, model.masses, model.weights, model.shape
 
     def score(texts: pa.Array) -> pa.Array:
-        network, parts = gru.Network(weights, width), batches.slices(texts, _SLICE_BYTES)
+        network, parts = gru.Network(weights, shape), batches.slices(texts, _SLICE_BYTES)
         return pa.concat_arrays([_score(texts[part], network, lexicon, masses) for part in parts])
 
     scored = documents.select("doc_id", F.arrow_udf(score, _SCORED)("text").alias("of"))
@@ -165,28 +164,30 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "count": counts}).filter(counts > 0)
 
 
-def _most_frequent(vocabulary: DataFrame, size: int) -> _Lexicon:
-    """Collect the first `size` words. A cut by count comes first, to keep the sort small."""
-    least, words = 1, 0
+def _most_frequent(vocabulary: DataFrame, training: Training) -> _Lexicon:
+    """Collect the common words. A cut by count comes first, to keep the sort small."""
+    size = max(training.common_words, training.shape.symbols)
+    least, passed = 1, 0
     # Counts that add up to N take fewer than sqrt(2N) + 1 different values.
     for least, more in sorted(vocabulary.groupBy("count").agg(F.count("*")).collect())[::-1]:
-        if (words := words + more) >= size:
+        if (passed := passed + more) >= size:
             break
     frequent = vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
     listed = frequent.limit(size).toArrow()
-    return _Lexicon(listed["word"].combine_chunks(), listed["count"].to_numpy())
+    words, counts = listed["word"].combine_chunks(), listed["count"].to_numpy()
+    return _Lexicon(words, counts, training.shape.symbols)
 
 
 def _symbol_masses(vocabulary: DataFrame, lexicon: _Lexicon, ends: int) -> np.ndarray:
     def measure(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        masses = np.zeros(gru.SYMBOLS)
+        masses = np.zeros(lexicon.symbols)
         for batch in rows:
             np.add.at(masses, lexicon.look_up(batch["word"])[0], batch["count"].to_numpy() + 1.0)
         return masses
 
-    masses = batches.sum_over_tasks(vocabulary, measure, gru.SYMBOLS)
+    masses = batches.sum_over_tasks(vocabulary, measure, lexicon.symbols)
     masses[gru.END] = ends + 1
-    masses[-_SHARED_SYMBOLS:] += 1
+    masses[lexicon.symbols // 2 :] += 1
     # A small vocabulary leaves some symbols without a word. They start out all but impossible.
     return np.maximum(masses, 1e-6)
 
@@ -197,7 +198,7 @@ def _train_phase(
     """Train a copy of the network in every task, and average the copies by their token counts."""
 
     def train(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        network = gru.Network(weights, training.hidden_units)
+        network = gru.Network(weights, training.shape)
         streams = (_stream(words, lexicon.look_up(words.vocabulary)[0]) for words in _words_of(rows))
         tokens = network.train(streams, training.lanes, training.window, rate)
         return np.append(network.weights.astype(np.float64), 1) * tokens
