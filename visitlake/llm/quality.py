@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from visitlake.llm import batches
 
 _GRAM_BYTES = 4
-_BUCKET_BITS = 16
+_BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 _SLICE_BYTES = 1 << 18
 
@@ -25,15 +25,23 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 5
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_SCORES = ("log_ratio", "foreign_log_ratio")
 
 
 @dataclass(frozen=True)
 class Limits:
-    """What a document must meet. `min_log_ratio` is in nats per n-gram; typical text is near 0."""
+    """What a document must meet. Log ratios are in nats per n-gram, and near 0 for typical text.
+
+    The whole score also moves with a text's language and topic, so its limit is lenient. A few
+    slurs hardly move it. The part that comes from foreign n-grams, which trusted text all but never
+    has, is 0 for nearly any clean text, and so has a strict limit of its own.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_log_ratio: float = -0.05
+    min_log_ratio: float = -0.5
+    foreign_below: float = -3.0
+    min_foreign_log_ratio: float = -0.015
 
 
 def fit_log_ratios(
@@ -63,8 +71,8 @@ def judge_quality(
 
     The columns are n_words; word_chars, the code points in words; n_symbols; n_dup_lines, the
     non-blank lines that equal an earlier one; n_repeat_words, the words inside a run of five that
-    the text has twice or more; log_ratio; base_failed, if the text is too short or repetitive; and
-    kept, if it is neither and its log_ratio is high enough.
+    the text has twice or more; log_ratio and foreign_log_ratio; base_failed, if the text is too
+    short or repetitive; and kept, if it is neither and both scores are high enough.
 
     A null or empty text measures 0 and fails. Every row is judged by itself, on its whole text.
     Columns with the names of the results are replaced.
@@ -80,20 +88,22 @@ def drop_low_quality(
 
 
 def _judgement(log_ratios: np.ndarray, limits: Limits) -> dict[str, Column]:
-    by_bucket = np.append(log_ratios, 0)
+    by_bucket, foreign = np.append(log_ratios, 0).astype(np.float32), limits.foreign_below
 
     def measure(texts: pa.Array) -> pa.Array:
         parts = batches.slices(texts, _SLICE_BYTES)
-        return pa.concat_arrays([_measure(texts[part], by_bucket) for part in parts])
+        return pa.concat_arrays([_measure(texts[part], by_bucket, foreign) for part in parts])
 
-    schema = ", ".join([*(f"{name} long" for name in _COUNTS), "log_ratio double"])
+    schema = ", ".join([*map("{} long".format, _COUNTS), *map("{} double".format, _SCORES)])
     measured = F.arrow_udf(measure, schema)("text")
     words, repeated = measured["n_words"], measured["n_repeat_words"]
     failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
+    typical = measured["log_ratio"] >= limits.min_log_ratio
+    familiar = measured["foreign_log_ratio"] >= limits.min_foreign_log_ratio
     return {
-        **{name: measured[name] for name in (*_COUNTS, "log_ratio")},
+        **{name: measured[name] for name in (*_COUNTS, *_SCORES)},
         "base_failed": failed,
-        "kept": ~failed & (measured["log_ratio"] >= limits.min_log_ratio),
+        "kept": ~failed & typical & familiar,
     }
 
 
@@ -112,24 +122,25 @@ def _count_grams(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
     for batch in rows:
         for tally, texts in zip(counts, (batch["text"], batch["text"].filter(batch["trusted"]))):
             for part in batches.slices(texts, _SLICE_BYTES):
-                buckets = _gram_buckets(*batches.utf8_bytes(texts[part]))
-                tally += np.bincount(buckets, minlength=len(tally))
+                np.add.at(tally, _gram_buckets(*batches.utf8_bytes(texts[part])), 1)
     return counts[:, :_BUCKETS].ravel()
 
 
-def _measure(texts: pa.Array, by_bucket: np.ndarray) -> pa.StructArray:
+def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: float) -> pa.StructArray:
     data, offsets = batches.utf8_bytes(texts)
     words = batches.split_words(texts, lower=False)
     byte = np.arange(256)
     opens_word_character = ~np.isin(byte, list(_WHITE_SPACE)) & (byte >> 6 != 0b10)
     grams = np.maximum(np.diff(offsets) - _GRAM_BYTES + 1, 1)
+    ratios = by_bucket.take(_gram_buckets(data, offsets))
     fields = {
         "n_words": np.diff(words.offsets),
         "word_chars": batches.totals(opens_word_character.take(data), offsets),
         "n_symbols": batches.totals(np.isin(byte, list(_SYMBOLS)).take(data), offsets),
         "n_dup_lines": [_duplicate_lines(text.tobytes()) for text in np.split(data, offsets[1:-1])],
         "n_repeat_words": batches.totals(_in_repeated_runs(words), words.offsets),
-        "log_ratio": batches.totals(by_bucket[_gram_buckets(data, offsets)], offsets) / grams,
+        "log_ratio": batches.totals(ratios, offsets) / grams,
+        "foreign_log_ratio": batches.totals(ratios * (ratios < foreign), offsets) / grams,
     }
     return pa.record_batch(fields).to_struct_array()
 

@@ -118,7 +118,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     log_ratios = quality.fit_log_ratios(documents, trusted_documents(spark, data_dir))
     judged = quality.judge_quality(documents, log_ratios)
-    return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")
+    scores = "log_ratio", "foreign_log_ratio"
+    return judged.select(*judged.drop("text", *scores).columns, *scores)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
