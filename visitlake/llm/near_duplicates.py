@@ -42,7 +42,7 @@ class Similarity:
     percent: int = 75
     shingle_words: int = 5
     band_width: int = 4
-    crowd: int = 32
+    crowd: int = 8
 
     def reached(self, overlap, left_size, right_size):
         """Tell whether sets of these sizes are linked if they share `overlap` shingles."""
