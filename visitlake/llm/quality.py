@@ -41,7 +41,7 @@ class Limits:
     max_repeat_percent: int = 20
     min_log_ratio: float = -0.5
     foreign_below: float = -3.0
-    min_foreign_log_ratio: float = -0.015
+    min_foreign_log_ratio: float = -0.005
 
 
 def fit_log_ratios(
