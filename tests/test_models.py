@@ -1,5 +1,7 @@
 """The models beat simple baselines on held-out rows, and never see what they are to predict."""
 
+import itertools
+import string
 from datetime import date, timedelta
 
 import numpy as np
@@ -38,7 +40,15 @@ def numbered(*groups):
     return [{"appointment_id": number, **row} for number, row in enumerate(rows)]
 
 
-def test_follow_up_scores_beat_the_specialty_rates(spark, folder, tmp_path):
+def common_wordings():
+    """Make ten made-up notes that hold 5,000 different words between them."""
+    words = map("q{}{}{}".format, *zip(*itertools.product(string.ascii_lowercase, repeat=3)))
+    return [" ".join(itertools.islice(words, 500)) for _ in range(10)]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_follow_up_scores_beat_the_specialty_rates(spark, data_root, size, tmp_path):
+    folder = f"{data_root}/{size}"
     star = Dataset(spark, folder).star()
     scores, report = follow_up.train_and_score(star, CUTOFF, str(tmp_path / "model"))
     probability = pd.Series(dict(scores.collect()))
@@ -72,6 +82,29 @@ def test_follow_up_scores_ignore_the_flags_of_the_scored_visits(spark, tmp_path)
     assert 0 < probability[51] < 1
 
 
+def test_a_telling_word_is_found_behind_thousands_of_commoner_ones(spark, tmp_path):
+    past = {"doctor_id": 1, "appointment_datetime": PAST}
+    appointments = numbered(
+        (1, {"doctor_id": 1, "notes": "biopsy"}),
+        (1, {"doctor_id": 1, "notes": "plaster"}),
+        (40, past | {"notes": "biopsy", "follow_up": True}),
+        (40, past | {"notes": "plaster", "follow_up": False}),
+        *(
+            (30, past | {"notes": note, "follow_up": flag})
+            for note, flag in itertools.product(common_wordings(), (True, False))
+        ),
+    )
+    star = star_of(spark, doctors=DOCTORS, appointments=appointments)
+    probability = dict(follow_up.train_and_score(star, CUTOFF, str(tmp_path / "m"))[0].collect())
+    assert probability[0] > 0.7 and probability[1] < 0.3
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, folder, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(follow_up, "MAX_ITERATIONS", 2)
+    follow_up.train(follow_up.describe_visits(Dataset(spark, folder).star()), str(tmp_path / "m"))
+    assert "had not settled" in caplog.text
+
+
 def test_routing_beats_looking_up_the_exact_reason(spark, folder, tmp_path):
     _, doctors, appointments = Dataset(spark, folder).star()
     routes, report = routing.train_and_predict(appointments, doctors, CUTOFF, str(tmp_path / "m"))
@@ -138,6 +171,18 @@ def test_steady_demand_is_forecast_to_stay_whatever_really_follows(spark):
     ]
 
 
+@pytest.mark.parametrize(("before", "after"), [(20, 60), (10, 100)])
+def test_a_recent_rise_in_demand_is_not_levelled(spark, before, after):
+    monday = at("2024-01-01")
+    weeks = [*range(-196, -5)] * before + [*range(-5, 12)] * after
+    visits = [(0, None, 1, monday + timedelta(weeks=week)) for week in weeks]
+    star = star_of(spark, doctors=DOCTORS, appointments=visits)
+    result = demand.weekly_demand_forecast(star.appointments, star.doctors, monday.date()).collect()
+    baseline = (7 * before + 5 * after) / 12
+    assert [row.actual for row in result] == [after] * 12
+    assert sum(abs(row.forecast - after) for row in result) <= 1.15 * 12 * (after - baseline)
+
+
 def test_a_bulk_load_a_year_ago_is_not_taken_for_a_season(spark):
     monday = at("2024-01-01")
     times = [monday - timedelta(weeks=back) for back in [*range(1, 130), *[52] * 5_000]]
@@ -185,6 +230,13 @@ def test_planted_themes_are_found_and_named(spark):
     ]
 
 
+def test_a_theme_is_found_behind_thousands_of_commoner_words(spark):
+    common = [(50, {"notes": note}) for note in common_wordings()]
+    star = star_of(spark, appointments=numbered((40, {"notes": "Insulin pump check"}), *common))
+    planted = topics.note_topics(star.appointments).where("appointment_id < 40")
+    assert rows_of(planted, "topic") == [("check, insulin, pump",)] * 40
+
+
 def test_every_sample_note_gets_a_theme_that_mostly_quotes_it(spark, folder):
     appointments = Dataset(spark, folder).read("appointments")
     tagged = predictions.visit_note_topics(spark, folder).join(appointments, "appointment_id")

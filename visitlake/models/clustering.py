@@ -1,5 +1,6 @@
 """k-means over weighted points."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from visitlake.session import run_together
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 # k-means can settle in a poor optimum, so it starts from several seeds.
 SEEDS = (1, 2, 3)
 
@@ -17,7 +21,12 @@ def best_kmeans(points: DataFrame, clusters: int) -> KMeansModel:
     The first centres are drawn by position. Sort the points, so that storage order plays no part.
     """
     # The block solver fails when there are fewer distinct points than clusters.
-    trainer = partial(KMeans, k=clusters, weightCol="count", maxIter=100, tol=0.005, solver="row")
+    trainer = partial(
+        KMeans, k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.005, solver="row"
+    )
     fits = {f"seed {seed}": partial(trainer(seed=seed).fit, points) for seed in SEEDS}
     models = run_together(points.sparkSession, fits).values()
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("k-means had not settled after %d iterations", MAX_ITERATIONS)
+    return best

@@ -6,7 +6,8 @@ are too noisy to show a season, so the factors are learnt from the whole network
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.skew import join_on
@@ -19,6 +20,8 @@ WEEKS_PER_YEAR = 52
 SEASON_PRIOR_VISITS = 50
 # The weekly volume at which a specialty's recent mean is trusted as much as its yearly one.
 CREDIBLE_VISITS = 20
+# A recent mean this many standard errors from the yearly one is a real change, and is taken as is.
+REAL_CHANGE = 3
 
 
 def weekly_demand_forecast(
@@ -32,11 +35,11 @@ def weekly_demand_forecast(
     origin = F.lit(first_monday.isoformat()).cast("date")
     week = (F.datediff("week_start", origin) / 7).cast("int")
     counts = materialize(weekly_counts(appointments, doctors).withColumn("week", week))
-    history = _without_spikes(counts.where(F.col("week") < 0))
+    history = counts.where(F.col("week") < 0)
 
     forecasts = (
         _levels(history)
-        .withColumn("factors", _seasonal_factors(history, weeks))
+        .withColumn("factors", F.lit(_seasonal_factors(history, weeks)))
         .select("specialty", "level", F.posexplode("factors").alias("week", "factor"))
     )
     return join_on(forecasts, counts, ["specialty", "week"], nulls_match=True).select(
@@ -47,36 +50,37 @@ def weekly_demand_forecast(
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Level a week far above a specialty's other busy ones: that is a bulk load, not demand."""
-    busy_week = F.percentile("appointment_count", 0.97).over(Window.partitionBy("specialty"))
-    return history.withColumn("appointment_count", F.least("appointment_count", 1.5 * busy_week))
-
-
 def _levels(history: DataFrame) -> DataFrame:
     """Blend a specialty's recent mean with its steadier yearly mean, scaled to today's volume."""
     recent, yearly = _mean_of(-RECENT_WEEKS, -1), _mean_of(-WEEKS_PER_YEAR, -1)
     growth = history.agg(F.zeroifnull(F.try_divide(recent, yearly))).scalar()
     means = history.groupBy("specialty").agg(recent.alias("recent"), yearly.alias("yearly"))
     steady = F.col("yearly") * growth
-    trust = F.col("recent") / (F.col("recent") + CREDIBLE_VISITS)
-    return means.withColumn("level", steady + trust * (F.col("recent") - steady))
+    gap = F.col("recent") - steady
+    is_noise = F.abs(gap) < REAL_CHANGE * F.sqrt(steady / RECENT_WEEKS)
+    trust = F.when(is_noise, F.col("recent") / (F.col("recent") + CREDIBLE_VISITS)).otherwise(1)
+    return means.withColumn("level", steady + trust * gap)
 
 
-def _seasonal_factors(history: DataFrame, weeks: int) -> Column:
+def _seasonal_factors(history: DataFrame, weeks: int) -> list[float]:
     """Compare each coming week with the recent ones, as the same weeks were in earlier years.
 
-    A year only counts if the history reaches back to the start of its "recent" weeks.
+    Only the network's total of each week is collected. Medians, over neighbouring weeks and then
+    over the years, keep a bulk load or one unusual year from passing for a season. A year only
+    counts if the history reaches back to the start of its "recent" weeks.
     """
-    week = F.col("week")
-    into_year = F.pmod(week + RECENT_WEEKS, F.lit(WEEKS_PER_YEAR))
-    covered = week - into_year >= history.agg(F.min(week)).scalar()
-    overlaid = history.where(covered & (week < -RECENT_WEEKS)).withColumn(
-        "week", into_year - RECENT_WEEKS
-    )
-    then = _mean_of(-RECENT_WEEKS, -1) + SEASON_PRIOR_VISITS
-    factors = ((_mean_of(at - 1, at + 1) + SEASON_PRIOR_VISITS) / then for at in range(weeks))
-    return overlaid.agg(F.array(*factors)).scalar()
+    totals = dict(history.groupBy("week").sum("appointment_count").collect())
+    origins = range(-WEEKS_PER_YEAR, min(totals, default=0) + RECENT_WEEKS - 1, -WEEKS_PER_YEAR)
+
+    def usual(first: int, last: int) -> float:
+        counts = [totals.get(week, 0) for week in range(first, last + 1)]
+        return np.median(counts) + SEASON_PRIOR_VISITS
+
+    def factor(at: int) -> float:
+        years = [usual(o + at - 1, o + at + 1) / usual(o - RECENT_WEEKS, o - 1) for o in origins]
+        return float(np.median(years or [1]))
+
+    return [factor(at) for at in range(weeks)]
 
 
 def _mean_of(first: int, last: int) -> Column:

@@ -1,15 +1,15 @@
 """How likely a visit is to need a follow-up.
 
 A logistic regression over the doctor's specialty, the patient's age band and gender, and the words
-of the reason and the notes.
+of the reason and the notes. Every term is hashed, so there is no vocabulary to collect or to limit.
 """
 
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,12 @@ from visitlake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_TERMS = 4_096
-# Every term beyond the specialties needs this many visits, so a small history is not overfitted.
-VISITS_PER_TERM = 100
-
-_SPECIALTY = "specialty"
+HASH_BUCKETS = 1 << 16
+MAX_ITERATIONS = 100
+# The precision of every weight's prior. It keeps a term near zero until many visits speak for it.
+SHRINKAGE = 9
+# Specialties differ more than words do. Counting theirs several times loosens its prior.
+SPECIALTY_REPEATS = 3
 
 
 def describe_visits(star: Star) -> DataFrame:
@@ -38,7 +39,7 @@ def describe_visits(star: Star) -> DataFrame:
 
     age = F.year("appointment_datetime") - F.year("date_of_birth")
     facts = F.array(
-        term(_SPECIALTY, F.col("specialty")),
+        *[term("specialty", F.col("specialty"))] * SPECIALTY_REPEATS,
         term("age", wall_clock.band(age, 10)),
         term("gender", F.col("gender")),
     )
@@ -67,11 +68,18 @@ def train(visits: DataFrame, model_path: str) -> PipelineModel:
     cases = materialize(seen.unionByName(prior))
     size = cases.agg(F.sum("count")).first()[0]
 
-    encoder = CountVectorizerModel.from_vocabulary(_vocabulary(cases, size), "terms", "features")
+    encoder = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features")
     regression = LogisticRegression(
-        weightCol="count", regParam=1 / size, standardization=False, maxIter=60, tol=1e-4
+        weightCol="count",
+        regParam=SHRINKAGE / size,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
-    Pipeline(stages=[encoder, regression]).fit(cases).save(model_path)
+    fitted = regression.fit(encoder.transform(cases))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The follow-up model had not settled after %d iterations", MAX_ITERATIONS)
+    PipelineModel([encoder, fitted]).save(model_path)
     return PipelineModel.load(model_path)
 
 
@@ -116,18 +124,3 @@ def train_and_score(star: Star, cutoff: date, model_path: str) -> tuple[DataFram
     report = evaluate(scored, visits.where(is_past))
     log.info("Follow-up model saved at %s: %s", model_path, report)
     return scored.select("appointment_id", "probability"), report
-
-
-def _vocabulary(cases: DataFrame, visit_count: int) -> list[str]:
-    """Choose at most MAX_TERMS terms: the specialties, then the commonest of the rest."""
-    is_specialty = F.col("term").startswith(f"{_SPECIALTY}=").alias("is_specialty")
-    ranked = (
-        cases.select(F.explode("terms").alias("term"), "count")
-        .groupBy("term", is_specialty)
-        .agg(F.sum("count").alias("visits"))
-        .orderBy(F.desc("is_specialty"), F.desc("visits"), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    affordable = sum(row.is_specialty for row in ranked) + visit_count // VISITS_PER_TERM
-    return [row.term for row in ranked[: max(affordable, 1)]]

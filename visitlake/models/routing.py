@@ -25,22 +25,17 @@ log = logging.getLogger(__name__)
 MODEL_SCHEMA = schema_of(term=TEXT, specialty=TEXT, votes=DoubleType())
 
 _PHRASE_MARK = "="
-# Every reason has this term. Its votes are too few to matter unless nothing else is known.
+# The model keeps the overall shares under this term, for reasons that get no other vote.
 _ANY_REASON = "*"
-_ANY_REASON_VOTES = 1e-3
 
 
 def train(cases: DataFrame) -> DataFrame:
     """Turn a `count` of visits per `reason` and `specialty` into the table of votes."""
     term, visits = F.col("term"), F.col("visits")
     share = visits / F.sum(visits).over(Window.partitionBy(term))
-    votes = (
-        F.when(term.startswith(_PHRASE_MARK), visits)
-        .when(term == _ANY_REASON, share * _ANY_REASON_VOTES)
-        .otherwise(share)
-    )
+    votes = F.when(term.startswith(_PHRASE_MARK), visits).otherwise(share)
     return (
-        cases.withColumn("term", F.explode(_terms()))
+        cases.withColumn("term", F.explode(F.array_append(_terms(), _ANY_REASON)))
         .groupBy(term, "specialty")
         .agg(F.sum("count").alias("visits"))
         .select(term, "specialty", votes.alias("votes"))
@@ -58,8 +53,11 @@ def predict(model: DataFrame, reasons: DataFrame) -> DataFrame:
     weight = F.when(F.col("term").startswith(_PHRASE_MARK), 1).otherwise(1 / F.col("term_count"))
     # Decimals add up the same in any order, so a tie is a tie on every run.
     votes = F.sum((F.col("votes") * weight).cast("decimal(28,12)"))
-    tally = lookup(terms, model, "term", "inner", spread_by="reason").groupBy("reason", "specialty")
-    return tally.agg(votes.alias("count")).groupBy("reason").agg(_winner("predicted_specialty"))
+    tally = lookup(terms, model, "term", spread_by="reason").groupBy("reason", "specialty")
+    voted = tally.agg(F.coalesce(votes, F.lit(-1)).alias("count")).groupBy("reason")
+    shares = model.where(F.col("term") == _ANY_REASON).withColumnRenamed("votes", "count")
+    choice = F.coalesce("winner", shares.agg(_winner("commonest")).scalar())
+    return voted.agg(_winner("winner")).select("reason", choice.alias("predicted_specialty"))
 
 
 def evaluate(predictions: DataFrame, training: DataFrame, held_out: DataFrame) -> dict:
@@ -110,7 +108,7 @@ def train_and_predict(
 
 def _terms() -> Column:
     reason = F.col("reason")
-    whole = F.array(F.concat(F.lit(_PHRASE_MARK), reason), F.lit(_ANY_REASON))
+    whole = F.array(F.concat(F.lit(_PHRASE_MARK), reason))
     return F.concat(whole, F.array_distinct(words(reason)))
 
 

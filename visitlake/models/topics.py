@@ -1,14 +1,13 @@
 """Recurring themes in the visit notes.
 
 Notes are a sentence or two about one thing, so each is given a single theme, by k-means over the
-unit-length vectors of their words. Numbers are ignored, which makes most notes equal to many
-others, and the model is fitted to the distinct sets of words.
+unit-length vectors of all their words, hashed. Numbers are ignored, which makes most notes equal to
+many others, and the model is fitted to the distinct sets of words.
 """
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlake.functions.text import fold, words
@@ -16,7 +15,7 @@ from visitlake.models.clustering import best_kmeans
 from visitlake.operators.skew import lookup
 from visitlake.scratch import materialize
 
-MAX_WORDS = 2_000
+HASH_BUCKETS = 1 << 14
 LABEL_WORDS = 3
 OTHER = "other"
 
@@ -41,38 +40,41 @@ def note_topics(appointments: DataFrame, topics: int = 12) -> DataFrame:
 
 
 def _themes(wordings: DataFrame, topics: int) -> DataFrame:
-    """Cluster the wordings by their recurring words, and list those that fit their theme."""
+    """Cluster the wordings, and list those that fit their theme."""
     wordings = wordings.where(F.col("wording") != "").withColumn("terms", F.split("wording", " "))
-    commonest = (
-        wordings.select(F.explode("terms").alias("word"), "count")
-        .groupBy("word")
-        .agg(F.sum("count").alias("notes"))
-        .where(F.col("notes") > 1)
-        .orderBy(F.desc("notes"), "word")
-        .limit(MAX_WORDS)
-    )
-    vocabulary = [row.word for row in commonest.collect()]
-    if not vocabulary:
+    if wordings.isEmpty():
         return wordings.select("wording", F.lit(0).alias("topic_id"), F.lit(OTHER).alias("topic"))
 
     encoder = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
+            HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="present"),
             Normalizer(inputCol="present", outputCol="features"),
         ]
     )
-    known = F.arrays_overlap("terms", F.split(F.lit(" ".join(vocabulary)), " "))
-    points = encoder.transform(wordings.where(known))
-    model = best_kmeans(points, topics)
+    points = encoder.transform(wordings)
+    clustered = materialize(best_kmeans(points, topics).transform(points).drop("present", "features"))
 
-    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
-    topic = F.get(F.lit(labels), "prediction")
-    topic_id = F.array_position(F.lit(sorted(set(labels))), topic).cast("int")
-    fitting = model.transform(points).where(F.arrays_overlap("terms", F.split(topic, ", ")))
-    return materialize(fitting.select("wording", topic_id.alias("topic_id"), topic.alias("topic")))
+    labels = _labels(clustered)
+    topic = F.get(F.lit([labels.get(cluster, "") for cluster in range(topics)]), "prediction")
+    topic_id = F.array_position(F.lit(sorted({"", *labels.values()})), topic).cast("int") - 1
+    fitting = clustered.where(F.arrays_overlap("terms", F.split(topic, ", ")))
+    return fitting.select("wording", topic_id.alias("topic_id"), topic.alias("topic"))
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """Name a theme by its heaviest words, leaving out any with under half the top weight."""
-    heaviest = np.argsort(-centre, kind="stable")[:LABEL_WORDS]
-    return ", ".join(vocabulary[at] for at in heaviest if centre[at] >= centre.max() / 2)
+def _labels(clustered: DataFrame) -> dict[int, str]:
+    """Name each cluster by its heaviest recurring words, but none under half the top weight."""
+    # Decimals add up the same in any order, so a tie is a tie on every run.
+    share = (1 / F.sqrt(F.size("terms"))).cast("decimal(10,9)") * F.col("count")
+    heaviest_first = Window.partitionBy("prediction").orderBy(F.desc("weight"), "word")
+    leading = (
+        clustered.select("prediction", "count", share.alias("share"), F.explode("terms").alias("word"))
+        .groupBy("prediction", "word")
+        .agg(F.sum("share").alias("weight"), F.sum("count").alias("notes"))
+        .where(F.col("notes") > 1)
+        .withColumn("rank", F.row_number().over(heaviest_first))
+        .where(F.col("rank") <= LABEL_WORDS)
+        .withColumn("top", F.first("weight").over(heaviest_first))
+        .where(2 * F.col("weight") >= F.col("top"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return dict(leading.groupBy("prediction").agg(F.array_join(in_order, ", ")).collect())
