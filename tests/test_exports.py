@@ -65,6 +65,15 @@ def test_a_time_that_was_edited_into_nonsense_is_null_or_an_error(spark, tmp_pat
         exports.reload_silver_csv(spark, str(tmp_path), strict=True).collect()
 
 
+def test_files_may_end_their_records_in_crlf_or_lf(spark, tmp_path):
+    for number, ending in enumerate(["\r\n", "\n"]):
+        lines = ["row_order,Note,source_file", f'{number},"a\r\nb\nc\rd",a.csv', ""]
+        (tmp_path / f"edited {number} 100%.csv").write_bytes(ending.join(lines).encode())
+        assert rows_of(exports.reload_silver_csv(spark, str(tmp_path))) == [
+            (order, "a\r\nb\nc\rd", "a.csv") for order in range(number + 1)
+        ]
+
+
 def test_verifying_catches_a_column_that_parquet_would_fill_with_nulls(spark, tmp_path):
     path = str(tmp_path / "narrow")
     records(spark, SILVER, [{}]).drop("notes").write.parquet(path)

@@ -5,10 +5,14 @@ quoted line break. A file with such line breaks cannot be split, so exports are
 of bounded size instead, and are read one file per task.
 """
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from visitlake.operators.frames import union_all
 from visitlake.sources import storage
 
 RECORDS_PER_FILE = 1_000_000
@@ -35,10 +39,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read standard CSV, taking an empty field as null.
 
     With a schema, a header or value that does not fit it is an error. Without one, the columns are
-    text and are named by the header.
+    text and are named by the header. Each file's records end as its header does, in LF or in CRLF.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path, schema)
+    options = {
+        **_DIALECT,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    }
+    # Left to detect the ending, Spark would also rewrite the line breaks inside quoted fields.
+    by_ending = defaultdict(list)
+    for file in spark.read.text(path).inputFiles():
+        header = storage.first_line(spark, unquote(file))
+        by_ending["\r\n" if header.endswith(b"\r") else "\n"].append(storage.escaped(unquote(file)))
+    groups = by_ending if len(by_ending) > 1 else {next(iter(by_ending), "\n"): path}
+    return union_all(
+        spark.read.options(**options | {"lineSep": ending}).csv(files, schema)
+        for ending, files in groups.items()
+    )
 
 
 def _as_text(column: StructField) -> Column:

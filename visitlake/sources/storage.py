@@ -1,5 +1,7 @@
 """Small-file operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +29,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def escaped(path: str) -> str:
+    """Spell a path so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def first_line(spark: SparkSession, path: str, most_bytes: int = 1 << 14) -> bytes:
+    """Read a file up to its first line feed."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readNBytes(most_bytes)).partition(b"\n")[0]
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are absent."""
     file_system, target = _resolve(spark, path)
     file_system.mkdirs(target)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, partition: str | None = None) -> None:
     """Raise FileExistsError unless a path is free or holds a table that Spark has written.
 
     Overwriting clears a folder, and a mistyped path must not cost anybody their files.
@@ -41,7 +58,8 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"):
         return
     names = [entry.rsplit("/", 1)[1] for entry in glob(spark, f"{path}/*")]
-    if not is_folder(spark, path) or not all(n.startswith(("part-", "_temporary")) for n in names):
+    written = ("part-", "_temporary", *([f"{partition}="] if partition else []))
+    if not is_folder(spark, path) or not all(name.startswith(written) for name in names):
         raise FileExistsError(f"{path} is not a saved table, so it is not replaced")
 
 
