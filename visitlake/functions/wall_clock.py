@@ -45,6 +45,11 @@ def month_number(moment: Column) -> Column:
     return F.year(moment) * 12 + F.month(moment) - 1
 
 
+def month_key(moment: Column) -> Column:
+    """Give the month as a number such as 202406, or 0 for no time. Visits are stored by it."""
+    return F.zeroifnull(F.year(moment) * 100 + F.month(moment))
+
+
 def iso_year(moment: Column) -> Column:
     """Give the year that the ISO week belongs to: 2020 for 1 January 2021."""
     return F.extract(F.lit("YEAROFWEEK"), moment.cast("date"))

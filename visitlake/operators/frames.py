@@ -39,9 +39,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated.withColumns({name: F.col(unused)[name] for name in columns}).drop(unused)
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """Regroup what a selective filter has left, or every task of the scan writes a tiny file."""
-    return rows.hint("rebalance")
+def in_few_files(rows: DataFrame, *partition: str) -> DataFrame:
+    """Regroup rows before a write, or every task leaves a tiny file in every `partition`."""
+    return rows.hint("rebalance", *partition)
 
 
 def one_row_each(label: str, measures: Mapping[str, Mapping[str, Column]]) -> Column:

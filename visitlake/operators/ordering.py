@@ -76,6 +76,18 @@ def with_totals_before(
     return totals.withColumns({name: F.zeroifnull(name) for name in amounts})
 
 
+def with_overall_totals_before(
+    table: DataFrame, order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Do `with_totals_before` over a whole table: in one window if it passes the size check."""
+    rows = measured(table).withColumns(amounts)
+    if is_small(rows):
+        totals = _fold_in_blocks(rows, [], [], order, list(amounts), _TOTAL)
+    else:
+        totals = _fold_by_key(rows.withColumn("_all", F.lit(0)), "_all", order, list(amounts), _TOTAL)
+    return totals.withColumns({name: F.zeroifnull(name) for name in amounts}).drop("_all")
+
+
 def with_least_before(
     rows: DataFrame, key: str, order: Sequence[Column | str], **values: Column
 ) -> DataFrame:

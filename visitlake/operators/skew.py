@@ -20,9 +20,9 @@ from visitlake.scratch import materialize
 MIN_HOT_ROWS_SETTING = "spark.visitlake.hotKey.minRows"
 DEFAULT_MIN_HOT_ROWS = 10_000
 
-_MAX_TASKS = 4096
 _BUCKETS_PER_TASK = 16
 _SHARDS_PER_FAIR_SHARE = 4
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def is_small(table: DataFrame) -> bool:
@@ -40,15 +40,43 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialize(table)
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, where they lie, nearly all `rows` that match no row of `wanted` in its columns.
+
+    No match is lost, null matching null. Use it before a join that would shuffle a long history to
+    find a few rows. Keys that pass the size check are compared directly. Any others go into a Bloom
+    filter of at most 8 MB, which merely lets more through when there are many millions of them.
+    """
+    keys, wanted = wanted.columns, measured(wanted.distinct())
+    if is_small(wanted):
+        return join_on(rows, wanted, keys, "left_semi", nulls_match=True)
+    words, digest = min(wanted.count() + 1, _MAX_FILTER_WORDS), F.xxhash64(*keys)
+    word = (F.shiftrightunsigned(digest, 36) % words).cast("int")
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 36, 6))
+    bits = F.lit(0)
+    for place in places:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    blank = wanted.sparkSession.range(words).select("id", F.lit(0))
+    bitmap = (
+        wanted.select(word.alias("word"), bits.alias("bits"))
+        .union(blank)
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    )
+    return rows.where(F.get(bitmap.scalar(), word).bitwiseAND(bits) == bits)
+
+
 def hot_key_shards(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Find the keys that hold more than one task's fair share of `rows`.
 
     Returns an expression over `keys` for the number of pieces that a key should be cut into, 1 for
     an ordinary key, or None if no key is hot. Keys are counted by hash bucket, so the pass reads
-    only the key columns, and shuffles and collects at most 65,536 counters.
+    only the key columns, and shuffles and collects 16 counters per shuffle partition.
     """
     conf = rows.sparkSession.conf
-    tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
     min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
 

@@ -1,12 +1,18 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staging_places: ContextVar[Callable[[], str] | None] = ContextVar("staging_places", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the cluster's shared checkpoint folder."""
@@ -19,12 +25,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike checkpoint(), it also lets later
     steps read only the columns they need, and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    spark, places = rows.sparkSession, _staging_places.get()
+    path = places() if places else scratch_folder(spark, "rows")
+    rows.write.parquet(path, mode="overwrite" if places else "error")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Staging:
+    """A scratch folder that a repeating job uses over and over, so that it does not grow."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_folder(spark, "staging")
+
+    @contextmanager
+    def reused(self) -> Iterator[None]:
+        """Have `materialize` write over the tables that it made in the previous such block."""
+        numbers = itertools.count()
+        token = _staging_places.set(lambda: f"{self._folder}/{next(numbers)}")
+        try:
+            yield
+        finally:
+            _staging_places.reset(token)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the session is local, with its tasks running inside this JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"
