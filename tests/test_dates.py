@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, table
 from visitlake.functions import wall_clock
-from visitlake.functions.date_text import is_datetime
+from visitlake.functions.date_text import MACHINE, is_datetime
 from visitlake.operators.cleaning import parse_mixed_datetimes
 from visitlake.schema import TEXT, schema_of
 
@@ -151,3 +151,33 @@ def test_a_time_that_daylight_saving_skips_keeps_its_place(spark):
         "2021-03",
         date(2021, 3, 8),
     )
+
+
+def read_all(spark, texts, **options):
+    rows = table(spark, schema_of(text=TEXT, moment=TEXT), [(text, text) for text in texts])
+    return dict(parse_mixed_datetimes(rows, ["moment"], **options).collect())
+
+
+def test_machine_written_times_extend_the_grammar(spark):
+    expected = READABLE | {
+        "2024-04-03T13:05": "2024-04-03 13:05",
+        "2024/4/3t13:05:09z": "2024-04-03 13:05:09",
+        "2021-03-14T02:30:59.999999999-11:00": "2021-03-14 02:30:59.999999",
+        "3 April 2024 13:05:09.25+02:00": "2024-04-03 13:05:09.250",
+        "03/04/2024 12:05:09.5am": "2024-04-03 00:05:09.500",
+        "03/04/2024 1PM": "2024-04-03 13:00",
+    }
+    junk = ["03/04/2024T13:05", "2024-Apr-03T13:05", "2024-04-03T", "2024-04-03 13:05.5"]
+    junk += ["2024-04-03 1:05PMZ", "2024-04-03 13:05:09.1234567890", "2024-04-03Z"]
+    assert read_all(spark, [*expected, *junk], grammar=MACHINE) == dict.fromkeys(junk) | {
+        text: at(moment) for text, moment in expected.items()
+    }
+
+
+def test_older_loads_exchanged_any_small_day_after_a_numeric_month(spark):
+    expected = {
+        "2001-07-9TH 1:05 PM": at("2001-09-07 13:05"),
+        "2001-Jul-09": at("2001-07-09"),
+        "2001-07-13th": at("2001-07-13"),
+    }
+    assert read_all(spark, expected, swap_year_first=True) == expected

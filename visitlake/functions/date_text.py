@@ -8,6 +8,9 @@ One pattern holds the whole grammar, so a value costs a single match instead of
 each format, and no session time zone is ever involved.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,41 +35,66 @@ _GAP = r"[ \-/.,]++"
 _YEAR = r"([1-9]\d{3})"
 _MONTH = rf"(1[0-2]|0?[1-9]|{'|'.join(MONTH_NAMES + _SHORT_MONTHS)})"
 _DAY = r"([12]\d|3[01]|0?[1-9])(?:st|nd|rd|th)?"
+_EITHER = r"(1[0-2]|0?[1-9])"
 _ORDERS = ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR))
 _DATE = "|".join(_GAP.join(order) for order in _ORDERS)
-_TIME_24 = r"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?"
-_TIME_12 = r"(1[0-2]|0?[1-9])(?::([0-5]\d))? ++([ap])m"
-_DATETIME = rf"(?i)\A{_PADDING}(?:{_DATE})(?: ++(?:{_TIME_24}|{_TIME_12}))?{_PADDING}\z"
-
-# The capture groups that may hold each part. Groups of alternatives not taken are empty, and the
-# leading zeros make an absent part read as the number 0.
-_PARTS = {
-    "year": "0$1$6$9",
-    "month": "$2$5$7",
-    "day": "0$3$4$8",
-    "hour": "0$10$13",
-    "minute": "0$11$14",
-    "second": "0$12",
-    "half_day": "$15",
-}
-
-
-def is_datetime(text: Column) -> Column:
+_HOUR_24, _HOUR_12, _SIXTY = r"([01]?\d|2[0-3])", r"(1[0-2]|0?[1-9])", r":([0-5]\d)"
+_FINE_SECONDS = rf"(?:{_SIXTY}(?:\.(\d{{1,6}}+)\d{{0,3}})?)?"
+_ZONE = r"(?:z|[+-]\d\d:\d\d)?"
+
+
+class Grammar(NamedTuple):
+    """The times that may follow a date, the capture groups of each part, and the type of seconds.
+
+    Groups of alternatives not taken are empty, and leading zeros make an absent part read as 0.
+    """
+
+    times: str
+    time_parts: Mapping[str, str]
+    seconds_type: str = "int"
+    joined_by_t: bool = False
+
+    @property
+    def pattern(self) -> str:
+        return rf"(?i)\A{_PADDING}(?:{_DATE})(?: ++(?:{self.times}))?{_PADDING}\z"
+
+    @property
+    def parts(self) -> dict[str, str]:
+        return {"year": "0$1$6$9", "month": "$2$5$7", "day": "0$3$4$8", **self.time_parts}
+
+
+TYPED = Grammar(
+    rf"{_HOUR_24}{_SIXTY}(?:{_SIXTY})?|{_HOUR_12}(?:{_SIXTY})? ++([ap])m",
+    {"hour": "0$10$13", "minute": "0$11$14", "second": "0$12", "half_day": "$15"},
+)
+
+# Also reads what programs write: 2024-04-03T13:05:09.25+02:00, 1:05:09PM. A fraction is cut to
+# microseconds. A zone is dropped, so the written wall clock stays.
+MACHINE = Grammar(
+    rf"{_HOUR_24}{_SIXTY}{_FINE_SECONDS}{_ZONE}|{_HOUR_12}(?:{_SIXTY}{_FINE_SECONDS})? *+([ap])m",
+    {"hour": "0$10$14", "minute": "0$11$15", "second": "0$12$16.$13$17", "half_day": "$18"},
+    seconds_type="decimal(8,6)",
+    joined_by_t=True,
+)
+
+
+def is_datetime(text: Column, grammar: Grammar = TYPED) -> Column:
     """Tell whether a text can be read as a date, with or without a time."""
-    return text.rlike(_DATETIME)
+    return _spaced(text, grammar).rlike(grammar.pattern)
 
 
-def datetime_parts(text: Column) -> Column:
+def datetime_parts(text: Column, grammar: Grammar = TYPED) -> Column:
     """Cut a text into the parts that `datetime_numbers` takes; unreadable text gets year 0."""
-    marked = F.regexp_replace(text, rf"{_DATETIME}|\A(?s:.*)", ",".join(_PARTS.values()))
-    return F.split(marked, ",")
+    anything, template = rf"{grammar.pattern}|\A(?s:.*)", ",".join(grammar.parts.values())
+    return F.split(F.regexp_replace(_spaced(text, grammar), anything, template), ",")
 
 
-def datetime_numbers(parts: Column) -> Column:
+def datetime_numbers(parts: Column, grammar: Grammar = TYPED) -> Column:
     """Turn `datetime_parts` into a struct of year, month, day, 24-hour hour, minute and second."""
-    text = {name: F.get(parts, position) for position, name in enumerate(_PARTS)}
+    text = {name: F.get(parts, position) for position, name in enumerate(grammar.parts)}
     half_day = text.pop("half_day")
     numbers = {name: digits.cast("int") for name, digits in text.items()}
+    numbers["second"] = text["second"].cast(grammar.seconds_type)
     named_month = F.find_in_set(F.lower(text["month"].substr(1, 3)), F.lit(",".join(_SHORT_MONTHS)))
     is_named = F.octet_length(text["month"]) > 2
     numbers["month"] = F.when(is_named, named_month).when(text["month"] != "", numbers["month"])
@@ -89,15 +117,26 @@ def assemble_datetime(numbers: Column, *, repair_days: bool = True) -> Column:
     return F.when(year > 0, F.make_timestamp_ntz(year, month, day, *clock))
 
 
-def leading_numbers(text: Column) -> Column:
+def leading_numbers(text: Column, grammar: Grammar = TYPED) -> Column:
     """List the first two numbers of a readable, all-numeric date with the year last, else null."""
     pattern = rf"\A{_PADDING}(\d\d?){_GAP}(\d\d?){_GAP}\d{{4}}(?s:.*)"
     numbers = F.split(F.regexp_replace(text, pattern, "$1,$2"), ",").cast("array<int>")
-    return F.when(text.rlike(pattern) & is_datetime(text), numbers)
+    return F.when(text.rlike(pattern) & is_datetime(text, grammar), numbers)
 
 
 def swap_year_first(text: Column) -> Column:
-    """Exchange day and month in an all-numeric, year-first date whose day could be a month."""
-    small = r"(1[0-2]|0?[1-9])"
-    pattern = rf"\A({_PADDING}\d{{4}}{_GAP}){small}({_GAP}){small}(?!\w)"
+    """Exchange day and numeric month in a year-first date whose day could be a month."""
+    pattern = rf"(?i)\A({_PADDING}\d{{4}}{_GAP}){_EITHER}({_GAP}){_EITHER}(?:st|nd|rd|th)?(?!\w)"
     return F.regexp_replace(text, pattern, "$1$4$3$2")
+
+
+def swap_year_last(text: Column) -> Column:
+    """Exchange the two plain numbers before a year, if either could be the month."""
+    pattern = rf"\A({_PADDING}){_EITHER}({_GAP}){_EITHER}(?={_GAP}\d{{4}})"
+    return F.regexp_replace(text, pattern, "$1$4$3$2")
+
+
+def _spaced(text: Column, grammar: Grammar) -> Column:
+    """Put a space for the T after a numeric, year-first date, if the grammar allows one."""
+    iso_date = rf"(?i)\A({_PADDING}\d{{4}}{_GAP}\d\d?{_GAP}\d\d?)t(?=\d)"
+    return F.regexp_replace(text, iso_date, "$1 ") if grammar.joined_by_t else text

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlake.functions import date_text
 from visitlake.functions.codes import standardize_boolean, standardize_gender
+from visitlake.functions.date_text import TYPED, Grammar
 from visitlake.functions.text import MISSING_TOKENS, null_if_token, strip
 from visitlake.operators.frames import computed_once, first_per_key
 from visitlake.schema import DATE_FIELDS, RECORD_KEY, TEXT_FIELDS
@@ -38,6 +39,7 @@ def parse_mixed_datetimes(
     records: DataFrame,
     columns: Sequence[str] = DATE_FIELDS,
     *,
+    grammar: Grammar = TYPED,
     repair_days: bool = True,
     corrections: Mapping[str, str] | None = None,
     swap_year_first: bool = False,
@@ -55,7 +57,7 @@ def parse_mixed_datetimes(
     # Each step reads its input many times. As one expression, the generated code would repeat the
     # pattern match and outgrow the size of method that the JVM is willing to compile.
     for step in (date_text.datetime_parts, date_text.datetime_numbers):
-        records = computed_once(records, **{name: step(F.col(name)) for name in columns})
+        records = computed_once(records, **{name: step(F.col(name), grammar) for name in columns})
     return records.withColumns(
         {c: date_text.assemble_datetime(F.col(c), repair_days=repair_days) for c in columns}
     )
@@ -66,14 +68,14 @@ def standardize_fields(records: DataFrame) -> DataFrame:
     return normalize_null_tokens(trim_text(standardize_codes(records)), TEXT_FIELDS)
 
 
-def comparable_records(bronze: DataFrame) -> DataFrame:
+def comparable_records(bronze: DataFrame, grammar: Grammar = TYPED) -> DataFrame:
     """Clean records up to the point where copies of a visit agree in RECORD_KEY.
 
     A name that is only a token once trimmed is still text here: a blank name and an absent name
     are different entries, and are not merged as duplicates.
     """
     named = normalize_null_tokens(bronze, ["patient_name"])
-    return trim_text(standardize_codes(parse_mixed_datetimes(named)))
+    return trim_text(standardize_codes(parse_mixed_datetimes(named, grammar=grammar)))
 
 
 def dedup_keep_first(records: DataFrame, **totals: Column) -> DataFrame:
@@ -85,9 +87,9 @@ def dedup_keep_first(records: DataFrame, **totals: Column) -> DataFrame:
     return normalize_null_tokens(firsts, [name for name in TEXT_FIELDS if name in firsts.columns])
 
 
-def build_silver(bronze: DataFrame, **totals: Column) -> DataFrame:
+def build_silver(bronze: DataFrame, grammar: Grammar = TYPED, **totals: Column) -> DataFrame:
     """Clean bronze records and `dedup_keep_first`, all with a single shuffle."""
-    return dedup_keep_first(comparable_records(bronze), **totals)
+    return dedup_keep_first(comparable_records(bronze, grammar), **totals)
 
 
 def rejected_records(silver: DataFrame, required: Sequence[str] = ("patient_name",)) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlake.functions import date_text, wall_clock
 from visitlake.functions.codes import standardize_boolean, standardize_gender
+from visitlake.functions.date_text import TYPED, Grammar
 from visitlake.functions.text import null_if_token
 from visitlake.operators import cleaning
 from visitlake.operators.frames import computed_once, one_row_each
@@ -82,10 +83,10 @@ def repaired_dates(bronze: DataFrame) -> DataFrame:
     )
 
 
-def date_order_by_file(bronze: DataFrame) -> DataFrame:
+def date_order_by_file(bronze: DataFrame, grammar: Grammar = TYPED) -> DataFrame:
     """Weigh the evidence that a file writes the month first, which day-first reading gets wrong."""
     texts = bronze.select("source_file", F.explode(F.array(*DATE_FIELDS)).alias("text"))
-    numbers = computed_once(texts, numbers=date_text.leading_numbers(F.col("text")))
+    numbers = computed_once(texts, numbers=date_text.leading_numbers(F.col("text"), grammar))
     first, second = F.col("numbers")[0], F.col("numbers")[1]
     return (
         numbers.groupBy("source_file")
