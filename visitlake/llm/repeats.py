@@ -2,8 +2,8 @@
 
 A suffix array only sees its own shard, so equal strings must first be brought together:
 
-1. Every window of `min_bytes` bytes gets an anchor: the least hash of its half-length substrings.
-   Equal windows have equal anchors, and neighbouring windows mostly share one.
+1. Every window of `min_bytes` bytes gets an anchor: the hash of a long substring that its content
+   picks. Equal windows have equal anchors, and neighbouring windows mostly share one.
 2. Anchors are tallied per shard of documents, then over all shards. One that several documents have
    gets a route: the block of text where it first occurs. Copied text thus stays in one piece.
 3. The passages under such anchors travel along their routes. Suffix arrays and common prefixes
@@ -41,6 +41,7 @@ _ROW_BYTES = 32
 _BLOCK_BYTES = 1 << 10
 _HASHED_AT_ONCE = 1 << 15
 _SEARCHED_AT_ONCE = 1 << 20
+_PLACE = np.uint64(0xFFFFFFFF)
 _CROWDED = -1
 
 
@@ -234,30 +235,44 @@ class _Steps:
         found = [np.empty((3, 0), np.int64)]
         for begin in range(0, len(shard.data) - self.min_bytes + 1, _HASHED_AT_ONCE):
             text = shard.data[begin : begin + _HASHED_AT_ONCE + self.min_bytes - 1]
-            least = _least_hashes(text, self.min_bytes)
-            usable = whole[begin : begin + len(least)]
-            starts, lengths = runs(least, usable)
-            anchors = batches.scramble(least[starts]) % np.uint64(self.shards << 32)
-            stretches = np.stack([begin + starts, lengths, anchors.astype(np.int64)])
-            found.append(stretches[:, usable[starts]])
+            picked, length = _picked_substrings(text, self.min_bytes)
+            usable = whole[begin : begin + len(picked)]
+            starts, lengths = runs(picked, usable)
+            hashes = batches.scramble(_hashes(text, length, starts=picked[starts]))
+            firsts, _ = runs(hashes, usable[starts])
+            anchors = (hashes[firsts] % np.uint64(self.shards << 32)).astype(np.int64)
+            stretches = np.stack([begin + starts[firsts], np.add.reduceat(lengths, firsts), anchors])
+            found.append(stretches[:, usable[starts[firsts]]])
         return np.concatenate(found, axis=1)
 
 
-def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Give every window of `width` bytes the least hash of its half-length substrings."""
-    half = width // 2
-    words = batches.eight_bytes_at(data) << np.uint64(8 * max(8 - half, 0))
-    words ^= words >> np.uint64(29)
-    least = np.zeros(len(data) - half + 1, np.uint64)
-    for shift in [*range(0, half - 8, 8), max(half - 8, 0)]:
-        least ^= words[shift : shift + len(least)]
-        least *= batches.GOLDEN
-    covered, choices = 1, width - half + 1
-    while covered < choices:
-        shift = min(covered, choices - covered)
+def _picked_substrings(data: np.ndarray, width: int) -> tuple[np.ndarray, int]:
+    """Give the start of the substring that each window of `width` bytes picks, and their length.
+
+    The pick is the place of the window's least short hash, modulo the number of choices. That
+    changes less often than the least long hash would (Groot Koerkamp and Pibiri, 2024).
+    """
+    choices = max(2 * width // 5, 1)
+    least = _hashes(data, width - 2 * choices + 1) & ~_PLACE
+    least |= np.arange(len(least), dtype=np.uint64)
+    covered = 1
+    while covered < 2 * choices:
+        shift = min(covered, 2 * choices - covered)
         least = np.minimum(least[:-shift], least[shift:])
         covered += shift
-    return least
+    places = least.astype(np.int32)
+    too_far = places >= np.arange(choices, choices + len(places), dtype=np.int32)
+    return places - np.int32(choices) * too_far, width - choices + 1
+
+
+def _hashes(data: np.ndarray, length: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Hash the substrings of one length, at some `starts` or at all."""
+    words, count = batches.eight_bytes_at(data), len(data) - length + 1
+    hashes = np.uint64(0)
+    for shift in [*range(0, length - 8, 8), max(length - 8, 0)]:
+        word = words[shift : shift + count][starts] << np.uint64(8 * max(8 - length, 0))
+        hashes = (word ^ (word >> np.uint64(29)) ^ hashes) * batches.GOLDEN
+    return hashes
 
 
 def _window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
