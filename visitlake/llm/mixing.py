@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from visitlake.llm.columns import row_key
 from visitlake.operators.frames import union_all
-from visitlake.operators.ordering import with_totals_before
+from visitlake.operators.ordering import with_overall_totals_before
 from visitlake.operators.skew import join_on, lookup
 from visitlake.scratch import materialize
 
@@ -26,7 +26,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 def rotating_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Deal the weights of `cycle` to the sources in turn, in code point order with null last."""
     sources = materialize(documents.select("source").distinct())
-    ranked = _with_totals_so_far(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
+    ranked = with_overall_totals_before(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
     weights = F.lit([float(weight) for weight in cycle])
     return ranked.select("source", weights[F.col("rank") % len(cycle)].alias("weight"))
 
@@ -100,7 +100,7 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     weight, size = F.col("weight"), F.col("source_size")
     all_words, all_weight = sources.agg(*(F.zeroifnull(F.sum(c)) for c in (size, weight))).first()
 
-    ordered = _with_totals_so_far(
+    ordered = with_overall_totals_before(
         sources.where(weight > 0), [size / weight, "source"], capped=size * max_copies, spent=weight
     )
     per_weight = F.try_divide(share * all_words - F.col("capped"), all_weight - F.col("spent"))
@@ -108,11 +108,6 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     return sources.withColumn("target", F.least(weight * level, size * float(max_copies)))
 
 
-def _with_totals_so_far(rows: DataFrame, order: list, **amounts: Column) -> DataFrame:
-    """Add running totals over a whole table, which is cut into blocks if it is large."""
-    return with_totals_before(rows.withColumn("all", F.lit(0)), "all", order, **amounts)
-
-
 def _rounded_up(rated: DataFrame, most_rows: int, seed: int, fan_in: int) -> DataFrame:
     """List the row_key of the documents whose fractional copy is taken.
 
