@@ -61,7 +61,7 @@ def test_a_load_accounts_for_every_line(spark, feed, lake, warehouse, file_forma
     lake = replace(lake, file_format=file_format)
     reports = {result.layer: result.report for result in run_load(feed, lake, warehouse)}
 
-    assert reports["bronze"]["rows"] == {"records": 5, "malformed_lines": 1}
+    assert reports["bronze"]["rows"] == {"records": 5, "malformed_lines": 1, "changed_headers": 0}
     assert reports["bronze"]["missing_values"]["notes"] == 5
     assert reports["silver"]["duplicates_removed"] == 1
     assert reports["silver"]["unreadable_dates"] == 1
@@ -101,6 +101,21 @@ def test_a_restart_keeps_complete_layers_and_never_mixes_two_loads(
     assert saved_row_counts(results, lake, warehouse).count() == 10
 
 
+def test_layers_of_an_earlier_load_stay_readable_but_are_not_resumed(
+    feed, lake, warehouse, tmp_path
+):
+    run_load(write_feed(tmp_path / "earlier.csv", [HEADER, LINES[-1]]), lake, warehouse)
+    with pytest.raises(Crash), lake.rebuilding("bronze"):
+        crash()
+    assert lake.star().appointments.count() == 1
+    assert not any(map(lake.current_report, ["bronze", "silver", "rejected", "gold", "warehouse"]))
+
+    stages.write_bronze(feed, lake)
+    results = run_load(feed, lake, warehouse, resume=True)
+    assert [result.reused for result in results] == [True, False, False, False, False]
+    assert loaded(warehouse.star()) == LOADED
+
+
 def test_a_restart_needs_only_silver(feed, lake, warehouse, tmp_path):
     archive = replace(lake, root=str(tmp_path / "archive"))
     stages.write_bronze(feed, archive)

@@ -138,6 +138,19 @@ def test_the_listing_describes_a_published_warehouse(spark, data_root):
     ]
 
 
+def test_the_listing_reads_the_keys_from_the_catalog(spark, warehouse):
+    warehouse.create_tables()
+    spark.sql(f"ALTER TABLE {warehouse.name}.doctors UNSET TBLPROPERTIES ('visitlake.primary_key')")
+    doctors = warehouse.describe().where("table_name = 'doctors'")
+    assert rows_of(doctors, "is_nullable", "key_kind") == [(True, None)] * 3
+
+
+def test_rows_kept_out_of_a_database_are_saved(spark, database, tmp_path):
+    refresh_database(star_of(spark, *FLAWED), database, str(tmp_path))
+    saved = spark.read.parquet(str(tmp_path / "appointments"))
+    assert rows_of(saved, "appointment_id") == [(2,), (3,), (4,)]
+
+
 def test_a_database_gives_every_value_back_once_after_two_refreshes(spark, database):
     refresh_database(star_of(spark, *FLAWED), database)
     counts = refresh_database(star_of(spark, *SOUND), database)

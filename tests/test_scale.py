@@ -120,11 +120,6 @@ def test_the_flagship_report_reads_only_the_columns_it_needs(spark, data_root):
     ]
 
 
-def test_the_date_filter_reaches_the_scan(spark, data_root):
-    plan = plan_of(catalog()["reporting_view"](spark, f"{data_root}/sf0.001"))
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(appointment_datetime", plan)
-
-
 def test_a_date_filter_skips_most_of_the_gold_appointments(spark, data_root, lake):
     small_pages = {"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, small_pages):

@@ -7,14 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import write_dataset
-from tests.support import HEADER, at, records, rows_of
+from tests.support import HEADER, at, records, rows_of, settings, star_of
 from visitlake import schema
 from visitlake.operators import cleaning, merging, reports
 from visitlake.operators.frames import first_per_key
 from visitlake.operators.star import attach_patient_key
+from visitlake.plans.incremental import StarStore
+from visitlake.sources import storage
 from visitlake.sources.dataset import Dataset
 from visitlake.streaming.layers import BronzeStream, SilverStream, StarStream
 from visitlake.streaming.monitors import FollowUpStream, HourlyLoadStream, RejectMonitorStream
+from visitlake.streaming.recurring import RecurringLoad
+from visitlake.streaming.upsert import TAIL_SETTING
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +31,13 @@ def root(tmp_path):
     return str(tmp_path / "job")
 
 
+@pytest.fixture(autouse=True)
+def short_tails(spark):
+    """Fold after every second batch, so that all tests see both a base and a tail."""
+    with settings(spark, {TAIL_SETTING: "2"}):
+        yield
+
+
 def crash_and_restart(job, landing):
     """Let a batch do all its writes but die before Spark notes that, so that it runs twice."""
 
@@ -71,7 +82,7 @@ def test_csv_files_are_ingested_once_as_they_land(spark, root, tmp_path):
 
     stamped = job.read().dropna(subset="ingestion_date")
     in_arrival_order = rows_of(stamped, "row_order", "source_file", "line_no", "patient_name")
-    assert in_arrival_order[-1][1:] == ("a.csv", 2, "Ana")
+    assert in_arrival_order[-1] == (4 + 3 + 2, "a.csv", 2, "Ana")
     assert sorted(row[1:] for row in in_arrival_order[:-1]) == [
         ("b.csv", 2, "Bo"),
         ("b.csv", 4, "Bo"),
@@ -179,3 +190,63 @@ def test_rejects_are_counted_in_every_window_that_holds_them(spark, root):
         (at("2021-03-14"), at("2021-03-16"), 3, 2, 2, 2 / 3),
         (at("2021-03-15"), at("2021-03-17"), 1, 0, 1, 0.0),
     ]
+
+
+def crash_at_marker(monkeypatch, ending):
+    """Let the job die just before it writes a note whose path has the given ending."""
+    write = storage.write_marker
+
+    def write_or_crash(spark, path, text):
+        if path.endswith(ending):
+            raise RuntimeError("made-up crash")
+        write(spark, path, text)
+
+    monkeypatch.setattr(storage, "write_marker", write_or_crash)
+
+
+def test_many_batches_keep_the_folders_read_and_the_scratch_space_bounded(
+    spark, root, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("visitlake.scratch._shared_folder", lambda _: str(tmp_path))
+    scratch = tmp_path / "visitlake"
+    job, landing, sizes = HourlyLoadStream(spark, root), f"{root}-landing", []
+    hours = [at("2024-01-05 09:00"), at("2024-02-05 09:00"), at("2024-03-05 09:00")]
+    for wave in range(8):
+        touched = hours if wave == 0 else hours[: 1 + wave % 2]
+        visits = records(spark, schema.SILVER, [{"appointment_datetime": h} for h in touched])
+        visits.write.parquet(f"{landing}/{wave}")
+        if wave == 4:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                crash_at_marker(patch, ".fold")
+                job.catch_up(landing)
+            assert rows_of(job.read(), "window_start", "record_count") == [*zip(hours, (4, 3, 1))]
+        job.catch_up(landing)
+        folders = {file.rsplit("/", 1)[0] for file in job.read().inputFiles()}
+        assert len(folders) <= len(hours) + 2
+        sizes.append(len([*scratch.glob("*"), *scratch.glob("staging-*/*")]))
+    assert rows_of(job.read(), "window_start", "record_count") == [*zip(hours, (8, 5, 1))]
+    assert len(set(sizes[1:])) == 1
+
+
+def test_the_recurring_load_takes_each_file_once_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    landing, job = tmp_path / "landing", RecurringLoad(StarStore(spark, str(tmp_path / "store")))
+    landing.mkdir()
+    job.start_from(star_of(spark, doctors=[(4, "Dr. Ume")], appointments=[(7,), (8, "orphan")]))
+    # Made-up lines; the one with an open quote is corrupted on purpose.
+    (landing / "a.csv").write_text(f'{HEADER}\nAna,,,,Dr. Ume\nAna\n"open\n{"x" * 101}\n,,,,Dr. Vo')
+    job.catch_up(str(landing))
+    counts = {"bronze": 4, "malformed_lines": 1, "silver": 3, "rejected": 1, "set_aside": 1}
+    assert job.report(0) == counts | {"inserted": 2, "skipped": 0}
+
+    (landing / "a.csv").write_text(f"{HEADER}\nNever read")
+    (landing / "b.csv").write_text(f"{HEADER}\nAna,,,,Dr. Vo\nBo,,,,Dr. Vo")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_at_marker(patch, ".json")
+        job.catch_up(str(landing))
+    (landing / "c.csv").write_text(HEADER)
+    for _ in range(2):
+        job.catch_up(str(landing))
+        stored = rows_of(job.read(), "appointment_id", "doctor_id")
+        assert stored == [(7, None), (8, 4), (9, 5), (10, 5)]
+    assert job.report(2)["bronze"] == 0 and job.report(3) is None
+    assert job.silver.read().count() == 5 and job.store.read_rejected().count() == 1

@@ -6,20 +6,24 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators.cleaning import rejected_records
-from visitlake.plans import exports, load, publish, reporting
+from visitlake.operators.ingest import FeedFormat
+from visitlake.operators.lineage import line_lineage
+from visitlake.plans import exports, load, publish, repairs, reporting
 from visitlake.plans.incremental import MonthlyReport, StarStore
 from visitlake.queries import catalog
 from visitlake.schema import DOCTORS, SILVER, Star
 from visitlake.session import build_session
 from visitlake.sources.database import Database
 from visitlake.sources.dataset import Dataset
+from visitlake.sources.feed import read_feed
 from visitlake.sources.lake import BUILT_FROM, FORMATS, Lake
-from visitlake.sources.tables import Table, save
+from visitlake.sources.tables import Table, empty_table, save
 from visitlake.sources.warehouse import Warehouse
 from visitlake.streaming import layers, monitors
+from visitlake.streaming.recurring import RecurringLoad
 
 log = logging.getLogger("visitlake")
 
@@ -36,7 +40,12 @@ STREAMS = {
     "rejects": monitors.RejectMonitorStream,
 }
 
-_STAR_HELP = "output of load, merge or stream star; folder of Parquet tables; or JDBC address"
+_FEED_FLAGS = {
+    "--by-header": "find the columns by each file's header, and refuse files that lack one",
+    "--multiline": "let quoted fields hold line breaks",
+    "--machine-times": "also read ISO and other machine-written times",
+}
+_STAR_HELP = "output of load, update, merge or stream star; folder of Parquet tables; or JDBC URL"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,10 +69,40 @@ def _load(options: argparse.Namespace) -> None:
         Lake(spark, options.output, options.format),
         _warehouse(spark, options.output, options.catalog),
         database=_database(spark, options.jdbc_url) if options.jdbc_url else None,
+        feed_format=_feed_format(options),
         resume=options.resume,
     )
 
 
+def _update(options: argparse.Namespace) -> None:
+    """Take the CSV files not loaded before through every layer, into a stored star."""
+    spark = _session(options)
+    job = RecurringLoad(StarStore(spark, options.store), _feed_format(options))
+    if source := options.start_from:
+        job.start_from(_open_star(spark, source), _open_rejected(spark, source))
+    job.catch_up(options.feed)
+
+
+def _lineage(options: argparse.Namespace) -> None:
+    """Save what a load without options makes of every line of a feed."""
+    traced = line_lineage(read_feed(_session(options), options.feed))
+    save(traced, f"{options.output}/lineage", options.format)
+
+
+def _month_first(options: argparse.Namespace) -> None:
+    """Read the files written month first again, and rebuild the layers from silver on."""
+    spark = _session(options)
+    lake = Lake.find(spark, options.output) or Lake(spark, options.output)
+    repairs.reread_month_first(lake.table("bronze"), lake)
+    for layer in ("gold", "warehouse"):
+        load.run_stage(layer, lake, _warehouse(spark, options.output, options.catalog))
+
+
+def _consolidate(options: argparse.Namespace) -> None:
+    """Save a copy of a star with one patient per person."""
+    repairs.consolidate_patients(_open_star(_session(options), options.star), options.output)
+
+
 def _stage(options: argparse.Namespace) -> None:
     """Rebuild one layer from the saved layer before it."""
     spark = _session(options)
@@ -93,20 +132,17 @@ def _report(options: argparse.Namespace) -> None:
 def _dashboard(options: argparse.Namespace) -> None:
     """Save the datasets of the dashboard."""
     spark = _session(options)
-    if lake := Lake.find(spark, options.source):
-        star, rejected = lake.star(), lake.table("rejected").read()
-    else:
-        data = Dataset(spark, options.source)
-        star = data.star()._replace(appointments=data.bookings())
-        rejected = rejected_records(data.read("silver_records"))
+    # Gold holds what the warehouse sets aside too, and a date filter can skip its months.
+    lake = _find_lake(spark, options.star)
     saved = reporting.refresh_dashboard(
-        star,
-        rejected,
+        lake.star() if lake else _open_star(spark, options.star),
+        _open_rejected(spark, options.star),
         options.output,
         today=options.today,
         doctor=options.doctor,
         start=options.start,
         end=options.end,
+        minutes=options.minutes,
         file_format=options.format,
     )
     log.info("Saved under %s: %s", options.output, ", ".join(saved))
@@ -117,8 +153,8 @@ def _merge(options: argparse.Namespace) -> None:
     spark = _session(options)
     silver = Table(spark, options.silver, SILVER).read(verify=True)
     store = StarStore(spark, options.store)
-    if options.start_from:
-        store.seed(*_open_star(spark, options.start_from))
+    if source := options.start_from:
+        store.seed(*_open_star(spark, source), _open_rejected(spark, source))
     MonthlyReport(spark, f"{options.store}/monthly").update(silver, store.appointments.read())
     store.load(silver)
 
@@ -126,7 +162,9 @@ def _merge(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Keep a layer or a report current from the files that land in a folder."""
     spark = _session(options)
-    if options.job != "follow-up":
+    if options.job in ("bronze", "silver"):
+        job = STREAMS[options.job](spark, options.output, _feed_format(options))
+    elif options.job != "follow-up":
         job = STREAMS[options.job](spark, options.output)
     elif options.doctors:
         doctors = Table(spark, options.doctors, DOCTORS.schema).read(verify=True)
@@ -176,9 +214,33 @@ def _open_star(spark: SparkSession, source: str) -> Star:
     if store.doctors.latest():
         return store.star()
     stream = layers.StarStream(spark, source)
-    if stream.doctors.batches():
+    if stream.doctors.changes.has(0):
         return stream.star()
-    return Dataset(spark, source).star(verify=True)
+    data = Dataset(spark, source)
+    return data.star(verify=True)._replace(appointments=data.bookings())
+
+
+def _open_rejected(spark: SparkSession, source: str) -> DataFrame:
+    """Read the nameless records that are kept with a star. A database or a bare star has none."""
+    if lake := _find_lake(spark, source):
+        return lake.table("rejected").read()
+    if not source.startswith("jdbc:"):
+        store, stream = StarStore(spark, source), layers.StarStream(spark, source)
+        if store.doctors.latest():
+            return store.read_rejected()
+        if stream.doctors.changes.has(0):
+            return stream.read_rejected()
+        if (silver := Dataset(spark, source).table("silver_records")).exists():
+            return rejected_records(silver.read())
+    return empty_table(spark, SILVER)
+
+
+def _find_lake(spark: SparkSession, source: str) -> Lake | None:
+    return None if source.startswith("jdbc:") else Lake.find(spark, source)
+
+
+def _feed_format(options: argparse.Namespace) -> FeedFormat:
+    return FeedFormat(options.by_header, options.multiline, options.machine_times)
 
 
 def _warehouse(spark: SparkSession, output: str, catalog_name: str = Warehouse.name) -> Warehouse:
@@ -203,19 +265,39 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def command(name: str, run: Callable, *, formats: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *, formats: bool = False, feeds: bool = False
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if formats:
             added.add_argument("--format", choices=FORMATS, default="parquet", help="of the output")
+        for flag, effect in _FEED_FLAGS.items() if feeds else ():
+            added.add_argument(flag, action="store_true", help=effect)
         return added
 
-    add = command("load", _load, formats=True).add_argument
+    add = command("load", _load, formats=True, feeds=True).add_argument
     add("feed", help="CSV file, folder of CSV files, or *.parquet table of their lines")
     add("output", help="folder for the layers and the warehouse")
     add("--resume", action="store_true", help="keep the layers that are already complete")
     add("--jdbc-url", help="also refresh this database")
 
+    add = command("update", _update, feeds=True).add_argument
+    add("feed", help="folder in which CSV files land")
+    add("store", help="folder of the stored star and of the runs' layers")
+    add("--start-from", help=f"star to copy into an empty store: {_STAR_HELP}")
+
+    add = command("lineage", _lineage, formats=True).add_argument
+    add("feed", help="as for load")
+    add("output", help="folder for the table")
+
+    add = command("month-first", _month_first).add_argument
+    add("output", help="output folder of a load")
+
+    add = command("consolidate", _consolidate).add_argument
+    add("star", help=_STAR_HELP)
+    add("output", help="folder for the new star and the maps of ids")
+
     add = command("stage", _stage).add_argument
     add("layer", choices=BUILT_FROM)
     add("output", help="output folder of a load")
@@ -230,11 +312,12 @@ def _parser() -> argparse.ArgumentParser:
     add("output", help="folder for the reports")
 
     add = command("dashboard", _dashboard, formats=True).add_argument
-    add("source", help="output folder of a load, or folder of Parquet tables")
+    add("star", help=_STAR_HELP)
     add("output", help="folder for the datasets")
     add("--doctor", default=reporting.ALL_DOCTORS, help="a doctor's name (default: %(default)s)")
     add("--start", type=day_or_instant, help="first day or instant to include")
     add("--end", type=day_or_instant, help="last day or instant to include")
+    add("--minutes", type=int, help="length on the timeline of visits without a booked one")
     add("--today", type=date.fromisoformat, default=date.today(), help="the day that ages are for")
 
     add = command("merge", _merge).add_argument
@@ -242,7 +325,7 @@ def _parser() -> argparse.ArgumentParser:
     add("store", help="folder of the stored star")
     add("--start-from", help=f"star to copy into an empty store: {_STAR_HELP}")
 
-    add = command("stream", _stream).add_argument
+    add = command("stream", _stream, feeds=True).add_argument
     add("job", choices=STREAMS)
     add("landing", help="folder to watch")
     add("output", help="folder for the job's tables and checkpoint")

@@ -22,6 +22,11 @@ def split_fields(line: Column) -> Column:
     return plain.when(line.rlike(_WELL_QUOTED), F.transform(as_written, _unquote))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether a line that starts a record breaks off inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

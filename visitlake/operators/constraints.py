@@ -5,17 +5,23 @@ Catalog tables enforce no keys, and a database only finds a violation in the mid
 
 import operator
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import first_per_key, one_row_each, union_all
-from visitlake.operators.skew import lookup, measured
-from visitlake.schema import APPOINTMENTS, PATIENT_FIELDS, Star, TableSpec
+from visitlake.operators.skew import join_on, lookup, measured
+from visitlake.schema import (
+    APPOINTMENTS,
+    PATIENT_FIELDS,
+    RECORD_FIELDS,
+    STAR_TABLES,
+    Star,
+    TableSpec,
+)
 from visitlake.scratch import materialize
-from visitlake.session import run_together
 
 
 class Screened(NamedTuple):
@@ -112,7 +118,24 @@ def one_row_per_patient(patients: DataFrame, **totals: Column) -> DataFrame:
 
 
 def screen(star: Star) -> Screened:
-    """Split a gold star into the rows that can be loaded and the rest. Nothing is cut or altered.
+    """Split a gold star into the rows that can be loaded and those with a problem."""
+    return split_marked(mark_problems(star))
+
+
+def split_marked(marked: Star) -> Screened:
+    """Split the result of `mark_problems`."""
+    return Screened(Star(*map(_passing, marked)), Star(*map(_failing, marked)))
+
+
+def record_too_long() -> Column:
+    """Tell whether a silver record has any value that is too long for the warehouse."""
+    limits = {name: limit for spec in STAR_TABLES for name, limit in spec.limits.items()}
+    excess = (F.length(name) > limit for name, limit in limits.items() if name in RECORD_FIELDS)
+    return F.coalesce(_any(excess), F.lit(False))
+
+
+def mark_problems(star: Star) -> Star:
+    """Add each row's `problem`, which is null if it can be loaded. Nothing is cut or altered.
 
     Over-long rows go first, then the surplus rows of a repeated patient key, then appointments
     left without their patient or doctor. The keys of doctors and appointments are not looked at:
@@ -131,10 +154,7 @@ def screen(star: Star) -> Screened:
         *APPOINTMENTS.columns, F.coalesce("problem", *orphaned).alias("problem")
     )
     unfit = _failing(patients).unionByName(surplus.withColumn("problem", F.lit("repeated_key")))
-    return Screened(
-        kept=parents._replace(appointments=_passing(visits)),
-        set_aside=Star(unfit, _failing(doctors), _failing(visits)),
-    )
+    return Star(union_all([unique, unfit]), doctors, visits)
 
 
 def _split_repeated_keys(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,18 +170,18 @@ def _split_repeated_keys(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
     """Add a flag per foreign key that is true where the key has no parent, and null elsewhere.
 
-    The missing keys are found from the key column alone. They are normally few, so marking the
+    The missing keys are found in one scan of the key columns. They are normally few, so marking the
     wide rows is a broadcast join, where joining them to their parents would shuffle them all.
     """
-
-    def missing_keys(key: str, parent: str) -> DataFrame:
-        used = rows.select(key).dropna().distinct()
-        missing = used.join(getattr(parents, parent).select(key).distinct(), key, "left_anti")
-        return materialize(missing.withColumn(_orphan_flag(key), F.lit(True)))
-
-    searches = {key: partial(missing_keys, key, table) for key, table in spec.foreign_keys.items()}
+    keys = list(spec.foreign_keys)
+    if not keys:
+        return rows
+    used = rows.groupingSets([[key] for key in keys], *keys).count().select(keys).dropna(how="all")
+    known = union_all(getattr(parents, table).select(key) for key, table in spec.foreign_keys.items())
+    missing = materialize(join_on(used, known.distinct(), keys, "left_anti", nulls_match=True))
     marked = rows
-    for key, flags in run_together(rows.sparkSession, searches).items():
+    for key in keys:
+        flags = missing.select(key, F.lit(True).alias(_orphan_flag(key))).dropna()
         marked = lookup(marked, flags, key, spread_by=spec.primary_key)
     return marked
 

@@ -4,83 +4,134 @@ The input is a table of (source_file, line_no, line_text). Every line is read on
 bad line cannot damage its neighbours and nothing here shuffles the lines.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.functions import wall_clock
+from visitlake.functions import date_text, wall_clock
 from visitlake.functions.csv_fields import split_fields
-from visitlake.functions.date_text import is_datetime
 from visitlake.operators.cleaning import normalize_null_tokens
 from visitlake.operators.frames import computed_once
+from visitlake.operators.multiline import join_continued_lines
+from visitlake.operators.ordering import with_overall_totals_before
 from visitlake.operators.skew import lookup, measured
-from visitlake.schema import FEED_HEADERS, RECORD_FIELDS
+from visitlake.schema import FEED_HEADERS, MALFORMED_LINES, RECORD_FIELDS
 
 KEPT = ("complete", "padded", "repaired")
-MALFORMED = ("broken_quote", "too_many_fields")
+MALFORMED = ("broken_quote", "too_many_fields", "refused_file")
 
-_FIELD_COUNT = len(RECORD_FIELDS)
-_DATE_AT = RECORD_FIELDS.index("appointment_datetime")
+_DATE = "appointment_datetime"
 _EXPECTED_HEADER = r"\A\x{{FEFF}}?{}\z".format(
     ",".join(f'(?:{header}|"{header}")' for header in FEED_HEADERS.values())
 )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's raw `fields` and its `status`: header, blank, or one of KEPT or MALFORMED.
+@dataclass(frozen=True)
+class FeedFormat:
+    """What a feed may do beyond the usual ten columns, one record per line and typed dates.
+
+    With `by_header`, each file's own header says where its fields are. Other columns are ignored,
+    and a file that lacks any of the ten is refused whole. With `multiline`, quoted fields may hold
+    line breaks. With `machine_times`, dates follow `date_text.MACHINE`.
+    """
+
+    by_header: bool = False
+    multiline: bool = False
+    machine_times: bool = False
+
+    @property
+    def grammar(self) -> date_text.Grammar:
+        return date_text.MACHINE if self.machine_times else date_text.TYPED
+
+    @property
+    def line_ending(self) -> str | None:
+        """Where files are cut into lines; None stands for any of LF, CR and CRLF."""
+        return "\n" if self.multiline else None
+
+
+def classify_lines(lines: DataFrame, feed_format: FeedFormat = FeedFormat()) -> DataFrame:
+    """Add each line's `status`: header, blank, or one of KEPT or MALFORMED; and its ten fields.
 
     A line with one field too many is repaired if the surplus comes from an unquoted comma inside
-    the appointment date, as in `June 21, 2024 10:30`. Such a line also gets a `rejoined_date`.
+    the appointment date, as in `June 21, 2024 10:30`. Such a line also gets a `rejoined_date`. The
+    fields are unquoted and untrimmed, with missing values as null.
     """
-    size = F.size("fields")
-    head, tail = F.get("fields", _DATE_AT), F.get("fields", _DATE_AT + 1)
+    width, refused = F.lit(len(RECORD_FIELDS)), F.lit(False)
+    places = {name: F.lit(place) for place, name in enumerate(RECORD_FIELDS)}
+    if feed_format.by_header:
+        lines = lookup(lines, measured(_layouts(lines)), "source_file", spread_by="line_no")
+        width, refused = F.col("width"), F.col("width").isNull()
+        places = {name: F.col("places")[name] for name in RECORD_FIELDS}
+
+    def is_datetime(text: Column) -> Column:
+        return date_text.is_datetime(text, feed_format.grammar)
+
+    size = F.array_size("fields")
+    head, tail = F.get("fields", places[_DATE]), F.get("fields", places[_DATE] + 1)
     whole = F.concat(head, F.lit(" "), tail)
     was_split = is_datetime(whole) & ~is_datetime(head) & ~is_datetime(tail)
+    healed = F.col("rejoined_date").isNotNull()
     status = (
         F.when(F.col("line_no") == 1, "header")
-        .when(F.col("fields").isNull(), "broken_quote")
-        .when(size == _FIELD_COUNT, "complete")
-        .when(F.col("line_text").rlike(r"\A[ \t]*+\z"), "blank")
-        .when(size < _FIELD_COUNT, "padded")
-        .when(F.col("rejoined_date").isNotNull(), "repaired")
+        .when((size == 1) & F.col("line_text").rlike(r"\A[ \t]*+\z"), "blank")
+        .when(refused, "refused_file")
+        .when(size.isNull(), "broken_quote")
+        .when(size == width, "complete")
+        .when(size < width, "padded")
+        .when(healed, "repaired")
         .otherwise("too_many_fields")
     )
+    values = {
+        name: F.get("fields", place + (healed & (place > places[_DATE])).cast("int"))
+        for name, place in places.items()
+    }
+    values[_DATE] = F.coalesce("rejoined_date", values[_DATE])
     split = computed_once(lines, fields=split_fields(F.col("line_text")))
-    rejoined = F.when((size == _FIELD_COUNT + 1) & was_split, whole)
-    return computed_once(split, rejoined_date=rejoined).withColumn("status", status)
+    split = computed_once(split, rejoined_date=F.when((size == width + 1) & was_split, whole))
+    judged = split.withColumns({"status": status, "field_count": size, **values})
+    return normalize_null_tokens(judged, RECORD_FIELDS)
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
-    """Give the ten fields of every usable line: unquoted, untrimmed, missing values as null."""
-    surplus = F.col("rejoined_date").isNotNull().cast("int")
-    raw = {
-        name: F.get("fields", surplus + position if position > _DATE_AT else position)
-        for position, name in enumerate(RECORD_FIELDS)
-    }
-    records = (
-        classify_lines(lines)
-        .where(F.col("status").isin(*KEPT))
-        .withColumns(raw)
-        .withColumn("appointment_datetime", F.coalesce("rejoined_date", "appointment_datetime"))
-        .select("source_file", "line_no", *RECORD_FIELDS)
+def route_lines(lines: DataFrame, feed_format: FeedFormat = FeedFormat()) -> DataFrame:
+    """Give each line, from one split, the columns and the `outcome` of its bronze table.
+
+    That is records, malformed_lines, or changed_headers with the names that the header `lacks`.
+    Read by header, only refused files have such a header. Other headers and blank lines go nowhere.
+    """
+    if feed_format.multiline:
+        lines = join_continued_lines(lines)
+    else:
+        lines = lines.withColumn("line_count", F.lit(1))
+    status, text = F.col("status"), F.col("line_text")
+    changed = F.col("width").isNull() if feed_format.by_header else ~text.rlike(_EXPECTED_HEADER)
+    outcome = (
+        F.when(status.isin(*KEPT), "records")
+        .when(status.isin(*MALFORMED), "malformed_lines")
+        .when((status == "header") & changed, "changed_headers")
+    )
+    absent = F.array_except(F.lit(list(FEED_HEADERS.values())), _header_names())
+    routed = computed_once(classify_lines(lines, feed_format), outcome=outcome)
+    return routed.where(F.col("outcome").isNotNull()).withColumns(
+        {
+            "line_text": F.when(~status.isin(*KEPT), text),
+            "problem": F.when(status.isin(*MALFORMED), status),
+            "lacks": F.when(status == "header", F.array_join(absent, ", ")),
+        }
     )
-    return normalize_null_tokens(records, RECORD_FIELDS)
+
+
+def feed_records(lines: DataFrame) -> DataFrame:
+    """Give the ten fields of every usable line."""
+    usable = classify_lines(lines).where(F.col("status").isin(*KEPT))
+    return usable.select("source_file", "line_no", *RECORD_FIELDS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """List the lines that `feed_records` leaves out, unchanged, with their defect."""
-    return (
-        classify_lines(lines)
-        .where(F.col("status").isin(*MALFORMED))
-        .select(
-            "source_file",
-            "line_no",
-            "line_text",
-            F.col("status").alias("problem"),
-            F.array_size("fields").alias("field_count"),
-        )
-    )
+    unusable = classify_lines(lines).where(F.col("status").isin(*MALFORMED))
+    return unusable.withColumnRenamed("status", "problem").select(MALFORMED_LINES.names)
 
 
 def repaired_lines(lines: DataFrame) -> DataFrame:
@@ -117,16 +168,31 @@ def add_row_order(records: DataFrame, lines: DataFrame, *, after: int = 0) -> Da
     """Add `row_order`, a unique number above `after` that rises with (source_file, line_no).
 
     Each file gets the range of numbers after the previous file's. The running sum sees one row per
-    file, no more than Spark lists to plan a scan, and the records themselves are never sorted.
+    file, and the records themselves are never sorted.
     """
-    through_file = F.sum("length").over(Window.orderBy("source_file"))
-    offsets = (
-        lines.groupBy("source_file")
-        .agg(F.max("line_no").alias("length"))
-        .select("source_file", (through_file - F.col("length")).alias("_lines_before"))
-    )
+    lengths = lines.groupBy("source_file").agg(F.max("line_no").alias("_lines"))
+    offsets = with_overall_totals_before(lengths, ["source_file"], _lines=F.col("_lines"))
     return (
         lookup(records, measured(offsets), "source_file", spread_by="line_no")
-        .withColumn("row_order", F.col("_lines_before") + F.col("line_no") + after)
-        .drop("_lines_before")
+        .withColumn("row_order", F.col("_lines") + F.col("line_no") + after)
+        .drop("_lines")
+    )
+
+
+def _header_names() -> Column:
+    return F.coalesce(split_fields(F.regexp_replace("line_text", r"\A\x{FEFF}", "")), F.array())
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Give the `width` and the fields' `places` of each file whose header has all ten names."""
+    names = F.col("names")
+    places = (
+        (F.array_position(names, header) - 1).cast("int").alias(field)
+        for field, header in FEED_HEADERS.items()
+    )
+    return (
+        computed_once(lines.where(F.col("line_no") == 1), names=_header_names())
+        .where(F.size(F.array_except(F.lit(list(FEED_HEADERS.values())), names)) == 0)
+        .select("source_file", F.size(names).alias("width"), F.struct(*places).alias("places"))
+        .distinct()
     )

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from visitlake.operators.constraints import one_row_per_patient
 from visitlake.operators.frames import first_per_key, one_row_each
 from visitlake.operators.ordering import number_members
-from visitlake.operators.skew import is_small, join_on, lookup, measured
-from visitlake.operators.star import attach_patient_key, doctor_sightings, join_doctors
-from visitlake.schema import DOCTOR_FIELDS, DOCTORS, VISIT_DETAILS, VISIT_KEY
+from visitlake.operators.skew import join_on, lookup, measured, sift
+from visitlake.operators.star import (
+    attach_patient_key,
+    attach_visit_month,
+    doctor_sightings,
+    join_doctors,
+)
+from visitlake.schema import DOCTOR_FIELDS, DOCTORS, VISIT_DETAILS, VISIT_KEY, VISIT_MONTH
 
 
 def highest_id(table: DataFrame, key: str) -> int:
@@ -77,33 +82,37 @@ def doctor_ids(doctors: DataFrame) -> DataFrame:
     return doctors.groupBy(*DOCTOR_FIELDS).agg(F.min("doctor_id").alias("doctor_id"))
 
 
+def in_months_of(delivery: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Keep the appointments in a month of the delivery; in a store, no other file is opened.
+
+    Undated visits count as one more month. The calendar bounds the list that is collected.
+    """
+    months = attach_visit_month(delivery).select(VISIT_MONTH).distinct().collect()
+    return attach_visit_month(appointments).where(F.col(VISIT_MONTH).isin([m for (m,) in months]))
+
+
 def new_visit_records(silver: DataFrame, appointments: DataFrame) -> DataFrame:
     """Pick the first record of every delivered visit that is not stored yet, with `patient_id`."""
-    # Undated visits match through an empty time. A null-safe join would match them too, but could
-    # not reuse the aggregates' partitioning, and would shuffle both sides a second time.
-    when = F.coalesce(F.col("appointment_datetime").cast("string"), F.lit(""))
-    visit = F.concat("patient_id", F.lit("|"), when).alias("visit")
-    delivered = attach_patient_key(silver).select("*", visit)
-    stored, wanted = appointments.select(visit), delivered.select("visit").distinct()
-    if is_small(wanted):
-        # A day's delivery against years of history: sift the history where it lies, unshuffled.
-        stored = stored.join(wanted, "visit", "left_semi")
-    firsts = first_per_key(delivered, ["visit"], "row_order")
-    return firsts.join(stored.distinct(), "visit", "left_anti").drop("visit")
+    # Undated visits match inside the struct. A null-safe join would match them too, but could not
+    # reuse the aggregates' partitioning, and would shuffle both sides a second time.
+    visit = F.struct(*VISIT_KEY).alias("visit")
+    delivered = attach_patient_key(silver)
+    stored = sift(in_months_of(silver, appointments), delivered.select(*VISIT_KEY))
+    firsts = first_per_key(delivered.select("*", visit), ["visit"], "row_order")
+    return firsts.join(stored.select(visit).distinct(), "visit", "left_anti").drop("visit")
 
 
 def resent_visit_changes(
     silver: DataFrame, appointments: DataFrame, doctors: DataFrame
 ) -> DataFrame:
-    """List each field in which a re-sent visit differs from the stored one, with both values."""
+    """List each field in which a re-sent visit differs from the stored one, with both values.
+
+    The stored rows are sifted at the scan, so the notes of other visits are not shuffled.
+    """
     compared = (*DOCTOR_FIELDS, *VISIT_DETAILS)
     incoming = attach_patient_key(silver.where(F.col("appointment_datetime").isNotNull()))
-    resent = lookup(
-        appointments.select("appointment_id", "doctor_id", *VISIT_KEY, *VISIT_DETAILS),
-        incoming.select(*VISIT_KEY).distinct(),
-        VISIT_KEY,
-        "left_semi",
-        spread_by="appointment_id",
+    resent = sift(in_months_of(incoming, appointments), incoming.select(*VISIT_KEY)).select(
+        "appointment_id", "doctor_id", *VISIT_KEY, *VISIT_DETAILS
     )
     stored = join_doctors(first_per_key(resent, VISIT_KEY, "appointment_id"), doctors, "left")
     stored = stored.select(*VISIT_KEY, "appointment_id", F.struct(*compared).alias("stored"))

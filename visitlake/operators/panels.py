@@ -10,6 +10,7 @@ from visitlake.functions import wall_clock
 from visitlake.operators.ordering import number_members
 from visitlake.operators.reports import distribution
 from visitlake.operators.star import join_doctors
+from visitlake.schema import VISIT_MONTH
 
 HOURS = range(24)
 
@@ -47,7 +48,8 @@ def filter_by_date_range(
     """Keep the dated appointments from `start` to `end`, both included; None is an open end.
 
     A datetime is taken as that instant. A date stands for its whole day. If the table stores a
-    `visit_date`, as gold does, that is filtered too, which lets the scan skip the other days.
+    `visit_month` or a `visit_date`, those are filtered too, so the scan skips the other months'
+    files and the other days' pages.
     """
     if end is not None and not isinstance(end, datetime):
         end = datetime.combine(end, time.max)
@@ -57,8 +59,9 @@ def filter_by_date_range(
         if bound is not None:
             instant = wall_clock.literal(bound)
             kept = kept.where(within(moment, instant))
-            if "visit_date" in kept.columns:
-                kept = kept.where(within(F.col("visit_date"), instant.cast("date")))
+            coarser = {VISIT_MONTH: wall_clock.month_key(instant), "visit_date": instant.cast("date")}
+            for name in coarser.keys() & kept.columns:
+                kept = kept.where(within(F.col(name), coarser[name]))
     return kept
 
 

@@ -4,7 +4,7 @@ Appointments are counted per key before they meet a dimension, so a join only ev
 for the busiest doctor or patient.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlake.functions import wall_clock
@@ -23,11 +23,11 @@ def headline_counts(star: Star, rejected: DataFrame) -> DataFrame:
     return side_by_side(*(rows.agg(F.count("*").alias(name)) for name, rows in tables.items()))
 
 
-def table_totals(star: Star) -> DataFrame:
-    """Count the rows of the three tables, one line each."""
+def table_totals(star: Star, **sizes: Column) -> DataFrame:
+    """Count the rows of the three tables, one line each. `sizes` sum up any that come as counts."""
     return union_all(
-        rows.agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
-        for spec, rows in star.tables()
+        rows.agg(F.lit(name), sizes.get(name, F.count("*"))).toDF("table_name", "row_count")
+        for name, rows in star._asdict().items()
     )
 
 
@@ -51,17 +51,17 @@ def specialty_distribution(doctors: DataFrame) -> DataFrame:
 
 def appointments_by_doctor(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Count and rank the appointments of each name and specialty that has any."""
-    counts = (
-        appointments.groupBy("doctor_id")
-        .count()
-        .join(doctors, "doctor_id")
-        .groupBy(*DOCTOR_FIELDS)
-        .agg(F.sum("count").alias("appointment_count"))
-    )
-    return with_rank(counts, "appointment_count", no_larger_than=doctors)
+    return rank_doctors(follow_up_counts(appointments, "doctor_id"), doctors)
+
+
+def rank_doctors(counts: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Give `appointments_by_doctor` from `follow_up_counts` by at least doctor_id."""
+    visits = F.sum("total_appointments").alias("appointment_count")
+    totals = counts.join(doctors, "doctor_id").groupBy(*DOCTOR_FIELDS).agg(visits)
+    return with_rank(totals, "appointment_count", no_larger_than=doctors)
 
 
-def follow_up_counts(visits: DataFrame, *keys: str) -> DataFrame:
+def follow_up_counts(visits: DataFrame, *keys: Column | str) -> DataFrame:
     """Count each group's visits, those with a follow-up flag, and those where it is true."""
     return visits.groupBy(*keys).agg(
         F.count("*").alias("total_appointments"),
@@ -86,7 +86,12 @@ def follow_up_rates(counts: DataFrame) -> DataFrame:
 
 def follow_up_by_specialty(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Rank the specialties by how often a visit needs a follow-up."""
-    rates = follow_up_rates(follow_up_counts(appointments, "doctor_id").join(doctors, "doctor_id"))
+    return rank_specialties(follow_up_counts(appointments, "doctor_id"), doctors)
+
+
+def rank_specialties(counts: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Give `follow_up_by_specialty` from `follow_up_counts` by at least doctor_id."""
+    rates = follow_up_rates(counts.join(doctors, "doctor_id"))
     return with_rank(rates, "follow_up_percentage", no_larger_than=doctors)
 
 
@@ -118,6 +123,11 @@ def monthly_counts(visits: DataFrame) -> DataFrame:
 
 
 def monthly_appointments(appointments: DataFrame) -> DataFrame:
-    """Number the `monthly_counts` in time order, null first. The calendar bounds the window."""
+    """Give the `monthly_counts` in time order."""
+    return number_months(monthly_counts(appointments))
+
+
+def number_months(months: DataFrame) -> DataFrame:
+    """Number one row per month in time order, null first. The calendar bounds the window."""
     position = F.row_number().over(Window.orderBy(F.asc_nulls_first("month")))
-    return monthly_counts(appointments).withColumn("position", position.cast("bigint"))
+    return months.withColumn("position", position.cast("bigint"))

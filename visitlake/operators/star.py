@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.functions import wall_clock
 from visitlake.functions.keys import MISSING_NAME, patient_key
 from visitlake.operators.frames import side_by_side
 from visitlake.operators.ordering import number_members, number_rows
 from visitlake.operators.skew import lookup
-from visitlake.schema import APPOINTMENTS, DOCTOR_FIELDS, DOCTORS, PATIENT_FIELDS, PATIENTS, Star
+from visitlake.schema import (
+    APPOINTMENTS,
+    DOCTOR_FIELDS,
+    DOCTORS,
+    PATIENT_FIELDS,
+    PATIENTS,
+    VISIT_MONTH,
+    Star,
+)
 from visitlake.scratch import materialize
 
 
@@ -22,6 +31,13 @@ def attach_doctor_key(records: DataFrame, doctors: DataFrame) -> DataFrame:
     return lookup(records, doctors, DOCTOR_FIELDS, spread_by="row_order", nulls_match=True)
 
 
+def attach_visit_month(visits: DataFrame) -> DataFrame:
+    """Add the `visit_month` that visits are stored by, unless they come with it."""
+    if VISIT_MONTH in visits.columns:
+        return visits
+    return visits.withColumn(VISIT_MONTH, wall_clock.month_key(F.col("appointment_datetime")))
+
+
 def patient_dimension(silver: DataFrame) -> DataFrame:
     """List the distinct patients. Gender is not part of the key, so a key may occur twice."""
     return attach_patient_key(silver.select(*PATIENT_FIELDS).distinct()).select(PATIENTS.columns)

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.operators import merging
-from visitlake.operators.frames import union_all
+from visitlake.operators.cleaning import rejected_records
+from visitlake.operators.frames import in_few_files, union_all
 from visitlake.operators.reports import monthly_counts
-from visitlake.operators.star import appointment_facts
+from visitlake.operators.star import appointment_facts, attach_visit_month
 from visitlake.schema import (
-    APPOINTMENTS,
     BIGINT,
     DOCTORS,
     FLAG,
+    INT,
+    MONTHLY_APPOINTMENTS,
     PATIENTS,
     RECORD_KEY,
+    SILVER,
     TEXT,
+    VISIT_MONTH,
     WALL_CLOCK,
     Star,
     extended,
@@ -25,35 +29,41 @@ from visitlake.schema import (
 )
 from visitlake.scratch import materialize
 from visitlake.session import run_together
-from visitlake.sources.tables import BatchTable, SnapshotTable
+from visitlake.sources.tables import BATCH, BatchTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 _MERGED_PATIENTS = extended(PATIENTS.schema, action=TEXT)
 _MERGED_DOCTORS = extended(DOCTORS.schema, is_new=FLAG)
 _MONTHS = schema_of(month=TEXT, count_before=BIGINT, added=BIGINT, count_after=BIGINT)
-_VISITS = schema_of(patient_id=TEXT, appointment_datetime=WALL_CLOCK)
+_VISITS = schema_of(patient_id=TEXT, appointment_datetime=WALL_CLOCK, visit_month=INT)
 
 
 class StarStore:
     """A star under `root` that grows by deliveries. One job at a time may write to it.
 
     The dimensions are replaced by their merged content, which notes what the last merge did to
-    each row, and stay readable if a merge fails. Appointments are only ever appended. Every step
-    looks at what is stored, so the way to recover from a stop is to load the delivery again.
+    each row, and stay readable if a merge fails. Appointments are only ever appended, in a folder
+    per delivery and month. Every step looks at what is stored, so the way to recover from a stop is
+    to load the delivery again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
+        self.root = root
         self.patients = SnapshotTable(spark, f"{root}/patients", _MERGED_PATIENTS)
         self.doctors = SnapshotTable(spark, f"{root}/doctors", _MERGED_DOCTORS)
-        self.appointments = BatchTable(spark, f"{root}/appointments", APPOINTMENTS.schema)
+        self.appointments = BatchTable(
+            spark, f"{root}/appointments", MONTHLY_APPOINTMENTS, VISIT_MONTH
+        )
+        self._rejected = BatchTable(spark, f"{root}/rejected", SILVER)
 
     def seed(
         self,
         patients: DataFrame | None = None,
         doctors: DataFrame | None = None,
         appointments: DataFrame | None = None,
+        rejected: DataFrame | None = None,
     ) -> None:
         """Start tables from a copy of existing ones. A table that is already started is kept."""
         copies = {}
@@ -64,15 +74,23 @@ class StarStore:
             rows = doctors.withColumn("is_new", F.lit(False))
             copies["doctors"] = partial(self.doctors.replace, rows)
         if appointments is not None and not self.appointments.batches():
-            copies["appointments"] = partial(self.appointments.append, appointments)
+            copies["appointments"] = partial(self._append, appointments, rejected)
         run_together(self.spark, copies)
 
+    def is_seeded(self) -> bool:
+        """Tell whether all three tables have been started."""
+        return bool(self.patients.latest() and self.doctors.latest() and self.appointments.has(0))
+
     def star(self) -> Star:
         """Read the stored star: appointments first, so that all their parents are found."""
         appointments = self.appointments.read()
         patients = self.patients.read().select(PATIENTS.columns)
         return Star(patients, self.doctors.read().select(DOCTORS.columns), appointments)
 
+    def read_rejected(self) -> DataFrame:
+        """Read the nameless records among those that were inserted."""
+        return self._rejected.read_numbered(before=self.appointments.next_number()).drop(BATCH)
+
     def merge_patients(self, silver: DataFrame) -> None:
         """Upsert the patients of a delivery."""
         stored = self.patients.read().select(PATIENTS.columns)
@@ -97,11 +115,19 @@ class StarStore:
         )
         doctors = merging.doctor_ids(self.doctors.read())
         facts = appointment_facts(prepared["unseen"], doctors, after=prepared["last_id"])
-        inserted = self.appointments.append(facts)
+        inserted = self._append(facts, rejected_records(prepared["unseen"]))
         report = {"inserted": inserted, "skipped": prepared["delivered"] - inserted}
         log.info("Merged a delivery: %s", report)
         return report
 
+    def _append(self, appointments: DataFrame, rejected: DataFrame | None) -> int:
+        """Write the next batch. Its rejects go first, and count once its appointments do."""
+        number = self.appointments.next_number()
+        if rejected is not None:
+            self._rejected.write(in_few_files(rejected), number)
+        monthly = in_few_files(attach_visit_month(appointments), VISIT_MONTH)
+        return self.appointments.write(monthly, number)
+
 
 class MonthlyReport:
     """Appointments per month under `root`, kept current from the new visits of each delivery.
@@ -112,7 +138,7 @@ class MonthlyReport:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._counts = SnapshotTable(spark, f"{root}/counts", _MONTHS)
-        self._ledger = BatchTable(spark, f"{root}/counted_visits", _VISITS)
+        self._ledger = BatchTable(spark, f"{root}/counted_visits", _VISITS, VISIT_MONTH)
 
     def read(self) -> DataFrame:
         """Read each month's count before the last delivery, what that added, and the sum."""
@@ -128,9 +154,10 @@ class MonthlyReport:
             stored = monthly_counts(appointments).toDF("month", "count_before")
             self._save(stored.withColumn("added", F.lit(0).cast("bigint")))
         release = self._counts.latest() + 1
-        known = union_all([appointments, self._ledger.read_numbered(before=release)])
+        counted = self._ledger.read_numbered(before=release)
+        known = union_all([attach_visit_month(appointments), counted])
         unseen = merging.new_visit_records(silver.select("row_order", *RECORD_KEY), known)
-        if self._ledger.write(unseen, release):
+        if self._ledger.write(in_few_files(attach_visit_month(unseen), VISIT_MONTH), release):
             before = self.read().select("month", F.col("count_after").alias("count_before"))
             added = monthly_counts(self._ledger.batch(release).read()).toDF("month", "added")
             sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("count_before", "added"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import union_all
+from visitlake.operators.ingest import FeedFormat
 from visitlake.plans import stages
 from visitlake.plans.publish import refresh_warehouse
 from visitlake.sources import storage
@@ -33,15 +34,16 @@ def run_load(
     *,
     database: Database | None = None,
     ingested_at: datetime | None = None,
+    feed_format: FeedFormat = FeedFormat(),
     resume: bool = False,
 ) -> list[StageResult]:
     """Build bronze, silver, rejected and gold, then refresh the warehouse and any `database`.
 
-    A feed without records stops the load after bronze, and leaves the warehouse as it was.
+    A feed without records stops the load after bronze, and leaves the later layers as they were.
 
     With `resume`, complete layers are kept and the others are rebuilt whole, each from the saved
-    layer before it. A layer is never complete unless it was built from the present state of the
-    layers before it, so a restart cannot mix two loads.
+    layer before it. A layer is only kept if it was built from the present state of the layers
+    before it, so a restart cannot mix two loads.
     """
     warehouse.create_tables()
     if database:
@@ -51,14 +53,17 @@ def run_load(
         bronze = lake.report("bronze")
         if bronze and bronze["feed"] != storage.qualified(lake.spark, feed):
             raise ValueError(f"The load under {lake.root} was started from {bronze['feed']}")
-        if not bronze and lake.report("silver"):
+        if bronze and stages.format_of(lake) != feed_format:
+            raise ValueError(f"The load under {lake.root} was started with {stages.format_of(lake)}")
+        if not bronze and lake.current_report("silver"):
             # Bronze has been archived away since, and nothing that is left to do needs it.
             layers.remove("bronze")
 
     results = []
+    source = {"feed": feed, "ingested_at": ingested_at, "feed_format": feed_format}
     for layer in layers:
-        saved = lake.report(layer) if resume else None
-        report = saved or run_stage(layer, lake, warehouse, feed=feed, ingested_at=ingested_at)
+        saved = lake.current_report(layer) if resume else None
+        report = saved or run_stage(layer, lake, warehouse, **source)
         results.append(StageResult(layer, saved is not None, report))
         if layer == "bronze" and not report["rows"]["records"]:
             log.error("The feed at %s has no records, so the load stops after bronze", feed)
@@ -75,10 +80,11 @@ def run_stage(
     *,
     feed: str | None = None,
     ingested_at: datetime | None = None,
+    feed_format: FeedFormat = FeedFormat(),
 ) -> dict | None:
     """Rebuild one layer from the saved layer before it, or bronze from `feed`."""
     if layer == "bronze":
-        return stages.write_bronze(feed, lake, ingested_at)
+        return stages.write_bronze(feed, lake, ingested_at, feed_format)
     if layer == "silver":
         return stages.write_silver(lake.table("bronze"), lake)
     if layer == "rejected":

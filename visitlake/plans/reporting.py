@@ -7,18 +7,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlake.functions import wall_clock
 from visitlake.operators import panels, reports
 from visitlake.operators.frames import in_few_files, union_all
 from visitlake.schema import Star, require_columns
+from visitlake.scratch import materialize
 from visitlake.session import run_together
 from visitlake.sources.tables import save
 
 # The choice of the doctor filter that turns it off.
 ALL_DOCTORS = "All"
 
-# How long a visit is drawn on the timeline when the appointments carry no `duration_minutes`.
-DEFAULT_VISIT_MINUTES = 60
-
 # For each standing report, what its own columns are called among the combined `report_lines`.
 _LINE_NAMES = {
     "totals": {"table_name": "label"},
@@ -46,19 +45,27 @@ _CELL_NAMES = {
 
 
 def run_reports(star: Star, output: str, file_format: str = "parquet") -> dict[str, DataFrame]:
-    """Verify a star's columns, then save every standing report in its order under `output`."""
+    """Verify a star's columns, then save every standing report in its order under `output`.
+
+    The appointments are read twice: by patient, and by doctor and month for all other reports.
+    """
     for spec, rows in star.tables():
         require_columns(spec.name, rows.schema, spec.schema)
     patients, doctors, appointments = star
+    month = wall_clock.month_start(F.col("appointment_datetime")).alias("month")
+    counts = materialize(reports.follow_up_counts(appointments, "doctor_id", month))
+    visits = F.zeroifnull(F.sum("total_appointments"))
+    months = counts.groupBy(wall_clock.month_label(F.col("month"))).agg(visits)
     ranked = {
         "specialty_distribution": reports.specialty_distribution(doctors),
-        "appointments_by_doctor": reports.appointments_by_doctor(appointments, doctors),
-        "follow_up_by_specialty": reports.follow_up_by_specialty(appointments, doctors),
+        "appointments_by_doctor": reports.rank_doctors(counts, doctors),
+        "follow_up_by_specialty": reports.rank_specialties(counts, doctors),
         "top_patients_by_visits": reports.top_patients_by_visits(appointments, patients),
-        "monthly_appointments": reports.monthly_appointments(appointments),
+        "monthly_appointments": reports.number_months(months.toDF("month", "appointment_count")),
     }
     ordered = {name: reports.order_report(report) for name, report in ranked.items()}
-    return _save_all({"totals": reports.table_totals(star), **ordered}, output, file_format)
+    totals = reports.table_totals(star._replace(appointments=counts), appointments=visits)
+    return _save_all({"totals": totals, **ordered}, output, file_format)
 
 
 def report_lines(saved: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,24 +87,28 @@ def refresh_dashboard(
     doctor: str | Column = ALL_DOCTORS,
     start: date | datetime | None = None,
     end: date | datetime | None = None,
+    minutes: int | None = None,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Save every dataset of the dashboard under `output`, for one doctor or all and a date range.
 
     The filters apply to the timeline, the heatmap, the workload and the weekly trend. The key
     figures, the demographics and the specialties always describe the whole network.
+
+    On the timeline, a visit lasts its booked `duration_minutes`, or else the given `minutes`. With
+    neither, it has no end.
     """
     patients, doctors, appointments = star
     everyone = isinstance(doctor, str) and doctor == ALL_DOCTORS
     view = panels.reporting_view(appointments, doctors, None if everyone else doctor, start, end)
-    booked = "duration_minutes" in appointments.columns
-    minutes = F.col("duration_minutes") if booked else F.lit(DEFAULT_VISIT_MINUTES)
+    booked = {"duration_minutes"} & set(appointments.columns)
+    duration = F.coalesce(*booked, F.lit(minutes).cast("int"))
     datasets = {
         "kpi": reports.headline_counts(star, rejected).unpivot([], None, "metric", "value"),
         "age": panels.age_histogram(patients, today),
         "gender": panels.gender_distribution(patients),
         "specialty": reports.specialty_distribution(doctors),
-        "timeline": panels.appointment_timeline(view, minutes),
+        "timeline": panels.appointment_timeline(view, duration),
         "rejected": in_few_files(rejected),
         "doctor_names": panels.doctor_names(doctors),
         "date_bounds": panels.appointment_date_bounds(appointments),

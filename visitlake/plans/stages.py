@@ -4,16 +4,19 @@ Row counts and other figures are observed while a table is written, so they cost
 """
 
 import logging
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators import cleaning, ingest
 from visitlake.operators.frames import in_few_files
+from visitlake.operators.ingest import FeedFormat
 from visitlake.operators.profiling import is_given
-from visitlake.operators.star import build_star, summary_stats
-from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, Star
+from visitlake.operators.star import attach_visit_month, build_star, summary_stats
+from visitlake.schema import DATE_FIELDS, RECORD_FIELDS, VISIT_MONTH, Star
 from visitlake.session import run_together
 from visitlake.sources import storage
 from visitlake.sources.feed import read_feed
@@ -23,33 +26,54 @@ from visitlake.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def write_bronze(feed: str, lake: Lake, ingested_at: datetime | None = None) -> dict:
-    """Ingest a feed, quarantine its malformed lines, and report the missing values per column."""
-    lines = read_feed(lake.spark, feed)
-    records = ingest.add_audit_columns(ingest.feed_records(lines), ingested_at)
-    records = ingest.add_row_order(records, lines)
-    missing = {name: F.count_if(F.col(name).isNull()) for name in RECORD_FIELDS}
-    quarantine = lake.table("bronze", "malformed_lines")
-    writes = {
-        "records": partial(lake.table("bronze").replace, records, **missing),
-        "malformed_lines": partial(quarantine.replace, in_few_files(ingest.malformed_lines(lines))),
-    }
+def write_bronze(
+    feed: str,
+    lake: Lake,
+    ingested_at: datetime | None = None,
+    feed_format: FeedFormat = FeedFormat(),
+) -> dict:
+    """Ingest a feed, quarantine what cannot be used, and report the missing values per column."""
+    lines = read_feed(lake.spark, feed, feed_format.line_ending)
+    routed = ingest.add_audit_columns(ingest.route_lines(lines, feed_format), ingested_at)
+    routed = ingest.add_row_order(routed, lines)
+    is_record = F.col("outcome") == "records"
+    missing = {name: F.count_if(is_record & F.col(name).isNull()) for name in RECORD_FIELDS}
     with lake.rebuilding("bronze") as report:
-        written = run_together(lake.spark, writes)
+        written = lake.bronze.replace(routed, **missing)
         report["feed"] = storage.qualified(lake.spark, feed)
-        report["rows"] = {name: counts["rows"] for name, counts in written.items()}
-        report["missing_values"] = {name: written["records"][name] for name in missing}
+        report["feed_format"] = asdict(feed_format)
+        report["rows"] = {name: written[name] for name in lake.bronze.schemas}
+        report["missing_values"] = {name: written[name] for name in missing}
+    warn_of_headers(written["changed_headers"], lake.table("bronze", "changed_headers"), feed_format)
     return report
 
 
-def write_silver(bronze: Table, lake: Lake) -> dict:
+def format_of(lake: Lake) -> FeedFormat:
+    """Recall how a lake's feed was ingested, so that later stages and repairs read it alike."""
+    noted = lake.report("bronze") or lake.report("silver") or {}
+    return FeedFormat(**noted.get("feed_format", {}))
+
+
+def warn_of_headers(count: int, changed_headers: Table, feed_format: FeedFormat) -> None:
+    """Tell the operator what became of the files whose header is not as expected."""
+    if count:
+        fate = "were refused" if feed_format.by_header else "were read by position all the same"
+        log.warning("%d files have a changed header and %s: see %s", count, fate, changed_headers.path)
+
+
+def write_silver(bronze: Table | DataFrame, lake: Lake) -> dict:
     """Clean the bronze records, and report the unreadable dates and the duplicates removed."""
+    records = bronze.read() if isinstance(bronze, Table) else bronze
+    feed_format = format_of(lake)
     # All copies of a visit have the same parsed dates, so those given but not parsed are counted
     # without reading any text twice.
     given = sum(is_given(name).cast("int") for name in DATE_FIELDS)
     parsed = sum(F.col(name).isNotNull().cast("int") for name in DATE_FIELDS)
     silver = cleaning.build_silver(
-        bronze.read().withColumn("given", given), copies=F.count("*"), dates_given=F.sum("given")
+        records.withColumn("given", given),
+        feed_format.grammar,
+        copies=F.count("*"),
+        dates_given=F.sum("given"),
     )
     with lake.rebuilding("silver") as report:
         written = lake.table("silver").replace(
@@ -57,7 +81,7 @@ def write_silver(bronze: Table, lake: Lake) -> dict:
             duplicates_removed=F.sum(F.col("copies") - 1),
             unreadable_dates=F.sum(F.col("dates_given") - parsed * F.col("copies")),
         )
-        report.update(written, rows={"records": written["rows"]})
+        report.update(written, rows={"records": written["rows"]}, feed_format=asdict(feed_format))
     return report
 
 
@@ -79,9 +103,10 @@ def write_gold(silver: Table, lake: Lake, *, drop_rejects: bool = False) -> dict
     """Write the star and its summary. Nameless records are part of it, unless `drop_rejects`."""
     records = silver.read()
     star = build_star(records.dropna(subset=["patient_name"]) if drop_rejects else records)
-    # Files in order of the day let a date filter skip most of their pages, at no further shuffle.
+    # A folder per month, with files in order of the day, lets a date filter skip files and pages.
     dated = star.appointments.withColumn("visit_date", F.col("appointment_datetime").cast("date"))
-    star = star._replace(appointments=dated.sortWithinPartitions("visit_date"))
+    dated = attach_visit_month(dated).sortWithinPartitions(VISIT_MONTH, "visit_date")
+    star = star._replace(appointments=dated)
     targets = {name: lake.table("gold", name) for name in Star._fields}
     writes = {name: partial(targets[name].replace, rows) for name, rows in star._asdict().items()}
     with lake.rebuilding("gold") as report:

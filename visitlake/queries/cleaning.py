@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators import cleaning, profiling
+from visitlake.plans.repairs import reread_month_first
 from visitlake.plans.stages import write_silver
 from visitlake.schema import BRONZE, DATE_FIELDS
 from visitlake.scratch import scratch_folder
@@ -18,6 +19,14 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table("silver").read()
 
 
+def month_first_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save silver, repair the dates of files written month first, and list what that changed."""
+    bronze = Dataset(spark, data_dir).table("bronze_records")
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    write_silver(bronze, lake)
+    return reread_month_first(bronze, lake)
+
+
 def parse_mixed_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every record's birth date and visit time, day first, repairing impossible days."""
     parsed = cleaning.parse_mixed_datetimes(_bronze(spark, data_dir))

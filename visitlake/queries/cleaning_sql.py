@@ -96,6 +96,34 @@ LEFT JOIN numeric_dates USING (raw)
 GROUP BY source_file
 """
 
+
+def _read_month_first(date: str) -> str:
+    exchanged = f"try_strptime(strftime({date}.moment, '%Y-%m-%d %H:%M:%S'), '%Y-%d-%m %H:%M:%S')"
+    return f"""if(likely_month_first AND {date}.all_numeric AND NOT {date}.year_first
+        AND day({date}.moment) <= 12, {exchanged}, {date}.moment)"""
+
+
+MONTH_FIRST_BACKFILL = f"""
+WITH {CLEANING_STEPS},
+reread AS (
+    SELECT row_order, b.source_file, c.patient_name, row_order = kept_row_order AS was_kept,
+        {_read_month_first("born")} AS new_birth, {_read_month_first("visit")} AS new_visit,
+        new_birth IS DISTINCT FROM born.moment OR new_visit IS DISTINCT FROM visit.moment AS moved,
+        if(b.patient_name NOT IN {MISSING}, {stripped("b.patient_name")}, NULL) AS entered
+    FROM bronze_records AS b JOIN ({DATE_ORDER_BY_FILE}) USING (source_file)
+    JOIN cleaned AS c USING (row_order)
+    LEFT JOIN dates AS born ON born.raw = b.date_of_birth
+    LEFT JOIN dates AS visit ON visit.raw = b.appointment_datetime
+)
+SELECT row_order, source_file, patient_name, new_birth AS date_of_birth,
+    new_visit AS appointment_datetime,
+    CASE WHEN NOT is_kept THEN 'removed' WHEN NOT was_kept THEN 'restored'
+        WHEN moved THEN 'redated' ELSE 'unchanged' END AS change
+FROM (SELECT *, row_order = min(row_order) OVER (PARTITION BY entered, new_birth, new_visit)
+    AS is_kept FROM reread)
+WHERE was_kept OR is_kept
+"""
+
 _DIFFERENCES = ", ".join(
     f"CASE WHEN dropped.{name} IS DISTINCT FROM kept.{name} THEN '{name}' END"
     for name in RECORD_FIELDS

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlake.operators import cleaning, identity
-from visitlake.plans import exports
+from visitlake.operators.star import join_patients
+from visitlake.plans import exports, repairs
+from visitlake.schema import APPOINTMENTS, PATIENT_FIELDS
 from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
 
@@ -22,6 +24,15 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_person_map(patients, scratch_folder(spark, "export"))
 
 
+def patient_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star with one patient per person, and return its visits with their patients."""
+    star = Dataset(spark, data_dir).star()
+    merged = repairs.consolidate_patients(star, scratch_folder(spark, "star"))
+    return join_patients(merged.appointments, merged.patients, "left").select(
+        *APPOINTMENTS.columns, *PATIENT_FIELDS, "former_patient_id", "record_count"
+    )
+
+
 def rejected_record_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest who each nameless record may be, from its birth date and its doctor's patients."""
     data = Dataset(spark, data_dir)

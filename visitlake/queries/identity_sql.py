@@ -56,13 +56,37 @@ FROM silver_records LEFT JOIN candidates USING (date_of_birth, doctor_name)
 WHERE patient_name IS NULL GROUP BY row_order
 """
 
+PATIENT_CONSOLIDATION = f"""
+WITH ranked AS (
+    SELECT patient_id, person_id, count(appointment_id) AS visits
+    FROM ({PATIENT_IDENTITY_CLUSTERS}) LEFT JOIN appointments USING (patient_id) GROUP BY ALL
+),
+kept_keys AS (
+    SELECT patient_id,
+        first(patient_id) OVER (PARTITION BY person_id ORDER BY visits DESC, patient_id) AS kept_id
+    FROM ranked
+),
+attributes AS (
+    SELECT patient_id AS kept_id, patient_name, date_of_birth, gender FROM patients
+    QUALIFY row_number() OVER (PARTITION BY patient_id
+        ORDER BY gender NULLS LAST, patient_name NULLS LAST, date_of_birth NULLS LAST) = 1
+)
+SELECT appointment_id, coalesce(kept_id, a.patient_id) AS patient_id, doctor_id,
+    appointment_datetime, location, reason, notes, follow_up, patient_name, date_of_birth, gender,
+    a.patient_id AS former_patient_id, count(*) OVER same_visit AS record_count
+FROM appointments AS a LEFT JOIN kept_keys USING (patient_id) LEFT JOIN attributes USING (kept_id)
+WINDOW same_visit AS
+    (PARTITION BY kept_id, appointment_datetime, if(kept_id IS NULL, appointment_id, NULL))
+QUALIFY appointment_id = min(appointment_id) OVER same_visit
+"""
+
 LEGACY_KEY_CROSSWALK = f"""
 WITH {CLEANING_STEPS},
 both_readings AS (
     SELECT c.patient_name, c.date_of_birth, CASE
         WHEN impossible AND raw NOT IN
             ('30 Feb 1980', '29 Feb 1993', '31/04/2000', '31-04-2021 10:00 AM') THEN NULL
-        WHEN year_first AND all_numeric AND day(moment) <= 12
+        WHEN year_first AND regexp_full_match(second_part, '[0-9]+') AND day(moment) <= 12
             THEN try_strptime(strftime(moment, '%Y-%m-%d %H:%M:%S'), '%Y-%d-%m %H:%M:%S')
         ELSE moment END AS legacy_date_of_birth
     FROM cleaned AS c JOIN bronze_records AS b USING (row_order) JOIN dates ON raw = b.date_of_birth

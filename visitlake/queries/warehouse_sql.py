@@ -54,6 +54,22 @@ LEFT JOIN loaded_patients USING (patient_id) LEFT JOIN loaded_doctors USING (doc
 
 ETL_FULL_RUN = f"WITH {LOAD_STEPS} {_READ_BACK}"
 
+FEED_LINE_LINEAGE = f"""
+WITH {LOAD_STEPS},
+numbered AS (
+    SELECT row_order AS kept_row_order, row_number() OVER (ORDER BY row_order) AS appointment_id
+    FROM silver
+)
+SELECT g.source_file, line_no,
+    CASE WHEN status IN ('header', 'blank') THEN status WHEN row_order IS NULL THEN 'malformed'
+        WHEN row_order <> kept_row_order THEN 'duplicate'
+        WHEN appointment_id IN (SELECT appointment_id FROM loaded_appointments) THEN 'loaded'
+        ELSE 'set_aside' END AS outcome,
+    appointment_id, (row_order = kept_row_order AND c.patient_name IS NULL) IS TRUE AS rejected
+FROM graded AS g LEFT JOIN bronze USING (source_file, line_no)
+LEFT JOIN cleaned AS c USING (row_order) LEFT JOIN numbered USING (kept_row_order)
+"""
+
 WAREHOUSE_FULL_REFRESH = f"WITH {_SCREENING_STEPS} {_READ_BACK}"
 
 DATABASE_FULL_REFRESH = f"WITH {_SCREENING_STEPS} SELECT * FROM loaded_appointments"

@@ -66,9 +66,10 @@ _LINE = {"source_file": TEXT, "line_no": BIGINT}
 
 FEED_LINES = schema_of(**_LINE, line_text=TEXT)
 MALFORMED_LINES = schema_of(**_LINE, line_text=TEXT, problem=TEXT, field_count=INT)
+CHANGED_HEADERS = schema_of(source_file=TEXT, line_text=TEXT, lacks=TEXT)
 INGESTED = schema_of(**_LINE, **_RAW, ingestion_date=WALL_CLOCK)
 BRONZE = schema_of(row_order=BIGINT, **_RAW, **_AUDIT)
-BRONZE_WITH_LINES = schema_of(row_order=BIGINT, **_RAW, **_AUDIT, line_no=BIGINT)
+BRONZE_WITH_LINES = schema_of(row_order=BIGINT, **_RAW, **_AUDIT, line_no=BIGINT, line_count=INT)
 SILVER = schema_of(row_order=BIGINT, **_TYPED, **_AUDIT)
 SUMMARY_STATS = schema_of(
     total_patients=BIGINT,
@@ -130,8 +131,13 @@ STAR_TABLES = (PATIENTS, DOCTORS, APPOINTMENTS)
 # Booking systems may add the booked length of each visit; the warehouse does not store it.
 BOOKED_APPOINTMENTS = extended(APPOINTMENTS.schema, duration_minutes=INT)
 
-# Gold stores the day beside the time: Spark can skip Parquet pages by a date, not by a wall clock.
-GOLD_APPOINTMENTS = extended(APPOINTMENTS.schema, visit_date=DateType())
+# Stored appointments are partitioned by this column, so a date filter or a delivery opens only the
+# files of its own months.
+VISIT_MONTH = "visit_month"
+MONTHLY_APPOINTMENTS = extended(APPOINTMENTS.schema, visit_month=INT)
+
+# Gold stores the day as well: Spark can skip Parquet pages by a date, but not by a wall clock.
+GOLD_APPOINTMENTS = extended(APPOINTMENTS.schema, visit_date=DateType(), visit_month=INT)
 
 
 class Star(NamedTuple):

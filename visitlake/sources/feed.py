@@ -12,7 +12,7 @@ from visitlake.sources import storage
 from visitlake.sources.tables import Table
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
     """Read a feed's lines, or raise FileNotFoundError.
 
     `path` is a CSV file or a folder of them. If it ends in .parquet, it is a table into which the
@@ -22,7 +22,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         return Table(spark, path, FEED_LINES).read()
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no feed at {path}")
-    return number_lines(locate_lines(spark.read.text(path, recursiveFileLookup=True), path))
+    text = spark.read.text(path, lineSep=line_ending, recursiveFileLookup=True)
+    return number_lines(locate_lines(text, path))
 
 
 def is_packed(path: str) -> bool:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,14 +12,18 @@ from pyspark.sql import SparkSession
 from visitlake import schema
 from visitlake.schema import Star
 from visitlake.sources import storage
-from visitlake.sources.tables import Table
+from visitlake.sources.tables import RoutedTables, Table
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
 
 LAYER_TABLES = {
-    "bronze": {"records": schema.BRONZE_WITH_LINES, "malformed_lines": schema.MALFORMED_LINES},
+    "bronze": {
+        "records": schema.BRONZE_WITH_LINES,
+        "malformed_lines": schema.MALFORMED_LINES,
+        "changed_headers": schema.CHANGED_HEADERS,
+    },
     "silver": {"records": schema.SILVER},
     "rejected": {"records": schema.SILVER},
     "gold": {
@@ -33,6 +38,11 @@ LAYER_TABLES = {
 BUILT_FROM = {"silver": "bronze", "rejected": "silver", "gold": "silver", "warehouse": "gold"}
 
 
+def _read_mark(spark: SparkSession, marker: str) -> dict:
+    """Read a layer's mark: its `run` once it is started, and its whole report once it is complete."""
+    return json.loads(storage.read_marker(spark, marker) or "{}")
+
+
 @dataclass(frozen=True)
 class _LayerTable(Table):
     """A table that only counts as present once its whole layer is complete."""
@@ -40,12 +50,15 @@ class _LayerTable(Table):
     marker: str = ""
 
     def exists(self) -> bool:
-        return bool(storage.read_marker(self.spark, self.marker)) and super().exists()
+        return "format" in _read_mark(self.spark, self.marker) and super().exists()
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables `<root>/<layer>/<table>`, as Parquet or as CSV."""
+    """The tables `<root>/<layer>/<table>`, as Parquet or as CSV.
+
+    Those of bronze are written in one pass, as `<root>/bronze/lines/outcome=<table>`.
+    """
 
     spark: SparkSession
     root: str
@@ -63,8 +76,16 @@ class Lake:
 
     def table(self, layer: str, name: str = "records") -> Table:
         """Describe one table. Reading it fails unless its layer is complete."""
-        path, declared = f"{self.root}/{layer}/{name}", LAYER_TABLES[layer][name]
-        return _LayerTable(self.spark, path, declared, self.file_format, self._marker(layer))
+        declared, marker = LAYER_TABLES[layer][name], self._marker(layer)
+        path = self.bronze.table(name).path if layer == "bronze" else f"{self.root}/{layer}/{name}"
+        partition = schema.VISIT_MONTH if schema.VISIT_MONTH in declared.names else None
+        return _LayerTable(self.spark, path, declared, self.file_format, partition, marker)
+
+    @property
+    def bronze(self) -> RoutedTables:
+        """The tables of the bronze layer together, for writing them."""
+        path = f"{self.root}/bronze/lines"
+        return RoutedTables(self.spark, path, LAYER_TABLES["bronze"], self.file_format)
 
     def star(self) -> Star:
         """Read the gold star, or raise FileNotFoundError."""
@@ -72,31 +93,41 @@ class Lake:
 
     def report(self, layer: str) -> dict | None:
         """Give what was noted when a layer was completed, or None if it is not there whole."""
-        report = json.loads(storage.read_marker(self.spark, self._marker(layer)) or "{}")
+        report = self._mark(layer)
         if report.get("format") != self.file_format:
             return None
         paths = (self.table(layer, name).path for name in LAYER_TABLES[layer])
         return report if all(storage.exists(self.spark, path) for path in paths) else None
 
+    def current_report(self, layer: str) -> dict | None:
+        """Give a layer's `report`, unless a layer before it has been started anew since."""
+        return self.report(layer) if self._is_current(layer) else None
+
     @contextmanager
     def rebuilding(self, layer: str) -> Iterator[dict]:
-        """Mark a layer, and all that were built from it, as incomplete while it is rewritten.
+        """Mark a layer as incomplete while it is rewritten.
 
-        Yields the layer's report to fill in. It is logged and saved as the mark of completion if
-        the block ends without an error.
+        The layers built from it stay readable, but are no longer current. Yields the layer's report
+        to fill in. It is logged and saved as the mark of completion if the block ends without an
+        error.
         """
-        self._invalidate(layer)
-        report: dict = {"format": self.file_format}
+        run = {"run": uuid.uuid4().hex}
+        source = self._mark(BUILT_FROM[layer]).get("run") if layer in BUILT_FROM else None
+        storage.write_marker(self.spark, self._marker(layer), json.dumps(run))
+        report = {**run, "built_from": source, "format": self.file_format}
         yield report
         storage.write_marker(self.spark, self._marker(layer), json.dumps(report))
         log.info("Completed %s: %s", layer, report)
 
-    def _invalidate(self, layer: str) -> None:
-        for dependant, upstream in BUILT_FROM.items():
-            if upstream == layer:
-                self._invalidate(dependant)
-        if storage.exists(self.spark, self._marker(layer)):
-            storage.write_marker(self.spark, self._marker(layer), "")
+    def _is_current(self, layer: str) -> bool:
+        upstream = BUILT_FROM.get(layer)
+        if upstream is None or not storage.exists(self.spark, self._marker(upstream)):
+            return True
+        same_run = self._mark(layer).get("built_from") == self._mark(upstream).get("run", "torn")
+        return same_run and self._is_current(upstream)
+
+    def _mark(self, layer: str) -> dict:
+        return _read_mark(self.spark, self._marker(layer))
 
     def _marker(self, layer: str) -> str:
         return f"{self.root}/{layer}/_COMPLETE"

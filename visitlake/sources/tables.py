@@ -1,7 +1,7 @@
 """Folders of plain files used as tables, each with a write that is safe to repeat after a crash."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitlake.schema import BIGINT, extended, require_columns
+from visitlake.schema import BIGINT, TEXT, extended, require_columns
+from visitlake.scratch import scratch_folder
 from visitlake.sources import storage
 from visitlake.sources.csv_files import read_csv, write_csv
 
 BATCH = "batch"
+OUTCOME = "outcome"
 
 # Readers go by Spark's _SUCCESS file, so it is asked for even where a cluster has turned it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -27,12 +29,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet or CSV table with a declared schema, which is replaced as a whole."""
+    """A Parquet or CSV table with a declared schema, which is replaced as a whole.
+
+    As Parquet, it has a folder for each value of the `partition` column, if one is named.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "parquet"
+    partition: str | None = None
 
     def exists(self) -> bool:
         """Tell whether there is anything to read."""
@@ -45,7 +51,7 @@ class Table:
         """
         if not self.exists():
             raise FileNotFoundError(f"The table at {self.path} is missing or incomplete")
-        if verify and self.file_format == "parquet":
+        if verify and self.file_format == "parquet" and not self._is_empty_folder():
             require_columns(self.path, self.spark.read.parquet(self.path).schema, self.schema)
         return self.scan()
 
@@ -63,10 +69,48 @@ class Table:
         if self.file_format == "csv":
             write_csv(rows, self.path)
         else:
-            storage.require_replaceable(self.spark, self.path)
-            rows.write.options(**_MARK_SUCCESS).parquet(self.path, mode="overwrite")
+            storage.require_replaceable(self.spark, self.path, self.partition)
+            writer = rows.write.options(**_MARK_SUCCESS, partitionOverwriteMode="static")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
         return seen.get
 
+    def _is_empty_folder(self) -> bool:
+        spark, path = self.spark, self.path
+        return storage.is_folder(spark, path) and not storage.glob(spark, f"{path}/*")
+
+
+@dataclass(frozen=True)
+class RoutedTables:
+    """Tables that one pass fills together, each row going to the one that its `outcome` names."""
+
+    spark: SparkSession
+    path: str
+    schemas: Mapping[str, StructType]
+    file_format: str = "parquet"
+
+    def table(self, outcome: str) -> Table:
+        """Describe one of the tables."""
+        path = f"{self.path}/{OUTCOME}={outcome}"
+        return Table(self.spark, path, self.schemas[outcome], self.file_format)
+
+    def replace(self, rows: DataFrame, **measures: Column) -> dict[str, int]:
+        """Write rows that have the columns of all tables; return each one's size and `measures`."""
+        columns = {column.name: column for schema in self.schemas.values() for column in schema}
+        combined = extended(StructType(list(columns.values())), **{OUTCOME: TEXT})
+        belongs = {outcome: F.col(OUTCOME) == outcome for outcome in self.schemas}
+        sizes = {outcome: F.count_if(condition) for outcome, condition in belongs.items()}
+        # Parquet readers pass over the other tables' columns. CSV files must not have them.
+        direct = self.file_format == "parquet"
+        path = self.path if direct else scratch_folder(self.spark, "routed")
+        whole = Table(self.spark, path, combined, partition=OUTCOME)
+        written = whole.replace(rows, **sizes, **measures)
+        for outcome, condition in belongs.items():
+            if direct:
+                storage.make_folder(self.spark, self.table(outcome).path)
+            else:
+                self.table(outcome).replace(whole.scan().where(condition))
+        return written
+
 
 def save(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace a table by a result, and return that result as read back."""
@@ -136,6 +180,11 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
+    partition: str | None = None
+
+    def has(self, number: int) -> bool:
+        """Tell whether a batch is committed, without listing the others."""
+        return storage.exists(self.spark, f"{self.batch(number).path}/_SUCCESS")
 
     def batches(self) -> list[int]:
         """List the numbers of the committed batches, in ascending order."""
@@ -144,15 +193,16 @@ class BatchTable:
 
     def batch(self, number: int) -> Table:
         """Describe one batch."""
-        return Table(self.spark, f"{self.path}/{BATCH}={number}", self.schema)
+        path = f"{self.path}/{BATCH}={number}"
+        return Table(self.spark, path, self.schema, partition=self.partition)
 
     def write(self, rows: DataFrame, number: int) -> int:
         """Write one batch and return its number of rows."""
         return self.batch(number).replace(rows)["rows"]
 
-    def append(self, rows: DataFrame) -> int:
-        """Write the batch after the last committed one and return its number of rows."""
-        return self.write(rows, max(self.batches(), default=-1) + 1)
+    def next_number(self) -> int:
+        """Give the number after that of the last committed batch."""
+        return max(self.batches(), default=-1) + 1
 
     def read(self) -> DataFrame:
         """Read all committed batches."""
@@ -160,9 +210,12 @@ class BatchTable:
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         """Read the committed batches, or those below `before`, with their number as `batch`."""
-        numbers = [number for number in self.batches() if before is None or number < before]
+        return self.read_batches([n for n in self.batches() if before is None or n < before])
+
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
+        """Read some committed batches, with their number as `batch`."""
         schema = extended(self.schema, **{BATCH: BIGINT})
         if not numbers:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self.batch(number).path for number in numbers))
+        return reader.parquet(*(self.batch(number).path for number in numbers)).select(schema.names)

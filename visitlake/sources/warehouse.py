@@ -22,11 +22,14 @@ from visitlake.schema import (
 from visitlake.scratch import scratch_folder
 from visitlake.session import run_together
 from visitlake.sources import storage
-from visitlake.sources.tables import Releases, Table
+from visitlake.sources.tables import OUTCOME, Releases, RoutedTables, Table
 
 # Spark reads a VARCHAR(n) column as a string, and keeps its declared type under this key.
 _VARCHAR_TAG = "__CHAR_VARCHAR_TYPE_STRING"
 
+# The catalog cannot hold constraints, so a table notes its keys under these properties.
+_KEY_PROPERTIES = {"primary": "visitlake.primary_key", "foreign": "visitlake.foreign_keys"}
+
 _LISTING = schema_of(
     table_name=TEXT, position=INT, column_name=TEXT, data_type=TEXT, is_nullable=FLAG, key_kind=TEXT
 )
@@ -64,12 +67,13 @@ class Warehouse:
         release = self._releases.latest()
         folder = self._releases.folder(release)
         for spec in STAR_TABLES:
-            table, path = self._table(spec), f"{folder}/{spec.name}"
+            table, path = self._table(spec), self._files(folder, spec).table("loaded").path
             declared = _declared_columns(spec)
             if not self.spark.catalog.tableExists(table):
                 storage.make_folder(self.spark, path)
                 columns = ", ".join(f"{name} {kind}" for name, kind in declared)
-                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {_location(path)}")
+                details = f"USING parquet {_location(path)} {_key_properties(spec)}"
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) {details}")
                 continue
             actual, location = self._actual_columns(spec), self._actual_location(spec)
             if actual != declared:
@@ -81,26 +85,40 @@ class Warehouse:
             self.spark.catalog.refreshTable(table)
 
     def describe(self) -> DataFrame:
-        """List the columns that the catalog holds, with the keys that loads enforce on them."""
-        listing = [
-            (spec.name, position, name, kind, name != spec.primary_key, _key_kind(spec, name))
-            for spec in STAR_TABLES
-            for position, (name, kind) in enumerate(self._actual_columns(spec), start=1)
-        ]
+        """List the columns and keys that the catalog holds."""
+        listing = []
+        for spec in STAR_TABLES:
+            keys = self._actual_keys(spec)
+            for position, (name, kind) in enumerate(self._actual_columns(spec), start=1):
+                key = keys.get(name)
+                listing.append((spec.name, position, name, kind, key != "primary", key))
         sql_name = F.replace("data_type", F.lit("timestamp_ntz"), F.lit("datetime"))
         return small_table(self.spark, listing, _LISTING).withColumn("data_type", sql_name)
 
-    def publish(self, star: Star) -> dict[str, int]:
-        """Replace the content of all three tables by a validated star; return the row counts."""
+    def publish(self, star: Star) -> dict[str, dict[str, int]]:
+        """Replace the content of all three tables by a validated star, reading each table once.
+
+        A row with a `problem` goes to its table's quarantine instead, which is part of the release.
+        Returns the numbers of `rows` loaded and `set_aside`, by table.
+        """
+
+        def routed(rows: DataFrame) -> DataFrame:
+            problem = F.col("problem") if "problem" in rows.columns else F.lit(None).cast(TEXT)
+            outcome = F.when(problem.isNull(), "loaded").otherwise("set_aside")
+            return rows.withColumns({"problem": problem, OUTCOME: outcome})
+
         self.create_tables()
         with self._releases.publishing() as folder:
             writes = {
-                spec.name: partial(self._files(folder, spec).replace, rows)
+                spec.name: partial(self._files(folder, spec).replace, routed(rows))
                 for spec, rows in star.tables()
             }
             written = run_together(self.spark, writes)
         self.create_tables()
-        return {name: counts["rows"] for name, counts in written.items()}
+        return {
+            "rows": {name: counts["loaded"] for name, counts in written.items()},
+            "set_aside": {name: counts["set_aside"] for name, counts in written.items()},
+        }
 
     def star(self) -> Star:
         """Read the published tables."""
@@ -109,19 +127,20 @@ class Warehouse:
     def star_from_files(self) -> Star:
         """Read and verify the published tables without creating anything in the catalog."""
         folder = self._releases.folder(self._releases.latest())
-        return Star(*(self._files(folder, spec).read(verify=True) for spec in STAR_TABLES))
+        tables = (self._files(folder, spec).table("loaded") for spec in STAR_TABLES)
+        return Star(*(table.read(verify=True) for table in tables))
 
     def set_aside(self, spec: TableSpec) -> Table:
         """Describe the quarantine of one table: the rows last kept out, with their `problem`."""
-        path = f"{self.root}/set_aside/{spec.name}"
-        return Table(self.spark, path, extended(spec.schema, problem=TEXT))
+        return self._files(self._releases.folder(self._releases.latest()), spec).table("set_aside")
 
     @property
     def _releases(self) -> Releases:
         return Releases(self.spark, storage.qualified(self.spark, self.root))
 
-    def _files(self, folder: str, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{folder}/{spec.name}", spec.schema)
+    def _files(self, folder: str, spec: TableSpec) -> RoutedTables:
+        schemas = {"loaded": spec.schema, "set_aside": extended(spec.schema, problem=TEXT)}
+        return RoutedTables(self.spark, f"{folder}/{spec.name}", schemas)
 
     def _table(self, spec: TableSpec) -> str:
         return f"`{self.name}`.{spec.name}"
@@ -132,6 +151,11 @@ class Warehouse:
             for column in self.spark.table(self._table(spec)).schema
         ]
 
+    def _actual_keys(self, spec: TableSpec) -> dict[str, str]:
+        noted = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._table(spec)}").collect())
+        listed = {kind: noted.get(name, "").split() for kind, name in _KEY_PROPERTIES.items()}
+        return {column: kind for kind, columns in listed.items() for column in columns}
+
     def _actual_location(self, spec: TableSpec) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._table(spec)}").collect()
         return {row.col_name: row.data_type for row in described}.get("Location", "")
@@ -147,7 +171,7 @@ def _declared_columns(spec: TableSpec) -> list[tuple[str, str]]:
     return [(c.name, limited.get(c.name, c.dataType.simpleString())) for c in spec.schema]
 
 
-def _key_kind(spec: TableSpec, column: str) -> str | None:
-    if column == spec.primary_key:
-        return "primary"
-    return "foreign" if column in spec.foreign_keys else None
+def _key_properties(spec: TableSpec) -> str:
+    keys = {"primary": spec.primary_key, "foreign": " ".join(spec.foreign_keys)}
+    settings = (f"'{_KEY_PROPERTIES[kind]}' = '{columns}'" for kind, columns in keys.items())
+    return f"TBLPROPERTIES ({', '.join(settings)})"

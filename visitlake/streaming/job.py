@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from visitlake.scratch import Staging
 from visitlake.sources import storage
 
 
@@ -25,6 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._staging = Staging(spark)
 
     def watch(self, folder: str, max_files: int | None = None) -> DataFrame:
         """Stream the Parquet files that land in a folder, with the job's declared schema."""
@@ -54,7 +56,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_in_staging)
             .trigger(**trigger)
             .start()
         )
@@ -62,3 +64,7 @@ class StreamJob(ABC):
     def catch_up(self, folder: str, max_files: int | None = None) -> None:
         """Process the files that have landed in a folder since the last run, then stop."""
         self.start(self.watch(folder, max_files)).awaitTermination()
+
+    def _apply_in_staging(self, batch: DataFrame, number: int) -> None:
+        with self._staging.reused():
+            self.apply_batch(batch, number)

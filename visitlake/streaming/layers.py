@@ -2,24 +2,31 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake import schema
+from visitlake.functions import wall_clock
 from visitlake.operators import cleaning, ingest, merging
 from visitlake.operators.frames import first_per_key, in_few_files
+from visitlake.operators.ingest import FeedFormat
 from visitlake.operators.skew import lookup
 from visitlake.operators.star import attach_doctor_key, attach_patient_key
-from visitlake.schema import BIGINT, DATE_FIELDS, TEXT, VISIT_KEY, Star, extended
+from visitlake.plans.stages import warn_of_headers
+from visitlake.schema import BIGINT, DATE_FIELDS, TEXT, VISIT_KEY, VISIT_MONTH, Star, extended
+from visitlake.scratch import materialize
 from visitlake.session import run_together
-from visitlake.sources import feed
+from visitlake.sources import feed, storage
 from visitlake.sources.tables import BatchTable
 from visitlake.streaming.job import StreamJob, stream_reader
-from visitlake.streaming.upsert import UpsertTable
+from visitlake.streaming.upsert import PART, UpsertTable
 
 _CAME_EARLIER = "new.row_order < old.row_order"
-# Each bronze batch numbers its records within a range of this size.
-_LINES_PER_BATCH = 10**12
+_PATIENT_PARTS = 32
+
+
+def _visit_month() -> Column:
+    return wall_clock.month_key(F.col("appointment_datetime"))
 
 
 def _require_row_order(stream: DataFrame) -> DataFrame:
@@ -29,52 +36,69 @@ def _require_row_order(stream: DataFrame) -> DataFrame:
 
 
 class BronzeStream(StreamJob):
-    """Ingests each delivered file once, appending to `records` and to `malformed_lines`.
+    """Ingests each delivered file once, into `records`, `malformed_lines` and `changed_headers`.
 
     `row_order` follows the batch, then the file and the line, so `records` can feed SilverStream.
     """
 
     input_schema = schema.FEED_LINES
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, feed_format: FeedFormat = FeedFormat()
+    ) -> None:
         super().__init__(spark, root)
+        self.feed_format = feed_format
         self.records = BatchTable(spark, f"{root}/records", schema.BRONZE_WITH_LINES)
         self.malformed_lines = BatchTable(spark, f"{root}/malformed_lines", schema.MALFORMED_LINES)
+        self.changed_headers = BatchTable(spark, f"{root}/changed_headers", schema.CHANGED_HEADERS)
 
     def watch(self, folder: str, max_files: int | None = None) -> DataFrame:
         """Stream CSV files or, from a folder named *.parquet, packed tables of their lines."""
         if feed.is_packed(folder):
             return super().watch(folder, max_files)
-        return feed.locate_lines(stream_reader(self.spark, max_files).text(folder), folder)
+        reader = stream_reader(self.spark, max_files)
+        return feed.locate_lines(reader.text(folder, lineSep=self.feed_format.line_ending), folder)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        lines = batch if "line_no" in batch.columns else feed.number_lines(batch)
-        records = ingest.add_audit_columns(ingest.feed_records(lines))
-        records = ingest.add_row_order(records, lines, after=number * _LINES_PER_BATCH)
-        malformed = in_few_files(ingest.malformed_lines(lines))
-        writes = {
-            table.path: partial(table.write, rows, number)
-            for table, rows in ((self.records, records), (self.malformed_lines, malformed))
-            if number not in table.batches()
-        }
-        run_together(batch.sparkSession, writes)
+        after = int(storage.read_marker(self.spark, self._last_order(number - 1))) if number else 0
+        if not self.records.has(number):
+            lines = batch if "line_no" in batch.columns else feed.number_lines(batch)
+            routed = ingest.add_audit_columns(ingest.route_lines(lines, self.feed_format))
+            routed = materialize(ingest.add_row_order(routed, lines, after=after))
+
+            def rows_for(table: str) -> DataFrame:
+                return routed.where(F.col("outcome") == table)
+
+            self.malformed_lines.write(in_few_files(rows_for("malformed_lines")), number)
+            changed = self.changed_headers.write(in_few_files(rows_for("changed_headers")), number)
+            warn_of_headers(changed, self.changed_headers.batch(number), self.feed_format)
+            self.records.write(rows_for("records"), number)
+        last = max(after, merging.highest_id(self.records.batch(number).read(), "row_order"))
+        storage.write_marker(self.spark, self._last_order(number), str(last))
 
     def read(self) -> DataFrame:
         return self.records.read()
 
+    def _last_order(self, number: int) -> str:
+        """Locate the note of the last `row_order` up to a batch. A retry needs the previous one."""
+        return f"{self.root}/last_row_order/{'odd' if number % 2 else 'even'}"
+
 
 class SilverStream(StreamJob):
     """Keeps the first record of every visit in `records`, and the nameless ones in `rejected`."""
 
     input_schema = schema.BRONZE
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, feed_format: FeedFormat = FeedFormat()
+    ) -> None:
         super().__init__(spark, root)
+        self._grammar = feed_format.grammar
         # Blank and absent names both end up null but are different keys, so the key is stored too.
         layout = (
             extended(schema.SILVER, name_as_entered=TEXT),
             ["name_as_entered", *DATE_FIELDS],
-            "appointment_datetime",
+            _visit_month(),
         )
         self._records = UpsertTable(spark, f"{root}/records", *layout)
         self._rejected = UpsertTable(spark, f"{root}/rejected", *layout)
@@ -83,12 +107,12 @@ class SilverStream(StreamJob):
         return _require_row_order(stream)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        cleaned = cleaning.build_silver(batch, name_as_entered=F.first("patient_name"))
+        as_entered = F.first("patient_name")
+        cleaned = cleaning.build_silver(batch, self._grammar, name_as_entered=as_entered)
         self._records.upsert(cleaned, number, update_when=F.expr(_CAME_EARLIER))
         # The key decides whether a record is nameless, so the same changes apply to the rejects.
-        if number not in self._rejected.changes.batches():
-            changes = self._records.changes.batch(number).read()
-            self._rejected.changes.write(in_few_files(cleaning.rejected_records(changes)), number)
+        changes = self._records.changes.batch(number).read()
+        self._rejected.log(in_few_files(cleaning.rejected_records(changes)), number)
 
     def read(self) -> DataFrame:
         return self._records.read().select(schema.SILVER.names)
@@ -111,23 +135,27 @@ class StarStream(StreamJob):
         super().__init__(spark, root)
         people = extended(schema.PATIENTS.schema, gender_order=BIGINT)
         visits = extended(schema.APPOINTMENTS.schema[1:], row_order=BIGINT)
-        self.patients = UpsertTable(
-            spark, f"{root}/patients", people, ["patient_id"], "date_of_birth"
-        )
-        self.doctors = BatchTable(spark, f"{root}/doctors", schema.DOCTORS.schema)
-        self.appointments = UpsertTable(
-            spark, f"{root}/appointments", visits, VISIT_KEY, "appointment_datetime"
-        )
+        by_key = F.pmod(F.hash("patient_id"), F.lit(_PATIENT_PARTS))
+
+        def table(name: str, *layout) -> UpsertTable:
+            return UpsertTable(spark, f"{root}/{name}", *layout)
+
+        self.patients = table("patients", people, ["patient_id"], by_key)
+        self.doctors = table("doctors", schema.DOCTORS.schema, ["doctor_id"], F.lit(0))
+        self.appointments = table("appointments", visits, VISIT_KEY, _visit_month())
+        self._rejected = table("rejected", schema.SILVER, ["row_order"], _visit_month())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _require_row_order(stream)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        parents = {
+        nameless = in_few_files(cleaning.rejected_records(batch))
+        first = {
             "patients": partial(self._upsert_patients, batch, number),
             "doctors": partial(self._add_doctors, batch, number),
+            "rejected": partial(self._rejected.log, nameless, number),
         }
-        run_together(batch.sparkSession, parents)
+        run_together(batch.sparkSession, first)
         visits = first_per_key(attach_patient_key(batch), VISIT_KEY, "row_order")
         keyed = attach_doctor_key(visits, self.doctors.read())
         self.appointments.upsert(keyed, number, update_when=F.expr(_CAME_EARLIER))
@@ -141,9 +169,14 @@ class StarStream(StreamJob):
 
     def star(self) -> Star:
         """Read the three tables for the batch reports, with `row_order` as `appointment_id`."""
-        visits = self.appointments.read().withColumnRenamed("row_order", "appointment_id")
+        renamed = {"row_order": "appointment_id", PART: VISIT_MONTH}
+        visits = self.appointments.read(with_part=True).withColumnsRenamed(renamed)
         people = self.patients.read().select(schema.PATIENTS.columns)
-        return Star(people, self.doctors.read(), visits.select(schema.APPOINTMENTS.columns))
+        return Star(people, self.doctors.read(), visits.select(schema.MONTHLY_APPOINTMENTS.names))
+
+    def read_rejected(self) -> DataFrame:
+        """Read the nameless records that have arrived."""
+        return self._rejected.read()
 
     def _upsert_patients(self, batch: DataFrame, number: int) -> None:
         new, old = F.col("new.gender_order"), F.col("old.gender_order")
@@ -151,5 +184,5 @@ class StarStream(StreamJob):
         self.patients.upsert(merging.delivered_patients(batch), number, update_when=later_gender)
 
     def _add_doctors(self, batch: DataFrame, number: int) -> None:
-        if number not in self.doctors.batches():
-            self.doctors.write(merging.new_doctors(self.doctors.read(), batch), number)
+        if not self.doctors.changes.has(number):
+            self.doctors.log(merging.new_doctors(self.doctors.read(), batch), number)

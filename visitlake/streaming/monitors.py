@@ -62,9 +62,8 @@ class HourlyLoadStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, late_after_hours: int = 168) -> None:
         super().__init__(spark, root)
         self._late_after_hours = late_after_hours
-        self._counts = UpsertTable(
-            spark, f"{root}/counts", _HOURLY_LOAD, ["location", "window_start"], "window_start"
-        )
+        keys, month = ["location", "window_start"], wall_clock.month_key(F.col("window_start"))
+        self._counts = UpsertTable(spark, f"{root}/counts", _HOURLY_LOAD, keys, month)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         visited = F.col("appointment_datetime")

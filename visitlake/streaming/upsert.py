@@ -1,46 +1,51 @@
-"""MERGE INTO for plain Parquet, at a cost in writes that follows the batch and not the table."""
+"""MERGE INTO for plain Parquet, at a cost that does not grow with the number of batches."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitlake.functions import wall_clock
-from visitlake.operators.skew import join_on, measured
+from visitlake.operators.frames import in_few_files, union_all
+from visitlake.operators.skew import join_on, sift
 from visitlake.schema import BIGINT, INT, extended
-from visitlake.sources.tables import BATCH, BatchTable, Table
+from visitlake.scratch import materialize
+from visitlake.sources import storage
+from visitlake.sources.tables import BATCH, BatchTable, empty_table
 
-_MONTH = "key_month"
+TAIL_SETTING = "spark.visitlake.upsert.tailBatches"
+DEFAULT_TAIL_BATCHES = 16
+
+PART = "part"
+_TURN = "turn"
 _REPLACES = "replaces_batch"
 
 
 class UpsertTable:
     """A table with one current row per key, where null keys are equal.
 
-    A batch writes only the rows that it inserts or changes, and a changed row names the batch
-    whose version it replaces. Reading removes those versions by an anti join with that short list.
-    Files are sorted by the month of `time_key`, which the key fixes, so the search for a batch's
-    stored rows skips the row groups of all other months.
+    A batch adds only the rows that it inserts or changes to the log of `changes`, which another
+    stream can watch. A changed row names the batch whose version it replaces. Now and then, the
+    log's tail is folded into a base with a folder per `part`: a whole number that the key fixes and
+    that takes few values, such as a month. Readers open that base and the short tail, nothing else.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], time_key: str
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], part: Column
     ) -> None:
-        monthly = extended(schema, **{_MONTH: INT})
-        self.changes = BatchTable(spark, path, extended(monthly, **{_REPLACES: BIGINT}))
-        self._incoming = Table(spark, f"{path}.incoming", monthly)
+        self.changes = BatchTable(spark, path, extended(schema, **{PART: INT, _REPLACES: BIGINT}))
+        folded = extended(schema, **{BATCH: BIGINT, PART: INT})
+        self._open_base = partial(_Base, spark, f"{path}.base", folded)
         self._columns = schema.names
         self._keys = list(keys)
-        self._time_key = time_key
+        self._part = part.alias(PART)
 
-    def read(self) -> DataFrame:
-        """Read the current rows."""
-        versions = self.changes.read_numbered()
-        replaced = versions.select(*self._keys, F.col(_REPLACES).alias(BATCH)).dropna(subset=BATCH)
-        version = [*self._keys, BATCH]
-        current = join_on(versions, measured(replaced), version, "left_anti", nulls_match=True)
-        return current.select(self._columns)
+    def read(self, *, with_part: bool = False) -> DataFrame:
+        """Read the current rows. A filter on their `part` skips the base's other folders."""
+        current = self._current(self._open_base()).select(*self._columns, PART)
+        return current if with_part else current.drop(PART)
 
     def upsert(
         self,
@@ -55,18 +60,33 @@ class UpsertTable:
         The expressions refer to `new.<column>` and `old.<column>`. An update takes the new row's
         values, except for the columns in `update`. Repeating a committed batch does nothing.
         """
-        committed = self.changes.batches()
-        if number in committed:
-            return
-        month = F.zeroifnull(wall_clock.month_number(F.col(self._time_key)))
-        new = rows.select(*self._columns, month.alias(_MONTH))
-        if committed:
+        if number and not self.changes.has(number):
             # The rows are read three times, and their size decides how they are joined.
-            self._incoming.replace(new)
-            changed = self._changed(self._incoming.scan(), update_when, update or {})
-        else:
-            changed = new.withColumn(_REPLACES, F.lit(None).cast("bigint"))
-        self.changes.write(changed.sortWithinPartitions(_MONTH), number)
+            new = materialize(rows.select(*self._columns, self._part))
+            rows = self._changed(new, update_when, update or {})
+        self.log(rows, number)
+
+    def log(self, rows: DataFrame, number: int) -> None:
+        """Commit a batch, unless it is committed: rows with new keys, or another table's changes."""
+        if self.changes.has(number):
+            return
+        base = self._open_base()
+        if number not in base.tail:
+            parts = _parts_of(self._tail(base))
+            base.fold(self._current(base, parts), parts, before=number)
+        if _REPLACES not in rows.columns:
+            rows = rows.withColumn(_REPLACES, F.lit(None).cast(BIGINT))
+        self.changes.write(rows.withColumn(PART, self._part).sortWithinPartitions(PART), number)
+
+    def _tail(self, base: "_Base", parts: Collection[int] | None = None) -> DataFrame:
+        tail = self.changes.read_batches(list(filter(self.changes.has, base.tail)))
+        return tail if parts is None else tail.where(F.col(PART).isin(list(parts)))
+
+    def _current(self, base: "_Base", parts: Collection[int] | None = None) -> DataFrame:
+        tail = self._tail(base, parts)
+        replaced = tail.select(*self._keys, F.col(_REPLACES).alias(BATCH)).dropna(subset=BATCH)
+        versions = union_all([base.read(parts), tail])
+        return join_on(versions, replaced, [*self._keys, BATCH], "left_anti", nulls_match=True)
 
     def _changed(self, new: DataFrame, when: Column, update: Mapping[str, Column]) -> DataFrame:
         same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self._keys]
@@ -82,10 +102,50 @@ class UpsertTable:
         )
 
     def _stored_rows(self, new: DataFrame) -> DataFrame:
-        """Find the current rows for the keys of `new`, sifting the table before any shuffle."""
-        months = [row[_MONTH] for row in new.select(_MONTH).distinct().collect()]
-        nearby = self.changes.read_numbered().where(F.col(_MONTH).isin(months))
-        keys = new.select(self._keys)
-        versions = join_on(nearby, keys, self._keys, "left_semi", nulls_match=True)
+        """Find the current rows for the keys of `new`, sifting their parts before any shuffle."""
+        base, parts = self._open_base(), _parts_of(new)
+        nearby = union_all([base.read(parts), self._tail(base, parts)])
+        versions = sift(nearby, new.select(self._keys))
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1)
+
+
+class _Base:
+    """The folded rows as they were when it was opened, and the numbers of the batches in the `tail`.
+
+    Each part has two folders that take turns. A fold writes to the idle ones, and counts once a note
+    names them. The notes take turns too, so a crash at any point leaves the previous state whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        notes = (storage.read_marker(spark, self._note(fold)) for fold in (0, 1))
+        self._folds, tail, turns = max(json.loads(note or "[0, [0, 0], []]") for note in notes)
+        self.tail, self._turns = range(*tail), dict(turns)
+
+    def read(self, parts: Collection[int] | None) -> DataFrame:
+        wanted = self._turns.keys() if parts is None else self._turns.keys() & parts
+        if not wanted:
+            return empty_table(self._spark, self._schema)
+        folders = (f"{self._path}/{PART}={part}/{_TURN}={self._turns[part]}" for part in wanted)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).drop(_TURN)
+
+    def fold(self, rows: DataFrame, parts: Collection[int], before: int) -> None:
+        """Replace `parts` by `rows`, and start a new tail at the batch `before`."""
+        turns = {part: 1 - self._turns.get(part, 1) for part in parts}
+        if parts:
+            turn = F.col(PART).isin([part for part in parts if turns[part]]).cast("int")
+            placed = in_few_files(rows.select(self._schema.names), PART).withColumn(_TURN, turn)
+            writer = placed.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._path, mode="overwrite", partitionBy=[PART, _TURN])
+        length = int(self._spark.conf.get(TAIL_SETTING, str(DEFAULT_TAIL_BATCHES)))
+        note = [self._folds + 1, [before, before + length], list((self._turns | turns).items())]
+        storage.write_marker(self._spark, self._note(self._folds + 1), json.dumps(note))
+
+    def _note(self, fold: int) -> str:
+        return f"{self._path}/_{'odd' if fold % 2 else 'even'}.fold"
+
+
+def _parts_of(rows: DataFrame) -> set[int]:
+    return {part for (part,) in rows.select(PART).distinct().collect()}
