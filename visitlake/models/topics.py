@@ -52,7 +52,8 @@ def _themes(wordings: DataFrame, topics: int) -> DataFrame:
         ]
     )
     points = encoder.transform(wordings)
-    clustered = materialize(best_kmeans(points, topics).transform(points).drop("present", "features"))
+    model = best_kmeans(points, topics)
+    clustered = materialize(model.transform(points).drop("present", "features"))
 
     labels = _labels(clustered)
     topic = F.get(F.lit([labels.get(cluster, "") for cluster in range(topics)]), "prediction")
@@ -67,7 +68,8 @@ def _labels(clustered: DataFrame) -> dict[int, str]:
     share = (1 / F.sqrt(F.size("terms"))).cast("decimal(10,9)") * F.col("count")
     heaviest_first = Window.partitionBy("prediction").orderBy(F.desc("weight"), "word")
     leading = (
-        clustered.select("prediction", "count", share.alias("share"), F.explode("terms").alias("word"))
+        clustered.withColumn("share", share)
+        .withColumn("word", F.explode("terms"))
         .groupBy("prediction", "word")
         .agg(F.sum("share").alias("weight"), F.sum("count").alias("notes"))
         .where(F.col("notes") > 1)

@@ -177,7 +177,7 @@ def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
     if not keys:
         return rows
     used = rows.groupingSets([[key] for key in keys], *keys).count().select(keys).dropna(how="all")
-    known = union_all(getattr(parents, table).select(key) for key, table in spec.foreign_keys.items())
+    known = union_all(getattr(parents, spec.foreign_keys[key]).select(key) for key in keys)
     missing = materialize(join_on(used, known.distinct(), keys, "left_anti", nulls_match=True))
     marked = rows
     for key in keys:

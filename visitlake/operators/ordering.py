@@ -84,7 +84,8 @@ def with_overall_totals_before(
     if is_small(rows):
         totals = _fold_in_blocks(rows, [], [], order, list(amounts), _TOTAL)
     else:
-        totals = _fold_by_key(rows.withColumn("_all", F.lit(0)), "_all", order, list(amounts), _TOTAL)
+        as_one_key = rows.withColumn("_all", F.lit(0))
+        totals = _fold_by_key(as_one_key, "_all", order, list(amounts), _TOTAL)
     return totals.withColumns({name: F.zeroifnull(name) for name in amounts}).drop("_all")
 
 

@@ -59,7 +59,8 @@ def filter_by_date_range(
         if bound is not None:
             instant = wall_clock.literal(bound)
             kept = kept.where(within(moment, instant))
-            coarser = {VISIT_MONTH: wall_clock.month_key(instant), "visit_date": instant.cast("date")}
+            day = instant.cast("date")
+            coarser = {VISIT_MONTH: wall_clock.month_key(day), "visit_date": day}
             for name in coarser.keys() & kept.columns:
                 kept = kept.where(within(F.col(name), coarser[name]))
     return kept

@@ -54,7 +54,7 @@ def run_load(
         if bronze and bronze["feed"] != storage.qualified(lake.spark, feed):
             raise ValueError(f"The load under {lake.root} was started from {bronze['feed']}")
         if bronze and stages.format_of(lake) != feed_format:
-            raise ValueError(f"The load under {lake.root} was started with {stages.format_of(lake)}")
+            raise ValueError(f"The load under {lake.root} began with {stages.format_of(lake)}")
         if not bronze and lake.current_report("silver"):
             # Bronze has been archived away since, and nothing that is left to do needs it.
             layers.remove("bronze")

@@ -44,7 +44,7 @@ def write_bronze(
         report["feed_format"] = asdict(feed_format)
         report["rows"] = {name: written[name] for name in lake.bronze.schemas}
         report["missing_values"] = {name: written[name] for name in missing}
-    warn_of_headers(written["changed_headers"], lake.table("bronze", "changed_headers"), feed_format)
+    warn_of_headers(written["changed_headers"], lake.bronze.table("changed_headers"), feed_format)
     return report
 
 
@@ -54,11 +54,11 @@ def format_of(lake: Lake) -> FeedFormat:
     return FeedFormat(**noted.get("feed_format", {}))
 
 
-def warn_of_headers(count: int, changed_headers: Table, feed_format: FeedFormat) -> None:
+def warn_of_headers(count: int, headers: Table, feed_format: FeedFormat) -> None:
     """Tell the operator what became of the files whose header is not as expected."""
     if count:
         fate = "were refused" if feed_format.by_header else "were read by position all the same"
-        log.warning("%d files have a changed header and %s: see %s", count, fate, changed_headers.path)
+        log.warning("%d files have a changed header and %s: see %s", count, fate, headers.path)
 
 
 def write_silver(bronze: Table | DataFrame, lake: Lake) -> dict:

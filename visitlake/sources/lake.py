@@ -39,7 +39,7 @@ BUILT_FROM = {"silver": "bronze", "rejected": "silver", "gold": "silver", "wareh
 
 
 def _read_mark(spark: SparkSession, marker: str) -> dict:
-    """Read a layer's mark: its `run` once it is started, and its whole report once it is complete."""
+    """Read a layer's mark: its `run` once it is started, and its report once it is complete."""
     return json.loads(storage.read_marker(spark, marker) or "{}")
 
 

@@ -67,7 +67,7 @@ class UpsertTable:
         self.log(rows, number)
 
     def log(self, rows: DataFrame, number: int) -> None:
-        """Commit a batch, unless it is committed: rows with new keys, or another table's changes."""
+        """Commit a batch, if that is still to do: rows with new keys, or another log's changes."""
         if self.changes.has(number):
             return
         base = self._open_base()
@@ -111,10 +111,10 @@ class UpsertTable:
 
 
 class _Base:
-    """The folded rows as they were when it was opened, and the numbers of the batches in the `tail`.
+    """The folded rows as of when it was opened, and the numbers of the batches in the `tail`.
 
-    Each part has two folders that take turns. A fold writes to the idle ones, and counts once a note
-    names them. The notes take turns too, so a crash at any point leaves the previous state whole.
+    Each part has two folders that take turns. A fold writes to the idle ones, and counts once a
+    note names them. The notes take turns too, so a crash at any point leaves the last state whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
