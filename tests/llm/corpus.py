@@ -11,7 +11,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.s
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Élan ÉLAN élan\u00a0Straße 😀 İ\u2028K", "a\x00b c"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Él ÉL él\u00a0Straße 😀 İ\u2028K", "a\x00b c"]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "an be con de er fa in la men no or pre ra si tion un ve".split()

@@ -68,7 +68,8 @@ def test_matches_among_few_and_very_frequent_words(spark, as_if_large):
         return "".join(word + draw.choice([" ", "_", ", ", "\x7f"]) for word in words)
 
     rows = [*enumerate([*(text(60) for _ in range(30)), *ODD_TEXTS]), (None, "the a the the")]
-    items = [*enumerate([*(text(8) for _ in range(12)), *ODD_TEXTS]), (None, "a"), (40, "a"), (40, "a")]
+    items = [*enumerate([*(text(8) for _ in range(12)), *ODD_TEXTS])]
+    items += [(None, "a"), (40, "a"), (40, "a")]
     found = set(rows_of(matched(spark, rows, items, window_words=4, slop=1)[1]))
     possible = set(all_matches(rows, items, 4, 1))
     assert {match for match in possible if match[4] == 0} < found <= possible

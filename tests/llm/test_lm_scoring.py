@@ -1,4 +1,4 @@
-"""The network against finite differences and a plain recurrence, and the scores on held-out text."""
+"""The network against finite differences and a plain recurrence, and scores on held-out text."""
 
 import math
 import random
@@ -88,11 +88,12 @@ def check_counts(scored, training, rows):
 
 
 def test_odd_rows_and_words_beyond_the_carried_ones(spark):
-    training = [*enumerate(ODD_TEXTS), (7, prose(1, 30_000)), (8, "Twice twice"), (8, "Twice twice")]
+    training = [*enumerate(ODD_TEXTS), (7, prose(1, 30_000)), *[(8, "Twice twice")] * 2]
     rows = [*training, (None, prose(2, 500)), (None, "never seen")]
 
     def scores(common_words):
-        model = train_language_model(documents(spark, training), Training(common_words=common_words))
+        settings = Training(common_words=common_words)
+        model = train_language_model(documents(spark, training), settings)
         table = with_clashes(documents(spark, rows), "row", "score", "of")
         return check_counts(score_documents(table, model), training, rows)
 

@@ -45,7 +45,7 @@ def numbered(first, last):
 
 
 def awkward_corpus():
-    """Copies, a chain, a cloud without its original, boilerplate, and pairs around the threshold."""
+    """Copies, a chain, a cloud without its original, boilerplate, and pairs at the threshold."""
     original, absent, passage = prose(1, 200), prose(2, 150), prose(3, 60)
     texts = [
         *ODD_TEXTS * 2,
@@ -104,7 +104,9 @@ def test_no_rows(spark):
     assert grouped(documents(spark, [])) == []
 
 
-@pytest.mark.parametrize("shift, expected, tolerance", [(0, 1, 0.001), (500, 0.6, 0.01), (3000, 0, 0)])
+@pytest.mark.parametrize(
+    ("shift", "expected", "tolerance"), [(0, 1, 0.001), (500, 0.6, 0.01), (3000, 0, 0)]
+)
 def test_the_estimate_is_unbiased(spark, shift, expected, tolerance):
     def described(first):
         words = F.sequence(first, first + 2003).cast("array<string>")

@@ -68,7 +68,8 @@ def test_junk_goes_and_a_flood_of_unlabelled_good_copies_stays(spark):
 
 def test_without_trusted_text_only_the_rules_apply(spark):
     table, empty = documents(spark, [(1, prose(1, 50)), (2, "short")]), documents(spark, [])
-    assert rows_of(drop_low_quality(table, fit_log_ratios(table, ids(spark, 0))), "doc_id") == [(1,)]
+    kept = drop_low_quality(table, fit_log_ratios(table, ids(spark, 0)))
+    assert rows_of(kept, "doc_id") == [(1,)]
     assert judge_quality(empty, fit_log_ratios(empty, ids(spark, 5))).count() == 0
 
 

@@ -1,4 +1,4 @@
-"""Suffix arrays against plain sorting, and the removal of repeats against a table of all windows."""
+"""Suffix arrays against plain sorting, and removed repeats against a table of all windows."""
 
 import hashlib
 import math
@@ -79,7 +79,7 @@ def test_a_repeat_needs_the_full_length_inside_one_earlier_document(spark):
     ]
 
 
-@pytest.mark.parametrize("division", [{}, {"crowd": 3, "shard_bytes": 2000}], ids=["calm", "crowded"])
+@pytest.mark.parametrize("division", [{}, {"crowd": 3, "shard_bytes": 2000}])
 def test_copies_passages_and_odd_rows(spark, division):
     original, passage = prose(1, 120), prose(2, 25)
     texts = [

@@ -25,8 +25,12 @@ HEX = hashlib.sha1(b"made up").hexdigest()
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "q7ZxK2vP9wLm4TgY8bRc3JfN"
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+NAMES = "(password|passwd|secret|token|api_?key)"
+PATTERNS = [
+    ("assign", rf"""(?ai){NAMES}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 
 def brute_force(text):
@@ -84,7 +88,8 @@ def test_held_out_accuracy(spark, model):
 
 
 def test_the_labels_decide_what_looks_random(spark):
-    labelled = [("xy" * 500, True), ("ab" * 500, False), (None, True), ("ab" * 900, None), ("", True)]
+    labelled = [("xy" * 500, True), ("ab" * 500, False), ("ab" * 900, None)]
+    labelled += [(None, True), ("", True)]
     model = train_randomness_model(spark.createDataFrame(labelled, "text string, random boolean"))
     assert found(spark, model, ["xy" * 10, "ab" * 10]) == [[("random", 0, 20)], []]
 

@@ -25,7 +25,8 @@ def brute_force(url, rules, fallbacks):
         return re.fullmatch(re.escape(glob).replace(r"\*", ".*").replace(r"\?", "."), text, re.S)
 
     def best(choices):
-        fitting = [r for r in choices if fits(f"*.{r.host}", f".{host}") and fits(f"{r.path}*", path)]
+        on_host = [rule for rule in choices if fits(f"*.{rule.host}", f".{host}")]
+        fitting = [rule for rule in on_host if fits(f"{rule.path}*", path)]
         return min(fitting, key=lambda r: (-len(r.name), r.verdict == ALLOW, r.name), default=None)
 
     if rule := best(rules):

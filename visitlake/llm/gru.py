@@ -182,10 +182,12 @@ class Network:
         by_class += layers.class_bias
         by_member = np.empty((self.shape.members, len(order)), states.dtype)
         for at, rows in groups:
-            np.add(layers.to_member[at] @ hidden[rows].T, layers.member_bias[at], by_member[:, rows])
+            logits = layers.to_member[at] @ hidden[rows].T
+            np.add(logits, layers.member_bias[at], out=by_member[:, rows])
         scores, learning = np.zeros(len(flat), states.dtype), slopes is not None
-        scores[order] = _softmax(by_class, classes, learning) + _softmax(by_member, members, learning)
-        if slopes is None:
+        of_class = _softmax(by_class, classes, learning)
+        scores[order] = of_class + _softmax(by_member, members, learning)
+        if not learning:
             return scores.reshape(targets.shape), None
 
         slopes.to_class[:], slopes.class_bias[:, 0] = by_class @ hidden, by_class.sum(axis=1)
@@ -194,7 +196,8 @@ class Network:
         np.matmul(by_class.T, layers.to_class, out=d_hidden[:-1])
         for at, rows in groups:
             errors = by_member[:, rows]
-            slopes.to_member[at], slopes.member_bias[at, :, 0] = errors @ hidden[rows], errors.sum(1)
+            slopes.to_member[at] = errors @ hidden[rows]
+            slopes.member_bias[at, :, 0] = errors.sum(axis=1)
             d_hidden[rows] += errors.T @ layers.to_member[at]
         origins = np.full(len(flat), len(order))
         origins[order] = np.arange(len(order))
@@ -227,7 +230,7 @@ def _windows(grid: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _pack_whole(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """Deal sequences, longest first, to the emptiest lane. Give their starts, and the grid's size."""
+    """Deal sequences, longest first, to the emptiest lane. Give starts, lanes and depth."""
     lanes = int(min(lengths.sum() // lengths.max(), _SCORED_AT_ONCE // 8))
     fills = [(0, lane) for lane in range(lanes)]
     places = np.empty((len(lengths), 2), np.int64)

@@ -37,7 +37,8 @@ def band_keys(registers: Column, band_width: int) -> Column:
     def keys(sketches: pa.Array) -> pa.Array:
         filled = _densified(_unpack(sketches)) * BUCKETS + np.arange(BUCKETS)
         bands = np.add.reduceat(batches.scramble(filled), np.arange(0, BUCKETS, band_width), axis=1)
-        return batches.as_lists(np.arange(len(bands)) * bands.shape[1], bands.ravel().view(np.int64))
+        starts = np.arange(0, bands.size, bands.shape[1])
+        return batches.as_lists(starts, bands.ravel().view(np.int64))
 
     return F.arrow_udf(keys, "array<long>")(registers)
 

@@ -24,6 +24,8 @@ from visitlake.operators.skew import lookup
 from visitlake.scratch import materialize
 
 _SLICE_BYTES = 16 << 20
+# Longer words are always looked up by a join, which bounds the bytes that tasks carry.
+_LONGEST_CARRIED_WORD = 64
 _SCORED = "n_tokens long, n_common long, log_counts double, log_weights double, rare array<string>"
 
 
@@ -167,6 +169,7 @@ def _count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _most_frequent(vocabulary: DataFrame, training: Training) -> _Lexicon:
     """Collect the common words. A cut by count comes first, to keep the sort small."""
     size = max(training.common_words, training.shape.symbols)
+    vocabulary = vocabulary.where(F.octet_length("word") <= _LONGEST_CARRIED_WORD)
     least, passed = 1, 0
     # Counts that add up to N take fewer than sqrt(2N) + 1 different values.
     for least, more in sorted(vocabulary.groupBy("count").agg(F.count("*")).collect())[::-1]:
@@ -199,7 +202,7 @@ def _train_phase(
 
     def train(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
         network = gru.Network(weights, training.shape)
-        streams = (_stream(words, lexicon.look_up(words.vocabulary)[0]) for words in _words_of(rows))
+        streams = (_stream(part, lexicon.look_up(part.vocabulary)[0]) for part in _words_of(rows))
         tokens = network.train(streams, training.lanes, training.window, rate)
         return np.append(network.weights.astype(np.float64), 1) * tokens
 

@@ -79,7 +79,7 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat each document as often as its `plan_mix` says, adding or replacing `copy`: 1, 2, ..."""
+    """Repeat each document as often as its `plan_mix` says, numbered from 1 in `copy`."""
     chosen = plan.where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
     keyed = documents.select(row_key("text", "source").alias("row_key"), F.struct("*").alias("row"))
     copied = keyed.join(chosen, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies")))

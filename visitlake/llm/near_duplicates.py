@@ -207,7 +207,8 @@ def _sets_match(left: Column, right: Column, similarity: Similarity) -> Column:
 
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(similarity.shingle_words)))) or {(*words,)}
+        shifted = (words[shift:] for shift in range(similarity.shingle_words))
+        return set(zip(*shifted)) or {tuple(words)}
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         recent = lru_cache(maxsize=4)(shingles)

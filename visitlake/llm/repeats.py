@@ -241,8 +241,8 @@ class _Steps:
             hashes = batches.scramble(_hashes(text, length, starts=picked[starts]))
             firsts, _ = runs(hashes, usable[starts])
             anchors = (hashes[firsts] % np.uint64(self.shards << 32)).astype(np.int64)
-            stretches = np.stack([begin + starts[firsts], np.add.reduceat(lengths, firsts), anchors])
-            found.append(stretches[:, usable[starts[firsts]]])
+            starts, lengths = starts[firsts], np.add.reduceat(lengths, firsts)
+            found.append(np.stack([begin + starts, lengths, anchors])[:, usable[starts]])
         return np.concatenate(found, axis=1)
 
 
@@ -279,11 +279,12 @@ def _window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
     """Mark the positions that have at least `width` bytes left in their own text."""
     sizes = np.diff(offsets)
     tails = np.minimum(sizes, width - 1)
-    return np.repeat(np.tile([True, False], len(sizes)), np.stack([sizes - tails, tails], 1).ravel())
+    stretches = np.stack([sizes - tails, tails], 1).ravel()
+    return np.repeat(np.tile([True, False], len(sizes)), stretches)
 
 
 def _whole_routes(passages: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted passages into tables of about `_SEARCHED_AT_ONCE` bytes, splitting no route."""
+    """Regroup sorted passages into about `_SEARCHED_AT_ONCE` bytes each, splitting no route."""
     held, size, last_route = [], 0, None
     for batch in passages:
         routes, taken = batch["route"].to_numpy(), 0

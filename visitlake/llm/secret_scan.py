@@ -151,14 +151,15 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
         rebuilt = let(F.split(text, ""), lambda characters: _without(characters, spans))
         return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
-    return computed_once(documents, text=let(_secrets(F.coalesce(text, F.lit("")), model), redacted))
+    secrets = _secrets(F.coalesce(text, F.lit("")), model)
+    return computed_once(documents, text=let(secrets, redacted))
 
 
 def _pairs(token: Column) -> Column:
     """Number the pairs of neighbouring characters in a token of at least two from the alphabet."""
     codes = F.transform(F.split(token, ""), lambda letter: F.position(letter, F.lit(_ALPHABET)) - 1)
-    places = F.sequence(F.lit(1), F.length(token) - 1)
-    return let(codes, lambda of: F.transform(places, lambda at: of[at - 1] * len(_ALPHABET) + of[at]))
+    places, base = F.sequence(F.lit(1), F.length(token) - 1), len(_ALPHABET)
+    return let(codes, lambda code: F.transform(places, lambda at: code[at - 1] * base + code[at]))
 
 
 def _chain(counts: Counter) -> list[float]:

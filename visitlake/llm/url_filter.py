@@ -101,7 +101,7 @@ def _precedence(rule: Rule) -> tuple:
 
 
 class _Automaton:
-    """For each byte, the states that it can `enter` from their predecessor and those it can `hold`."""
+    """For each byte, the states it can `enter` from their predecessor, and those it can `hold`."""
 
     def __init__(self, rules: Sequence[Rule]):
         chains = [list(_states(rule)) for rule in rules]

@@ -78,7 +78,8 @@ def write_archives(
     date = F.concat(F.translate(in_utc, " ", "T"), F.lit("Z")).alias("date")
     page = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "url", date)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    keyed = pages.select(page, payload, F.unhex(F.sha2(payload, 256))).toDF("page", "payload", "key")
+    key = F.unhex(F.sha2(payload, 256))
+    keyed = pages.select(page, payload, key).toDF("page", "payload", "key")
 
     originals = materialize(
         keyed.where(F.octet_length("payload") >= min_revisit_bytes)
