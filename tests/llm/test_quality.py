@@ -8,8 +8,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes, words_of
 from tests.support import in_order, rows_of
-from visitlake.llm.quality import drop_low_quality, fit_log_ratios, judge_quality
-from visitlake.llm.queries import quality_verdicts, read_table, trusted_documents
+from visitlake.llm.quality import drop_low_quality, fit_quality_model, judge_quality
+from visitlake.llm.queries import quality_verdicts, read_table, trust_labels
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -31,7 +31,7 @@ def brute_force(text):
 
 
 def ids(spark, count):
-    return spark.range(count).toDF("doc_id")
+    return spark.range(count).selectExpr("id AS doc_id", "true AS trusted")
 
 
 def test_measures_equal_plain_counting(spark):
@@ -43,14 +43,14 @@ def test_measures_equal_plain_counting(spark):
     texts += [*ODD_TEXTS, prose(2, 9), prose(2, 10), prose(3, 150_000) * 2]
     rows = [*enumerate(texts), (None, five), (7, texts[7])]
     table = with_clashes(documents(spark, rows), "n_words", "kept", "trusted")
-    judged = judge_quality(table, fit_log_ratios(table, ids(spark, 50)))
+    judged = judge_quality(table, fit_quality_model(table, ids(spark, 50)))
     assert rows_of(judged, "doc_id", *MEASURES) == in_order((n, *brute_force(t)) for n, t in rows)
     assert judged.where("kept AND base_failed").isEmpty()
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     table = documents(spark, [(0, "a" * 13), (1, "b" * 33)])
-    judged = judge_quality(table, fit_log_ratios(table, ids(spark, 1), prior=1e-9))
+    judged = judge_quality(table, fit_quality_model(table, ids(spark, 1), prior=1e-9))
     trusted, stranger = (ratio for _, ratio in rows_of(judged, "doc_id", "log_ratio"))
     assert trusted == pytest.approx(np.log((10 / 10) / (10 / 40)))
     assert stranger < -20
@@ -61,23 +61,23 @@ def test_junk_goes_and_a_flood_of_unlabelled_good_copies_stays(spark):
     junk = [prose(seed, 150).replace(" ", "!! ").upper() for seed in range(30)]
     table = documents(spark, enumerate([*good, *[good[-1]] * 160, *junk]))
     table = with_clashes(table, "kept", "log_ratio")
-    kept = drop_low_quality(table, fit_log_ratios(table, ids(spark, 100)))
+    kept = drop_low_quality(table, fit_quality_model(table, ids(spark, 100)))
     assert kept.dtypes == table.dtypes
     assert rows_of(kept, "doc_id") == [(n,) for n in range(460)]
 
 
 def test_without_trusted_text_only_the_rules_apply(spark):
     table, empty = documents(spark, [(1, prose(1, 50)), (2, "short")]), documents(spark, [])
-    kept = drop_low_quality(table, fit_log_ratios(table, ids(spark, 0)))
+    kept = drop_low_quality(table, fit_quality_model(table, ids(spark, 0)))
     assert rows_of(kept, "doc_id") == [(1,)]
-    assert judge_quality(empty, fit_log_ratios(empty, ids(spark, 5))).count() == 0
+    assert judge_quality(empty, fit_quality_model(empty, ids(spark, 5))).count() == 0
 
 
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     table, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    log_ratios = fit_log_ratios(table, trusted_documents(spark, folder).where("doc_id % 2 = 0"))
-    unseen = judge_quality(table, log_ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    model = fit_quality_model(table, trust_labels(spark, folder).where("doc_id % 2 = 0"))
+    unseen = judge_quality(table, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kinds = unseen.where("NOT base_failed").selectExpr("quality", "toxic", "int(kept) AS kept")
     kept = {row[:2]: row[2] for row in rows_of(kinds.groupBy("quality", "toxic").avg("kept"))}
     assert kept[1, 0] > 0.95 and kept[0, 0] < 0.3 and kept[1, 1] < 0.3

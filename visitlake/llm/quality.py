@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ _GRAM_BYTES = 4
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 _SLICE_BYTES = 1 << 18
+_LABELS = (True, False, None)
+_FOREIGN_BELOW = -2.0
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -28,44 +31,62 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _SCORES = ("log_ratio", "foreign_log_ratio")
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """For each bucket, log(P in trusted text / P in the raw corpus), and whether it is `foreign`.
+
+    A foreign bucket is one that labelled documents have, but the trusted ones all but never.
+    """
+
+    log_ratios: np.ndarray
+    foreign: np.ndarray
+
+
 @dataclass(frozen=True)
 class Limits:
     """What a document must meet. Log ratios are in nats per n-gram, and near 0 for typical text.
 
-    The whole score also moves with a text's language and topic, so its limit is lenient. A few
-    slurs hardly move it. The part that comes from foreign n-grams, which trusted text all but never
-    has, is 0 for nearly any clean text, and so has a strict limit of its own.
+    The whole score also moves with a text's language, its topic and its number of copies, so its
+    limit is lenient, and a few slurs hardly count. The part that comes from foreign n-grams is 0
+    for nearly any clean text, and has a strict limit of its own.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     min_log_ratio: float = -0.5
-    foreign_below: float = -3.0
     min_foreign_log_ratio: float = -0.005
 
 
-def fit_log_ratios(
-    documents: DataFrame, trusted: DataFrame, *, max_trusted: int = 250_000, prior: float = 2.0
-) -> np.ndarray:
-    """Give each bucket log(P in trusted text / P in the raw corpus), in one pass over all texts.
+def fit_quality_model(
+    documents: DataFrame, labels: DataFrame, *, max_labels: int = 250_000, prior: float = 2.0
+) -> QualityModel:
+    """Count the n-grams of all texts, and of those with a (doc_id, trusted) label, in one pass.
 
-    `trusted` lists doc_id values. The `max_trusted` with the lowest hashes are broadcast, so the
-    texts are never shuffled; the raw counts always cover every document. Raw counts are scaled to
-    the trusted total, and both get `prior` more n-grams per bucket. An n-gram that is rare
-    everywhere thus says little, and without any trusted text all ratios are 0.
+    The `max_labels` with the lowest hashes are broadcast, so the texts are never shuffled; the raw
+    counts always cover every document. Counts are scaled to the trusted total, and get `prior` more
+    n-grams per bucket. An n-gram that is rare everywhere thus says little, and without any trusted
+    text all ratios are 0.
 
-    A null id is never trusted, a null text is empty, and a repeated document counts each time.
+    A label with a null is ignored, and of contradicting ones the distrust holds. A null text is
+    empty, and a repeated document counts each time.
     """
-    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    flags = F.broadcast(ids.limit(max_trusted).withColumn("trusted", F.lit(True)))
-    texts = documents.select("doc_id", "text").join(flags, "doc_id", "left").drop("doc_id")
-    raw, target = batches.sum_over_tasks(texts, _count_grams, 2 * _BUCKETS).reshape(2, _BUCKETS)
-    expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.log((target + prior) / (expected + prior))
+    given = labels.select("doc_id", "trusted").dropna()
+    agreed = given.groupBy("doc_id").agg(F.bool_and("trusted").alias("trusted"))
+    sample = F.broadcast(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
+    texts = documents.select("doc_id", "text").join(sample, "doc_id", "left").drop("doc_id")
+    counts = batches.sum_over_tasks(texts, _count_grams, len(_LABELS) * _BUCKETS)
+    trusted, distrusted, unlabelled = counts.reshape(len(_LABELS), _BUCKETS)
+
+    def log_ratios(against: np.ndarray) -> np.ndarray:
+        expected = against * trusted.sum() / max(against.sum(), 1)
+        return np.log((trusted + prior) / (expected + prior))
+
+    foreign = log_ratios(trusted + distrusted) < _FOREIGN_BELOW
+    return QualityModel(log_ratios(trusted + distrusted + unlabelled), foreign)
 
 
 def judge_quality(
-    documents: DataFrame, log_ratios: np.ndarray, limits: Limits = Limits()
+    documents: DataFrame, model: QualityModel, limits: Limits = Limits()
 ) -> DataFrame:
     """Add measures and a verdict to rows with a `text`, in one shuffle-free pass.
 
@@ -77,18 +98,19 @@ def judge_quality(
     A null or empty text measures 0 and fails. Every row is judged by itself, on its whole text.
     Columns with the names of the results are replaced.
     """
-    return documents.withColumns(_judgement(log_ratios, limits))
+    return documents.withColumns(_judgement(model, limits))
 
 
 def drop_low_quality(
-    documents: DataFrame, log_ratios: np.ndarray, limits: Limits = Limits()
+    documents: DataFrame, model: QualityModel, limits: Limits = Limits()
 ) -> DataFrame:
     """Keep the rows that `judge_quality` keeps, with their own columns untouched."""
-    return documents.where(_judgement(log_ratios, limits)["kept"])
+    return documents.where(_judgement(model, limits)["kept"])
 
 
-def _judgement(log_ratios: np.ndarray, limits: Limits) -> dict[str, Column]:
-    by_bucket, foreign = np.append(log_ratios, 0).astype(np.float32), limits.foreign_below
+def _judgement(model: QualityModel, limits: Limits) -> dict[str, Column]:
+    by_bucket = np.append(model.log_ratios, 0).astype(np.float32)
+    foreign = np.append(model.foreign, False)
 
     def measure(texts: pa.Array) -> pa.Array:
         parts = batches.slices(texts, _SLICE_BYTES)
@@ -118,21 +140,23 @@ def _gram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros((2, _BUCKETS + 1), np.int64)
+    counts = np.zeros((len(_LABELS), _BUCKETS + 1), np.int64)
     for batch in rows:
-        for tally, texts in zip(counts, (batch["text"], batch["text"].filter(batch["trusted"]))):
+        for tally, label in zip(counts, _LABELS):
+            texts = batch["text"].filter(pc.is_in(batch["trusted"], pa.array([label], pa.bool_())))
             for part in batches.slices(texts, _SLICE_BYTES):
                 np.add.at(tally, _gram_buckets(*batches.utf8_bytes(texts[part])), 1)
     return counts[:, :_BUCKETS].ravel()
 
 
-def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: float) -> pa.StructArray:
+def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: np.ndarray) -> pa.StructArray:
     data, offsets = batches.utf8_bytes(texts)
     words = batches.split_words(texts, lower=False)
     byte = np.arange(256)
     opens_word_character = ~np.isin(byte, list(_WHITE_SPACE)) & (byte >> 6 != 0b10)
     grams = np.maximum(np.diff(offsets) - _GRAM_BYTES + 1, 1)
-    ratios = by_bucket.take(_gram_buckets(data, offsets))
+    buckets = _gram_buckets(data, offsets)
+    ratios = by_bucket.take(buckets)
     fields = {
         "n_words": np.diff(words.offsets),
         "word_chars": batches.totals(opens_word_character.take(data), offsets),
@@ -140,7 +164,7 @@ def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: float) -> pa.Struc
         "n_dup_lines": [_duplicate_lines(text.tobytes()) for text in np.split(data, offsets[1:-1])],
         "n_repeat_words": batches.totals(_in_repeated_runs(words), words.offsets),
         "log_ratio": batches.totals(ratios, offsets) / grams,
-        "foreign_log_ratio": batches.totals(ratios * (ratios < foreign), offsets) / grams,
+        "foreign_log_ratio": batches.totals(ratios * foreign.take(buckets), offsets) / grams,
     }
     return pa.record_batch(fields).to_struct_array()
 

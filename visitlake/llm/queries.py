@@ -38,10 +38,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the documents that are labelled as good, and not as toxic."""
-    labels = read_table(spark, data_dir, "labels")
-    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+def trust_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trust the documents that are labelled as good and as not toxic."""
+    trusted = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return read_table(spark, data_dir, "labels").select("doc_id", trusted.alias("trusted"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the rules and resemble trusted text."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    log_ratios = quality.fit_log_ratios(documents, trusted_documents(spark, data_dir))
-    judged = quality.judge_quality(documents, log_ratios)
+    model = quality.fit_quality_model(documents, trust_labels(spark, data_dir))
+    judged = quality.judge_quality(documents, model)
     scores = "log_ratio", "foreign_log_ratio"
     return judged.select(*judged.drop("text", *scores).columns, *scores)
 
