@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlake.llm import decontamination, mixing, near_duplicates, quality, secret_scan
-from visitlake.llm.queries import read_table, trusted_documents
+from visitlake.llm.queries import read_table, trust_labels
 from visitlake.scratch import materialize
 from visitlake.session import build_session
 
@@ -21,8 +21,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows are judged by their text alone, so repeated rows stay or go together.
     """
-    log_ratios = quality.fit_log_ratios(docs, trusted_documents(spark, sf_dir))
-    return quality.drop_low_quality(docs, log_ratios)
+    model = quality.fit_quality_model(docs, trust_labels(spark, sf_dir))
+    return quality.drop_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
