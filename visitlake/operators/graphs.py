@@ -10,6 +10,7 @@ from visitlake.operators.skew import hot_key_shards, lookup, salted_join
 from visitlake.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 7
+_PASSES_BY_ORDER = 3
 
 
 def page_rank(
@@ -70,7 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into whichever of itself and its neighbours has the least hash.
     Fresh hashes shrink even a long chain by a constant factor per pass, so the passes are
     logarithmic in the size of the largest component, and each works on a smaller graph
-    (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020).
+    (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020). The first few passes go by the
+    nodes' own order instead, which settles a star around its least node at once.
 
     Returns node, component and the component's size.
     """
@@ -78,7 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     for seed in itertools.count():
         both_ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
+        hashes = (F.xxhash64(F.lit(seed), end) * int(seed >= _PASSES_BY_ORDER) for end in "ab")
+        ranked = (F.struct(rank, F.col(end).alias("id")) for rank, end in zip(hashes, "ab"))
         merge = both_ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("label"))
         merges.append(materialize(merge))
         edges = _relabel(_relabel(edges, "a", merges[-1], "b"), "b", merges[-1], "a")
