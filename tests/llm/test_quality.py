@@ -80,7 +80,9 @@ def test_held_out_accuracy(spark, data_root):
     unseen = judge_quality(table, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kinds = unseen.where("NOT base_failed").selectExpr("quality", "toxic", "int(kept) AS kept")
     kept = {row[:2]: row[2] for row in rows_of(kinds.groupBy("quality", "toxic").avg("kept"))}
-    assert kept[1, 0] > 0.95 and kept[0, 0] < 0.3 and kept[1, 1] < 0.3
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05
+    abusive = unseen.where("text RLIKE 'idiot|moron|stupid'")
+    assert abusive.where("kept").count() < 0.05 * abusive.count()
 
 
 def test_the_query_on_the_sample(spark, data_root):
