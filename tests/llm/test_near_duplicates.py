@@ -75,7 +75,8 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
 
 def test_floods_of_near_copies_and_boilerplate_take_few_comparisons(spark, monkeypatch):
     original, passage = prose(1, 200), prose(2, 60)
-    copies = [edited(original, seed, 2) for seed in range(600)]
+    cousin = edited(original, -1, 9)
+    copies = [edited(original if seed < 350 else cousin, seed, 2) for seed in range(600)]
     strangers = [f"{passage} {prose(seed, 30)}" for seed in range(10, 610)]
     compared, confirm = [], near_duplicates._confirmed
 
@@ -85,8 +86,9 @@ def test_floods_of_near_copies_and_boilerplate_take_few_comparisons(spark, monke
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
     result = grouped(documents(spark, enumerate(copies + strangers)))
-    assert [row[2] for row in result] == [*[0] * 600, *range(600, 1200)]
-    assert sum(compared) < 2 * 1200
+    assert [row[2] for row in result] == [*[0] * 350, *[350] * 250, *range(600, 1200)]
+    with_centres, across_labels = compared
+    assert with_centres < 8 * 1200 and across_labels < 1200
 
 
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):

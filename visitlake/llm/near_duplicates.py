@@ -3,8 +3,8 @@
 Equal sets become one node, and nodes that agree in a band share a bucket. No bucket is expanded
 into all its pairs:
 
-1. Each node is tried against the most central node of its buckets, and takes that node's label if
-   they match. A flood of near copies thus gets one label for one comparison each.
+1. Each node is tried against the most central node of each of its buckets, and the nodes that such
+   links connect get one label. A flood of near copies thus costs a few comparisons per copy.
 2. What is left are pairs with different labels. Small buckets give them directly. The nodes of
    crowded buckets, which typically share boilerplate, meet again under their rarest shingles
    instead; that loses no match (prefix filtering: Xiao, Wang, Lin and Yu, 2008).
@@ -12,6 +12,7 @@ into all its pairs:
 Every pair must pass the sketches' estimate, and then a comparison of the full shingle sets.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -69,9 +70,10 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     bands = hyperminhash.band_keys(F.col("registers"), similarity.band_width)
     nodes = materialize(sets.withColumns({"node": F.monotonically_increasing_id(), "bands": bands}))
 
-    linked = nodes.join(connected_components(_links(nodes, texts, similarity)), "node", "left")
-    component = F.coalesce("component", "node").alias("component")
-    linked = materialize(linked.select("digest", doc_id, component))
+    linked = nodes.select("digest", doc_id, F.col("node").alias("component"))
+    for merged in _merges(nodes, texts, similarity):
+        linked = _relabelled(linked, "component", merged, spread_by="digest")
+    linked = materialize(linked)
     leaders = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = lookup(linked.drop("doc_id"), leaders, "component", spread_by="digest")
     component_id = F.coalesce("component_id", doc_id)
@@ -96,39 +98,54 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.select("document.*")
 
 
-def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Find enough links (a, b) between nodes to connect all that are similar."""
+def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """Yield the components of the links to centres, and then those of the links between them."""
     banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     centrality = F.sum("size").over(Window.partitionBy("node"))
     shared = lookup(banded, sizes, "bucket", "inner", spread_by="node")
     members = materialize(shared.withColumn("centrality", centrality))
 
+    standing = F.struct(-F.max("centrality"), "node").alias("standing")
     suspects = materialize(
-        nodes.join(members, "node", "left_semi")
+        nodes.join(members.groupBy("node").agg(standing), "node")
         .join(texts, "row_key")
         .dropDuplicates(["row_key"])
-        .select("node", F.struct("n_shingles", "registers").alias("sketch"), "text")
+        .select("node", "standing", F.struct("n_shingles", "registers").alias("sketch"), "text")
     )
-    spokes = materialize(_confirmed(_pairs_with_centres(members), suspects, similarity))
-    labelled = members.join(spokes.toDF("node", "label"), "node", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
-    labels = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
-    mixed = materialize(labels.where("mixed"))
+    # Named by their standing, the most central nodes come first, and components form in few passes.
+    spokes = _confirmed(_pairs_with_centres(members), suspects, similarity)
+    spokes = _with_both(spokes, suspects, "standing").select("a_standing", "b_standing")
+    labels = connected_components(spokes.toDF("a", "b")).select("node.node", "component.node")
+    labels = materialize(labels.toDF("node", "component"))
+    yield labels
+
+    untried = members.where("size > 2")
+    labelled = _relabelled(untried.withColumn("label", F.col("node")), "label", labels, "bucket")
+    spread = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
+    mixed = materialize(spread.where("mixed"))
     undecided = materialize(lookup(labelled, mixed, "bucket", "left_semi", spread_by="node"))
 
     crowded = F.col("size") > similarity.crowd
     entries = undecided.where(~crowded).drop("size").withColumn("reach", F.col("n_shingles"))
     entries = entries.unionByName(_by_rare_shingles(undecided.where(crowded), suspects, similarity))
     pairs = _pairs_across_labels(materialize(entries), similarity)
-    return spokes.unionByName(_confirmed(pairs, suspects, similarity))
+    links = materialize(_confirmed(pairs, suspects, similarity))
+    yield connected_components(_relabelled(_relabelled(links, "a", labels, "b"), "b", labels, "a"))
+
+
+def _relabelled(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in `column` by their component, where they are part of one."""
+    renamed = components.select("node", "component").toDF(column, "merged")
+    found = lookup(rows, renamed, column, spread_by=spread_by)
+    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Pair each node with the most central node that it shares a bucket with."""
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    offers = lookup(members, centres, "bucket", "inner", spread_by="node")
-    return offers.groupBy("node").agg(F.max("centre")["node"]).toDF("a", "b").where("a != b")
+    """Pair each node with the most central node of each of its buckets."""
+    centre = F.max(F.struct("centrality", "node"))["node"].alias("centre")
+    offers = lookup(members, members.groupBy("bucket").agg(centre), "bucket", spread_by="node")
+    return offers.select("node", "centre").toDF("a", "b").where("a != b").distinct()
 
 
 def _by_rare_shingles(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
