@@ -35,7 +35,7 @@ PATTERNS = [
 
 def brute_force(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -69,7 +69,7 @@ def test_pattern_spans_equal_pythons(spark, model):
 
 def test_the_model_adds_only_what_no_pattern_found(spark, model):
     assert found(spark, model, [f'é token = "{HEX}" {OPAQUE} internationalization']) == [
-        [("assign", 11, 51), ("hex", 11, 51), ("random", 53, 77)]
+        [("assign", 2, 51), ("hex", 11, 51), ("random", 53, 77)]
     ]
 
 

@@ -131,8 +131,8 @@ def self_labelled_samples(documents: DataFrame, max_documents: int = 300) -> Dat
 def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add `secrets` to rows with a `text`: an array of (kind, start, end), by start and then KINDS.
 
-    Offsets count code points from 0, and the end is exclusive. The span of an assignment is its
-    value. Spans of different kinds may overlap, but the model repeats none that a pattern found.
+    Offsets count code points from 0, and the end is exclusive. An assignment's span starts at its
+    name. Spans of different kinds may overlap, but the model repeats none that a pattern found.
 
     A null or empty text has no secrets. Every row is scanned by itself and in full. A column that
     is already named `secrets` is replaced.
@@ -143,7 +143,8 @@ def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 def redact_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     """Replace each stretch of `text` that `find_secrets` covers by REDACTED.
 
-    All rows and columns stay, and a text without secrets, or a null, stays as it is.
+    An assignment keeps its name. All rows and columns stay, and a text without secrets, or a null,
+    stays as it is.
     """
     text = F.col("text")
 
@@ -151,7 +152,7 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
         rebuilt = let(F.split(text, ""), lambda characters: _without(characters, spans))
         return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
-    secrets = _secrets(F.coalesce(text, F.lit("")), model)
+    secrets = _secrets(F.coalesce(text, F.lit("")), model, values_only=True)
     return computed_once(documents, text=let(secrets, redacted))
 
 
@@ -183,12 +184,14 @@ def _chain(counts: Counter) -> list[float]:
     return [math.log(probability(first, second)) for first in _ALPHABET for second in _ALPHABET]
 
 
-def _secrets(text: Column, model: RandomnessModel) -> Column:
+def _secrets(text: Column, model: RandomnessModel, *, values_only: bool = False) -> Column:
     def spans(matches: Column, kind: str) -> Column:
-        rank = F.lit(KINDS.index(kind)).alias("rank")
-        return F.transform(
-            matches, lambda at: F.struct(at["start"].alias("start"), rank, at["end"].alias("end"))
-        )
+        def span(match: Column) -> Column:
+            start = match["end"] - F.length(match["value"]) if values_only else match["start"]
+            rank = F.lit(KINDS.index(kind))
+            return F.struct(start.alias("start"), rank.alias("rank"), match["end"].alias("end"))
+
+        return F.transform(matches, span)
 
     def with_random(known: Column) -> Column:
         tokens = _matches(text, _Shape(f"{_TOKEN_CHARACTER}{{{model.min_length},}}"))
@@ -224,7 +227,7 @@ def _matches(text: Column, shape: _Shape) -> Column:
 
     def located(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        start = end - F.length(value)
+        start = end - F.length(match)
         return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     matches = let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), locate)
