@@ -145,9 +145,8 @@ def duplicate_audit(bronze: DataFrame) -> DataFrame:
         .agg(F.min("row_order").alias("kept_row_order"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    copies = lookup(
-        records, measured(repeated), RECORD_KEY, "inner", spread_by="row_order", nulls_match=True
-    )
+    matching = {"spread_by": "row_order", "nulls_match": True, "counted_in": "copies"}
+    copies = lookup(records, measured(repeated), RECORD_KEY, "inner", **matching)
     copies = materialize(copies.select("row_order", "source_file", "kept_row_order", *compared))
 
     is_kept = F.col("row_order") == F.col("kept_row_order")

@@ -68,19 +68,22 @@ def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.where(F.get(bitmap.scalar(), word).bitwiseAND(bits) == bits)
 
 
-def hot_key_shards(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_shards(
+    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
+) -> Column | None:
     """Find the keys that hold more than one task's fair share of `rows`.
 
     Returns an expression over `keys` for the number of pieces that a key should be cut into, 1 for
     an ordinary key, or None if no key is hot. Keys are counted by hash bucket, so the pass reads
-    only the key columns, and shuffles and collects 16 counters per shuffle partition.
+    only the key columns, and shuffles and collects 16 counters per shuffle partition. If `rows` are
+    already counts, `counted_in` names their column.
     """
     conf = rows.sparkSession.conf
     tasks = int(conf.get("spark.sql.shuffle.partitions"))
     min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
 
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).agg(F.sum(counted_in or F.lit(1))).collect())
     fair_share = sum(sizes.values()) / tasks
     hot = {
         index: math.ceil(size / fair_share * _SHARDS_PER_FAIR_SHARE)
@@ -98,14 +101,17 @@ def lookup(
     *,
     spread_by: Column | str,
     nulls_match: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` that has few rows per key, whatever their sizes and skew.
 
     A table that passes the size check is left for Spark to broadcast. Any other is joined by
-    `salted_join`. `how` is inner, left, left_semi or left_anti.
+    `salted_join`. `how` is inner, left, left_semi or left_anti. If a column of `table` tells how
+    many rows have each key, naming it as `counted_in` saves a pass over the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    shards = None if is_small(table) else hot_key_shards(rows, keys)
+    census = table if counted_in else rows
+    shards = None if is_small(table) else hot_key_shards(census, keys, counted_in)
     return salted_join(rows, table, keys, how, shards, spread_by=spread_by, nulls_match=nulls_match)
 
 

@@ -6,6 +6,8 @@ of bounded size instead, and are read one file per task.
 """
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read standard CSV, taking an empty field as null.
 
     With a schema, a header or value that does not fit it is an error. Without one, the columns are
-    text and are named by the header. Each file's records end as its header does, in LF or in CRLF.
+    text and are named by the header, and a file may end its records in CRLF, as editors do.
     """
     options = {
         **_DIALECT,
@@ -48,18 +50,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         "enforceSchema": False,
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     }
-    # Left to detect the ending, Spark would also rewrite the line breaks inside quoted fields.
-    by_ending = defaultdict(list)
-    for file in spark.read.text(path).inputFiles():
-        header = storage.first_line(spark, unquote(file))
-        by_ending["\r\n" if header.endswith(b"\r") else "\n"].append(storage.escaped(unquote(file)))
-    groups = by_ending if len(by_ending) > 1 else {next(iter(by_ending), "\n"): path}
+    groups = {"\n": path} if schema else _by_line_ending(spark, path)
     return union_all(
         spark.read.options(**options | {"lineSep": ending}).csv(files, schema)
         for ending, files in groups.items()
     )
 
 
+def _by_line_ending(spark: SparkSession, path: str) -> dict[str, str | list[str]]:
+    """Group the files by how their header ends.
+
+    Left to detect that itself, Spark would also rewrite the line breaks inside quoted fields.
+    """
+    files, groups = list(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(files, pool.map(partial(storage.first_line, spark), files)):
+            groups["\r\n" if header.endswith(b"\r") else "\n"].append(storage.escaped(file))
+    return groups if len(groups) > 1 else {next(iter(groups), "\n"): path}
+
+
 def _as_text(column: StructField) -> Column:
     value = F.col(f"`{column.name}`")
     if isinstance(column.dataType, BooleanType):
