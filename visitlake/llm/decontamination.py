@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.llm.columns import ascii_lower, elements, let
-from visitlake.operators.skew import join_on, lookup
+from visitlake.operators.skew import join_on, lookup, sift
 from visitlake.scratch import materialize, scratch_folder
 
 # The complement of ASCII's controls and punctuation, in the form that Java matches fastest.
@@ -68,8 +68,7 @@ def find_matches(
     windows = materialize(items.dropDuplicates(["window"]).drop("item_id"))
     places = materialize(_intersect_rarest(index.postings, windows, slop))
 
-    suspects = materialize(places.select("doc_id").distinct())
-    texts = join_on(index.texts, suspects, ["doc_id"], "left_semi", nulls_match=True)
+    texts = sift(index.texts, places.select("doc_id"))
     listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("window", "start")).alias("at"))
 
     def with_surroundings(words: Column) -> Column:
@@ -152,8 +151,7 @@ def _intersect_rarest(postings: DataFrame, windows: DataFrame, slop: int) -> Dat
     """
     terms = windows.select("window", F.posexplode("words").alias("offset", "word"))
     terms = terms.select("window", "offset", F.xxhash64("word").alias("term"))
-    wanted = materialize(terms.select("term").distinct())
-    counts = materialize(postings.groupBy("term").count().join(wanted, "term"))
+    counts = materialize(sift(postings, terms.select("term")).groupBy("term").count())
 
     rarity = F.struct(F.zeroifnull("count").alias("count"), "term", "offset")
     ranked = (
@@ -168,8 +166,7 @@ def _intersect_rarest(postings: DataFrame, windows: DataFrame, slop: int) -> Dat
         .select("window", F.posexplode(F.array(rarest, second)).alias("rank", "probe"))
         .select("window", "rank", "probe.term", "probe.offset")
     )
-    probed = materialize(probes.select("term").distinct())
-    lists = materialize(lookup(postings, probed, "term", "left_semi", spread_by="doc_id"))
+    lists = materialize(sift(postings, probes.select("term")))
 
     def starts(rank: int) -> DataFrame:
         own = probes.where(F.col("rank") == rank)

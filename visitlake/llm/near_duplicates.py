@@ -103,7 +103,7 @@ def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Itera
     banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     centrality = F.sum("size").over(Window.partitionBy("node"))
-    shared = lookup(banded, sizes, "bucket", "inner", spread_by="node")
+    shared = lookup(banded, sizes, "bucket", "inner", spread_by="node", counted_in="size")
     members = materialize(shared.withColumn("centrality", centrality))
 
     standing = F.struct(-F.max("centrality"), "node").alias("standing")
@@ -161,7 +161,7 @@ def _by_rare_shingles(members: DataFrame, suspects: DataFrame, similarity: Simil
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     reach = F.col("reach")
     return (
-        lookup(shingles, counts, "bucket", "inner", spread_by="node")
+        lookup(shingles, counts, "bucket", "inner", spread_by="node", counted_in="count")
         .select("node", "bucket", F.row_number().over(commonest_first).cast("long").alias("reach"))
         .join(nodes, "node")
         .where(similarity.reached(reach, F.col("n_shingles"), reach))
