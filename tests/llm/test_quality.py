@@ -66,6 +66,16 @@ def test_junk_goes_and_a_flood_of_unlabelled_good_copies_stays(spark):
     assert rows_of(kept, "doc_id") == [(n,) for n in range(460)]
 
 
+def test_a_foreign_word_condemns_a_text_but_a_lone_foreign_n_gram_does_not(spark):
+    good = [prose(seed, 150) for seed in range(200)]
+    bad = [f"{prose(seed, 150)} zwyxq" for seed in range(200, 300)]
+    unlabelled = [f"{prose(300, 30)} {word}" for word in ("zwyxq", "azwyxa")]
+    table = documents(spark, enumerate([*good, *bad, *unlabelled]))
+    labels = spark.range(300).selectExpr("id AS doc_id", "id < 200 AS trusted")
+    kept = drop_low_quality(table, fit_quality_model(table, labels))
+    assert rows_of(kept, "doc_id") == [(n,) for n in (*range(200), 301)]
+
+
 def test_without_trusted_text_only_the_rules_apply(spark):
     table, empty = documents(spark, [(1, prose(1, 50)), (2, "short")]), documents(spark, [])
     kept = drop_low_quality(table, fit_quality_model(table, ids(spark, 0)))

@@ -47,8 +47,8 @@ class Limits:
     """What a document must meet. Log ratios are in nats per n-gram, and near 0 for typical text.
 
     The whole score also moves with a text's language, its topic and its number of copies, so its
-    limit is lenient, and a few slurs hardly count. The part that comes from foreign n-grams is 0
-    for nearly any clean text, and has a strict limit of its own.
+    limit is lenient, and a few slurs hardly count. The part that comes from two or more foreign
+    n-grams in a row is 0 for nearly any clean text, and has a strict limit of its own.
     """
 
     min_words: int = 10
@@ -157,6 +157,7 @@ def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: np.ndarray) -> pa.
     grams = np.maximum(np.diff(offsets) - _GRAM_BYTES + 1, 1)
     buckets = _gram_buckets(data, offsets)
     ratios = by_bucket.take(buckets)
+    foreign_ratios = ratios * _with_a_neighbour(foreign.take(buckets))
     fields = {
         "n_words": np.diff(words.offsets),
         "word_chars": batches.totals(opens_word_character.take(data), offsets),
@@ -164,11 +165,17 @@ def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: np.ndarray) -> pa.
         "n_dup_lines": [_duplicate_lines(text.tobytes()) for text in np.split(data, offsets[1:-1])],
         "n_repeat_words": batches.totals(_in_repeated_runs(words), words.offsets),
         "log_ratio": batches.totals(ratios, offsets) / grams,
-        "foreign_log_ratio": batches.totals(ratios * foreign.take(buckets), offsets) / grams,
+        "foreign_log_ratio": batches.totals(foreign_ratios, offsets) / grams,
     }
     return pa.record_batch(fields).to_struct_array()
 
 
+def _with_a_neighbour(foreign: np.ndarray) -> np.ndarray:
+    """Pardon lone n-grams: a foreign word has several in a row, and a hash collision only one."""
+    padded = np.pad(foreign, 1)
+    return foreign & (padded[:-2] | padded[2:])
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return len(lines) - len(set(lines))
