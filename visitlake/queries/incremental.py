@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from visitlake.operators import merging, profiling
 from visitlake.plans.incremental import MonthlyReport, StarStore
+from visitlake.schema import APPOINTMENTS
 from visitlake.scratch import scratch_folder
 from visitlake.sources.dataset import Dataset
 from visitlake.sources.tables import BATCH
@@ -31,7 +32,8 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), StarStore(spark, scratch_folder(spark, "star"))
     store.seed(*data.star())
     store.load(data.read("silver_records"))
-    return store.appointments.read_numbered().withColumn("is_new", F.col(BATCH) > 0).drop(BATCH)
+    is_new = (F.col(BATCH) > 0).alias("is_new")
+    return store.appointments.read_numbered().select(*APPOINTMENTS.columns, is_new)
 
 
 def monthly_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
