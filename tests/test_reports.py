@@ -99,7 +99,7 @@ def test_a_dashboard_refresh_replaces_the_earlier_datasets(spark, tmp_path):
     star = visits_at(spark, "2024-05-06 09:00", "2024-05-07 10:00")
     inputs = (star, records(spark, SILVER, [{}]), str(tmp_path))
 
-    everyone = reporting.refresh_dashboard(*inputs, today=date(2024, 6, 1))
+    everyone = reporting.refresh_dashboard(*inputs, today=date(2024, 6, 1), minutes=60)
     assert rows_of(everyone["heatmap"]) == [
         ("Monday", 9, 1),
         ("Monday", 10, 0),
