@@ -25,8 +25,9 @@ def ingest(lake, folder, files, **options):
 
 
 def test_each_file_is_read_by_its_own_header(lake, tmp_path, caplog):
+    split_date = "7,,,,,,Dr. W,June 21, 2024 10:30,F,,Ana"
     files = {
-        "a.csv": f'﻿"Desk",{BACKWARDS}\n7,,,,,,Dr. W,June 21, 2024 10:30,F,,Ana\n7,no\n{"," * 11}',
+        "a.csv": f'\ufeff"Desk",{BACKWARDS}\n{split_date}\n7,no\n{"," * 11}',
         "b.csv": f"{HEADER}\nBo,,,,Dr. V",
         "c.csv": f"{HEADER.replace('Note', 'note').replace('Patint', 'Patient')}\nCy\n\n",
     }
@@ -57,7 +58,8 @@ def test_records_span_lines_splits_and_blocks(spark, as_if_large, lake, tmp_path
     for name, ending, size in (("crlf.csv", "\r\n", 300), ("lf.csv", "\n", 20)):
         files[name] = HEADER + ending
         for _ in range(size):
-            fields = ["".join(draw.choices('aaa,"\n\r', k=draw.randint(1, 4))) for _ in RECORD_FIELDS]
+            lengths = (draw.randint(1, 4) for _ in RECORD_FIELDS)
+            fields = ["".join(draw.choices('aaa,"\n\r', k=length)) for length in lengths]
             csv.writer(written := io.StringIO()).writerow(fields)
             record = written.getvalue().removesuffix("\r\n") + ending
             expected.append((name, files[name].count("\n") + 1, record.count("\n"), *fields))
@@ -77,7 +79,8 @@ def test_dates_are_still_healed_and_malformed_records_quarantined(lake, tmp_path
         (6, "Bo", None, None),
         (8, "Cy", None, None),
     ]
-    assert rows_of(malformed, "line_no", "line_text") == [(4, '"shut\ntoo"soon'), (7, '"never shut')]
+    quarantined = rows_of(malformed, "line_no", "line_text")
+    assert quarantined == [(4, '"shut\ntoo"soon'), (7, '"never shut')]
 
 
 def test_a_runaway_quote_does_not_gather_a_whole_file(spark):

@@ -88,7 +88,8 @@ def test_a_delivery_reads_its_own_months_and_shuffles_no_other_note(
 
     unseen = merging.new_visit_records(delivery, stored)
     assert metric(run_and_list_steps(unseen), "Scan", "visit_month", "numFiles") == [2]
-    assert rows_of(unseen) == rows_of(merging.new_visit_records(delivery, data.read("appointments")))
+    unpartitioned = data.read("appointments")
+    assert rows_of(unseen) == rows_of(merging.new_visit_records(delivery, unpartitioned))
 
     keyed = attach_patient_key(delivery)
     resent = stored.join(keyed, list(VISIT_KEY), "left_semi").count()

@@ -38,7 +38,8 @@ def test_a_person_keeps_their_busiest_key_and_each_visit_once(spark, tmp_path):
     visits = [(1, "a", 1, may), (2, "b", 2, may), (3, "b", 1, june), (4, "zz"), (5, "zz"), (6,)]
     star = consolidate_patients(star_of(spark, patients, appointments=visits), str(tmp_path))
 
-    assert rows_of(star.patients, "patient_id", "patient_name") == [("b", "Anna Ode"), ("c", "Cy Ng")]
+    people = rows_of(star.patients, "patient_id", "patient_name")
+    assert people == [("b", "Anna Ode"), ("c", "Cy Ng")]
     assert rows_of(star.appointments, "appointment_id", "patient_id", "record_count") == [
         (1, "b", 2),
         (3, "b", 1),

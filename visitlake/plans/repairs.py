@@ -36,7 +36,8 @@ def reread_month_first(bronze: Table, lake: Lake) -> DataFrame:
     files = save(likely, f"{lake.root}/month_first/files", lake.file_format)
 
     def exchanged(name: str) -> Column:
-        return F.when(F.col("likely_month_first"), swap_year_last(F.col(name))).otherwise(F.col(name))
+        text = F.col(name)
+        return F.when(F.col("likely_month_first"), swap_year_last(text)).otherwise(text)
 
     flagged = lookup(records, files, "source_file", spread_by="row_order")
     corrected = flagged.withColumns({name: exchanged(name) for name in DATE_FIELDS})
@@ -64,10 +65,10 @@ def reread_month_first(bronze: Table, lake: Lake) -> DataFrame:
 def consolidate_patients(star: Star, output: str) -> Star:
     """Save and return a star with one patient per person, as `<output>/<table>.parquet`.
 
-    A person keeps the key with the most appointments, the lowest on a tie, and all their visits move
-    to it. Of visits that then share a time, the lowest id stays, with its `former_patient_id` and
-    the `record_count` that it stands for. Visits of a null or unknown patient stay as they are. The
-    tables `patient_ids` and `appointment_ids` map every former id to the kept one.
+    A person keeps the key with the most appointments, the lowest on a tie, and all their visits
+    move to it. Of visits that then share a time, the lowest id stays, with its `former_patient_id`
+    and the `record_count` that it stands for. Visits of a null or unknown patient stay as they are.
+    The tables `patient_ids` and `appointment_ids` map every former id to the kept one.
     """
 
     def saved(rows: DataFrame, name: str) -> DataFrame:

@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 class RecurringLoad(BronzeStream):
     """Each `catch_up` is a run. It takes the files that no run has taken, and adds to every layer.
 
-    The layers lie under `<store>/loads`, with a batch per run that found files. Records too long for
-    the warehouse are set aside, so the store keeps all its constraints. After a stop, the next call
-    first repeats the unfinished run on the same files. The store stays readable throughout.
+    The layers lie under `<store>/loads`, with a batch per run that found files. Records too long
+    for the warehouse are set aside, so the store keeps all its constraints. After a stop, the next
+    call first repeats the unfinished run on the same files. The store stays readable throughout.
     """
 
     def __init__(self, store: StarStore, feed_format: FeedFormat = FeedFormat()) -> None:
@@ -54,7 +54,8 @@ class RecurringLoad(BronzeStream):
             self.silver.write(cleaning.build_silver(bronze, self.feed_format.grammar), number)
         silver = self.silver.batch(number).read()
         nameless = in_few_files(cleaning.rejected_records(silver))
-        unfit = in_few_files(silver.where(record_too_long()).withColumn("problem", F.lit("too_long")))
+        too_long = record_too_long()
+        unfit = in_few_files(silver.where(too_long).withColumn("problem", F.lit("too_long")))
         counts = {
             "bronze": self.records.batch(number).read().count,
             "malformed_lines": self.malformed_lines.batch(number).read().count,
@@ -62,7 +63,7 @@ class RecurringLoad(BronzeStream):
             "rejected": partial(self.rejected.write, nameless, number),
             "set_aside": partial(self.set_aside.write, unfit, number),
         }
-        report = run_together(self.spark, counts) | self.store.load(silver.where(~record_too_long()))
+        report = run_together(self.spark, counts) | self.store.load(silver.where(~too_long))
         storage.write_marker(self.spark, self._report(number), json.dumps(report))
         log.info("Completed run %d: %s", number, report)
 
