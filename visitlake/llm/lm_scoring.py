@@ -23,7 +23,8 @@ from visitlake.llm import batches, gru
 from visitlake.operators.skew import lookup
 from visitlake.scratch import materialize
 
-_SLICE_BYTES = 16 << 20
+# Large enough for many documents to be scored side by side.
+_SLICE_BYTES = 4 << 20
 # Longer words are always looked up by a join, which bounds the bytes that tasks carry.
 _LONGEST_CARRIED_WORD = 64
 _SCORED = "n_tokens long, n_common long, log_counts double, log_weights double, rare array<string>"
