@@ -105,8 +105,8 @@ def write_gold(silver: Table, lake: Lake, *, drop_rejects: bool = False) -> dict
     star = build_star(records.dropna(subset=["patient_name"]) if drop_rejects else records)
     # A folder per month, with files in order of the day, lets a date filter skip files and pages.
     dated = star.appointments.withColumn("visit_date", F.col("appointment_datetime").cast("date"))
-    dated = attach_visit_month(dated).sortWithinPartitions(VISIT_MONTH, "visit_date")
-    star = star._replace(appointments=dated)
+    monthly = in_few_files(attach_visit_month(dated), VISIT_MONTH)
+    star = star._replace(appointments=monthly.sortWithinPartitions(VISIT_MONTH, "visit_date"))
     targets = {name: lake.table("gold", name) for name in Star._fields}
     writes = {name: partial(targets[name].replace, rows) for name, rows in star._asdict().items()}
     with lake.rebuilding("gold") as report:
