@@ -29,13 +29,16 @@ _TOTAL = _Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 _LEAST = _Fold(F.min, F.least)
 
 
-def number_rows(rows: DataFrame, order: str, name: str, *, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: str, name: str, *, after: int = 0, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """Number rows `after` + 1, `after` + 2, ... without gaps, by a unique whole-number column.
 
     A block is named by the column's leading bits, with as many levels as its range calls for. That
-    bounds every window however the values are spread, and the rows are shuffled only once.
+    bounds every window however the values are spread, and the rows are shuffled only once. Passing
+    the column's lowest and highest value as `bounds` saves the scan that would find them.
     """
-    low, high = rows.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
+    low, high = bounds or rows.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
     shifts = range(_ROW_BITS, max((high - low).bit_length(), _ROW_BITS + 1), _TOTAL_BITS)
     blocks = {f"_block_{bits}": F.shiftright(F.zeroifnull(order), bits) for bits in shifts[::-1]}
     ones = rows.withColumns({**blocks, name: F.lit(1).cast("bigint")})

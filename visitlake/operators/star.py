@@ -1,6 +1,6 @@
 """From silver records to the star of patients, doctors and appointments, and joins across it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from visitlake.functions import wall_clock
@@ -43,9 +43,9 @@ def patient_dimension(silver: DataFrame) -> DataFrame:
     return attach_patient_key(silver.select(*PATIENT_FIELDS).distinct()).select(PATIENTS.columns)
 
 
-def doctor_sightings(silver: DataFrame) -> DataFrame:
-    """List each distinct name and specialty with the `row_order` of its first appearance."""
-    return silver.groupBy(*DOCTOR_FIELDS).agg(F.min("row_order").alias("row_order"))
+def doctor_sightings(silver: DataFrame, *totals: Column) -> DataFrame:
+    """List each distinct name and specialty with its first `row_order`, and any other `totals`."""
+    return silver.groupBy(*DOCTOR_FIELDS).agg(F.min("row_order").alias("row_order"), *totals)
 
 
 def doctor_dimension(silver: DataFrame) -> DataFrame:
@@ -54,16 +54,26 @@ def doctor_dimension(silver: DataFrame) -> DataFrame:
     return numbered.select(DOCTORS.columns)
 
 
-def appointment_facts(silver: DataFrame, doctors: DataFrame, *, after: int = 0) -> DataFrame:
-    """Give one keyed appointment per record, numbered from `after` + 1 in source order."""
-    numbered = number_rows(silver, "row_order", "appointment_id", after=after)
+def appointment_facts(
+    silver: DataFrame, doctors: DataFrame, *, after: int = 0, bounds: tuple[int, int] | None = None
+) -> DataFrame:
+    """Give one keyed appointment per record, numbered from `after` + 1 in source order.
+
+    `bounds` are the lowest and highest `row_order`, if they are known already.
+    """
+    numbered = number_rows(silver, "row_order", "appointment_id", after=after, bounds=bounds)
     return attach_doctor_key(attach_patient_key(numbered), doctors).select(APPOINTMENTS.columns)
 
 
 def build_star(silver: DataFrame) -> Star:
     """Normalise silver records. Every record, nameless or repeated, becomes one appointment."""
-    doctors = materialize(doctor_dimension(silver))
-    return Star(patient_dimension(silver), doctors, appointment_facts(silver, doctors))
+    # The pass that finds the doctors also finds the range over which the visits are numbered.
+    sightings, seen = doctor_sightings(silver, F.max("row_order").alias("last")), Observation()
+    ends = F.zeroifnull(F.min("row_order")).alias("low"), F.zeroifnull(F.max("last")).alias("high")
+    numbered = number_members(sightings, "row_order", "doctor_id").observe(seen, *ends)
+    doctors = materialize(numbered.select(DOCTORS.columns))
+    appointments = appointment_facts(silver, doctors, bounds=(seen.get["low"], seen.get["high"]))
+    return Star(patient_dimension(silver), doctors, appointments)
 
 
 def summary_stats(star: Star) -> DataFrame:
