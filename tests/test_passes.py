@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings
-from visitlake.operators import merging
+from visitlake.operators import ingest, merging
 from visitlake.operators.panels import filter_by_date_range
 from visitlake.operators.skew import sift
-from visitlake.operators.star import attach_patient_key
+from visitlake.operators.star import attach_patient_key, build_star
 from visitlake.plans.incremental import StarStore
 from visitlake.plans.stages import write_gold
 from visitlake.queries import catalog
@@ -113,6 +113,21 @@ def test_ingestion_splits_each_line_once(spark, data, written_plans):
     assert "".join(written_plans).count("split(line_text") == 1
 
 
+def test_lines_are_split_and_routed_in_one_compiled_stage(data, static_plans):
+    steps = run_and_list_steps(ingest.route_lines(data.read("feed_lines")))
+    compiled = [step.nodeName().startswith("WholeStageCodegen") for step in steps]
+    assert compiled[0] and not any(compiled[1:])
+
+
+def test_the_star_finds_its_range_of_rows_while_it_finds_the_doctors(data, monkeypatch):
+    silver = data.read("silver_records").withColumn("row_order", (F.col("row_order") - 99) * 2**33)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(silver), "first", lambda _: pytest.fail("Silver is scanned again"))
+        numbers = build_star(silver).appointments.select("appointment_id")
+    assert rows_of(numbers) == [(number + 1,) for number in range(silver.count())]
+    assert "_block_30" in numbers._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize(
     ("name", "column", "scans"), [("warehouse_full_refresh", "notes", 1), ("sql_report_run", "", 2)]
 )

@@ -1,7 +1,8 @@
 """Fields of one CSV line.
 
 Spark's CSV reader cuts a line with too many fields and forgives broken quoting, both silently.
-Ingestion has to tell those lines apart, so it counts the fields itself.
+Ingestion has to tell those lines apart, so it counts the fields itself. Nothing here maps a lambda
+over an array, since that would keep Spark from compiling the whole pass.
 """
 
 from pyspark.sql import Column
@@ -9,24 +10,34 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_INSIDE_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """List a line's fields without their quoting; null if a quoted field is not closed properly.
+    """List a line's fields as they are written; null if a quoted field is not closed properly.
 
     A quote only counts as one where it opens a field. Anywhere else it is plain text.
     """
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
     plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(_WELL_QUOTED), F.transform(as_written, _unquote))
+    return plain.when(line.rlike(_WELL_QUOTED), as_written)
+
+
+def field_at(fields: Column, place: Column) -> Column:
+    """Take one of the `split_fields`, counted from 0, out of its quoting; null past the last."""
+    field = F.get(fields, place)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def header_names(line: Column) -> Column:
+    """List a header's names without outer quotes or byte-order mark; none if a quote is broken."""
+    text = F.regexp_replace(line, r"\A\x{FEFF}", "")
+    names = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"{_INSIDE_FIELD},"), 1)
+    return F.when(text.rlike(_WELL_QUOTED), names).otherwise(F.array())
 
 
 def ends_inside_quotes(line: Column) -> Column:
     """Tell whether a line that starts a record breaks off inside a quoted field."""
     return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions import date_text, wall_clock
-from visitlake.functions.csv_fields import split_fields
+from visitlake.functions.csv_fields import field_at, header_names, split_fields
 from visitlake.operators.cleaning import normalize_null_tokens
 from visitlake.operators.frames import computed_once
 from visitlake.operators.multiline import join_continued_lines
@@ -68,8 +68,8 @@ def classify_lines(lines: DataFrame, feed_format: FeedFormat = FeedFormat()) ->
     def is_datetime(text: Column) -> Column:
         return date_text.is_datetime(text, feed_format.grammar)
 
-    size = F.array_size("fields")
-    head, tail = F.get("fields", places[_DATE]), F.get("fields", places[_DATE] + 1)
+    fields, size = F.col("fields"), F.array_size("fields")
+    head, tail = field_at(fields, places[_DATE]), field_at(fields, places[_DATE] + 1)
     whole = F.concat(head, F.lit(" "), tail)
     was_split = is_datetime(whole) & ~is_datetime(head) & ~is_datetime(tail)
     healed = F.col("rejoined_date").isNotNull()
@@ -84,7 +84,7 @@ def classify_lines(lines: DataFrame, feed_format: FeedFormat = FeedFormat()) ->
         .otherwise("too_many_fields")
     )
     values = {
-        name: F.get("fields", place + (healed & (place > places[_DATE])).cast("int"))
+        name: field_at(fields, place + (healed & (place > places[_DATE])).cast("int"))
         for name, place in places.items()
     }
     values[_DATE] = F.coalesce("rejoined_date", values[_DATE])
@@ -111,7 +111,7 @@ def route_lines(lines: DataFrame, feed_format: FeedFormat = FeedFormat()) -> Dat
         .when(status.isin(*MALFORMED), "malformed_lines")
         .when((status == "header") & changed, "changed_headers")
     )
-    absent = F.array_except(F.lit(list(FEED_HEADERS.values())), _header_names())
+    absent = F.array_except(F.lit(list(FEED_HEADERS.values())), header_names(text))
     routed = computed_once(classify_lines(lines, feed_format), outcome=outcome)
     return routed.where(F.col("outcome").isNotNull()).withColumns(
         {
@@ -179,10 +179,6 @@ def add_row_order(records: DataFrame, lines: DataFrame, *, after: int = 0) -> Da
     )
 
 
-def _header_names() -> Column:
-    return F.coalesce(split_fields(F.regexp_replace("line_text", r"\A\x{FEFF}", "")), F.array())
-
-
 def _layouts(lines: DataFrame) -> DataFrame:
     """Give the `width` and the fields' `places` of each file whose header has all ten names."""
     names = F.col("names")
@@ -191,7 +187,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
         for field, header in FEED_HEADERS.items()
     )
     return (
-        computed_once(lines.where(F.col("line_no") == 1), names=_header_names())
+        computed_once(lines.where(F.col("line_no") == 1), names=header_names(F.col("line_text")))
         .where(F.size(F.array_except(F.lit(list(FEED_HEADERS.values())), names)) == 0)
         .select("source_file", F.size(names).alias("width"), F.struct(*places).alias("places"))
         .distinct()
