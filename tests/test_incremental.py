@@ -1,15 +1,18 @@
 """Merging deliveries: repeats, stops and failures. All people are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, records, rows_of, star_of
+from tests.support import at, records, rows_of, settings, star_of
 from visitlake.operators.reports import monthly_counts
 from visitlake.operators.star import build_star
 from visitlake.plans.incremental import MonthlyReport, StarStore
 from visitlake.schema import SILVER
 from visitlake.sources import storage
 from visitlake.sources.tables import BatchTable, SnapshotTable
+from visitlake.streaming.upsert import TAIL_SETTING
 
 ANA = {"patient_name": "Ana", "doctor_name": "Dr. Ume", "appointment_datetime": at("2024-01-05")}
 BO = {"patient_name": "Bo", "doctor_name": "Dr. Vo"}
@@ -80,6 +83,35 @@ def test_a_failed_merge_leaves_the_patients_readable(store, delivery):
     assert rows_of(store.star().patients, "patient_name") == [("Ana",)]
 
 
+def test_a_load_opens_no_file_of_another_month(spark, store, tmp_path):
+    (january,) = tmp_path.glob("star/appointments/*/visit_month=202401/*.parquet")
+    # Corrupted on purpose, so that any read of it fails.
+    january.write_bytes(b"unreadable")
+    assert store.load(records(spark, SILVER, [BO])) == {"inserted": 1, "skipped": 0}
+    assert rows_of(store.appointments.batch(1).read(), "appointment_id") == [(2,)]
+
+
+@pytest.mark.parametrize("note", ["[0, 1]\n", "[1, "], ids=["stale", "torn"])
+def test_ids_go_on_after_a_stop_before_the_highest_was_noted(spark, store, delivery, note):
+    store.load(records(spark, SILVER, [BO | {"reason": "first"}]))
+    Path(store.root, "appointments.highest").write_text(note)
+    Path(store.root, ".appointments.highest.crc").unlink()
+    store.load(delivery)
+    assert visits(store) == MERGED
+
+
+def test_a_merge_writes_only_the_patients_that_it_changes(spark, tmp_path):
+    store, genders = StarStore(spark, str(tmp_path)), ["Male", None, "Female", "Female"]
+    with settings(spark, {TAIL_SETTING: "3"}):
+        store.seed(patients=build_star(records(spark, SILVER, [ANA])).patients)
+        for gender, action in zip(genders, ["inserted", "unchanged", "updated", "unchanged"]):
+            store.merge_patients(records(spark, SILVER, [ANA, BO | {"gender": gender}]))
+            actions = rows_of(store.patients.read(), "patient_name", "action")
+            assert actions == [("Ana", "unchanged"), ("Bo", action)]
+    written = rows_of(spark.read.parquet(f"{tmp_path}/patients"), "batch", "patient_name", "gender")
+    assert written == [(0, "Ana", None), (1, "Bo", "Male"), (3, "Bo", "Female")]
+
+
 def test_seeding_does_not_overwrite_a_store(spark, store):
     store.seed(*star_of(spark))
     assert [rows.count() for rows in store.star()] == [1, 1, 1]

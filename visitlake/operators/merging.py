@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.operators.constraints import one_row_per_patient
 from visitlake.operators.frames import first_per_key, one_row_each
 from visitlake.operators.ordering import number_members
 from visitlake.operators.skew import join_on, lookup, measured, sift
@@ -39,29 +38,6 @@ def delivered_patients(silver: DataFrame) -> DataFrame:
     )
 
 
-def merge_patients(stored: DataFrame, silver: DataFrame) -> DataFrame:
-    """Upsert delivered patients, giving one row per key and the `action` taken on it.
-
-    A stored patient keeps their name and birth date, and takes the latest gender that is known.
-    """
-    old = one_row_per_patient(stored).withColumn("is_stored", F.lit(True)).alias("old")
-    new = delivered_patients(silver).alias("new")
-    inserted = F.col("is_stored").isNull()
-    gender = F.coalesce("new.gender", "old.gender")
-    return old.join(new, "patient_id", "full").select(
-        "patient_id",
-        *(
-            F.when(inserted, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-            for name in ("patient_name", "date_of_birth")
-        ),
-        gender.alias("gender"),
-        F.when(inserted, "inserted")
-        .when(gender.eqNullSafe(F.col("old.gender")), "unchanged")
-        .otherwise("updated")
-        .alias("action"),
-    )
-
-
 def new_doctors(stored: DataFrame, silver: DataFrame) -> DataFrame:
     """List the delivered doctors that are not stored yet, numbered on from the stored ones."""
     seen, known = doctor_sightings(silver), doctor_ids(stored)

@@ -1,5 +1,6 @@
 """Adding deliveries to a stored star, and to the monthly report, without a full refresh."""
 
+import json
 import logging
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlake.operators import merging
 from visitlake.operators.cleaning import rejected_records
+from visitlake.operators.constraints import one_row_per_patient
 from visitlake.operators.frames import in_few_files, union_all
 from visitlake.operators.reports import monthly_counts
 from visitlake.operators.star import appointment_facts, attach_visit_month
@@ -29,29 +31,62 @@ from visitlake.schema import (
 )
 from visitlake.scratch import materialize
 from visitlake.session import run_together
-from visitlake.sources.tables import BATCH, BatchTable, SnapshotTable
+from visitlake.sources import storage
+from visitlake.sources.tables import BATCH, BatchTable, SnapshotTable, empty_table
+from visitlake.streaming.upsert import UpsertTable, hashed_part
 
 log = logging.getLogger(__name__)
 
-_MERGED_PATIENTS = extended(PATIENTS.schema, action=TEXT)
 _MERGED_DOCTORS = extended(DOCTORS.schema, is_new=FLAG)
 _MONTHS = schema_of(month=TEXT, count_before=BIGINT, added=BIGINT, count_after=BIGINT)
 _VISITS = schema_of(patient_id=TEXT, appointment_datetime=WALL_CLOCK, visit_month=INT)
 
 
+class StoredPatients:
+    """One row per patient key under `path`. A merge writes only the patients that it changes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        key = "patient_id"
+        self._table = UpsertTable(spark, path, PATIENTS.schema, [key], hashed_part(key))
+
+    def is_seeded(self) -> bool:
+        """Tell whether the table has been started."""
+        return self._table.changes.has(0)
+
+    def seed(self, patients: DataFrame) -> None:
+        """Start the table with `one_row_per_patient`, unless it is started already."""
+        self._table.log(one_row_per_patient(patients.select(PATIENTS.columns)), 0)
+
+    def read(self) -> DataFrame:
+        """Read the patients, with the `action` that the last merge took on each."""
+        last = self._table.changes.next_number() - 1
+        return self._table.read_with_actions(last if last > 0 else None)
+
+    def merge(self, silver: DataFrame) -> None:
+        """Insert new patients. The others keep name and birth date, and take the latest gender."""
+        self.seed(empty_table(silver.sparkSession, PATIENTS.schema))
+        gender = F.col("new.gender")
+        self._table.upsert(
+            merging.delivered_patients(silver),
+            self._table.changes.next_number(),
+            update_when=gender.isNotNull() & ~gender.eqNullSafe(F.col("old.gender")),
+            update={name: F.col(f"old.{name}") for name in ("patient_name", "date_of_birth")},
+        )
+
+
 class StarStore:
     """A star under `root` that grows by deliveries. One job at a time may write to it.
 
-    The dimensions are replaced by their merged content, which notes what the last merge did to
-    each row, and stay readable if a merge fails. Appointments are only ever appended, in a folder
-    per delivery and month. Every step looks at what is stored, so the way to recover from a stop is
-    to load the delivery again.
+    The dimensions note what the last merge did to each row, and stay readable if a merge fails.
+    Only the doctors are rewritten whole. Appointments are only ever appended, in a folder per
+    delivery and month. Every step looks at what is stored, so the way to recover from a stop is to
+    load the delivery again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.patients = SnapshotTable(spark, f"{root}/patients", _MERGED_PATIENTS)
+        self.patients = StoredPatients(spark, f"{root}/patients")
         self.doctors = SnapshotTable(spark, f"{root}/doctors", _MERGED_DOCTORS)
         self.appointments = BatchTable(
             spark, f"{root}/appointments", MONTHLY_APPOINTMENTS, VISIT_MONTH
@@ -67,9 +102,8 @@ class StarStore:
     ) -> None:
         """Start tables from a copy of existing ones. A table that is already started is kept."""
         copies = {}
-        if patients is not None and not self.patients.latest():
-            rows = patients.withColumn("action", F.lit("unchanged"))
-            copies["patients"] = partial(self.patients.replace, rows)
+        if patients is not None:
+            copies["patients"] = partial(self.patients.seed, patients)
         if doctors is not None and not self.doctors.latest():
             rows = doctors.withColumn("is_new", F.lit(False))
             copies["doctors"] = partial(self.doctors.replace, rows)
@@ -79,7 +113,7 @@ class StarStore:
 
     def is_seeded(self) -> bool:
         """Tell whether all three tables have been started."""
-        return bool(self.patients.latest() and self.doctors.latest() and self.appointments.has(0))
+        return self.patients.is_seeded() and self.doctors.latest() > 0 and self.appointments.has(0)
 
     def star(self) -> Star:
         """Read the stored star: appointments first, so that all their parents are found."""
@@ -93,8 +127,7 @@ class StarStore:
 
     def merge_patients(self, silver: DataFrame) -> None:
         """Upsert the patients of a delivery."""
-        stored = self.patients.read().select(PATIENTS.columns)
-        self.patients.replace(merging.merge_patients(stored, silver))
+        self.patients.merge(silver)
 
     def merge_doctors(self, silver: DataFrame) -> None:
         """Add the new doctors of a delivery."""
@@ -109,7 +142,7 @@ class StarStore:
                 "patients": partial(self.merge_patients, silver),
                 "doctors": partial(self.merge_doctors, silver),
                 "unseen": partial(materialize, merging.new_visit_records(silver, stored)),
-                "last_id": partial(merging.highest_id, stored, "appointment_id"),
+                "last_id": self._note_highest_id,
                 "delivered": silver.count,
             },
         )
@@ -126,7 +159,19 @@ class StarStore:
         if rejected is not None:
             self._rejected.write(in_few_files(rejected), number)
         monthly = in_few_files(attach_visit_month(appointments), VISIT_MONTH)
-        return self.appointments.write(monthly, number)
+        written = self.appointments.write(monthly, number)
+        self._note_highest_id()
+        return written
+
+    def _note_highest_id(self) -> int:
+        """Give the highest appointment id, or 0, reading only the batches not yet in its note."""
+        note = f"{self.root}/appointments.highest"
+        covered, highest = json.loads(storage.read_marker(self.spark, note) or "[-1, null]")
+        if unread := [number for number in self.appointments.batches() if number > covered]:
+            overall = F.greatest(F.max("appointment_id"), F.lit(highest))
+            highest = self.appointments.read_batches(unread).agg(overall).first()[0]
+            storage.write_marker(self.spark, note, json.dumps([unread[-1], highest]))
+        return highest or 0
 
 
 class MonthlyReport:

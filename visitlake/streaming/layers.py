@@ -19,10 +19,9 @@ from visitlake.session import run_together
 from visitlake.sources import feed, storage
 from visitlake.sources.tables import BatchTable
 from visitlake.streaming.job import StreamJob, stream_reader
-from visitlake.streaming.upsert import PART, UpsertTable
+from visitlake.streaming.upsert import PART, UpsertTable, hashed_part
 
 _CAME_EARLIER = "new.row_order < old.row_order"
-_PATIENT_PARTS = 32
 
 
 def _visit_month() -> Column:
@@ -135,12 +134,11 @@ class StarStream(StreamJob):
         super().__init__(spark, root)
         people = extended(schema.PATIENTS.schema, gender_order=BIGINT)
         visits = extended(schema.APPOINTMENTS.schema[1:], row_order=BIGINT)
-        by_key = F.pmod(F.hash("patient_id"), F.lit(_PATIENT_PARTS))
 
         def table(name: str, *layout) -> UpsertTable:
             return UpsertTable(spark, f"{root}/{name}", *layout)
 
-        self.patients = table("patients", people, ["patient_id"], by_key)
+        self.patients = table("patients", people, ["patient_id"], hashed_part("patient_id"))
         self.doctors = table("doctors", schema.DOCTORS.schema, ["doctor_id"], F.lit(0))
         self.appointments = table("appointments", visits, VISIT_KEY, _visit_month())
         self._rejected = table("rejected", schema.SILVER, ["row_order"], _visit_month())

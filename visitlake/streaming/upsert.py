@@ -21,6 +21,12 @@ DEFAULT_TAIL_BATCHES = 16
 PART = "part"
 _TURN = "turn"
 _REPLACES = "replaces_batch"
+_HASHED_PARTS = 32
+
+
+def hashed_part(key: str) -> Column:
+    """Make a `part` for a table whose keys have no month or other natural one."""
+    return F.pmod(F.hash(key), F.lit(_HASHED_PARTS))
 
 
 class UpsertTable:
@@ -47,6 +53,14 @@ class UpsertTable:
         current = self._current(self._open_base()).select(*self._columns, PART)
         return current if with_part else current.drop(PART)
 
+    def read_with_actions(self, number: int | None) -> DataFrame:
+        """Read the current rows, each with the `action` of the latest batch, `number`, on it."""
+        base = self._open_base()
+        touched = (F.col(BATCH) == number) & F.lit(number in base.tail)
+        change = F.when(F.col(_REPLACES).isNull(), "inserted").otherwise("updated")
+        action = F.when(touched, change).otherwise("unchanged")
+        return self._current(base).select(*self._columns, action.alias("action"))
+
     def upsert(
         self,
         rows: DataFrame,
@@ -78,14 +92,18 @@ class UpsertTable:
             rows = rows.withColumn(_REPLACES, F.lit(None).cast(BIGINT))
         self.changes.write(rows.withColumn(PART, self._part).sortWithinPartitions(PART), number)
 
-    def _tail(self, base: "_Base", parts: Collection[int] | None = None) -> DataFrame:
-        tail = self.changes.read_batches(list(filter(self.changes.has, base.tail)))
+    def _tail(
+        self, base: "_Base", parts: Collection[int] | None = None, since: int = 0
+    ) -> DataFrame:
+        numbers = [number for number in base.tail if number >= since and self.changes.has(number)]
+        tail = self.changes.read_batches(numbers)
         return tail if parts is None else tail.where(F.col(PART).isin(list(parts)))
 
     def _current(self, base: "_Base", parts: Collection[int] | None = None) -> DataFrame:
-        tail = self._tail(base, parts)
-        replaced = tail.select(*self._keys, F.col(_REPLACES).alias(BATCH)).dropna(subset=BATCH)
-        versions = union_all([base.read(parts), tail])
+        # The first batch, often a whole backlog, replaces nothing. Without it, this side is small.
+        later = self._tail(base, parts, since=1)
+        replaced = later.select(*self._keys, F.col(_REPLACES).alias(BATCH)).dropna(subset=BATCH)
+        versions = union_all([base.read(parts), self._tail(base, parts)])
         return join_on(versions, replaced, [*self._keys, BATCH], "left_anti", nulls_match=True)
 
     def _changed(self, new: DataFrame, when: Column, update: Mapping[str, Column]) -> DataFrame:
