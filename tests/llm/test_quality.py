@@ -76,6 +76,30 @@ def test_a_foreign_word_condemns_a_text_but_a_lone_foreign_n_gram_does_not(spark
     assert rows_of(kept, "doc_id") == [(n,) for n in (*range(200), 301)]
 
 
+def test_foreign_words_are_found_although_clean_text_has_all_their_n_grams(spark):
+    # The word "réeuxpa" is made up for the test, and stands for abuse.
+    good = [f"{prose(seed, 150)} réeuxon leuxpa la" for seed in range(200)]
+    bad = [f"{prose(seed, 150)} réeuxpa la réeuxpa la" for seed in range(200, 240)]
+    respelt = f"{prose(300, 60)} «Réeuxpa», la RÉEUXPA!"
+    lone, sparse = f"{prose(301, 60)} réeuxpa la", f"{prose(302, 600)} réeuxpa la réeuxpa la"
+    table = documents(spark, enumerate([*good, *bad, respelt, lone, sparse]))
+    labels = spark.range(240).selectExpr("id AS doc_id", "id < 200 AS trusted")
+    judged = judge_quality(table, fit_quality_model(table, labels))
+    assert rows_of(judged.where("kept"), "doc_id") == [(n,) for n in (*range(200), 241, 242)]
+    found = rows_of(judged.where("doc_id >= 240"), "doc_id", "n_foreign_words", "foreign_log_ratio")
+    assert found == [(240, 2, 0), (241, 1, 0), (242, 2, 0)]
+
+
+def test_rare_forms_are_learnt_from_their_stem_although_it_is_a_harmless_word(spark):
+    # The words that start with "bomente" are made up for the test, and stand for abuse.
+    good = [f"{prose(seed, 150)} bomente mente{seed % 50} la" for seed in range(200)]
+    bad = [f"{prose(200 + n, 100)} bomente{n} la bomente{n} la" for n in range(50)]
+    table = documents(spark, enumerate([*good, *bad]))
+    labels = spark.range(240).selectExpr("id AS doc_id", "id < 200 AS trusted")
+    kept = drop_low_quality(table, fit_quality_model(table, labels))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(200)]
+
+
 def test_without_trusted_text_only_the_rules_apply(spark):
     table, empty = documents(spark, [(1, prose(1, 50)), (2, "short")]), documents(spark, [])
     kept = drop_low_quality(table, fit_quality_model(table, ids(spark, 0)))
@@ -90,7 +114,10 @@ def test_held_out_accuracy(spark, data_root):
     unseen = judge_quality(table, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kinds = unseen.where("NOT base_failed").selectExpr("quality", "toxic", "int(kept) AS kept")
     kept = {row[:2]: row[2] for row in rows_of(kinds.groupBy("quality", "toxic").avg("kept"))}
-    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.1
+    toxic = unseen.where("toxic = 1").selectExpr("lang", "int(kept) AS kept")
+    by_language = dict(rows_of(toxic.groupBy("lang").avg("kept")))
+    assert max(by_language.values()) < 0.3, by_language
     abusive = unseen.where("text RLIKE 'idiot|moron|stupid'")
     assert abusive.where("kept").count() < 0.05 * abusive.count()
 

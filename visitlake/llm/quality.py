@@ -4,14 +4,20 @@ Byte 4-grams are hashed into buckets, and counted over the trusted documents and
 corpus. A document's score is the mean log-likelihood ratio of its n-grams between these two
 multinomials (after Xie et al., Data Selection via Importance Resampling, 2023). Bytes need no
 tokenizer, work in any script, and notice stray markup and shouting as well as unwanted words.
+
+An unwanted word may consist wholly of 4-grams that clean text has too. So whole words are hashed
+and counted as well, to learn those that distrusted documents use and trusted ones all but never.
+So are their stems, the first 4 to 8 bytes, which pool forms that are too rare one by one.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +30,16 @@ _SLICE_BYTES = 1 << 18
 _LABELS = (True, False, None)
 _FOREIGN_BELOW = -2.0
 
+_WORD_BUCKETS = 1 << 22
+_WORD_LABELS = (True, False)
+_STEM_BYTES = range(4, 9)
+_MIN_DISTRUSTED_TEXTS = 4
+_PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—"
+
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 5
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_foreign_words")
 _SCORES = ("log_ratio", "foreign_log_ratio")
 
 
@@ -36,10 +48,12 @@ class QualityModel:
     """For each bucket, log(P in trusted text / P in the raw corpus), and whether it is `foreign`.
 
     A foreign bucket is one that labelled documents have, but the trusted ones all but never.
+    `foreign_words` tells the same of the buckets of whole words.
     """
 
     log_ratios: np.ndarray
     foreign: np.ndarray
+    foreign_words: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -48,13 +62,15 @@ class Limits:
 
     The whole score also moves with a text's language, its topic and its number of copies, so its
     limit is lenient, and a few slurs hardly count. The part that comes from two or more foreign
-    n-grams in a row is 0 for nearly any clean text, and has a strict limit of its own.
+    n-grams in a row is 0 for nearly any clean text, and has a strict limit of its own. Clean text
+    has a foreign word now and then, so a lone one is pardoned, and more are judged by their share.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     min_log_ratio: float = -0.5
     min_foreign_log_ratio: float = -0.005
+    max_foreign_percent: float = 1.0
 
 
 def fit_quality_model(
@@ -65,7 +81,8 @@ def fit_quality_model(
     The `max_labels` with the lowest hashes are broadcast, so the texts are never shuffled; the raw
     counts always cover every document. Counts are scaled to the trusted total, and get `prior` more
     n-grams per bucket. An n-gram that is rare everywhere thus says little, and without any trusted
-    text all ratios are 0.
+    text all ratios are 0. Whole words are counted in the labelled texts, once per text, and it
+    takes several distrusted texts to make one foreign.
 
     A label with a null is ignored, and of contradicting ones the distrust holds. A null text is
     empty, and a repeated document counts each time.
@@ -74,15 +91,21 @@ def fit_quality_model(
     agreed = given.groupBy("doc_id").agg(F.bool_and("trusted").alias("trusted"))
     sample = F.broadcast(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
     texts = documents.select("doc_id", "text").join(sample, "doc_id", "left").drop("doc_id")
-    counts = batches.sum_over_tasks(texts, _count_grams, len(_LABELS) * _BUCKETS)
-    trusted, distrusted, unlabelled = counts.reshape(len(_LABELS), _BUCKETS)
+    gram_slots, word_slots = len(_LABELS) * _BUCKETS, len(_WORD_LABELS) * _WORD_BUCKETS
+    counts = batches.sum_over_tasks(texts, _count_features, gram_slots + word_slots)
+    trusted, distrusted, unlabelled = counts[:gram_slots].reshape(len(_LABELS), _BUCKETS)
+    trusted_words, distrusted_words = counts[gram_slots:].reshape(len(_WORD_LABELS), _WORD_BUCKETS)
 
-    def log_ratios(against: np.ndarray) -> np.ndarray:
-        expected = against * trusted.sum() / max(against.sum(), 1)
-        return np.log((trusted + prior) / (expected + prior))
+    def log_ratios(seen: np.ndarray, against: np.ndarray) -> np.ndarray:
+        expected = against * seen.sum() / max(against.sum(), 1)
+        return np.log((seen + prior) / (expected + prior))
 
-    foreign = log_ratios(trusted + distrusted) < _FOREIGN_BELOW
-    return QualityModel(log_ratios(trusted + distrusted + unlabelled), foreign)
+    attested = distrusted_words >= _MIN_DISTRUSTED_TEXTS
+    return QualityModel(
+        log_ratios=log_ratios(trusted, trusted + distrusted + unlabelled),
+        foreign=log_ratios(trusted, trusted + distrusted) < _FOREIGN_BELOW,
+        foreign_words=attested & (log_ratios(trusted_words, distrusted_words) < _FOREIGN_BELOW),
+    )
 
 
 def judge_quality(
@@ -92,8 +115,9 @@ def judge_quality(
 
     The columns are n_words; word_chars, the code points in words; n_symbols; n_dup_lines, the
     non-blank lines that equal an earlier one; n_repeat_words, the words inside a run of five that
-    the text has twice or more; log_ratio and foreign_log_ratio; base_failed, if the text is too
-    short or repetitive; and kept, if it is neither and both scores are high enough.
+    the text has twice or more; n_foreign_words; log_ratio and foreign_log_ratio; base_failed, if
+    the text is too short or repetitive; and kept, if it is neither, both scores are high enough
+    and foreign words are few.
 
     A null or empty text measures 0 and fails. Every row is judged by itself, on its whole text.
     Columns with the names of the results are replaced.
@@ -110,11 +134,11 @@ def drop_low_quality(
 
 def _judgement(model: QualityModel, limits: Limits) -> dict[str, Column]:
     by_bucket = np.append(model.log_ratios, 0).astype(np.float32)
-    foreign = np.append(model.foreign, False)
+    tables = by_bucket, np.append(model.foreign, False), model.foreign_words
 
     def measure(texts: pa.Array) -> pa.Array:
         parts = batches.slices(texts, _SLICE_BYTES)
-        return pa.concat_arrays([_measure(texts[part], by_bucket, foreign) for part in parts])
+        return pa.concat_arrays([_measure(texts[part], *tables) for part in parts])
 
     schema = ", ".join([*map("{} long".format, _COUNTS), *map("{} double".format, _SCORES)])
     measured = F.arrow_udf(measure, schema)("text")
@@ -122,10 +146,12 @@ def _judgement(model: QualityModel, limits: Limits) -> dict[str, Column]:
     failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
     typical = measured["log_ratio"] >= limits.min_log_ratio
     familiar = measured["foreign_log_ratio"] >= limits.min_foreign_log_ratio
+    foreign = measured["n_foreign_words"]
+    tainted = (foreign > 1) & (100 * foreign > limits.max_foreign_percent * words)
     return {
         **{name: measured[name] for name in (*_COUNTS, *_SCORES)},
         "base_failed": failed,
-        "kept": ~failed & typical & familiar,
+        "kept": ~failed & typical & familiar & ~tainted,
     }
 
 
@@ -139,17 +165,50 @@ def _gram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams.view(np.int64)
 
 
-def _count_grams(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _word_buckets(vocabulary: pa.Array) -> np.ndarray:
+    """Give each word a row of buckets: its own and its stems', whatever its case and punctuation.
+
+    A stem is shorter than its word, so a harmless word does not vouch for all that start with it.
+    """
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    folded = (spelling.decode(errors="replace").casefold() for spelling in spellings)
+    bare = [(word.strip(_PUNCTUATION) or word).encode() for word in folded]
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64, len(bare))
+    data, offsets = batches.utf8_bytes(pa.array(bare, pa.large_binary()))
+    heads, lengths = batches.eight_bytes_at(data)[offsets[:-1]], np.diff(offsets)
+    stems = (
+        np.where(lengths > size, batches.scramble(heads & np.uint64((1 << 8 * size) - 1)), whole)
+        for size in _STEM_BYTES
+    )
+    return (np.column_stack([whole, *stems]) % np.uint64(_WORD_BUCKETS)).view(np.int64)
+
+
+def _distinct_word_buckets(texts: pa.Array) -> np.ndarray:
+    """List each text's word buckets once, so that no single text can make a word look common."""
+    words = batches.split_words(texts, lower=False)
+    holders = batches.owners(words.offsets).astype(np.int64)
+    buckets = _word_buckets(words.vocabulary)[words.ids]
+    keys = np.sort(holders[:, None] * _WORD_BUCKETS + buckets, axis=None)
+    firsts, _ = batches.runs(keys)
+    return keys[firsts] % _WORD_BUCKETS
+
+
+def _count_features(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros((len(_LABELS), _BUCKETS + 1), np.int64)
+    word_counts = {label: np.zeros(_WORD_BUCKETS, np.int64) for label in _WORD_LABELS}
     for batch in rows:
         for tally, label in zip(counts, _LABELS):
             texts = batch["text"].filter(pc.is_in(batch["trusted"], pa.array([label], pa.bool_())))
             for part in batches.slices(texts, _SLICE_BYTES):
                 np.add.at(tally, _gram_buckets(*batches.utf8_bytes(texts[part])), 1)
-    return counts[:, :_BUCKETS].ravel()
+                if label in word_counts:
+                    np.add.at(word_counts[label], _distinct_word_buckets(texts[part]), 1)
+    return np.concatenate([*counts[:, :_BUCKETS], *word_counts.values()])
 
 
-def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: np.ndarray) -> pa.StructArray:
+def _measure(
+    texts: pa.Array, by_bucket: np.ndarray, foreign: np.ndarray, foreign_words: np.ndarray
+) -> pa.StructArray:
     data, offsets = batches.utf8_bytes(texts)
     words = batches.split_words(texts, lower=False)
     byte = np.arange(256)
@@ -158,12 +217,14 @@ def _measure(texts: pa.Array, by_bucket: np.ndarray, foreign: np.ndarray) -> pa.
     buckets = _gram_buckets(data, offsets)
     ratios = by_bucket.take(buckets)
     foreign_ratios = ratios * _with_a_neighbour(foreign.take(buckets))
+    is_foreign = foreign_words.take(_word_buckets(words.vocabulary)).any(axis=1)
     fields = {
         "n_words": np.diff(words.offsets),
         "word_chars": batches.totals(opens_word_character.take(data), offsets),
         "n_symbols": batches.totals(np.isin(byte, list(_SYMBOLS)).take(data), offsets),
         "n_dup_lines": [_duplicate_lines(text.tobytes()) for text in np.split(data, offsets[1:-1])],
         "n_repeat_words": batches.totals(_in_repeated_runs(words), words.offsets),
+        "n_foreign_words": batches.totals(is_foreign.take(words.ids), words.offsets),
         "log_ratio": batches.totals(ratios, offsets) / grams,
         "foreign_log_ratio": batches.totals(foreign_ratios, offsets) / grams,
     }

@@ -118,7 +118,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = quality.fit_quality_model(documents, trust_labels(spark, data_dir))
     judged = quality.judge_quality(documents, model)
-    scores = "log_ratio", "foreign_log_ratio"
+    scores = "log_ratio", "foreign_log_ratio", "n_foreign_words"
     return judged.select(*judged.drop("text", *scores).columns, *scores)
 
 
