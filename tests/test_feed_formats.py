@@ -83,8 +83,22 @@ def test_dates_are_still_healed_and_malformed_records_quarantined(lake, tmp_path
     assert quarantined == [(4, '"shut\ntoo"soon'), (7, '"never shut')]
 
 
+def test_a_properly_closed_field_is_whole_however_many_lines_it_has(lake, tmp_path):
+    note = "\n".join(f"line {n}" for n in range(10_050))
+    endings = {"crlf.csv": "\r\n", "lf.csv": "\n"}
+    lines = [HEADER, f'Ana,,,,,,,,"{note}"', "Bo"]
+    files = {name: ending.join(lines) for name, ending in endings.items()}
+    records, malformed, _ = ingest(lake, tmp_path, files, multiline=True)
+    assert (records.count(), malformed.count()) == (4, 0)
+    assert rows_of(records, "source_file", "line_no", "line_count", "patient_name", "notes") == [
+        (name, *row)
+        for name in files
+        for row in [(2, 10_050, "Ana", note), (10_052, 1, "Bo", None)]
+    ]
+
+
 def test_a_runaway_quote_does_not_gather_a_whole_file(spark):
-    texts = ['"a', "b", 'c"', '"d', 'e"']
+    texts = ['"a', "b", 'c,"x"', '"d', 'e"', '"a', "b", 'c"']
     lines = table(spark, FEED_LINES, [("a.csv", n, text) for n, text in enumerate(texts, start=1)])
     joined = join_continued_lines(lines, max_lines=2)
-    assert rows_of(joined, "line_no", "line_count") == [(1, 1), (2, 1), (3, 1), (4, 2)]
+    assert rows_of(joined, "line_no", "line_count") == [(1, 1), (2, 1), (3, 1), (4, 2), (6, 3)]

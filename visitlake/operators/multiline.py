@@ -5,10 +5,10 @@ things to that state: keeps it, flips it, or sets it whatever it was. So the sta
 last line to set it, flipped as often as lines have flipped it since, and both are running values.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.functions.csv_fields import ends_inside_quotes
+from visitlake.functions.csv_fields import ends_inside_quotes, split_fields
 from visitlake.operators.ordering import with_least_before, with_totals_before
 from visitlake.operators.skew import lookup
 from visitlake.scratch import materialize
@@ -17,14 +17,15 @@ from visitlake.scratch import materialize
 def join_continued_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame:
     """Turn lines that were cut at LF alone into records, with their first line_no and line_count.
 
-    A CR that ends a record is dropped, and line breaks inside quotes stay as they are. A quote that
-    is still open after `max_lines`, or at the end of its file, is taken for a slip. Its lines stay
-    apart, so that the first is quarantined and the others are judged by themselves.
+    A CR that ends a record is dropped, and line breaks inside quotes stay as they are. A record
+    whose quotes close properly is joined however many lines it has. A quote that is never closed,
+    or that only runs into broken quoting after more than `max_lines`, is taken for a slip. Its
+    lines stay apart, so that the first is quarantined and the others are judged by themselves.
     """
     line = ["source_file", "line_no"]
     members = materialize(
         _spans(lines)
-        .where(F.col("last") - F.col("first") < max_lines)
+        .where(F.col("well_closed") | (F.col("last") - F.col("first") < max_lines))
         .select("source_file", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
@@ -35,18 +36,27 @@ def join_continued_lines(lines: DataFrame, max_lines: int = 10_000) -> DataFrame
     )
     alone = lookup(lines, members, line, "left_anti", spread_by="line_no")
     records = alone.select(*line, "line_text", F.lit(1).alias("line_count")).union(joined)
-    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    return records.withColumn("line_text", _without_ending(F.col("line_text")))
+
+
+def _without_ending(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _spans(lines: DataFrame) -> DataFrame:
-    """List the `first` and `last` line of each record that has several. No text is shuffled."""
+    """List the `first` and `last` line of each record that has several. No text is shuffled.
+
+    Broken quoting ends a record, so its last line alone tells whether it is `well_closed`.
+    """
     text, number = F.col("line_text"), F.col("line_no")
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    continued = F.concat(F.lit('"'), text)
     effects = lines.select(
         "source_file",
         number,
         ends_inside_quotes(text).alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
+        ends_inside_quotes(continued).alias("from_inside"),
+        split_fields(_without_ending(continued)).isNotNull().alias("well_closed"),
     )
     changes = materialize(effects.where(from_outside | ~from_inside))
 
@@ -58,6 +68,7 @@ def _spans(lines: DataFrame) -> DataFrame:
     inside = (F.zeroifnull("setter.parity") + F.col("flips")) % 2 == 1
 
     turns = traced.where(F.when(inside, ~from_inside).otherwise(from_outside))
-    turns = materialize(turns.select("source_file", number, inside.alias("closes")))
+    turns = materialize(turns.select("source_file", number, "well_closed", inside.alias("closes")))
     paired = with_least_before(turns, "source_file", [number], opener=-number).where("closes")
-    return paired.select("source_file", (-F.col("opener")).alias("first"), number.alias("last"))
+    first = (-F.col("opener")).alias("first")
+    return paired.select("source_file", first, number.alias("last"), "well_closed")
