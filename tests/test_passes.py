@@ -7,16 +7,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings
-from visitlake.operators import ingest, merging
+from tests.support import HEADER, rows_of, settings, star_of, table
+from visitlake.operators import constraints, ingest, merging
 from visitlake.operators.panels import filter_by_date_range
 from visitlake.operators.skew import sift
 from visitlake.operators.star import attach_patient_key, build_star
 from visitlake.plans.incremental import StarStore
 from visitlake.plans.stages import write_gold
 from visitlake.queries import catalog
-from visitlake.schema import VISIT_KEY
+from visitlake.schema import APPOINTMENTS, FEED_LINES, PATIENTS, SILVER, VISIT_KEY
+from visitlake.scratch import materialize
 from visitlake.sources.dataset import Dataset
+from visitlake.streaming import layers
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +139,83 @@ def test_the_appointments_are_read_no_more_than_needed(
     catalog()[name](spark, data.folder)
     scan = rf"appointments\.parquet.*ReadSchema: .*{column}"
     assert len(re.findall(scan, "".join(written_plans))) == scans
+
+
+def made_up(spark, declared, count, **values):
+    """Make `count` rows for a test in two tasks, from SQL over `id`. Other columns are null."""
+    columns = (F.expr(values.get(c.name, "NULL")).cast(c.dataType).alias(c.name) for c in declared)
+    return spark.range(count, numPartitions=2).select(*columns)
+
+
+def test_a_large_delivery_shuffles_only_its_repeated_and_stored_visits(
+    spark, as_if_large, static_plans
+):
+    time = "IF(id % 2 = 0, '2024-01-05', NULL)"
+    delivery = made_up(
+        spark, SILVER, 2_010, row_order="id", patient_name="id % 2000", appointment_datetime=time
+    )
+    stored = attach_patient_key(delivery.where("row_order BETWEEN 5 AND 24")).select(*VISIT_KEY)
+    unseen = merging.new_visit_records(delivery.union(delivery.where("row_order = 99")), stored)
+    shuffled = metric(run_and_list_steps(unseen), "Exchange", "valueWith", "shuffleRecordsWritten")
+    assert rows_of(unseen, "row_order") == [(n,) for n in range(2_000) if not 5 <= n <= 24]
+    assert 0 < sum(shuffled) < 100
+
+
+def test_screening_shuffles_only_the_patients_with_a_repeated_key(spark, as_if_large, monkeypatch):
+    compared, first_per_key = [], constraints.first_per_key
+
+    def counting(rows, *given, **named):
+        compared.append(rows.count())
+        return first_per_key(rows, *given, **named)
+
+    monkeypatch.setattr(constraints, "first_per_key", counting)
+    key, gender = "id % 2000", "IF(id < 2000, 'Male', 'Female')"
+    patients = made_up(spark, PATIENTS.schema, 2_002, patient_id=key, gender=gender)
+    kept, set_aside = constraints.screen(star_of(spark)._replace(patients=patients))
+    assert rows_of(kept.patients.groupBy("gender").count()) == [("Female", 2), ("Male", 1_998)]
+    assert rows_of(set_aside.patients, "patient_id", "gender") == [("0", "Male"), ("1", "Male")]
+    assert 0 < sum(compared) < 100
+
+
+def test_many_missing_parents_do_not_shuffle_the_other_visits(spark, as_if_large, static_plans):
+    keys = {
+        "patient_id": "CASE WHEN id < 10 THEN string(id) WHEN id % 2 = 0 THEN 'a1' END",
+        "doctor_id": "CASE WHEN id BETWEEN 5 AND 14 THEN id WHEN id % 3 = 0 THEN 1 END",
+    }
+    visits = made_up(spark, APPOINTMENTS.schema, 2_000, appointment_id="id", notes="id", **keys)
+    star = star_of(spark, [("a1",)], [(1,)])._replace(appointments=visits)
+    marked = constraints.mark_problems(star).appointments
+    shuffled = metric(run_and_list_steps(marked), "Exchange", "notes", "shuffleRecordsWritten")
+    problems = ["unknown_patient_id"] * 10 + ["unknown_doctor_id"] * 5 + [None] * 1_985
+    assert rows_of(marked, "appointment_id", "problem") == list(enumerate(problems))
+    assert 0 < sum(shuffled) < 100
+
+
+@pytest.mark.parametrize(("count", "regrouped"), [(40_000, False), (400, True)])
+def test_a_history_is_regrouped_only_if_its_files_would_be_tiny(
+    spark, tmp_path, as_if_large, written_plans, count, regrouped
+):
+    time = "IF(id % 2 = 0, '2024-01-05', NULL)"
+    visits = made_up(
+        spark, APPOINTMENTS.schema, count, appointment_id="id", appointment_datetime=time
+    )
+    seeded = StarStore(spark, str(tmp_path))
+    seeded.seed(appointments=visits)
+    assert rows_of(seeded.appointments.read(), *APPOINTMENTS.columns) == rows_of(visits)
+    assert ("Exchange" in "".join(written_plans)) == regrouped
+
+
+def test_a_batch_writes_its_fields_once_and_compactly(spark, tmp_path, monkeypatch):
+    staged = []
+
+    def noting(rows):
+        staged.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(layers, "materialize", noting)
+    job = layers.BronzeStream(spark, str(tmp_path))
+    # The patient is made up for the test.
+    job.apply_batch(table(spark, FEED_LINES, [("a.csv", 1, HEADER), ("a.csv", 2, "Ana")]), 0)
+    assert rows_of(job.read(), "patient_name") == [("Ana",)]
+    assert "patient_name" in staged and "fields" not in staged
+    assert all(file.endswith(".zstd.parquet") for file in job.read().inputFiles())

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.operators.frames import first_per_key, one_row_each, union_all
-from visitlake.operators.skew import join_on, lookup, measured
+from visitlake.operators.skew import (
+    is_small,
+    join_on,
+    lookup,
+    may_be_among,
+    measured,
+    set_apart_repeats,
+)
 from visitlake.schema import (
     APPOINTMENTS,
     PATIENT_FIELDS,
@@ -159,19 +166,21 @@ def mark_problems(star: Star) -> Star:
 
 def _split_repeated_keys(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give `one_row_per_patient` and the rest, which is only looked for among repeated keys."""
-    firsts = materialize(one_row_per_patient(patients, copies=F.count("*")))
+    doubtful, unique = set_apart_repeats(patients, ["patient_id"])
+    firsts = materialize(one_row_per_patient(doubtful, copies=F.count("*")))
     winners = firsts.where(F.col("copies") > 1).drop("copies")
     repeated = measured(winners.select("patient_id"))
     whole_row = F.struct(*PATIENT_FIELDS)
-    rivals = lookup(patients, repeated, "patient_id", "left_semi", spread_by=whole_row)
-    return firsts.drop("copies"), rivals.exceptAll(winners)
+    rivals = lookup(doubtful, repeated, "patient_id", "left_semi", spread_by=whole_row)
+    return unique.unionByName(firsts.drop("copies")), rivals.exceptAll(winners)
 
 
 def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
     """Add a flag per foreign key that is true where the key has no parent, and null elsewhere.
 
     The missing keys are found in one scan of the key columns. They are normally few, so marking the
-    wide rows is a broadcast join, where joining them to their parents would shuffle them all.
+    wide rows is a broadcast join, where joining them to their parents would shuffle them all. If
+    they are too many to broadcast, only the rows that may hold one are joined.
     """
     keys = list(spec.foreign_keys)
     if not keys:
@@ -179,11 +188,14 @@ def _mark_orphans(rows: DataFrame, spec: TableSpec, parents: Star) -> DataFrame:
     used = rows.groupingSets([[key] for key in keys], *keys).count().select(keys).dropna(how="all")
     known = union_all(getattr(parents, spec.foreign_keys[key]).select(key) for key in keys)
     missing = materialize(join_on(used, known.distinct(), keys, "left_anti", nulls_match=True))
-    marked = rows
+    marked, sound = rows, rows.limit(0)
+    if not is_small(missing):
+        suspect = _any(may_be_among(missing.select(key).dropna()) for key in keys)
+        marked, sound = rows.where(suspect), rows.where(~suspect)
     for key in keys:
         flags = missing.select(key, F.lit(True).alias(_orphan_flag(key))).dropna()
         marked = lookup(marked, flags, key, spread_by=spec.primary_key)
-    return marked
+    return union_all([marked, sound])
 
 
 def _orphan_flag(key: str) -> str:

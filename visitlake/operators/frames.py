@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_MIN_FILE_ROWS = 10_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null there."""
@@ -44,6 +46,12 @@ def in_few_files(rows: DataFrame, *partition: str) -> DataFrame:
     return rows.hint("rebalance", *partition)
 
 
+def fills_its_files(rows: DataFrame, partition: str) -> bool:
+    """Tell whether tasks average enough rows per `partition` to do without `in_few_files`."""
+    files = rows.select(F.spark_partition_id().alias("task"), partition).groupBy("task", partition)
+    return files.count().agg(F.zeroifnull(F.avg("count"))).first()[0] >= _MIN_FILE_ROWS
+
+
 def one_row_each(label: str, measures: Mapping[str, Mapping[str, Column]]) -> Column:
     """Make a generator of one row per entry of `measures`, with the entry's name under `label`."""
     return F.inline(

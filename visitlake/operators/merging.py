@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlake.operators.frames import first_per_key, one_row_each
+from visitlake.operators.frames import first_per_key, one_row_each, union_all
 from visitlake.operators.ordering import number_members
-from visitlake.operators.skew import join_on, lookup, measured, sift
+from visitlake.operators.skew import join_on, lookup, measured, set_apart_repeats, sift
 from visitlake.operators.star import (
     attach_patient_key,
     attach_visit_month,
@@ -68,14 +68,18 @@ def in_months_of(delivery: DataFrame, appointments: DataFrame) -> DataFrame:
 
 
 def new_visit_records(silver: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Pick the first record of every delivered visit that is not stored yet, with `patient_id`."""
-    # Undated visits match inside the struct. A null-safe join would match them too, but could not
-    # reuse the aggregates' partitioning, and would shuffle both sides a second time.
-    visit = F.struct(*VISIT_KEY).alias("visit")
-    delivered = attach_patient_key(silver)
-    stored = sift(in_months_of(silver, appointments), delivered.select(*VISIT_KEY))
-    firsts = first_per_key(delivered.select("*", visit), ["visit"], "row_order")
-    return firsts.join(stored.select(visit).distinct(), "visit", "left_anti").drop("visit")
+    """Pick the first record of every delivered visit that is not stored yet, with `patient_id`.
+
+    Of a large delivery, only the records of visits that may be repeated or stored are shuffled.
+    """
+    delivered, visit = attach_patient_key(silver), F.xxhash64(*VISIT_KEY).alias("visit")
+    nearby = in_months_of(silver, appointments).select(*VISIT_KEY, visit)
+    stored = sift(nearby, delivered.select(visit)).select(*VISIT_KEY, F.lit(True).alias("_stored"))
+    doubtful, unique = set_apart_repeats(delivered, VISIT_KEY, stored)
+    # One aggregate settles copies and stored visits alike. A join would shuffle the records again.
+    versions = union_all([doubtful, stored])
+    firsts = first_per_key(versions, VISIT_KEY, "row_order", _times_stored=F.count("_stored"))
+    return unique.union(firsts.where(F.col("_times_stored") == 0).select(unique.columns))
 
 
 def resent_visit_changes(

@@ -8,12 +8,13 @@ from a shuffle, which a freshly aggregated side does not, so hot keys are handle
 import math
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlake.functions.codes import translate
+from visitlake.operators.frames import computed_once, union_all
 from visitlake.scratch import materialize
 
 # A key with fewer rows than this is never worth splitting, whatever its share.
@@ -47,10 +48,38 @@ def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     find a few rows. Keys that pass the size check are compared directly. Any others go into a Bloom
     filter of at most 8 MB, which merely lets more through when there are many millions of them.
     """
-    keys, wanted = wanted.columns, measured(wanted.distinct())
+    return set_apart(rows, measured(wanted.distinct()))[0]
+
+
+def set_apart(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the rows that `sift` keeps for a `measured` table of keys, and all the others."""
     if is_small(wanted):
-        return join_on(rows, wanted, keys, "left_semi", nulls_match=True)
-    words, digest = min(wanted.count() + 1, _MAX_FILTER_WORDS), F.xxhash64(*keys)
+        matched = partial(join_on, rows, wanted, wanted.columns, nulls_match=True)
+        return matched("left_semi"), matched("left_anti")
+    may_match = may_be_among(wanted)
+    return rows.where(may_match), rows.where(~may_match)
+
+
+def set_apart_repeats(
+    rows: DataFrame, keys: Sequence[str], *elsewhere: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows whose key may occur again, in `rows` or `elsewhere`, and all the others.
+
+    Only a digest of each key is shuffled, and the others need no shuffle to be told unique. Keys
+    that share a digest land in the first table, as do all rows if they pass the size check.
+    """
+    if is_small(rows):
+        return rows, rows.limit(0)
+    digest = F.xxhash64(*keys)
+    digests = union_all(table.select(digest.alias("_digest")) for table in (rows, *elsewhere))
+    repeated = digests.groupBy("_digest").count().where(F.col("count") > 1).drop("count")
+    doubtful, unique = set_apart(computed_once(rows, _digest=digest), materialize(repeated))
+    return doubtful.drop("_digest"), unique.drop("_digest")
+
+
+def may_be_among(wanted: DataFrame) -> Column:
+    """Make a Bloom filter on the columns of `wanted`: true for all its rows, and never null."""
+    words, digest = min(wanted.count() + 1, _MAX_FILTER_WORDS), F.xxhash64(*wanted.columns)
     word = (F.shiftrightunsigned(digest, 36) % words).cast("int")
     one = F.lit(1).cast("bigint")
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 36, 6))
@@ -65,7 +94,7 @@ def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         .agg(F.bit_or("bits").alias("bits"))
         .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
     )
-    return rows.where(F.get(bitmap.scalar(), word).bitwiseAND(bits) == bits)
+    return F.get(bitmap.scalar(), word).bitwiseAND(bits) == bits
 
 
 def hot_key_shards(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from visitlake.operators import merging
 from visitlake.operators.cleaning import rejected_records
 from visitlake.operators.constraints import one_row_per_patient
-from visitlake.operators.frames import in_few_files, union_all
+from visitlake.operators.frames import fills_its_files, in_few_files, union_all
 from visitlake.operators.reports import monthly_counts
+from visitlake.operators.skew import is_small, set_apart_repeats
 from visitlake.operators.star import appointment_facts, attach_visit_month
 from visitlake.schema import (
     BIGINT,
@@ -55,7 +56,9 @@ class StoredPatients:
 
     def seed(self, patients: DataFrame) -> None:
         """Start the table with `one_row_per_patient`, unless it is started already."""
-        self._table.log(one_row_per_patient(patients.select(PATIENTS.columns)), 0)
+        if not self.is_seeded():
+            doubtful, unique = set_apart_repeats(patients.select(PATIENTS.columns), ["patient_id"])
+            self._table.log(unique.unionByName(one_row_per_patient(doubtful)), 0)
 
     def read(self) -> DataFrame:
         """Read the patients, with the `action` that the last merge took on each."""
@@ -108,7 +111,7 @@ class StarStore:
             rows = doctors.withColumn("is_new", F.lit(False))
             copies["doctors"] = partial(self.doctors.replace, rows)
         if appointments is not None and not self.appointments.batches():
-            copies["appointments"] = partial(self._append, appointments, rejected)
+            copies["appointments"] = partial(self._seed_appointments, appointments, rejected)
         run_together(self.spark, copies)
 
     def is_seeded(self) -> bool:
@@ -135,30 +138,38 @@ class StarStore:
 
     def load(self, silver: DataFrame) -> dict[str, int]:
         """Merge a delivery, parents first; return how many records were inserted and skipped."""
-        stored = self.appointments.read()
+        unseen = merging.new_visit_records(silver, self.appointments.read())
         prepared = run_together(
             self.spark,
             {
                 "patients": partial(self.merge_patients, silver),
                 "doctors": partial(self.merge_doctors, silver),
-                "unseen": partial(materialize, merging.new_visit_records(silver, stored)),
+                # The key does not compress, and the facts compute it again.
+                "unseen": partial(materialize, unseen.drop("patient_id")),
                 "last_id": self._note_highest_id,
                 "delivered": silver.count,
             },
         )
         doctors = merging.doctor_ids(self.doctors.read())
         facts = appointment_facts(prepared["unseen"], doctors, after=prepared["last_id"])
-        inserted = self._append(facts, rejected_records(prepared["unseen"]))
+        monthly = in_few_files(attach_visit_month(facts), VISIT_MONTH)
+        inserted = self._append(monthly, rejected_records(prepared["unseen"]))
         report = {"inserted": inserted, "skipped": prepared["delivered"] - inserted}
         log.info("Merged a delivery: %s", report)
         return report
 
-    def _append(self, appointments: DataFrame, rejected: DataFrame | None) -> int:
+    def _seed_appointments(self, appointments: DataFrame, rejected: DataFrame | None) -> None:
+        """Write the first batch. A long history is only regrouped if its files would be tiny."""
+        monthly = attach_visit_month(appointments)
+        if is_small(monthly) or not fills_its_files(monthly, VISIT_MONTH):
+            monthly = in_few_files(monthly, VISIT_MONTH)
+        self._append(monthly, rejected)
+
+    def _append(self, monthly: DataFrame, rejected: DataFrame | None) -> int:
         """Write the next batch. Its rejects go first, and count once its appointments do."""
         number = self.appointments.next_number()
         if rejected is not None:
             self._rejected.write(in_few_files(rejected), number)
-        monthly = in_few_files(attach_visit_month(appointments), VISIT_MONTH)
         written = self.appointments.write(monthly, number)
         self._note_highest_id()
         return written

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Batches are mostly hex keys and raw lines, which Snappy does little for.
+BATCH_COMPRESSION = "zstd"
+
 _staging_places: ContextVar[Callable[[], str] | None] = ContextVar("staging_places", default=None)
 
 
@@ -27,7 +30,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark, places = rows.sparkSession, _staging_places.get()
     path = places() if places else scratch_folder(spark, "rows")
-    rows.write.parquet(path, mode="overwrite" if places else "error")
+    mode, compression = ("overwrite", BATCH_COMPRESSION) if places else ("error", None)
+    rows.write.parquet(path, mode=mode, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

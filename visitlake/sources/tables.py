@@ -3,14 +3,14 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitlake.schema import BIGINT, TEXT, extended, require_columns
-from visitlake.scratch import scratch_folder
+from visitlake.scratch import BATCH_COMPRESSION, scratch_folder
 from visitlake.sources import storage
 from visitlake.sources.csv_files import read_csv, write_csv
 
@@ -39,6 +39,7 @@ class Table:
     schema: StructType
     file_format: str = "parquet"
     partition: str | None = None
+    compression: str | None = field(default=None, kw_only=True)
 
     def exists(self) -> bool:
         """Tell whether there is anything to read."""
@@ -71,7 +72,7 @@ class Table:
         else:
             storage.require_replaceable(self.spark, self.path, self.partition)
             writer = rows.write.options(**_MARK_SUCCESS, partitionOverwriteMode="static")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+            writer.parquet(self.path, "overwrite", self.partition, self.compression)
         return seen.get
 
     def _is_empty_folder(self) -> bool:
@@ -194,7 +195,9 @@ class BatchTable:
     def batch(self, number: int) -> Table:
         """Describe one batch."""
         path = f"{self.path}/{BATCH}={number}"
-        return Table(self.spark, path, self.schema, partition=self.partition)
+        return Table(
+            self.spark, path, self.schema, partition=self.partition, compression=BATCH_COMPRESSION
+        )
 
     def write(self, rows: DataFrame, number: int) -> int:
         """Write one batch and return its number of rows."""

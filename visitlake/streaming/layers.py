@@ -63,7 +63,10 @@ class BronzeStream(StreamJob):
         if not self.records.has(number):
             lines = batch if "line_no" in batch.columns else feed.number_lines(batch)
             routed = ingest.add_audit_columns(ingest.route_lines(lines, self.feed_format))
-            routed = materialize(ingest.add_row_order(routed, lines, after=after))
+            routed = ingest.add_row_order(routed, lines, after=after)
+            tables = (self.records, self.malformed_lines, self.changed_headers)
+            columns = dict.fromkeys(name for table in tables for name in table.schema.names)
+            routed = materialize(routed.select("outcome", *columns))
 
             def rows_for(table: str) -> DataFrame:
                 return routed.where(F.col("outcome") == table)
